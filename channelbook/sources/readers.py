@@ -25,8 +25,16 @@ def normalize_header(header: str) -> str:
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV with a header as text. The files of one folder must have the same header."""
-    return spark.read.options(**CSV_DIALECT, enforceSchema=False).csv(path)
+    """Read CSV with a header as text.
+
+    Spark binds cells by position, so with several files it is made to check each one's header.
+    That check also refuses blank and repeated headers, which a single file may have.
+    """
+    reader = spark.read.options(**CSV_DIALECT)
+    table = reader.csv(path)
+    if len(table.inputFiles()) == 1:
+        return table
+    return reader.csv(path, table.schema, enforceSchema=False)
 
 
 def select_columns(
@@ -94,7 +102,11 @@ def read_sheet_export(spark: SparkSession, path: str, width: int | None = None)
     """
     sheet = read_csv(spark, path)
     positions = [header for header in sheet.columns if normalize_header(header) == "row_pos"]
-    cells = [quoted(header) for header in sheet.columns if header not in positions][:width]
+    cells = [
+        F.col(quoted(name)).alias(header)
+        for header, name in _written_headers(sheet.columns).items()
+        if name not in positions
+    ][:width]
     if positions:
         return sheet.select(F.col(quoted(positions[0])).alias("row_pos"), *cells)
     if len(sheet.inputFiles()) > 1:
@@ -103,6 +115,15 @@ def read_sheet_export(spark: SparkSession, path: str, width: int | None = None)
     return sheet.select((F.monotonically_increasing_id() + 1).alias("row_pos"), *cells)
 
 
+def _written_headers(names: Sequence[str]) -> dict[str, str]:
+    """The first column under each header. Spark adds their position to headers that repeat."""
+    stems = [name.removesuffix(str(position)) for position, name in enumerate(names)]
+    headers: dict[str, str] = {}
+    for stem, name in zip(stems, names, strict=True):
+        headers.setdefault(stem if stems.count(stem) > 1 and stem not in headers else name, name)
+    return headers
+
+
 def read_daily_sales(
     spark: SparkSession, path: str, vertical: str, date_header: str, value_header: str
 ) -> DataFrame:
