@@ -8,7 +8,7 @@ from channelbook.forecasting.series import MARKET, MIN_DATES
 from channelbook.forecasting.smoothing import WEEK
 from channelbook.functions.numbers import ratio
 from channelbook.functions.sql import literal
-from channelbook.operators.frames import aggregate, derive, over
+from channelbook.operators.frames import aggregate, derive, derive_once, over
 
 # A day is compared with the same weekday up to four weeks either side, if it has four such peers.
 PEER_WEEKS = 4
@@ -33,11 +33,17 @@ def mark_spikes(series: DataFrame, keys: Sequence[str] = MARKET) -> DataFrame:
     )
     # One shuffle by series serves this window and any later step on whole series.
     days = derive(series, weekday="weekday(sale_date)").repartition(*keys)
-    with_peers = derive(days, peers=f"sort_array(array_compact(array({', '.join(neighbours)})))")
-    median = "(get(peers, int((size(peers) - 1) / 2)) + get(peers, int(size(peers) / 2))) / 2"
-    judged = derive(with_peers, baseline=f"IF(size(peers) >= {MIN_PEERS}, {median}, NULL)")
+    peers = derive(days, peers=f"array({', '.join(neighbours)})")
+    # In descending order the nulls of absent peers come last.
+    ranked = derive_once(
+        peers,
+        ranked="sort_array(peers, false)",
+        n=" + ".join(f"int(peers[{n}] IS NOT NULL)" for n in range(2 * PEER_WEEKS)),
+    )
+    median = "(ranked[int((n - 1) / 2)] + ranked[int(n / 2)]) / 2"
+    compared = derive(ranked, baseline=f"IF(n >= {MIN_PEERS}, {median}, NULL)")
     stands_out = f"y > {SPIKE_FACTOR} * baseline AND y - baseline >= {SPIKE_EXCESS}"
-    return judged.selectExpr(
+    return compared.selectExpr(
         *keys, "sale_date", "y", "baseline", f"coalesce({stands_out}, false) AS is_spike"
     )
 

@@ -12,6 +12,7 @@ from channelbook.functions.numbers import array_sum, ratio, truncate_units
 from channelbook.functions.sql import literal, lookup, one_of
 from channelbook.operators.facts import filter_period
 from channelbook.operators.frames import aggregate, derive
+from channelbook.operators.lookups import as_lookup
 from channelbook.settings.periods import Period
 from channelbook.settings.verticals import Vertical
 from channelbook.sources.sinks import materialize
@@ -60,7 +61,7 @@ def reconcile_markets(markets: DataFrame, verticals: DataFrame) -> DataFrame:
         verticals.select(*same_end, "forecast"), same_end
     )
     share = ratio("base_forecast", "base_sum")
-    return base.join(targets, same_end).selectExpr(
+    return base.join(as_lookup(targets), same_end).selectExpr(
         *MARKET, "base_forecast", f"{share} AS share", f"{share} * forecast AS reconciled_forecast"
     )
 
@@ -91,8 +92,8 @@ def project_without_spikes(
     """
     marked = derive(mark_spikes(series, keys), calm="IF(is_spike, baseline, y)")
     packed = pack(marked, keys, extra=["calm", "is_spike"]).where(IS_FORECASTABLE)
-    fitted = packed.withColumns({"model": fitted_model("days.y"), "calm": fitted_model("days.calm")})
-    projected = fitted.selectExpr(
+    models = {"model": fitted_model("days.y"), "calm": fitted_model("days.calm")}
+    projected = packed.withColumns(models).selectExpr(
         *keys,
         "bigint(size(filter(days, day -> day.is_spike))) AS spike_days",
         f"{sales_to_date(start)} AS actual",

@@ -18,7 +18,9 @@ PASSES = 5
 REWEIGHTINGS = 15
 ROBUST_PASSES = 2
 
-_TINY = 1e-9
+_WEIGHT_FLOOR = 1e-12
+_LEAST_SPREAD = 1e-6
+_FLOAT_NOISE = 1e-9
 
 
 def loess(
@@ -32,15 +34,20 @@ def loess(
     offsets = neighbours - targets
     bandwidth = np.abs(offsets).max(axis=1, keepdims=True) + (span - width) // 2
     kernel = (1 - (np.abs(offsets) / bandwidth) ** 3) ** 3
-    if weights is not None:
-        trusted = kernel * weights[:, neighbours]
-        kernel = np.where(trusted.sum(axis=-1, keepdims=True) > _TINY, trusted, kernel)
+    powers = np.stack([kernel, kernel * offsets, kernel * offsets**2], axis=1)
 
-    kernel = kernel / kernel.sum(axis=-1, keepdims=True)
-    centre = (kernel * offsets).sum(axis=-1, keepdims=True)
-    spread = (kernel * (offsets - centre) ** 2).sum(axis=-1, keepdims=True)
-    tilt = np.divide(centre, spread, out=np.zeros_like(spread), where=spread > _TINY)
-    return np.einsum("...w,...w", values[:, neighbours], kernel * (1 - tilt * (offsets - centre)))
+    def moments(series: np.ndarray) -> np.ndarray:
+        around = np.ascontiguousarray(series.T)[neighbours]
+        return (powers @ around).transpose(1, 2, 0)
+
+    # The floor makes a stretch of nothing but outliers fall back on equal weights.
+    trust = np.ones((1, length)) if weights is None else np.maximum(weights, _WEIGHT_FLOOR)
+    mass, *sums = moments(trust)
+    centre, square = sums / mass
+    mean, product, _ = moments(trust * values) / mass
+    spread = square - centre**2
+    slope = (product - centre * mean) / np.where(spread > _LEAST_SPREAD, spread, np.inf)
+    return mean - slope * centre
 
 
 def _moving_average(values: np.ndarray, width: int) -> np.ndarray:
@@ -73,7 +80,7 @@ def stl(sales: np.ndarray) -> dict[str, np.ndarray]:
 def robust_stl(sales: np.ndarray) -> dict[str, np.ndarray]:
     """As ``stl``, refitted with a ``weight`` per day that falls to 0 for outliers."""
     trend, seasonal = _refine(sales, np.zeros_like(sales), ROBUST_PASSES)
-    floor = _TINY * (1 + np.abs(sales).max(axis=1, keepdims=True))
+    floor = _FLOAT_NOISE * (1 + np.abs(sales).max(axis=1, keepdims=True))
     for _ in range(REWEIGHTINGS):
         errors = np.abs(sales - trend - seasonal)
         limit = np.maximum(6 * np.median(errors, axis=1, keepdims=True), floor)

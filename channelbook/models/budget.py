@@ -12,13 +12,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from channelbook.forecasting.smoothing import WEEK
-from channelbook.functions.dates import in_period
 from channelbook.functions.numbers import ratio
 from channelbook.functions.sql import literal
-from channelbook.operators.facts import filter_period
 from channelbook.operators.frames import aggregate, derive, over, stack
 from channelbook.operators.planning import LINE, plan_targets
-from channelbook.operators.report import is_line, ledger_amounts, order_amounts, paid_search_amounts
+from channelbook.operators.report import is_line, period_amounts
 from channelbook.settings.layout import PERFORMANCE_LINES, SPENDING_LINES
 from channelbook.settings.periods import Period, month_end
 
@@ -36,16 +34,10 @@ def weekly_lines(
 ) -> DataFrame:
     """Spend and orders of the performance lines in each whole week back from the period's end."""
 
-    def by_week(rows: DataFrame, day: str) -> DataFrame:
-        return derive(rows, week=f"datediff({literal(period.end)}, {day}) DIV {WEEK}")
+    def weeks_back(day: str) -> str:
+        return f"datediff({literal(period.end)}, {day}) DIV {WEEK}"
 
-    spend = spend.where(in_period("spend_date", period))
-    paid_orders = paid_orders.where(in_period("report_date", period))
-    amounts = [
-        order_amounts(by_week(filter_period(facts, period), "order_date"), ["week"]),
-        ledger_amounts(by_week(spend, "spend_date"), ["week"]),
-        paid_search_amounts(by_week(paid_orders, "report_date"), ["week"]),
-    ]
+    amounts = period_amounts(period, facts, spend, paid_orders, week=weeks_back)
     whole = stack(amounts).where(f"week < {period.days // WEEK} AND {is_line(PERFORMANCE_LINES)}")
     return aggregate(whole, [*LINE, "week"], bdg="double(sum(bdg))", orders="sum(orders)")
 

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 
 from channelbook.forecasting.series import daily_sales
 from channelbook.forecasting.smoothing import WEEK
-from channelbook.functions.dates import days_of, in_period
+from channelbook.functions.dates import days_of
 from channelbook.functions.numbers import sum_or_zero
-from channelbook.functions.sql import literal
+from channelbook.functions.sql import literal, one_of
 from channelbook.operators.facts import filter_period
 from channelbook.operators.frames import aggregate, derive, stack
+from channelbook.operators.spend import spent_in
 from channelbook.settings.layout import LEDGER_CHANNELS
 from channelbook.settings.periods import Period
 from channelbook.settings.verticals import VERTICALS
@@ -26,7 +27,7 @@ _RESULT = "vertical string, channel_type string, spend double, orders_per_millio
 def daily_orders_and_spend(facts: DataFrame, spend: DataFrame, period: Period) -> DataFrame:
     """A row per vertical and day of the period, with ``orders`` and a cost per ledger channel."""
     verticals = constant_table(facts.sparkSession, ["vertical"], zip(VERTICALS))
-    costs = spend.where(in_period("spend_date", period)).join(verticals, "vertical", "left_semi")
+    costs = spent_in(spend, period).where(one_of("vertical", VERTICALS))
     rows = [
         derive(verticals, day=f"explode({days_of(period)})"),
         daily_sales(filter_period(facts, period)).withColumnRenamed("order_date", "day"),
@@ -69,7 +70,7 @@ def _fit_vertical(days: pd.DataFrame) -> pd.DataFrame:
             "vertical": days["vertical"].iloc[0],
             "channel_type": LEDGER_CHANNELS,
             "spend": costs.sum(axis=0).round(2),
-            "orders_per_million": np.where(np.isinf(scale), 0, weights[:channels] / scale) * _MILLION,
+            "orders_per_million": weights[:channels] / scale * _MILLION,
             "r2": 1 - errors / variation if variation else None,
         }
     )

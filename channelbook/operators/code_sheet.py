@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from channelbook.functions.text import normalize_code, text_prefix
 from channelbook.operators.frames import aggregate, derive
+from channelbook.operators.lookups import as_lookup
 from channelbook.settings.verticals import CODE_FAMILY_LENGTH
 
 
@@ -26,13 +27,9 @@ def last_per_prefix(sheet: DataFrame) -> DataFrame:
 
 
 def tag_by_code_prefix(facts: DataFrame, families: DataFrame) -> DataFrame:
-    """Set each fact's ``tag`` from its code's family, and add ``first_tag`` and ``in_sheet``.
-
-    There is no broadcast hint. Spark broadcasts the sheet while its measured size is under the
-    session's threshold, and beyond that shuffles and splits the partitions of hot families.
-    """
+    """Set each fact's ``tag`` from its code's family, and add ``first_tag`` and ``in_sheet``."""
     tags = families.selectExpr(
         "prefix", "category AS tag", "first_category AS first_tag", "true AS in_sheet"
     )
     keyed = derive(facts.drop("tag"), prefix=text_prefix("discount_code", CODE_FAMILY_LENGTH))
-    return keyed.join(tags, "prefix", "left").drop("prefix")
+    return keyed.join(as_lookup(tags), "prefix", "left").drop("prefix")

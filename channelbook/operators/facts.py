@@ -38,13 +38,23 @@ def conform_columns(
     )
 
 
-def is_reportable(vertical: Vertical) -> str:
-    """Whether a conformed row is a consumer sale that went through."""
+def is_reportable(vertical: Vertical, loosely: bool = False) -> str:
+    """Whether a conformed row is a consumer sale that went through.
+
+    Args:
+        loosely: Accept storefronts and statuses in any case and with outer spaces.
+    """
+
+    def is_among(column: str, values: Sequence[str]) -> str:
+        if loosely:
+            return one_of(f"lower(trim({column}))", map(str.lower, values))
+        return one_of(column, values)
+
     conditions = []
     if vertical.storefronts:
-        conditions.append(one_of("sales_channel", vertical.storefronts))
+        conditions.append(is_among("sales_channel", vertical.storefronts))
     if vertical.required_status is not None:
-        conditions.append(f"status = {literal(vertical.required_status)}")
+        conditions.append(is_among("status", [vertical.required_status]))
     if vertical.rejected_status is not None:
         conditions.append(f"status IS DISTINCT FROM {literal(vertical.rejected_status)}")
     if vertical.requires_order_id:
@@ -52,6 +62,15 @@ def is_reportable(vertical: Vertical) -> str:
     return all_of(conditions)
 
 
+def is_counted(verticals: Iterable[Vertical], loosely: bool = False) -> str:
+    """Whether a fact of any vertical is reportable by its own vertical's filters. Never null."""
+    own_filters = first_match(
+        (f"vertical = {literal(vertical.name)}", is_reportable(vertical, loosely))
+        for vertical in verticals
+    )
+    return f"coalesce({own_filters}, false)"
+
+
 def clean_rows(rows: DataFrame, vertical: Vertical, details: Sequence[str] = ()) -> DataFrame:
     """Turn conformed rows into facts: no missing marks, one money unit, one measure of units."""
     discount = scale_currency("discount", vertical.money_factor)

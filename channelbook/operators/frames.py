@@ -17,6 +17,16 @@ def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
     return rows.withColumns({name: F.expr(value) for name, value in expressions.items()})
 
 
+def derive_once(rows: DataFrame, /, **expressions: str) -> DataFrame:
+    """Add costly columns that later filters test.
+
+    Spark copies a derived column's expression into every filter on it. It cannot do that with a
+    generator's output, so these columns pass through a generator of one row.
+    """
+    fields = ", ".join(f"{expression} AS {name}" for name, expression in expressions.items())
+    return rows.selectExpr("*", f"inline(array(struct({fields})))")
+
+
 def aggregate(rows: DataFrame, keys: Sequence[str], /, **expressions: str) -> DataFrame:
     """One row per value of the keys, which may be columns or ``expression AS name``."""
     return rows.groupBy(*map(F.expr, keys)).agg(*named(**expressions))

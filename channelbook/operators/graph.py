@@ -7,6 +7,7 @@ task that is run again gives the same result.
 """
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,9 @@ from pyspark.sql import DataFrame
 from channelbook.operators.frames import aggregate
 from channelbook.sources.sinks import materialize
 
+# Arrow batches that a task links at a time: a million edges at Spark's default batch size.
+_BATCHES_PER_CHUNK = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that an edge ``(a, b)`` links to another, and its ``component``.
@@ -54,13 +58,14 @@ def _contract(edges: DataFrame, picks: DataFrame) -> DataFrame:
 
 
 def _as_stars(edges: DataFrame, seed: int) -> DataFrame:
-    """Shorten the chains within each Arrow batch, as a combiner does before a shuffle."""
+    """Shorten the chains within each chunk of edges, as a combiner does before a shuffle."""
     ranked = edges.selectExpr("a", "b", f"{_rank('a', seed)} AS x", f"{_rank('b', seed)} AS y")
-    return ranked.mapInArrow(_link_to_batch_roots, edges.schema)
+    return ranked.mapInArrow(_link_to_chunk_roots, edges.schema)
 
 
-def _link_to_batch_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+def _link_to_chunk_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in batched(batches, _BATCHES_PER_CHUNK):
+        batch = pa.concat_batches(chunk)
         coded = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
         ends = coded.indices.to_numpy()
         ranks = np.empty(len(coded.dictionary), dtype=np.int64)

@@ -11,31 +11,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelbook.functions.labels import label_bit, labels_in
-from channelbook.functions.numbers import sum_or_zero
+from channelbook.functions.numbers import fill_zero, sum_or_zero
 from channelbook.functions.sql import literal
 from channelbook.operators.frames import aggregate, derive, named
 from channelbook.settings.verticals import ORGANIC
 
+# What the rows of one ``voucher_order`` and ``voucher_amount`` cost.
+VOUCHER_COST = "voucher_amount * CAST(IF(voucher_order IS NULL, count(*), 1) AS decimal(13))"
+
+# How tallies add up. Most have no spend, and the filter spares them the wide decimal arithmetic.
 SUMS = {
     "orders": "sum(orders)",
     "units": sum_or_zero("units"),
-    "voucher_spend": sum_or_zero("voucher_spend"),
+    "voucher_spend": fill_zero("sum(voucher_spend) FILTER (WHERE voucher_spend IS NOT NULL)"),
 }
 
 
-def split_voucher_spend(facts: DataFrame) -> DataFrame:
+def mark_voucher_spend(facts: DataFrame) -> DataFrame:
     """Say how each row's discount counts as marketing spend. That of organic rows does not.
 
-    A booking row adds ``row_spend``. A ticket row names a ``voucher_amount`` that counts once per
-    ``voucher_order`` and label, and not at all if the row has no order id.
+    ``voucher_amount`` counts on every booking row. On ticket rows it counts once per label and
+    ``voucher_order``, and not at all without an order id.
     """
-    is_spend = f"label != {literal(ORGANIC)}"
-    counts_once = f"ticket_row AND {is_spend} AND order_id IS NOT NULL"
+    counts = f"label != {literal(ORGANIC)} AND NOT (ticket_row AND order_id IS NULL)"
     return derive(
         facts,
-        row_spend=f"IF(NOT ticket_row AND {is_spend}, discount, NULL)",
-        voucher_order=f"IF({counts_once}, order_id, NULL)",
-        voucher_amount=f"IF({counts_once}, discount, NULL)",
+        voucher_order=f"IF(ticket_row AND {counts}, order_id, NULL)",
+        voucher_amount=f"IF({counts}, discount, NULL)",
     )
 
 
@@ -45,8 +47,7 @@ def tally(facts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     There are two kinds of row, from two grouping sets over one scan:
 
     * An order row per order id counts in ``orders`` and ``paid_orders``.
-    * A sales row per label and ticket voucher holds ``units``, ``paid_units`` and
-      ``voucher_spend``.
+    * A sales row per label and voucher holds ``units``, ``paid_units`` and ``voucher_spend``.
 
     ``labels`` is the mask of the labels behind a row. Both sets are combined before the shuffle
     and spread by order id, so no dominant channel, customer or order makes a large task.
@@ -59,7 +60,7 @@ def tally(facts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     def on_sales_rows(value: str) -> str:
         return f"IF(grouping(order_id) = 1, {value}, NULL)"
 
-    rows = derive(split_voucher_spend(facts), label_bit=label_bit("label"), day="order_date")
+    rows = derive(mark_voucher_spend(facts), label_bit=label_bit("label"), day="order_date")
     return rows.groupingSets(sets, *column.values()).agg(
         *named(
             labels="bit_or(label_bit)",
@@ -67,7 +68,7 @@ def tally(facts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
             paid_orders="int(order_id IS NOT NULL AND bool_or(is_paid))",
             units=on_sales_rows("sum(units)"),
             paid_units=on_sales_rows("sum(IF(is_paid, units, NULL))"),
-            voucher_spend=on_sales_rows("coalesce(voucher_amount, sum(row_spend))"),
+            voucher_spend=VOUCHER_COST,
             first_date="min(day)",
             last_date="max(day)",
         )

@@ -5,9 +5,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from channelbook.functions.numbers import amount_text, fill_zero
-from channelbook.functions.sql import first_match, literal, names_where
-from channelbook.operators.facts import is_reportable
+from channelbook.functions.sql import names_where
+from channelbook.operators.facts import is_counted
 from channelbook.operators.frames import aggregate, derive, stack
+from channelbook.operators.lookups import as_lookup
 from channelbook.operators.spend import parse_ledger
 from channelbook.settings.verticals import Vertical
 
@@ -44,7 +45,7 @@ def ledger_problems(ledger: DataFrame, channel_map: DataFrame) -> DataFrame:
     """
     originals = aggregate(ledger, ENTRY_CELLS, row_pos="min(row_pos)")
     mappings = aggregate(channel_map, ["action_in_channels"], mappings="count(*)")
-    entries = ledger.join(mappings, "action_in_channels", "left").join(
+    entries = ledger.join(as_lookup(mappings), "action_in_channels", "left").join(
         originals.selectExpr("row_pos", "true AS is_original"), "row_pos", "left"
     )
     return parse_ledger(entries).selectExpr(
@@ -54,10 +55,7 @@ def ledger_problems(ledger: DataFrame, channel_map: DataFrame) -> DataFrame:
 
 def flagged_facts(facts: DataFrame, verticals: Iterable[Vertical]) -> DataFrame:
     """The unfiltered facts that have a finding, with a true or false column for each finding."""
-    counted = first_match(
-        (f"vertical = {literal(vertical.name)}", is_reportable(vertical)) for vertical in verticals
-    )
-    flags = derive(facts, **_VALUE_FINDINGS, filtered_out=f"({counted}) IS NOT TRUE")
+    flags = derive(facts, **_VALUE_FINDINGS, filtered_out=f"NOT {is_counted(verticals)}")
     return flags.where(" OR ".join(ORDER_FINDINGS))
 
 

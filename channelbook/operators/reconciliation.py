@@ -1,16 +1,17 @@
 """Explaining why the report's figures differ from the ledger's, the ad platform's or older ones."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from channelbook.functions.dates import in_period, month_start
+from channelbook.functions.dates import in_period, month_start, text_in_period
 from channelbook.functions.labels import LABEL_BITS, label_bit, labels_in
 from channelbook.functions.numbers import ratio, sum_or_zero
 from channelbook.functions.sql import array_of, first_match, literal
-from channelbook.operators.facts import filter_period, legacy_ordered_in, ordered_in
+from channelbook.operators.facts import filter_period, is_counted, legacy_ordered_in, ordered_in
 from channelbook.operators.frames import aggregate, derive, over, stack
-from channelbook.operators.report import is_line
+from channelbook.operators.lookups import as_lookup
+from channelbook.operators.report import IS_TOTAL, is_line, period_amounts
 from channelbook.operators.spend import parse_ledger
 from channelbook.settings.layout import LEDGER_LINES, LEDGER_PRODUCTS
 from channelbook.settings.periods import Period
@@ -36,8 +37,9 @@ def trace_ledger(ledger: DataFrame, channel_map: DataFrame, period: Period) -> D
     }
     fate = first_match(((test, literal(name)) for name, test in losses.items()), "'reported'")
     entries = parse_ledger(ledger).where("cost IS NOT NULL")
+    mapped = entries.join(as_lookup(uses), ["vertical", "action_in_channels"], "left")
     return aggregate(
-        derive(entries.join(uses, ["vertical", "action_in_channels"], "left"), fate=fate),
+        derive(mapped, fate=fate),
         ["vertical", "fate"],
         entries="count(*)",
         entered_cost="double(sum(cost))",
@@ -45,6 +47,61 @@ def trace_ledger(ledger: DataFrame, channel_map: DataFrame, period: Period) -> D
     )
 
 
+def spend_by_action(ledger: DataFrame, channel_map: DataFrame, period: Period) -> DataFrame:
+    """What each vertical bought in the period, under which type, and whether a line shows it."""
+    entries = parse_ledger(ledger.where(text_in_period("spend_date", period)))
+    readable = entries.dropna(subset=["entry_date", "vertical", "cost"])
+    actions = aggregate(
+        readable, ["vertical", "action_in_channels"], entries="count(*)", cost="double(sum(cost))"
+    )
+    return actions.join(as_lookup(channel_map), "action_in_channels", "left").selectExpr(
+        *actions.columns,
+        "channel_type",
+        f"{is_line(LEDGER_LINES, 'channel_type')} IS TRUE AS is_reported",
+    )
+
+
+def filtered_out_sales(facts: DataFrame, verticals: Collection[Vertical]) -> DataFrame:
+    """The sales that reports leave out, by storefront and status.
+
+    ``misspelled`` marks those that would count but for their case or outer spaces.
+    """
+    keys = ["vertical", "sales_channel", "status"]
+    dropped = derive(
+        facts.where(f"NOT {is_counted(verticals)}"), misspelled=is_counted(verticals, loosely=True)
+    )
+    return aggregate(
+        dropped,
+        [*keys, "misspelled"],
+        fact_rows="count(*)",
+        orders="count(DISTINCT order_id)",
+        units=sum_or_zero("units"),
+    )
+
+
+def compare_paid_units(facts: DataFrame, paid_orders: DataFrame, period: Period) -> DataFrame:
+    """Each vertical's paid-search units, estimated from its sample and from its average order."""
+    amounts = stack(period_amounts(period, facts, None, paid_orders))
+
+    def on_line(amount: str, is_on_line: str = IS_TOTAL) -> str:
+        return sum_or_zero(f"IF({is_on_line}, {amount}, NULL)")
+
+    totals = aggregate(
+        amounts,
+        ["vertical"],
+        paid_orders=on_line("orders", f"channel = {literal(PAID_SEARCH)}"),
+        sample_orders=on_line("sample_orders"),
+        sample_units=on_line("sample_tickets"),
+        total_orders=on_line("orders"),
+        total_units=on_line("tickets"),
+    )
+    return derive(
+        totals,
+        units_from_sample=ratio("paid_orders * sample_units", "sample_orders"),
+        units_from_total=ratio("paid_orders * total_units", "total_orders"),
+    )
+
+
 def guarantee_cost(hotel_facts: DataFrame) -> DataFrame:
     """Monthly orders and discounts of the guarantee labels, and their share of all discounts."""
     is_guarantee = "startswith(label, 'guarantee_')"

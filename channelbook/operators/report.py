@@ -7,7 +7,7 @@ Columns: ``bdg`` is money spent, ``tickets`` units sold, ``cpo`` and ``cpt`` cos
 unit, and ``os`` the share of the vertical's orders.
 """
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +18,10 @@ from channelbook.functions.sql import any_of, array_of, literal, one_of
 from channelbook.operators.facts import filter_period
 from channelbook.operators.frames import aggregate, derive, over, stack
 from channelbook.operators.measures import measure_with_total
+from channelbook.operators.spend import spent_in
 from channelbook.settings.layout import BLOCKS, LEDGER_CHANNELS, LINES, ORGANIC_LINE, TOTAL, Line
 from channelbook.settings.periods import Period
-from channelbook.settings.verticals import ORGANIC, PAID_SEARCH
+from channelbook.settings.verticals import ORGANIC, PAID_SEARCH, VERTICALS
 from channelbook.sources.readers import constant_table
 
 MEASURES = ("bdg", "orders", "tickets", "cpo", "cpt", "os")
@@ -68,11 +69,38 @@ def ledger_amounts(spend: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def paid_search_amounts(paid_orders: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """What the ad platform's counts add to paid search. The orders stay in their own lines too."""
-    return paid_orders.selectExpr(
+    return paid_orders.where(one_of("vertical", VERTICALS)).selectExpr(
         *keys, "vertical", f"{literal(PAID_SEARCH)} AS channel", "paid_orders AS orders"
     )
 
 
+def period_amounts(
+    period: Period,
+    facts: DataFrame | None,
+    spend: DataFrame | None,
+    paid_orders: DataFrame | None,
+    **keys: Callable[[str], str],
+) -> list[DataFrame]:
+    """What each source that is given adds to the lines during a period.
+
+    Args:
+        keys: Columns that divide the period, such as a month, each as a function of a date.
+    """
+
+    def keyed(rows: DataFrame, day: str) -> tuple[DataFrame, list[str]]:
+        return derive(rows, **{name: key(day) for name, key in keys.items()}), list(keys)
+
+    amounts = []
+    if facts is not None:
+        amounts.append(order_amounts(*keyed(filter_period(facts, period), "order_date")))
+    if spend is not None:
+        amounts.append(ledger_amounts(*keyed(spent_in(spend, period), "spend_date")))
+    if paid_orders is not None:
+        reported = paid_orders.where(in_period("report_date", period))
+        amounts.append(paid_search_amounts(*keyed(reported, "report_date")))
+    return amounts
+
+
 def fill_report_grid(
     lines: DataFrame, amounts: Iterable[DataFrame], keys: Sequence[str] = ()
 ) -> DataFrame:
@@ -163,13 +191,9 @@ def period_report(
     verticals: Collection[str] = (),
 ) -> DataFrame:
     """The report for one period, for the named verticals or all. An absent source adds nothing."""
-    amounts = []
-    if facts is not None:
-        amounts.append(order_amounts(filter_period(facts, period)))
-    if spend is not None:
-        amounts.append(ledger_amounts(spend.where(in_period("spend_date", period))))
-    if paid_orders is not None:
-        amounts.append(paid_search_amounts(paid_orders.where(in_period("report_date", period))))
+    amounts = period_amounts(period, facts, spend, paid_orders)
+    if verticals:
+        amounts = [source.where(one_of("vertical", verticals)) for source in amounts]
     lines = [line for line in LINES if not verticals or line.vertical in verticals]
     return assemble_report(line_table(spark, lines), amounts)
 
@@ -179,17 +203,7 @@ def monthly_reports(
 ) -> DataFrame:
     """A report for each of the months, told apart by ``month_start``, from one scan."""
     span = Period.whole_months(min(months), max(months))
-    keys = ["month_start"]
-
-    def by_month(rows: DataFrame, day: str) -> DataFrame:
-        return derive(rows, month_start=month_start(day))
-
-    spend = spend.where(in_period("spend_date", span))
-    paid_orders = paid_orders.where(in_period("report_date", span))
-    amounts = [
-        order_amounts(by_month(filter_period(facts, span), "order_date"), keys),
-        ledger_amounts(by_month(spend, "spend_date"), keys),
-        paid_search_amounts(by_month(paid_orders, "report_date"), keys),
-    ]
+    amounts = period_amounts(span, facts, spend, paid_orders, month_start=month_start)
     lines = line_table(facts.sparkSession, LINES)
-    return assemble_report(derive(lines, month_start=f"explode({array_of(months)})"), amounts, keys)
+    grid = derive(lines, month_start=f"explode({array_of(months)})")
+    return assemble_report(grid, amounts, ["month_start"])

@@ -5,17 +5,17 @@ from pyspark.sql import DataFrame
 from channelbook.functions.dates import parse_iso_date, text_in_period
 from channelbook.functions.numbers import parse_amount, scale_currency
 from channelbook.functions.sql import lookup
-from channelbook.operators.frames import derive
+from channelbook.operators.frames import derive, derive_once
+from channelbook.operators.lookups import as_lookup
 from channelbook.settings.layout import LEDGER_MONEY_FACTOR, LEDGER_PRODUCTS
 from channelbook.settings.periods import Period
 
 
 def parse_ledger(ledger: DataFrame) -> DataFrame:
     """Add ``entry_date``, ``vertical`` and ``cost``, each null where its text is unreadable."""
-    return derive(
-        ledger,
+    return derive_once(
+        derive(ledger, vertical=lookup("product", LEDGER_PRODUCTS)),
         entry_date=parse_iso_date("spend_date"),
-        vertical=lookup("product", LEDGER_PRODUCTS),
         cost=scale_currency(parse_amount("cost_tt"), LEDGER_MONEY_FACTOR),
     )
 
@@ -34,8 +34,9 @@ def map_spend_channels(entries: DataFrame, channel_map: DataFrame) -> DataFrame:
     An unmapped action gives no spend, and one that is mapped twice counts twice.
     """
     usable = entries.where("vertical IS NOT NULL AND cost IS NOT NULL")
-    return usable.join(channel_map, "action_in_channels").selectExpr(
+    return usable.join(as_lookup(channel_map), "action_in_channels").selectExpr(
         "row_pos",
+        "spend_date AS date_text",
         "entry_date AS spend_date",
         "vertical",
         "action_in_channels",
@@ -49,7 +50,11 @@ def clean_spend(ledger: DataFrame, channel_map: DataFrame) -> DataFrame:
     return map_spend_channels(parse_ledger(ledger).where("entry_date IS NOT NULL"), channel_map)
 
 
+def spent_in(spend: DataFrame, period: Period) -> DataFrame:
+    """The spend of a period. Dates are compared as written, a test that reaches the scan."""
+    return spend.where(text_in_period("date_text", period))
+
+
 def legacy_spend(ledger: DataFrame, channel_map: DataFrame, period: Period) -> DataFrame:
-    """The spend that older reports counted in a period, comparing dates as text."""
-    entries = parse_ledger(ledger).where(text_in_period("spend_date", period))
-    return map_spend_channels(entries, channel_map)
+    """The spend that older reports counted in a period, where a date did not have to be real."""
+    return spent_in(map_spend_channels(parse_ledger(ledger), channel_map), period)

@@ -2,19 +2,25 @@
 
 from pyspark.sql import DataFrame
 
-from channelbook.functions.dates import days_between, days_of, in_period, month_name, month_start
+from channelbook.functions.dates import days_between, days_of, month_name, month_start
 from channelbook.functions.numbers import fill_zero, ratio, safe_ratio
 from channelbook.functions.sql import literal, one_of
 from channelbook.operators.facts import filter_period
 from channelbook.operators.frames import aggregate, derive, over, stack
-from channelbook.operators.measures import SUMS, measure_with_total, split_voucher_spend, tally
+from channelbook.operators.measures import (
+    SUMS,
+    VOUCHER_COST,
+    mark_voucher_spend,
+    measure_with_total,
+    tally,
+)
 from channelbook.operators.planning import LINE, plan_targets
 from channelbook.operators.report import (
     fill_report_grid,
     is_line,
     ledger_amounts,
     line_table,
-    paid_search_amounts,
+    period_amounts,
 )
 from channelbook.settings.layout import PERFORMANCE_LINES, SPENDING_LINES, VOUCHER_CHANNELS
 from channelbook.settings.periods import Period
@@ -63,12 +69,9 @@ def rolling_cost_per_order(
         "IF(coalesce(order_id, voucher_order) IS NULL, NULL, "
         f"lead(order_date) {same_claim}) AS seen_again",
     )
-    outside = [
-        ledger_amounts(spend.withColumnRenamed("spend_date", "day"), ["day"]),
-        paid_search_amounts(paid_orders.withColumnRenamed("report_date", "day"), ["day"]),
-    ]
+    outside = period_amounts(reach, None, spend, paid_orders, day=lambda day: day)
     stretches = aggregate(
-        stack([claims, stack(outside).where(in_period("day", reach))]),
+        stack([claims, *outside]),
         [*LINE, "day", f"date_sub(least(date_add(day, {window_days}), seen_again), 1) AS until"],
         bdg="sum(bdg)",
         orders="sum(orders)",
@@ -106,13 +109,13 @@ def month_over_month(monthly_reports: DataFrame) -> DataFrame:
 
 def voucher_spend_by_day(facts: DataFrame) -> DataFrame:
     """Voucher amounts that add up to month-to-date spend, ticket vouchers on their first day."""
-    rows = split_voucher_spend(facts.where(one_of("label", VOUCHER_CHANNELS)))
+    rows = mark_voucher_spend(facts.where(one_of("label", VOUCHER_CHANNELS)))
     scope = f"IF(ticket_row, {month_start('order_date')}, order_date) AS scope"
     return aggregate(
         rows,
         ["vertical", "label AS channel", scope, "voucher_order", "voucher_amount"],
         day="min(order_date)",
-        bdg="coalesce(voucher_amount, sum(row_spend))",
+        bdg=VOUCHER_COST,
     ).select(*LINE, "day", "bdg")
 
 

@@ -10,6 +10,7 @@ from channelbook.operators.attribution import attribute, channel_label
 from channelbook.operators.code_sheet import tag_by_code_prefix
 from channelbook.operators.frames import aggregate, derive, named, over
 from channelbook.operators.graph import connected_components
+from channelbook.operators.lookups import as_lookup
 from channelbook.operators.measures import SUMS, measure, tally
 from channelbook.settings.verticals import ORGANIC, Vertical
 from channelbook.sources.sinks import materialize
@@ -130,6 +131,6 @@ def sharing_groups(facts: DataFrame) -> DataFrame:
     counts = aggregate(users, ["mobile"], shared_codes="count(*)")
     members = materialize(counts.join(components, "mobile"), "group-members")
     groups = aggregate(members, ["component"], group_id="min(mobile)", group_size="count(*)")
-    return members.join(materialize(groups, "groups"), "component").select(
+    return members.join(as_lookup(groups), "component").select(
         "mobile", "group_id", "group_size", "shared_codes"
     )

@@ -17,6 +17,29 @@ def spend_reconciliation(
     return reconciliation.trace_ledger(shop.spend_ledger(), shop.channel_map(), period)
 
 
+def ledger_spend(spark: SparkSession, input_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
+    """Ledger spend by vertical, action and channel type, showing the actions that the map lacks."""
+    shop = Shop(spark, input_dir)
+    return reconciliation.spend_by_action(shop.spend_ledger(), shop.channel_map(), period)
+
+
+def filtered_out_sales(
+    spark: SparkSession, input_dir: str, period: Period = REPORT_PERIOD
+) -> DataFrame:
+    """The sales that storefront and status filters drop, and which of them are only misspelled."""
+    shop = Shop(spark, input_dir)
+    facts = filter_period(shop.facts(), period)
+    return reconciliation.filtered_out_sales(facts, shop.verticals.values())
+
+
+def paid_search_units(
+    spark: SparkSession, input_dir: str, period: Period = REPORT_PERIOD
+) -> DataFrame:
+    """Both estimates of each vertical's paid-search units, with the totals that they rest on."""
+    shop = Shop(spark, input_dir)
+    return reconciliation.compare_paid_units(shop.attributed(), shop.paid_orders(), period)
+
+
 def guarantee_cost(spark: SparkSession, input_dir: str) -> DataFrame:
     """The hotel guarantee orders and discounts by month, which have no line in the report."""
     return reconciliation.guarantee_cost(Shop(spark, input_dir).attributed("hotel"))

@@ -1,14 +1,16 @@
 """DuckDB definitions of the reconciliations."""
 
 from channelbook.plans.attribution_sql import IN_PERIOD, LABELLED
-from channelbook.plans.loading_sql import LEDGER
+from channelbook.plans.loading_sql import FACTS, LEDGER
+
+_IS_SHOWN = """channel_type IN ('display', 'sms', 'seo', 'pr', 'social', 'offline')
+    OR vertical <> 'brand' AND channel_type IN ('adwords', 'affiliate')"""
 from channelbook.plans.reports_sql import HALF_YEAR, LEGACY_RULE
 
 SPEND_RECONCILIATION = f"""
 WITH entries AS (
     SELECT row_pos, vertical, entry_date, cost, count(m.action_in_channels) AS mapped,
-        count(*) FILTER (channel_type IN ('display', 'sms', 'seo', 'pr', 'social', 'offline')
-            OR vertical <> 'brand' AND channel_type IN ('adwords', 'affiliate')) AS shown
+        count(*) FILTER ({_IS_SHOWN}) AS shown
     FROM ({LEDGER}) l LEFT JOIN channel_map m ON l.action_in_channels = m.action_in_channels
     WHERE cost IS NOT NULL GROUP BY ALL
 ), fates AS (
@@ -23,6 +25,44 @@ SELECT vertical, fate, count(*) AS entries, sum(cost)::DOUBLE AS entered_cost,
 FROM fates GROUP BY 1, 2
 """
 
+SPEND_BY_ACTION = f"""
+SELECT vertical, action_in_channels, entries, cost, channel_type,
+    coalesce({_IS_SHOWN}, false) AS is_reported
+FROM (
+    SELECT vertical, action_in_channels, count(*) AS entries, sum(cost)::DOUBLE AS cost
+    FROM ({LEDGER}) WHERE entry_date {IN_PERIOD} AND vertical IS NOT NULL AND cost IS NOT NULL
+    GROUP BY 1, 2) LEFT JOIN channel_map USING (action_in_channels)
+"""
+
+FILTERED_OUT_SALES = f"""
+SELECT vertical, sales_channel, status, coalesce(CASE vertical
+        WHEN 'hotel' THEN lower(trim(sales_channel, ' ')) IN ('b2c - domestic', 'super_app', 'ap',
+            'mobile_app', 'web_app', 'carrier_app', 'telesales')
+        WHEN 'flight' THEN lower(trim(status, ' ')) = 'issue-succeeded'
+            AND lower(trim(sales_channel, ' '))
+                IN ('super_app', 'mobile_app', 'website', 'carrier_app', 'unknown')
+        END, false) AS misspelled,
+    count(*) AS fact_rows, count(DISTINCT order_id) AS orders, coalesce(sum(units), 0) AS units
+FROM ({FACTS}) WHERE NOT reportable AND order_date {IN_PERIOD} GROUP BY 1, 2, 3, 4
+"""
+
+PAID_SEARCH_UNITS = f"""
+SELECT vertical, coalesce(paid, 0) AS paid_orders, coalesce(a, 0) AS sample_orders,
+    coalesce(b, 0) AS sample_units, coalesce(c, 0) AS total_orders, coalesce(d, 0) AS total_units,
+    paid_orders * sample_units / nullif(a, 0) AS units_from_sample,
+    paid_orders * total_units / nullif(c, 0) AS units_from_total
+FROM (
+    SELECT vertical, count(DISTINCT order_id) FILTER (is_paid) AS a,
+        sum(units) FILTER (is_paid) AS b, count(DISTINCT order_id) AS c, sum(units) AS d
+    FROM ({LABELLED}) WHERE order_date {IN_PERIOD} GROUP BY 1
+) FULL JOIN (
+    SELECT vertical, sum(paid_orders)::BIGINT AS paid FROM reported_orders
+    WHERE report_date {IN_PERIOD}
+        AND vertical IN ('hotel', 'flight', 'bus', 'int_flight', 'Inthotel', 'train')
+    GROUP BY 1
+) USING (vertical)
+"""
+
 GUARANTEE_COST = f"""
 WITH stays AS (
     SELECT *, date_trunc('month', order_date)::DATE AS month_start

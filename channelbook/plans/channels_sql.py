@@ -18,7 +18,8 @@ def _cube_face(vertical: str, label: str, month: str) -> str:
     FROM ({with_spend(rows, "m")}) f GROUP BY v, l, m"""
 
 
-_FACES = product(*((key, "'all'") for key in ("vertical", "label", "strftime(order_date, '%Y-%m')")))
+_DIMENSIONS = ("vertical", "label", "strftime(order_date, '%Y-%m')")
+_FACES = product(*((dimension, "'all'") for dimension in _DIMENSIONS))
 
 CHANNEL_CUBE = f"""
 WITH facts AS (SELECT * FROM ({LABELLED}) WHERE order_date IS NOT NULL)

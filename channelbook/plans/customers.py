@@ -1,4 +1,4 @@
-"""Jobs that judge channels by the customers that they bring."""
+"""Jobs that compare channels by the customers that they bring."""
 
 from datetime import date
 

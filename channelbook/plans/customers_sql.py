@@ -12,7 +12,8 @@ WINDOW life AS (PARTITION BY mobile ORDER BY order_date, vertical, label)
 
 NEW_VS_RETURNING = f"""
 SELECT label,
-    CASE new_customer WHEN true THEN 'new' WHEN false THEN 'returning' ELSE 'unknown' END AS segment,
+    CASE new_customer WHEN true THEN 'new' WHEN false THEN 'returning' ELSE 'unknown' END
+        AS segment,
     count(DISTINCT order_id) AS orders, coalesce(sum(units), 0) AS tickets,
     coalesce(sum(discount) FILTER (label <> 'organic'), 0)::DOUBLE AS voucher_spend,
     {quotient("voucher_spend", "orders")} AS cpo

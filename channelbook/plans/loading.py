@@ -2,9 +2,11 @@
 
 from collections.abc import Callable
 from functools import partial
+from os.path import normpath
 
 from pyspark.sql import DataFrame, SparkSession
 
+from channelbook.errors import InputError
 from channelbook.forecasting import series
 from channelbook.operators import quality
 from channelbook.operators import spend as ledgers
@@ -64,7 +66,7 @@ def clean_spend(spark: SparkSession, input_dir: str, output: str | None = None)
     ledger = shop.spend_ledger()
     written, _ = concurrently(
         spark,
-        partial(write, ledgers.clean_spend(ledger, shop.channel_map()), "spend"),
+        partial(write, ledgers.clean_spend(ledger, shop.channel_map()).drop("date_text"), "spend"),
         partial(write, ledgers.unreadable_entries(ledger), "unreadable_entries"),
     )
     return as_doubles(written, "cost")
@@ -90,6 +92,8 @@ def load_sales_series(spark: SparkSession, input_dir: str, output: str | None =
 
 def daily_sales(spark: SparkSession, input_dir: str, output: str | None = None) -> DataFrame:
     """Derive each vertical's daily sales from its orders; forecasts can read ``output``."""
+    if output and normpath(output) == normpath(input_dir):
+        raise InputError("The output folder is the input, whose sales_history would be replaced")
     days = series.daily_sales(Shop(spark, input_dir).reportable())
     history = derive(days, market_id=f"bigint({WHOLE_VERTICAL})", sale_date="order_date")
     written = _writer(spark, output)(history.drop("order_date"), "sales_history")

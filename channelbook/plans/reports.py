@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from channelbook.functions.dates import in_period
 from channelbook.operators.facts import keep_fulfilled, legacy_ordered_in
+from channelbook.operators.merge import latest_deliveries
 from channelbook.operators.report import (
     MEASURES,
     assemble_report,
@@ -111,6 +112,16 @@ def legacy_actuals_report(
     return assemble_report(line_table(spark, LINES), amounts).orderBy("row_no")
 
 
+def current_actuals_report(
+    spark: SparkSession, input_dir: str, period: Period = REPORT_PERIOD
+) -> DataFrame:
+    """The actuals report from each order's latest delivery, so that redeliveries count once."""
+    shop, details = Shop(spark, input_dir), ["export_date"]
+    facts, spend, paid_orders = shop.report_sources(details=details)
+    current = latest_deliveries(facts, shop.facts(details=details))
+    return period_report(spark, period, current, spend, paid_orders).orderBy("row_no")
+
+
 def monthly_report_backfill(
     spark: SparkSession,
     input_dir: str,

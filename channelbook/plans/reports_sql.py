@@ -1,7 +1,7 @@
 """DuckDB definitions of the actuals report."""
 
 from channelbook.plans.attribution_sql import LABELLED, with_spend
-from channelbook.plans.loading_sql import LEDGER
+from channelbook.plans.loading_sql import FACTS, LEDGER
 
 _MEASURES = "bdg, orders, tickets, cpo, cpt, os"
 
@@ -38,9 +38,10 @@ def reports(
     periods: str = HALF_YEAR,
     counts_order: str = "order_date BETWEEN since AND until",
     counts_entry: str = "entry_date BETWEEN since AND until",
+    labelled: str = LABELLED,
 ) -> str:
     """The whole report for each ``(since, until)`` row of ``periods``."""
-    rows = f"SELECT * FROM ({LABELLED}) JOIN periods ON {counts_order}"
+    rows = f"SELECT * FROM ({labelled}) JOIN periods ON {counts_order}"
     return f"""
     WITH periods AS ({periods}),
     facts AS ({with_spend(rows, "since, until")}),
@@ -119,6 +120,16 @@ SELECT row_no, vertical, channel, {_MEASURES}
 FROM ({reports(HALF_YEAR, LEGACY_RULE, "spend_date BETWEEN since::TEXT AND until::TEXT")})
 """
 
+_LATEST = f"""
+SELECT * FROM ({LABELLED}) f WHERE NOT EXISTS (
+    SELECT 1 FROM ({FACTS}) later WHERE later.vertical = f.vertical AND later.order_id = f.order_id
+        AND later.export_date > coalesce(f.export_date, DATE '-infinity'))
+"""
+
+CURRENT_ACTUALS_REPORT = f"""
+SELECT row_no, vertical, channel, {_MEASURES} FROM ({reports(labelled=_LATEST)})
+"""
+
 _MONTHS = "SELECT make_date(2023, m, 1) AS since, last_day(since) AS until FROM range(5, 13) t(m)"
 
 MONTHLY_REPORTS = f"""

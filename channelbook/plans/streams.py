@@ -17,7 +17,7 @@ from channelbook.streaming.code_bursts import current_bursts, keep_code_bursts
 from channelbook.streaming.facts import append_facts, summarize_deliveries
 from channelbook.streaming.projections import current_projections, keep_projections
 from channelbook.streaming.running import read_result, result_path
-from channelbook.streaming.ticket_actuals import keep_ticket_actuals
+from channelbook.streaming.ticket_actuals import current_ticket_actuals, keep_ticket_actuals
 
 
 def stream_attributed_facts(
@@ -37,7 +37,7 @@ def stream_train_actuals(
     output = output_folder(spark, output)
     tickets = Shop(spark, input_dir, feed).attributed("train")
     keep_ticket_actuals(tickets, output, feed.every).awaitTermination()
-    return read_result(spark, output)
+    return current_ticket_actuals(spark, output)
 
 
 def stream_budget_alerts(

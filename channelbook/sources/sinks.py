@@ -32,7 +32,7 @@ def write_report(
 ) -> DataFrame:
     """Write a summary, with a row per report line or vertical, as one ordered CSV file."""
     columns = sorted(report.columns, key=lambda name: name != first_column)
-    ordered = report.repartition(1).sortWithinPartitions(*order_by).select(*columns)
+    ordered = report.coalesce(1).sortWithinPartitions(*order_by).select(*columns)
     return write_csv(ordered, path).select(*report.columns)
 
 

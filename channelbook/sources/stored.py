@@ -6,6 +6,7 @@ of every partition. Readers follow the newest manifest. A table has one writer a
 """
 
 import json
+import re
 import uuid
 from collections.abc import Iterable
 
@@ -17,6 +18,10 @@ from channelbook.errors import InputError
 from channelbook.sources.folders import Folder
 
 _PART = "part"
+_UPDATE = re.compile(r"v\d{8}-[0-9a-f]{8}")
+
+# What identifies an update: a delivery's name, or a stream's rising batch number.
+Batch = str | int
 
 
 def partitions_of(rows: DataFrame, partition_of: str) -> set[str]:
@@ -46,8 +51,8 @@ class StoredTable:
         """The partitions that hold rows."""
         return set(self._state["folders"])
 
-    def has_batch(self, batch: str) -> bool:
-        """Whether an update of this name has been completed."""
+    def has_batch(self, batch: Batch) -> bool:
+        """Whether this update has been completed. A stream only ever repeats its latest."""
         return batch in self._state["batches"]
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
@@ -58,7 +63,7 @@ class StoredTable:
         paths = [self._root.child(self._state["folders"][name]) for name in sorted(wanted)]
         return self._spark.read.schema(StructType.fromJson(self._state["schema"])).parquet(*paths)
 
-    def replace(self, rows: DataFrame, batch: str | None = None) -> None:
+    def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Replace the whole table."""
         self.replace_partitions(rows, "'all'", self.partitions, batch)
 
@@ -67,14 +72,14 @@ class StoredTable:
         rows: DataFrame,
         partition_of: str,
         cleared: Iterable[str] = (),
-        batch: str | None = None,
+        batch: Batch | None = None,
     ) -> None:
         """Replace, all at once, the partitions that ``rows`` fall in.
 
         Args:
             partition_of: An expression that names a row's partition in letters, digits and dashes.
             cleared: Partitions to replace even if no row falls in them.
-            batch: A name to record, so that a repeat of this update can be recognised.
+            batch: What to record, so that a repeat of this update can be recognised.
         """
         version = self._state["version"] + 1
         update = f"v{version:08d}-{uuid.uuid4().hex[:8]}"
@@ -86,9 +91,10 @@ class StoredTable:
         for entry in target.names():
             if entry.startswith(f"{_PART}="):
                 folders[entry.removeprefix(f"{_PART}=")] = f"{update}/{entry}"
+        names = [name for name in self._state["batches"] if isinstance(name, str)]
         state = {
             "version": version,
-            "batches": [*self._state["batches"], *([batch] if batch else [])],
+            "batches": names if batch is None else [*names, batch],
             "schema": rows.schema.jsonValue(),
             "folders": folders,
         }
@@ -98,5 +104,5 @@ class StoredTable:
     def unused_folders(self) -> list[str]:
         """Update folders that hold no current rows and can be cleared once no job reads them."""
         in_use = {folder.split("/")[0] for folder in self._state["folders"].values()}
-        updates = (name for name in self._root.names() if name.startswith("v"))
+        updates = (name for name in self._root.names() if _UPDATE.fullmatch(name))
         return [self._root.child(name) for name in updates if name not in in_use]

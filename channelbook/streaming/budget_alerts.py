@@ -1,7 +1,5 @@
 """A list of overspent monthly budgets, kept current while the ledger is filled in."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,7 +9,8 @@ from channelbook.functions.sql import one_of
 from channelbook.operators.frames import aggregate, derive, over
 from channelbook.operators.planning import plan_targets
 from channelbook.settings.layout import LEDGER_CHANNELS, VOUCHER_CHANNELS
-from channelbook.streaming.running import keep_summary
+from channelbook.sources.stored import StoredTable
+from channelbook.streaming.running import once_per_batch, start
 
 # The channels whose whole spend is in the ledger.
 WATCHED_CHANNELS = tuple(name for name in LEDGER_CHANNELS if name not in VOUCHER_CHANNELS)
@@ -52,4 +51,9 @@ def keep_budget_alerts(
     spend: DataFrame, plan: DataFrame, output: str, every: str | None = None
 ) -> StreamingQuery:
     """Restate the alerts after each batch of cleaned spend, adding, changing or removing some."""
-    return keep_summary(daily_spend(spend), output, every, partial(overspent_budgets, plan=plan))
+
+    def restate(alerts: StoredTable, daily: DataFrame, batch: int) -> None:
+        alerts.replace(overspent_budgets(daily, plan).coalesce(1), batch)
+
+    writer = daily_spend(spend).writeStream.outputMode("complete")
+    return start(writer.foreachBatch(once_per_batch(output, restate)), output, every)

@@ -34,7 +34,7 @@ def current_bursts(spark: SparkSession, output: str) -> DataFrame:
     return read_result(spark, output).where(IS_BURST)
 
 
-def add_redemptions(log: str, runs: StoredTable, arrived: DataFrame, batch: str) -> None:
+def add_redemptions(log: str, runs: StoredTable, arrived: DataFrame, batch: int) -> None:
     """Log a batch, then replace every run on a day within reach of one of its rows."""
     logged = write_table(arrived, f"{log}/batch={batch}")
     touched = _days(logged, f"order_time - {MAX_GAP}", f"order_time + {MAX_GAP}")

@@ -42,7 +42,7 @@ def add_sales(
     verticals: Collection[Vertical],
     table: StoredTable,
     sales: DataFrame,
-    batch: str,
+    batch: int,
 ) -> None:
     """Upsert the touched series. A row holds its history too, so both change in one step."""
     touched = pack(daily_series(sales, verticals))

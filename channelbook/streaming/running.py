@@ -13,6 +13,7 @@ _DISK_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -36,32 +37,23 @@ def start(writer: DataStreamWriter, output: str, every: str | None) -> Streaming
 
 
 def once_per_batch(
-    output: str, update: Callable[[StoredTable, DataFrame, str], None]
+    output: str, update: Callable[[StoredTable, DataFrame, int], None]
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that skips a batch which reached the result before a stop."""
-
-    def apply(rows: DataFrame, batch_id: int) -> None:
-        table, batch = StoredTable(rows.sparkSession, result_path(output)), str(batch_id)
-        if not table.has_batch(batch):
+    table = None
+
+    def apply(rows: DataFrame, batch: int) -> None:
+        nonlocal table
+        table = table or StoredTable(rows.sparkSession, result_path(output))
+        if table.has_batch(batch):
+            # The stream's own state advances only if the batch is computed.
+            rows.write.format("noop").mode("overwrite").save()
+        else:
             update(table, rows, batch)
 
     return apply
 
 
-def keep_summary(
-    totals: DataFrame,
-    output: str,
-    every: str | None,
-    present: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> StreamingQuery:
-    """Store a streaming aggregate after each batch. It must be small: a row per line and day."""
-
-    def store(rows: DataFrame, _batch_id: int) -> None:
-        StoredTable(rows.sparkSession, result_path(output)).replace(present(rows))
-
-    return start(totals.writeStream.outputMode("complete").foreachBatch(store), output, every)
-
-
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Streams started inside keep their state in RocksDB, unless the session has chosen a store."""

@@ -1,38 +1,71 @@
-"""Daily orders, units and voucher spend of a ticket vertical, kept current."""
+"""Daily orders, units and voucher spend of a ticket vertical, kept current.
 
-from pyspark.sql import DataFrame
+An order's tickets may come in different batches, so the stream remembers each order and voucher
+that it has counted. That state is spread by order id, and a batch costs in proportion to its own
+size. It is an aggregate and not ``dropDuplicates``, which would shuffle every copy of a row.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from channelbook.functions.numbers import sum_or_zero
-from channelbook.operators.frames import aggregate, stack
-from channelbook.operators.measures import split_voucher_spend
-from channelbook.streaming.running import keep_summary, state_on_disk
+from channelbook.operators.frames import aggregate, as_doubles, derive, stack
+from channelbook.operators.measures import mark_voucher_spend
+from channelbook.sources.stored import StoredTable
+from channelbook.streaming.running import once_per_batch, read_result, start, state_on_disk
+
+_DAY = ["order_date", "label"]
 
 
-def daily_ticket_actuals(tickets: DataFrame) -> DataFrame:
-    """A streaming aggregate of attributed tickets by day and label.
+def running_claims(tickets: DataFrame) -> DataFrame:
+    """A streaming aggregate with a row for each day's units, for each order and for each voucher.
 
-    An order's tickets may come in different batches. Each ticket claims its order and its voucher,
-    and only a claim's first appearance passes. That state is spread by order id, so a batch costs
-    in proportion to its own size.
+    A batch has a single timestamp, so a row ``is_new`` while it has seen only one.
     """
-    day = ["order_date", "label"]
-    dated = split_voucher_spend(tickets.where("order_date IS NOT NULL"))
-    claims = dated.where("order_id IS NOT NULL").selectExpr(
-        *day, "order_id", "explode(array_distinct(array(NULL, voucher_amount))) AS voucher"
-    )
+    dated = mark_voucher_spend(tickets.where("order_date IS NOT NULL"))
+    kinds = "1 + int(order_id IS NOT NULL) + int(voucher_amount IS NOT NULL)"
+    stamped = derive(dated, batch_time="current_timestamp()")
     return aggregate(
-        stack([claims.dropDuplicates(), dated.select(*day, "units")]),
-        day,
-        orders="count_if(order_id IS NOT NULL AND voucher IS NULL)",
-        tickets=sum_or_zero("units"),
-        voucher_spend=f"double({sum_or_zero('voucher')})",
+        derive(stamped, kind=f"explode(slice(array('units', 'order', 'voucher'), 1, {kinds}))"),
+        [
+            *_DAY,
+            "kind",
+            "IF(kind = 'units', NULL, order_id) AS claimant",
+            "IF(kind = 'voucher', voucher_amount, NULL) AS amount",
+        ],
+        units="sum(units)",
+        is_new="min(batch_time) = max(batch_time)",
     )
 
 
+def add_claims(table: StoredTable, updated: DataFrame, batch: int) -> None:
+    """Add a batch's new orders and vouchers to the stored days, and take over their units."""
+    changes = updated.where("is_new OR kind = 'units'").selectExpr(
+        *_DAY,
+        "bigint(kind = 'order') AS orders",
+        "IF(kind = 'units', units, NULL) AS tickets",
+        "amount AS voucher_spend",
+        "true AS is_fresh",
+    )
+    days = aggregate(
+        stack([changes, table.read()]) if table.exists else changes,
+        _DAY,
+        orders="sum(orders)",
+        tickets="coalesce(max(tickets) FILTER (WHERE is_fresh), max(tickets))",
+        voucher_spend=sum_or_zero("voucher_spend"),
+    )
+    table.replace(days.coalesce(1), batch)
+
+
 def keep_ticket_actuals(
     tickets: DataFrame, output: str, every: str | None = None
 ) -> StreamingQuery:
-    """Store the daily figures after each batch."""
+    """Update the stored figures, a row per day and label, after each batch of tickets."""
+    writer = running_claims(tickets).writeStream.outputMode("update")
     with state_on_disk(tickets.sparkSession):
-        return keep_summary(daily_ticket_actuals(tickets), output, every)
+        return start(writer.foreachBatch(once_per_batch(output, add_claims)), output, every)
+
+
+def current_ticket_actuals(spark: SparkSession, output: str) -> DataFrame:
+    """The daily figures so far."""
+    return as_doubles(read_result(spark, output), "voucher_spend")

@@ -162,8 +162,9 @@ def messy_tables(seed: int = 1, size: int = 400) -> dict[str, list[dict]]:
     def planned() -> dict:
         month = date(2023, dice.randrange(5, 13), 1)
         channels = [*LEDGER_CHANNELS, "crm", "campaign", "cross_sell", "other", "total", "radio"]
+        other_months = [date(2023, 12, 1), date(2024, 2, 1), some_day(), None]
         return {
-            "month_start": pick([month] * 5 + [date(2023, 12, 1), date(2024, 2, 1), some_day(), None]),
+            "month_start": pick([month] * 5 + other_months),
             "vertical": pick([*LEDGER_PRODUCTS.values(), "tours", None]),
             "channel": pick([*channels, None]),
             "plan_spend": pick([None, NAN, 0.0, -50.0, 6405.0, 12000.0, 250000.25]),

@@ -26,7 +26,7 @@ class Stop(Exception):
 
 @contextmanager
 def stopping(after: int = 0) -> Iterator[None]:
-    """Let ``after`` updates of stored tables finish, then stop one between writing and publishing."""
+    """Let ``after`` table updates finish, then stop the next between writing and publishing."""
     publish, calls = Folder.publish_text, count()
 
     def publish_or_stop(*arguments) -> None:

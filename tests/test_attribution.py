@@ -102,7 +102,7 @@ def test_the_paid_sample_is_independent_of_the_label(spark, tmp_path, vertical,
 def test_the_last_sheet_row_of_a_family_tags_train_codes(spark, tmp_path):
     sheet = [(9, "abcde2", "campaign"), (1, "ABCDE1", "journey"), (5, "ab", "loyalty")]
     sheet += [(2, "erase", "loyalty"), (3, "ERASE", None)]
-    codes = [{"row_pos": n, "discountcode": code, "discountcategory": tag} for n, code, tag in sheet]
+    codes = [{"row_pos": n, "discountcode": c, "discountcategory": tag} for n, c, tag in sheet]
     rows = [{"discount_code": code} for code in ("AbCdE9", "ab", "abz", "erased", None)]
     facts = shop_with(spark, tmp_path, "train", rows, voucher_codes=codes).attributed("train")
     assert column(facts, "tag") == ["campaign", "loyalty", None, None, None]

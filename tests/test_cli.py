@@ -14,7 +14,8 @@ def test_every_command_explains_itself(words, capsys):
 
 def test_a_job_writes_its_own_files(spark, messy_dir, tmp_path):
     period = ["--from", "2023-12-01", "--to", "2023-12-20", "--horizon", "11"]
-    assert main(["plan_actual_forecast", "--input", messy_dir, "--output", str(tmp_path), *period]) == 0
+    folders = ["--input", messy_dir, "--output", str(tmp_path)]
+    assert main(["plan_actual_forecast", *folders, *period]) == 0
     written = {path.name for path in tmp_path.iterdir()}
     assert written >= {"actuals.csv", "forecast.csv", "plan_actual_forecast.csv"}
 

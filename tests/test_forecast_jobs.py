@@ -80,7 +80,8 @@ def allocation(input_dir, vertical_totals):
     lines = run_sql(
         f"""SELECT vertical, channel, coalesce(tickets, 0), max({number("share_weight")})
         FROM ({ACTUALS_REPORT})
-            LEFT JOIN (FROM marketing_plan WHERE month_start = '2023-12-01') USING (vertical, channel)
+            LEFT JOIN (FROM marketing_plan WHERE month_start = '2023-12-01')
+            USING (vertical, channel)
         WHERE orders IS NOT NULL
             AND channel NOT IN ('pr', 'sms', 'social', 'display', 'seo', 'offline', 'total')
         GROUP BY ALL""",
@@ -191,7 +192,8 @@ def test_accuracy_summary(spark, input_dir, trials):
     for key in {(trial[0], trial[2]) for trial in trials}:
         sold, guess, mae, naive = np.array([t[3:] for t in trials if (t[0], t[2]) == key]).T
         pairs = (guess - sold, sold), (np.abs(guess - sold), sold), (mae, naive)
-        expected.append((*key, len(sold), *(a.sum() / b.sum() if b.sum() else None for a, b in pairs)))
+        ratios = [a.sum() / b.sum() if b.sum() else None for a, b in pairs]
+        expected.append((*key, len(sold), *ratios))
     assert_same_rows(forecasts.forecast_accuracy(spark, input_dir), expected)
 
 

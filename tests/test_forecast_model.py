@@ -75,14 +75,16 @@ def test_simulated_parameters_are_recovered():
 
 def test_a_huge_drift_does_not_blur_the_fit():
     levels = np.cumsum(np.random.default_rng(3).normal(0, 1, 200))
-    small, huge = fit_drift_model(levels[None]), fit_drift_model((levels + 1e8 * np.arange(200))[None])
+    small = fit_drift_model(levels[None])
+    huge = fit_drift_model((levels + 1e8 * np.arange(200))[None])
     assert huge["phi"] == small["phi"]
     assert huge["sigma2"] == pytest.approx(small["sigma2"], rel=1e-5)
 
 
 def test_a_line_with_a_weekly_pattern_is_continued_exactly(spark):
     days = model.forecast_days(packed(spark, line_with_season(28)), 3)
-    assert_same_rows(days.select("step", "yhat", "std_error"), [(1, 126, 0), (2, 168, 0), (3, 180, 0)])
+    expected = [(1, 126, 0), (2, 168, 0), (3, 180, 0)]
+    assert_same_rows(days.select("step", "yhat", "std_error"), expected)
 
 
 def test_momentum_fades_toward_the_drift(spark):
@@ -106,7 +108,8 @@ def test_series_that_share_a_batch_do_not_affect_each_other(spark):
         (market, *plain.fit(list(sales))) for market, sales in enumerate(series) if len(sales) >= 14
     ]
     fitted = model.fit(packed(spark, *series).coalesce(1)).where("model IS NOT NULL")
-    assert_same_rows(fitted.select("market_id", "model.phi", "model.drift", "model.sigma2"), expected)
+    parameters = fitted.select("market_id", "model.phi", "model.drift", "model.sigma2")
+    assert_same_rows(parameters, expected)
 
 
 def test_the_report_names_verticals_that_cannot_be_forecast(spark, messy_dir, caplog):
@@ -129,4 +132,7 @@ def test_filling_gaps_makes_those_verticals_forecastable(spark, messy_dir):
 def test_daily_sales_from_orders_feed_the_forecast(spark, larger_dir, tmp_path):
     sold = loading.daily_sales(spark, larger_dir, tmp_path).where("order_date >= '2023-07-01'")
     report = forecasts.forecast_report(spark, tmp_path, strict=True)
-    assert_same_rows(report.select("vertical", "actual"), sold.groupBy("vertical").sum("units").collect())
+    expected = sold.groupBy("vertical").sum("units").collect()
+    assert_same_rows(report.select("vertical", "actual"), expected)
+    with pytest.raises(InputError, match="would be replaced"):
+        loading.daily_sales(spark, tmp_path, tmp_path)

@@ -36,7 +36,8 @@ def test_chains_hubs_and_tangles(spark, batch_rows):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
 
+    components = connected_components(table(session, "a string, b string", edges))
     found = defaultdict(list)
-    for node, component in connected_components(table(session, "a string, b string", edges)).collect():
+    for node, component in components.collect():
         found[component].append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, groups_by_search(edges)))

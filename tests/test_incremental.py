@@ -60,7 +60,11 @@ def test_deliveries_merge_alike_in_any_order_with_repeats_and_a_stop(spark, mess
     latest = {}
     for row in sorted(facts, key=lambda row: str(row.export_date or "")):
         latest[row.vertical, row.order_id] = row.export_date
-    expected = [r for r in facts if not r.order_id or r.export_date == latest[r.vertical, r.order_id]]
+    expected = [
+        row
+        for row in facts
+        if row.order_id is None or row.export_date == latest[row.vertical, row.order_id]
+    ]
     assert len(expected) < len(facts)
     assert_same_rows(merged, expected)
 
@@ -84,7 +88,8 @@ def test_daily_sales_take_each_load_once(spark, messy_dir, tmp_path):
     def is_new(export_date):
         return export_date is not None and export_date >= day("2023-11-01")
 
-    first, increment = deliver(tmp_path / "a", lambda d: not is_new(d)), deliver(tmp_path / "b", is_new)
+    first = deliver(tmp_path / "a", lambda when: not is_new(when))
+    increment = deliver(tmp_path / "b", is_new)
     loading.merge_daily_sales(spark, first, tmp_path)
     with stopping(), pytest.raises(Stop):
         loading.merge_daily_sales(spark, increment, tmp_path)

@@ -35,6 +35,7 @@ DEFINITIONS = {
     reports.brand_report: reports_sql.BRAND_REPORT,
     reports.fulfilled_hotel_report: reports_sql.FULFILLED_HOTEL_REPORT,
     reports.legacy_actuals_report: reports_sql.LEGACY_ACTUALS_REPORT,
+    reports.current_actuals_report: reports_sql.CURRENT_ACTUALS_REPORT,
     reports.monthly_report_backfill: reports_sql.MONTHLY_REPORTS,
     loading.clean_spend: loading_sql.CLEAN_SPEND,
     loading.load_code_sheet: loading_sql.CODE_FAMILIES,
@@ -58,6 +59,9 @@ DEFINITIONS = {
     forecasts.sales_spikes: forecasts_sql.SALES_SPIKES,
     forecasts.level_shifts: forecasts_sql.LEVEL_SHIFTS,
     audits.spend_reconciliation: audits_sql.SPEND_RECONCILIATION,
+    audits.ledger_spend: audits_sql.SPEND_BY_ACTION,
+    audits.filtered_out_sales: audits_sql.FILTERED_OUT_SALES,
+    audits.paid_search_units: audits_sql.PAID_SEARCH_UNITS,
     audits.guarantee_cost: audits_sql.GUARANTEE_COST,
     audits.channel_overlap: audits_sql.CHANNEL_OVERLAP,
     audits.period_rule_comparison: audits_sql.PERIOD_RULE_COMPARISON,

@@ -33,7 +33,8 @@ def test_spend_response_solves_the_normal_equations(spark, input_dir):
     expected = []
     for vertical in VERTICALS:
         y = np.array([orders.get((vertical, when), 0) for when in days], float)
-        spend = np.array([[costs[vertical, c, when] for c in LEDGER_CHANNELS] for when in days], float)
+        by_day = [[costs[vertical, channel, when] for channel in LEDGER_CHANNELS] for when in days]
+        spend = np.array(by_day, float)
         varies = np.ptp(spend, axis=0) > 0
         weekdays = [[when.weekday() == n for n in range(7)] for when in days]
         x = np.column_stack([spend / 1e6 * varies, np.arange(len(days)), weekdays])
@@ -95,7 +96,8 @@ def test_repeat_scores_beat_the_channel_baseline_on_later_customers(spark, input
     if known.repeated.sum() >= 500:
         training = pd.DataFrame([c for c in everyone if c[1] < day("2023-09-01")])
         baseline = known.first_label.map(training.groupby(2)[3].mean()).fillna(0)
-        assert area_under_roc(known.score, known.repeated) > area_under_roc(baseline, known.repeated)
+        to_beat = area_under_roc(baseline, known.repeated)
+        assert area_under_roc(known.score, known.repeated) > to_beat
         assert known.score.mean() == pytest.approx(known.repeated.mean(), abs=0.04)
 
 
@@ -104,7 +106,7 @@ def test_later_purchases_do_not_leak_into_a_score(spark, tmp_path):
         return export_row("Inthotel", mobile=mobile, order_id=mobile, order_time=when, tag=tag)
 
     tables = messy_tables()
-    tables["int_hotel_bookings"] += [stay(name, datetime(2023, 10, 5)) for name in ("once", "twice")]
+    tables["int_hotel_bookings"] += [stay(who, datetime(2023, 10, 5)) for who in ("once", "twice")]
     tables["int_hotel_bookings"].append(stay("twice", datetime(2023, 10, 6), "affiliate"))
     scored = customers.repeat_purchase_model(spark, write_inputs(tmp_path, **tables))
     once, twice = scored.where("mobile IN ('once', 'twice')").orderBy("mobile").collect()

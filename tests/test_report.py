@@ -110,7 +110,8 @@ def test_the_report_is_one_ordered_csv_that_a_rerun_replaces(spark, hotel_dir, t
 
 
 def test_row_order_and_join_strategy_do_not_matter(spark, messy_dir, tmp_path):
-    backwards = write_inputs(tmp_path, **{name: rows[::-1] for name, rows in messy_tables().items()})
+    tables = {name: rows[::-1] for name, rows in messy_tables().items()}
+    backwards = write_inputs(tmp_path, **tables)
     other = spark.newSession()
     other.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     other.conf.set("spark.sql.adaptive.enabled", "false")
@@ -121,9 +122,10 @@ def test_row_order_and_join_strategy_do_not_matter(spark, messy_dir, tmp_path):
 
 
 def test_reconciled_ledger_money_is_what_the_report_shows(spark, tmp_path):
-    tables = messy_tables()
-    folder = write_inputs(tmp_path, **{name: tables[name] for name in ("spend_ledger", "channel_map")})
-    shown = Shop(spark, folder).report(REPORT_PERIOD).where("channel = 'total'").groupBy().sum("bdg")
+    tables = {name: messy_tables()[name] for name in ("spend_ledger", "channel_map")}
+    folder = write_inputs(tmp_path, **tables)
+    report = Shop(spark, folder).report(REPORT_PERIOD)
+    shown = report.where("channel = 'total'").groupBy().sum("bdg")
     traced = audits.spend_reconciliation(spark, folder).groupBy().sum("reported_cost")
     assert_same_rows(traced, shown.collect())
 

@@ -39,11 +39,13 @@ def csv_dir(tmp_path_factory):
 
 
 def test_csv_inputs_give_the_same_report(spark, csv_dir, messy_dir):
-    assert_matches_sql(reports.actuals_report(spark, csv_dir), reports_sql.ACTUALS_REPORT, messy_dir)
+    report = reports.actuals_report(spark, csv_dir)
+    assert_matches_sql(report, reports_sql.ACTUALS_REPORT, messy_dir)
 
 
 def test_csv_inputs_give_the_same_facts(spark, csv_dir, messy_dir):
-    assert_matches_sql(attributed_facts(spark, csv_dir), attribution_sql.ATTRIBUTED_FACTS, messy_dir)
+    facts = attributed_facts(spark, csv_dir)
+    assert_matches_sql(facts, attribution_sql.ATTRIBUTED_FACTS, messy_dir)
     from_parquet = loading.load_order_exports(spark, messy_dir).collect()
     assert len(from_parquet) == 3000
     assert_same_rows(loading.load_order_exports(spark, csv_dir), from_parquet)
@@ -84,7 +86,8 @@ def test_a_column_is_only_required_by_jobs_that_use_it(spark, tmp_path):
 def test_a_sheet_without_positions_is_numbered_in_file_order(spark, tmp_path):
     rows = [(f"abcde{n}", f"tag {n}") for n in range(500)]
     save_csv(tmp_path / "voucher_codes.csv", ["discountcode", "discountcategory "], rows)
-    assert loading.load_code_sheet(spark, tmp_path).collect() == [("abcde", 500, "tag 499", 500, 500)]
+    families = loading.load_code_sheet(spark, tmp_path)
+    assert families.collect() == [("abcde", 500, "tag 499", 500, 500)]
 
 
 def test_a_sheet_in_several_files_needs_positions(spark, tmp_path):
@@ -96,7 +99,8 @@ def test_a_sheet_in_several_files_needs_positions(spark, tmp_path):
 
 def test_notes_beyond_the_ledgers_sixth_column_are_ignored(spark, tmp_path):
     header = ["Date", "Product", "Owner", "Action_In_Channels", "Kind", "Cost_TT", "", "Cost_TT"]
-    save_csv(tmp_path / "spend_ledger.csv", header, [["2023-07-01", "Bus", "", "a", "", "1,200", "", "9"]])
+    entry = ["2023-07-01", "Bus", "", "a", "", "1,200", "", "9"]
+    save_csv(tmp_path / "spend_ledger.csv", header, [entry])
     save_csv(tmp_path / "channel_map.csv", ["action_in_channels", "channel_type"], [["a", "sms"]])
     expected = [(1, day("2023-07-01"), "bus", "a", "sms", 12000)]
     assert loading.clean_spend(spark, tmp_path).collect() == expected
@@ -105,8 +109,9 @@ def test_notes_beyond_the_ledgers_sixth_column_are_ignored(spark, tmp_path):
 def test_daily_sales_files_have_their_own_headers(spark, tmp_path):
     days = [f"2023-07-{n:02d}" for n in range(1, 15)]
     nights = [(when, "45.00000000000000000000") for when in days] + [("", "3"), (days[0], "")]
-    save_csv(tmp_path / "daily_sales/Inthotel.csv", ["Registered Date", "Sum of Room Nights"], nights)
-    save_csv(tmp_path / "daily_sales/train.csv", ["count_seat", "Paid At"], [(2, d) for d in days])
+    folder = tmp_path / "daily_sales"
+    save_csv(folder / "Inthotel.csv", ["Registered Date", "Sum of Room Nights"], nights)
+    save_csv(folder / "train.csv", ["count_seat", "Paid At"], [(2, d) for d in days])
 
     expected = [("Inthotel", "ok", 630, 90, 720), ("train", "ok", 28, 4, 32)]
     assert_same_rows(forecasts.forecast_report(spark, tmp_path, horizon=2), expected)

@@ -116,17 +116,17 @@ def test_alerts_match_a_walk_through_each_month(spark, messy_dir, tmp_path):
 
 
 def test_an_alert_is_added_moved_and_removed(spark, tmp_path):
-    july = day("2023-07-01")
+    line = {"month_start": day("2023-07-01"), "vertical": "bus", "channel": "sms"}
     folder = write_inputs(
         tmp_path / "lookups",
         channel_map=[{"action_in_channels": "text", "channel_type": "sms"}],
-        marketing_plan=[{"month_start": july, "vertical": "bus", "channel": "sms", "plan_spend": 100.0}],
+        marketing_plan=[{**line, "plan_spend": 100.0}],
     )
     stream = Stream(spark, streams.stream_budget_alerts, folder, tmp_path)
 
     def alerts_after(when, cost):
-        entry = {"product": "Bus", "action_in_channels": "text", "spend_date": when, "cost_tt": cost}
-        stream.deliver(spend_ledger=[entry])
+        entry = {"product": "Bus", "action_in_channels": "text"}
+        stream.deliver(spend_ledger=[{**entry, "spend_date": when, "cost_tt": cost}])
         return stream.run().select("spent", "crossed_on").collect()
 
     assert alerts_after("2023-07-20", "11") == [(110, day("2023-07-20"))]
@@ -136,7 +136,8 @@ def test_an_alert_is_added_moved_and_removed(spark, tmp_path):
 
 def test_bursts_match_a_walk_through_each_codes_bookings(spark, empty_dir, tmp_path):
     dice, bookings = random.Random(5), []
-    for code, orders, pauses in (("busy", 900, [0, 7, 9, 10]), ("few", 3, [10] * 9 + [11]), ("one", 1, [10])):
+    codes = ("busy", 900, [0, 7, 9, 10]), ("few", 3, [10] * 9 + [11]), ("one", 1, [10])
+    for code, orders, pauses in codes:
         moment = datetime(2023, 11, 3, 22)
         for _ in range(700):
             moment += timedelta(minutes=dice.choice(pauses), microseconds=dice.random() < 0.004)
@@ -155,8 +156,8 @@ def test_bursts_match_a_walk_through_each_codes_bookings(spark, empty_dir, tmp_p
     ]
 
     rows = [
-        export_row("bus", discount_code=code.upper(), order_time=at, order_id=order, discount=amount)
-        for code, at, order, amount in bookings
+        export_row("bus", discount_code=code.upper(), order_time=at, order_id=order, discount=cost)
+        for code, at, order, cost in bookings
     ]
     stream = Stream(spark, streams.stream_code_bursts, empty_dir, tmp_path)
     stream.run_with_mishaps({"bus_bookings": [*rows[:-2], {}]})
@@ -165,12 +166,13 @@ def test_bursts_match_a_walk_through_each_codes_bookings(spark, empty_dir, tmp_p
 
 
 def test_csv_files_can_arrive_too(spark, tmp_path):
-    folder = write_inputs(tmp_path / "in", channel_map=[{"action_in_channels": "a", "channel_type": "pr"}])
+    channel_map = [{"action_in_channels": "a", "channel_type": "pr"}]
+    folder = write_inputs(tmp_path / "in", channel_map=channel_map)
     arrivals = tmp_path / "spend_ledger.csv"
     arrivals.mkdir()
-    for n in range(2):
-        lines = f'row_pos,Date,Product,Action_In_Channels,Cost_TT\n{n},2023-07-0{n + 1},Bus,a,"1,000"\n'
-        (arrivals / f"{n}.csv").write_text(lines)
+    header = "row_pos,Date,Product,Action_In_Channels,Cost_TT"
+    for n in (1, 2):
+        (arrivals / f"{n}.csv").write_text(f'{header}\n{n},2023-07-0{n},Bus,a,"1,000"\n')
     alerts = streams.stream_budget_alerts(spark, folder, feed=Feed(str(tmp_path), 1))
     assert alerts.select("spent", "crossed_on").collect() == [(20000, day("2023-07-01"))]
 
