@@ -23,7 +23,7 @@ from channelbook.plans import (
 )
 from channelbook.session import start_session
 from channelbook.settings.periods import Period
-from channelbook.sources.inputs import Feed
+from channelbook.sources.feeds import Feed
 from channelbook.sources.sinks import write_csv, write_table
 
 Job = Callable[..., DataFrame]

@@ -30,11 +30,11 @@ def upsert_orders(table: StoredTable, delivery: DataFrame) -> None:
     The table is partitioned by month of delivery. Of the whole table only the keys are read; just
     the months that gain or lose rows are rewritten.
     """
-    stored = table.read() if table.exists else delivery.limit(0)
-    redelivered = materialize(_redelivered_orders(stored, delivery), "redelivered")
+    stored = table.read() if table.exists else None
+    redelivered = materialize(_redelivered_orders(delivery, stored), "redelivered")
     touched, rows = set(), delivery
     if table.exists:
-        days = delivery.selectExpr("vertical", "export_date").distinct()
+        days = as_lookup(delivery.select("vertical", "export_date").distinct())
         outdated = redelivered.where("outdated").selectExpr("stored_date AS export_date")
         touched = partitions_of(stack([days, outdated]), _delivery_month("export_date"))
         same_day = F.expr("old.vertical = new.vertical AND old.export_date <=> new.export_date")
@@ -50,7 +50,7 @@ def latest_deliveries(facts: DataFrame, all_rows: DataFrame) -> DataFrame:
 
     Those must be unfiltered, because a later delivery may be the one that cancels the order.
     """
-    return _without_overtaken(facts, as_lookup(_redelivered_orders(all_rows.limit(0), all_rows)))
+    return _without_overtaken(facts, _redelivered_orders(all_rows))
 
 
 def _without_overtaken(facts: DataFrame, redelivered: DataFrame) -> DataFrame:
@@ -58,14 +58,15 @@ def _without_overtaken(facts: DataFrame, redelivered: DataFrame) -> DataFrame:
         "fact.vertical = newer.vertical AND fact.order_id = newer.order_id "
         f"AND {_DELIVERY_DAY} < latest_day"
     )
-    return facts.alias("fact").join(redelivered.alias("newer"), overtaken, "left_anti")
+    return facts.alias("fact").join(as_lookup(redelivered).alias("newer"), overtaken, "left_anti")
 
 
-def _redelivered_orders(stored: DataFrame, delivery: DataFrame) -> DataFrame:
+def _redelivered_orders(delivery: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """The few orders with rows from several days, and whether their stored rows are outdated."""
     versions = stack(
         rows.selectExpr(*_ORDER, "export_date", f"{_DELIVERY_DAY} AS day", f"{flag} AS is_stored")
-        for rows, flag in ((stored, "true"), (delivery, "false"))
+        for rows, flag in ((delivery, False), (stored, True))
+        if rows is not None
     )
     return aggregate(
         versions.where("order_id IS NOT NULL"),
@@ -77,25 +78,34 @@ def _redelivered_orders(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     ).where("earliest_day < latest_day")
 
 
-def add_daily_sales(table: StoredTable, facts: DataFrame, load: str) -> None:
-    """Add a load of attributed facts to a table of rows and units per vertical, label and day.
+def add_daily_sales(table: StoredTable, facts: DataFrame) -> None:
+    """Add a delivery of attributed facts to a table of rows and units per vertical, label and day.
 
-    A load whose name the table already has is skipped. ``merge_action`` says what the latest load
-    did to each row.
+    Each row lists the ``deliveries`` that it has counted, by export date, so a repeated or
+    overlapping delivery adds nothing twice. ``merge_action`` says what the last delivery that
+    brought anything new did to the row.
     """
-    if table.has_batch(load):
-        return
     keys = ["vertical", "label", "order_date"]
-    dated = facts.where("order_date IS NOT NULL")
-    parts = [dated.selectExpr(*keys, "1L AS fact_rows", "units", "true AS is_new")]
+    new = aggregate(
+        facts.where("order_date IS NOT NULL"),
+        [*keys, f"{_DELIVERY_DAY} AS delivery"],
+        fact_rows="count(*)",
+        units="sum(units)",
+    )
+    stored = []
     if table.exists:
-        parts.append(derive(table.read(), is_new="false"))
-    action = [("bool_and(is_new)", "'inserted'"), ("bool_or(is_new)", "'updated'")]
+        stored.append(table.read())
+        counted = table.read().selectExpr(*keys, "explode(deliveries) AS delivery")
+        new = materialize(new.join(counted, counted.columns, "left_anti"), "new-sales")
+        if new.isEmpty():
+            return
+    actions = [("count(delivery) = 0", "'unchanged'"), ("count(delivery) < count(*)", "'updated'")]
     merged = aggregate(
-        stack(parts),
+        stack([derive(new, deliveries="array(delivery)"), *stored]),
         keys,
         fact_rows="sum(fact_rows)",
         units=sum_or_zero("units"),
-        merge_action=first_match(action, otherwise="'unchanged'"),
+        merge_action=first_match(actions, otherwise="'inserted'"),
+        deliveries="flatten(collect_list(deliveries))",
     )
-    table.replace(merged, batch=load)
+    table.replace(merged)

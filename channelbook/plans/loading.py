@@ -117,7 +117,7 @@ def validate_order_exports(
     return quality.count_findings(facts, _writer(spark, output)(flagged, "flagged_facts"))
 
 
-def merge_order_delivery(
+def upsert_order_exports(
     spark: SparkSession, input_dir: str, output: str | None = None
 ) -> DataFrame:
     """Merge a delivery of exports into ``current_orders``; redelivered orders replace old rows."""
@@ -127,14 +127,10 @@ def merge_order_delivery(
     return as_doubles(table.read(), "discount")
 
 
-def merge_daily_sales(
-    spark: SparkSession, input_dir: str, output: str | None = None, load: str | None = None
+def refresh_daily_sales(
+    spark: SparkSession, input_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Add a delivery of exports to the stored ``channel_sales`` by day, late rows included.
-
-    Args:
-        load: The name by which a repeat of this delivery is recognised; by default its folder.
-    """
+    """Add a delivery of exports to the stored ``channel_sales`` by day, late rows included."""
     table = StoredTable(spark, f"{output_folder(spark, output)}/channel_sales")
-    add_daily_sales(table, Shop(spark, input_dir).attributed(), load or str(input_dir).rstrip("/"))
-    return table.read()
+    add_daily_sales(table, Shop(spark, input_dir).attributed(details=["export_date"]))
+    return table.read().drop("deliveries")

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from channelbook.plans.attribution import FACT_COLUMNS, FACT_DETAILS
 from channelbook.plans.shop import Shop
 from channelbook.settings.periods import FORECAST_HORIZON, REPORT_PERIOD
+from channelbook.sources.feeds import CATCH_UP, Feed
 from channelbook.sources.folders import output_folder
-from channelbook.sources.inputs import Feed
 from channelbook.streaming.budget_alerts import keep_budget_alerts
 from channelbook.streaming.code_bursts import current_bursts, keep_code_bursts
 from channelbook.streaming.facts import append_facts, summarize_deliveries
@@ -21,7 +21,7 @@ from channelbook.streaming.ticket_actuals import current_ticket_actuals, keep_ti
 
 
 def stream_attributed_facts(
-    spark: SparkSession, input_dir: str, output: str | None = None, feed: Feed = Feed()
+    spark: SparkSession, input_dir: str, output: str | None = None, feed: Feed = CATCH_UP
 ) -> DataFrame:
     """Attribute arriving exports, append them to a table exactly once, and summarize it."""
     output = output_folder(spark, output)
@@ -31,7 +31,7 @@ def stream_attributed_facts(
 
 
 def stream_train_actuals(
-    spark: SparkSession, input_dir: str, output: str | None = None, feed: Feed = Feed()
+    spark: SparkSession, input_dir: str, output: str | None = None, feed: Feed = CATCH_UP
 ) -> DataFrame:
     """Keep train orders, seats and voucher spend by day and channel current as tickets arrive."""
     output = output_folder(spark, output)
@@ -41,7 +41,7 @@ def stream_train_actuals(
 
 
 def stream_budget_alerts(
-    spark: SparkSession, input_dir: str, output: str | None = None, feed: Feed = Feed()
+    spark: SparkSession, input_dir: str, output: str | None = None, feed: Feed = CATCH_UP
 ) -> DataFrame:
     """Keep a list of overspent monthly budgets current as ledger entries arrive."""
     shop, output = Shop(spark, input_dir, feed), output_folder(spark, output)
@@ -50,7 +50,7 @@ def stream_budget_alerts(
 
 
 def stream_code_bursts(
-    spark: SparkSession, input_dir: str, output: str | None = None, feed: Feed = Feed()
+    spark: SparkSession, input_dir: str, output: str | None = None, feed: Feed = CATCH_UP
 ) -> DataFrame:
     """Spot leaked voucher codes: rushes of arriving bus bookings that redeem the same code."""
     output = output_folder(spark, output)
@@ -63,7 +63,7 @@ def stream_period_projection(
     spark: SparkSession,
     input_dir: str,
     output: str | None = None,
-    feed: Feed = Feed(),
+    feed: Feed = CATCH_UP,
     start: date = REPORT_PERIOD.start,
     horizon: int = FORECAST_HORIZON,
 ) -> DataFrame:

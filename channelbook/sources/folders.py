@@ -22,6 +22,10 @@ class Folder:
         """The path of an entry of this folder."""
         return f"{self.path}/{name}"
 
+    def is_file(self) -> bool:
+        """Whether the path names a single file after all."""
+        return self._files.isFile(self._to_path(self.path))
+
     def names(self) -> list[str]:
         """The folder's entries in order; none if it does not exist."""
         folder = self._to_path(self.path)

@@ -2,7 +2,6 @@
 
 import json
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +10,9 @@ from channelbook.errors import InputError
 from channelbook.session import concurrently
 from channelbook.settings.verticals import VERTICALS, Vertical, with_overrides
 from channelbook.sources import schemas
+from channelbook.sources.feeds import Feed, follow
 from channelbook.sources.folders import Folder
 from channelbook.sources.readers import (
-    CSV_DIALECT,
     read_csv,
     read_daily_sales,
     read_sheet_export,
@@ -30,22 +29,6 @@ LEDGER_WIDTH = 6
 LOOKUP_TABLES = ("voucher_codes", "channel_map", "marketing_plan")
 
 
-@dataclass(frozen=True)
-class Feed:
-    """How a streaming job gets its files.
-
-    Attributes:
-        arrivals_dir: The folder whose tables receive files, if that is not the input folder.
-        files_per_batch: At most how many files of one table go into a batch.
-        every: An interval, such as ``"5 minutes"``, at which to look for files until the job is
-            stopped. Without it the job works through what has arrived and ends.
-    """
-
-    arrivals_dir: str | None = None
-    files_per_batch: int | None = None
-    every: str | None = None
-
-
 class Inputs:
     """Finds each table as ``NAME.parquet`` or ``NAME.csv``, a file or a folder, and types it.
 
@@ -132,22 +115,10 @@ class Inputs:
     def _open(self, name: str, schema: schemas.Schema, width: int | None = None) -> DataFrame:
         if self._feed and name not in LOOKUP_TABLES:
             arrivals = Inputs(self.spark, self._feed.arrivals_dir or self._folder.path)
-            return arrivals._follow(name, schema, self._feed.files_per_batch)
+            return follow(self.spark, arrivals._path(name), schema, self._feed)
         path = self._path(name)
         if path.endswith(".parquet"):
             return self.spark.read.parquet(path)
         if "row_pos" in schema:
             return read_sheet_export(self.spark, path, width)
         return read_csv(self.spark, path)
-
-    def _follow(self, name: str, schema: schemas.Schema, files_per_batch: int | None) -> DataFrame:
-        entry = self._path(name).rsplit("/", 1)[1]
-        # As a pattern, the name matches a single file as well as a folder of them.
-        pattern = self._folder.child(f"{{{entry}}}")
-        reader = self.spark.readStream
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if entry.endswith(".parquet"):
-            return reader.schema(schemas.ddl(schema)).parquet(pattern)
-        header = read_csv(self.spark, pattern).schema
-        return reader.schema(header).options(**CSV_DIALECT, enforceSchema=False).csv(pattern)

@@ -12,6 +12,7 @@ from channelbook.functions.numbers import nan_as_null
 from channelbook.functions.sql import Value, literal
 from channelbook.functions.text import missing_as_null
 from channelbook.sources import schemas
+from channelbook.sources.folders import Folder
 from channelbook.sources.schemas import Schema
 
 # Quoted cells may hold quotes, commas and line breaks. No text stands for null, which keeps a
@@ -27,12 +28,12 @@ def normalize_header(header: str) -> str:
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV with a header as text.
 
-    Spark binds cells by position, so with several files it is made to check each one's header.
+    Spark binds cells by position, so in a folder it is made to check each file's header.
     That check also refuses blank and repeated headers, which a single file may have.
     """
     reader = spark.read.options(**CSV_DIALECT)
     table = reader.csv(path)
-    if len(table.inputFiles()) == 1:
+    if Folder(spark, path).is_file():
         return table
     return reader.csv(path, table.schema, enforceSchema=False)
 

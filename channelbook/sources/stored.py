@@ -20,9 +20,6 @@ from channelbook.sources.folders import Folder
 _PART = "part"
 _UPDATE = re.compile(r"v\d{8}-[0-9a-f]{8}")
 
-# What identifies an update: a delivery's name, or a stream's rising batch number.
-Batch = str | int
-
 
 def partitions_of(rows: DataFrame, partition_of: str) -> set[str]:
     """The partitions that the rows fall in: a few months or buckets, never the rows themselves."""
@@ -37,7 +34,7 @@ class StoredTable:
         self._root = Folder(spark, path)
         self._manifests = Folder(spark, self._root.child("_manifests"))
         published = [name for name in self._manifests.names() if name.endswith(".json")]
-        self._state = {"version": 0, "batches": [], "schema": None, "folders": {}}
+        self._state = {"version": 0, "batch": None, "schema": None, "folders": {}}
         if published:
             self._state = json.loads(self._manifests.read_text(published[-1]))
 
@@ -51,9 +48,9 @@ class StoredTable:
         """The partitions that hold rows."""
         return set(self._state["folders"])
 
-    def has_batch(self, batch: Batch) -> bool:
-        """Whether this update has been completed. A stream only ever repeats its latest."""
-        return batch in self._state["batches"]
+    def has_batch(self, batch: int) -> bool:
+        """Whether a stream's batch was the last update. A stream only ever repeats its last."""
+        return batch == self._state["batch"]
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of some."""
@@ -63,7 +60,7 @@ class StoredTable:
         paths = [self._root.child(self._state["folders"][name]) for name in sorted(wanted)]
         return self._spark.read.schema(StructType.fromJson(self._state["schema"])).parquet(*paths)
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Replace the whole table."""
         self.replace_partitions(rows, "'all'", self.partitions, batch)
 
@@ -72,14 +69,14 @@ class StoredTable:
         rows: DataFrame,
         partition_of: str,
         cleared: Iterable[str] = (),
-        batch: Batch | None = None,
+        batch: int | None = None,
     ) -> None:
         """Replace, all at once, the partitions that ``rows`` fall in.
 
         Args:
             partition_of: An expression that names a row's partition in letters, digits and dashes.
             cleared: Partitions to replace even if no row falls in them.
-            batch: What to record, so that a repeat of this update can be recognised.
+            batch: The stream's batch number, so that a repeat of this update can be recognised.
         """
         version = self._state["version"] + 1
         update = f"v{version:08d}-{uuid.uuid4().hex[:8]}"
@@ -91,10 +88,9 @@ class StoredTable:
         for entry in target.names():
             if entry.startswith(f"{_PART}="):
                 folders[entry.removeprefix(f"{_PART}=")] = f"{update}/{entry}"
-        names = [name for name in self._state["batches"] if isinstance(name, str)]
         state = {
             "version": version,
-            "batches": names if batch is None else [*names, batch],
+            "batch": batch,
             "schema": rows.schema.jsonValue(),
             "folders": folders,
         }

@@ -10,7 +10,7 @@ from channelbook.operators.frames import aggregate, derive, over
 from channelbook.operators.planning import plan_targets
 from channelbook.settings.layout import LEDGER_CHANNELS, VOUCHER_CHANNELS
 from channelbook.sources.stored import StoredTable
-from channelbook.streaming.running import once_per_batch, start
+from channelbook.streaming.running import SMALL_STATE, once_per_batch, start, stream_settings
 
 # The channels whose whole spend is in the ledger.
 WATCHED_CHANNELS = tuple(name for name in LEDGER_CHANNELS if name not in VOUCHER_CHANNELS)
@@ -56,4 +56,5 @@ def keep_budget_alerts(
         alerts.replace(overspent_budgets(daily, plan).coalesce(1), batch)
 
     writer = daily_spend(spend).writeStream.outputMode("complete")
-    return start(writer.foreachBatch(once_per_batch(output, restate)), output, every)
+    with stream_settings(spend.sparkSession, SMALL_STATE):
+        return start(writer.foreachBatch(once_per_batch(output, restate)), output, every)

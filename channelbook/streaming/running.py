@@ -1,6 +1,6 @@
 """Starting streams in one way, with progress and results in one output folder."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from channelbook.sources.stored import StoredTable
 
-_DISK_STATE = {
+# For state that grows with the data: on disk, and checkpointed by its changes.
+LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -16,6 +17,9 @@ _DISK_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# For state of a few thousand rows, where each further partition only adds files to every batch.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
+
 
 def result_path(output: str) -> str:
     """Where the stream that writes to ``output`` keeps its result."""
@@ -55,13 +59,16 @@ def once_per_batch(
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started inside keep their state in RocksDB, unless the session has chosen a store."""
-    unset = [key for key in _DISK_STATE if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _DISK_STATE[key])
+def stream_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings to the streams that start inside, which keep their own copy of them."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -12,7 +12,13 @@ from channelbook.functions.numbers import sum_or_zero
 from channelbook.operators.frames import aggregate, as_doubles, derive, stack
 from channelbook.operators.measures import mark_voucher_spend
 from channelbook.sources.stored import StoredTable
-from channelbook.streaming.running import once_per_batch, read_result, start, state_on_disk
+from channelbook.streaming.running import (
+    LARGE_STATE,
+    once_per_batch,
+    read_result,
+    start,
+    stream_settings,
+)
 
 _DAY = ["order_date", "label"]
 
@@ -62,7 +68,7 @@ def keep_ticket_actuals(
 ) -> StreamingQuery:
     """Update the stored figures, a row per day and label, after each batch of tickets."""
     writer = running_claims(tickets).writeStream.outputMode("update")
-    with state_on_disk(tickets.sparkSession):
+    with stream_settings(tickets.sparkSession, LARGE_STATE):
         return start(writer.foreachBatch(once_per_batch(output, add_claims)), output, every)
 
 

@@ -25,12 +25,12 @@ def deliver(folder, is_delivered):
 def test_partitions_are_replaced_kept_or_cleared(spark, tmp_path):
     stored = StoredTable(spark, tmp_path)
     stored.replace_partitions(table(spark, "p string, n int", [("a", 1), ("b", 1), ("c", 1)]), "p")
-    stored.replace_partitions(table(spark, "p string, n int", [("a", 2)]), "p", ["b"], batch="two")
+    stored.replace_partitions(table(spark, "p string, n int", [("a", 2)]), "p", ["b"], batch=2)
 
     reopened = StoredTable(spark, tmp_path)
     assert_same_rows(reopened.read(), [("a", 2), ("c", 1)])
     assert reopened.read(["b"]).isEmpty()
-    assert reopened.has_batch("two")
+    assert reopened.has_batch(2)
     assert reopened.unused_folders() == []
     reopened.replace(reopened.read())
     assert len(reopened.unused_folders()) == 2
@@ -50,11 +50,11 @@ def test_deliveries_merge_alike_in_any_order_with_repeats_and_a_stop(spark, mess
 
     folders = [deliver(tmp_path / f"in{n}", lambda when, n=n: part(when) == n) for n in range(3)]
     output = tmp_path / "out"
-    loading.merge_order_delivery(spark, folders[2], output)
+    loading.upsert_order_exports(spark, folders[2], output)
     with stopping(), pytest.raises(Stop):
-        loading.merge_order_delivery(spark, folders[0], output)
+        loading.upsert_order_exports(spark, folders[0], output)
     for n in (0, 2, 1, 0):
-        merged = loading.merge_order_delivery(spark, folders[n], output)
+        merged = loading.upsert_order_exports(spark, folders[n], output)
 
     facts = loading.load_order_exports(spark, messy_dir).select(*merged.columns).collect()
     latest = {}
@@ -73,7 +73,7 @@ def test_a_delivery_rewrites_only_the_months_that_it_affects(spark, tmp_path):
     def merge(name, *orders):
         rows = [export_row("bus", order_id=order, export_date=day(when)) for order, when in orders]
         folder = write_inputs(tmp_path / name, bus_bookings=rows)
-        return loading.merge_order_delivery(spark, folder, tmp_path)
+        return loading.upsert_order_exports(spark, folder, tmp_path)
 
     merge("a", ("1", "2023-05-09"), ("2", "2023-06-09"), ("3", "2023-06-09"), ("4", "2023-07-09"))
     merged = merge("b", ("2", "2023-08-09"), ("4", "2023-08-09"))
@@ -84,17 +84,17 @@ def test_a_delivery_rewrites_only_the_months_that_it_affects(spark, tmp_path):
     assert rewritten == ["part=2023-06", "part=2023-08"]
 
 
-def test_daily_sales_take_each_load_once(spark, messy_dir, tmp_path):
+def test_daily_sales_count_repeated_and_overlapping_loads_once(spark, messy_dir, tmp_path):
     def is_new(export_date):
         return export_date is not None and export_date >= day("2023-11-01")
 
     first = deliver(tmp_path / "a", lambda when: not is_new(when))
     increment = deliver(tmp_path / "b", is_new)
-    loading.merge_daily_sales(spark, first, tmp_path)
+    loading.refresh_daily_sales(spark, first, tmp_path)
     with stopping(), pytest.raises(Stop):
-        loading.merge_daily_sales(spark, increment, tmp_path)
-    for load in (increment, increment, first):
-        merged = loading.merge_daily_sales(spark, load, tmp_path)
+        loading.refresh_daily_sales(spark, increment, tmp_path)
+    for load in (messy_dir, increment, increment, first):
+        merged = loading.refresh_daily_sales(spark, load, tmp_path)
 
     from_scratch = f"""
         SELECT vertical, label, order_date, count(*) AS fact_rows, coalesce(sum(units), 0) AS units,

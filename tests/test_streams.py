@@ -9,12 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from channelbook.errors import InputError
 from channelbook.operators.measures import measure
 from channelbook.plans import attribution, forecasts, streams
 from channelbook.plans.shop import Shop
 from channelbook.settings.verticals import VERTICALS
-from channelbook.sources.inputs import Feed
+from channelbook.sources.feeds import Feed
 from channelbook.streaming.facts import summarize_deliveries
+from channelbook.streaming.ticket_actuals import current_ticket_actuals, keep_ticket_actuals
 from tests.shop_data import arrow_table, export_row, messy_tables, write_inputs
 from tests.support import assert_same_rows, day, stopping
 
@@ -180,3 +182,30 @@ def test_csv_files_can_arrive_too(spark, tmp_path):
 def test_a_table_in_one_file_is_one_batch(spark, sample_dir):
     expected = forecasts.project_period_total(spark, sample_dir).collect()
     assert_same_rows(streams.stream_period_projection(spark, sample_dir), expected)
+
+
+def test_arriving_files_must_have_the_columns(spark, empty_dir, tmp_path):
+    bookings = arrow_table("bus_bookings", []).drop_columns(["pay_at"])
+    pq.write_table(bookings, tmp_path / "bus_bookings.parquet")
+    with pytest.raises(InputError, match="pay_at"):
+        streams.stream_code_bursts(spark, empty_dir, feed=Feed(str(tmp_path)))
+
+
+def test_a_running_stream_picks_up_new_files(spark, empty_dir, tmp_path):
+    folder = tmp_path / "train_tickets.parquet"
+    folder.mkdir()
+    tickets = Shop(spark, empty_dir, Feed(str(tmp_path))).attributed("train")
+    voucher = {"discount_code": "x", "discount": 5}
+    ticket = export_row("train", order_id="1", order_time="2023-07-01", **voucher)
+    query = keep_ticket_actuals(tickets, f"{tmp_path}/output", every="100 milliseconds")
+    try:
+        for count in (1, 2):
+            pq.write_table(arrow_table("train_tickets", [ticket]), tmp_path / "upload")
+            (tmp_path / "upload").rename(folder / f"{count}.parquet")
+            # A look for files that began before the rename can end the first wait too early.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            actuals = current_ticket_actuals(spark, f"{tmp_path}/output")
+            assert actuals.collect() == [(day("2023-07-01"), "other_voucher", 1, count, 5)]
+    finally:
+        query.stop()
