@@ -7,13 +7,24 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Jobs share most of their stages. These let them share the compiled code of those stages too.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording each column's call site and describing each plan in full only slow planning down.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 def start_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """Return a session for the jobs. Without ``master`` the one from ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("channelbook")
     if master:
         builder = builder.master(master)
-    return builder.config(map={"spark.ui.enabled": "false", **(conf or {})}).getOrCreate()
+    return builder.config(map={**SESSION_SETTINGS, **(conf or {})}).getOrCreate()
 
 
 def concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:

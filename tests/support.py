@@ -48,6 +48,8 @@ def table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
 def run_sql(sql: str, input_dir: str) -> duckdb.DuckDBPyConnection:
     """Run DuckDB SQL over the Parquet tables of a folder."""
     connection = duckdb.connect()
+    # Parquet statistics leave NaN out, and DuckDB would conclude from them that there is none.
+    connection.execute("SET disabled_optimizers = 'statistics_propagation'")
     for path in Path(input_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
