@@ -3,3 +3,10 @@
 
 class InputError(ValueError):
     """An input table, column or setting is absent or cannot be used."""
+
+
+def require_at_least(least: int, **values: int) -> None:
+    """Refuse job parameters that are too small."""
+    for name, value in values.items():
+        if value < least:
+            raise InputError(f"{name} must be at least {least}, not {value}")

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from channelbook.errors import require_at_least
 from channelbook.forecasting.arima import fit_drift_model
 from channelbook.forecasting.series import MARKET
 from channelbook.forecasting.smoothing import WEEK, robust_stl, stl
@@ -95,6 +96,8 @@ def prediction(step: str, model: str = "model") -> str:
 
 def steps(horizon: int | str) -> str:
     """An array of the steps from 1 to ``horizon``; empty if that is 0."""
+    if isinstance(horizon, int):
+        require_at_least(0, horizon=horizon)
     return f"slice(sequence(0, {horizon}), 2, {horizon})"
 
 

@@ -61,3 +61,9 @@ def truncate_units(number: str) -> str:
 def array_sum(numbers: str) -> str:
     """The sum of an array of doubles; 0 if it is empty and null if it is null."""
     return f"aggregate({numbers}, 0D, (total, number) -> total + number)"
+
+
+def plain_digits(number: str) -> str:
+    """A double as text without loss. Millions are written out, where a cast gives ``6.2E7``."""
+    digits = rf"regexp_replace(string(try_cast({number} AS decimal(38, 10))), r'\.?0+\z', '')"
+    return f"coalesce(IF(abs({number}) >= 1e7, {digits}, NULL), string({number}))"

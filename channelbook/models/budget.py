@@ -95,7 +95,7 @@ def reallocate(budgets: DataFrame, curves: DataFrame, month: date, max_move: flo
         movable = table[table["elasticity"].notna()]
         if len(movable):
             table.loc[movable.index, "proposed_spend"] = _equalize_returns(movable, max_move)
-        return table
+        return table.sort_values(LINE)
 
     proposed = lines.groupBy("month_start").applyInPandas(propose, lines.schema)
     return proposed.selectExpr(

@@ -13,6 +13,7 @@ from channelbook.functions.numbers import fill_zero
 from channelbook.functions.sql import first_match, literal
 from channelbook.functions.text import text_prefix
 from channelbook.operators.frames import aggregate, derive
+from channelbook.operators.lookups import broadcast_if_small
 from channelbook.settings.verticals import CODE_FAMILY_LENGTH
 from channelbook.sources.sinks import materialize
 
@@ -79,7 +80,7 @@ def predict(codes: DataFrame, model: DataFrame) -> DataFrame:
         for p, channel in chances.items()
     }
     for level, context in enumerate(CONTEXTS):
-        counts = model.where(f"level = {level}")
+        counts = broadcast_if_small(model.where(f"level = {level}"))
         joined = derive(scored, context=context).join(counts, "context", "left")
         scored = derive(joined, **refined).select(*codes.columns, *chances)
     return scored.selectExpr(

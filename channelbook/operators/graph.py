@@ -3,7 +3,7 @@
 In each pass every node picks the first of itself and its neighbours in a pseudo-random order, and
 nodes with the same pick become one. The graph shrinks by a constant factor per pass, so chains of
 any length take a logarithmic number of passes. The order is a hash of the node and the pass, so a
-task that is run again gives the same result.
+task that is run again makes the same picks.
 """
 
 from collections.abc import Iterator
@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from channelbook.operators.frames import aggregate
+from channelbook.operators.lookups import broadcast_if_small
 from channelbook.sources.sinks import materialize
 
 # Arrow batches that a task links at a time: a million edges at Spark's default batch size.
@@ -33,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         picks = materialize(_pick_leaders(edges, len(passes)), "leaders")
         passes.append(picks)
-        edges = _contract(edges, picks)
+        edges = _contract(edges, broadcast_if_small(picks))
 
     components = passes.pop() if passes else edges.toDF("node", "component")
     for picks in reversed(passes):

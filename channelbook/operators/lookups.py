@@ -1,4 +1,9 @@
-"""Joining a large table to a smaller one on keys that may be very unevenly used."""
+"""Joining a large table to a smaller one on keys that may be very unevenly used.
+
+The smaller side is broadcast only if its size is known to be under a limit. Beyond that the join
+shuffles, and adaptive execution splits the partition of a hot key, provided that both sides come
+straight from a shuffle and not from an aggregate above one.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,18 +13,22 @@ from channelbook.sources.sinks import materialize
 BROADCAST_LIMIT_BYTES = 8 * 2**20
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Prepare rows that are read straight from files as the smaller side of a join."""
+    return F.broadcast(rows) if _is_small(rows) else rows
+
+
 def as_lookup(rows: DataFrame) -> DataFrame:
-    """Prepare the smaller side of a join, whatever size it turns out to have.
+    """Prepare computed rows as the smaller side of a join.
 
-    It is broadcast only if the files behind it are under the limit. Otherwise it is written out,
-    which tells its real size. If that is still too large the join shuffles, and because both sides
-    then come straight from a shuffle, adaptive execution can split the partition of a hot key.
+    If their inputs are large they are written out first, which tells their real size.
     """
-    if not _is_small(rows):
-        rows = materialize(rows, "lookup")
-    return F.broadcast(rows) if _is_small(rows) else rows
+    if _is_small(rows):
+        return F.broadcast(rows)
+    return broadcast_if_small(materialize(rows, "lookup"))
 
 
 def _is_small(rows: DataFrame) -> bool:
+    """Whether the size that Spark derives from the files behind the rows is within the limit."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(size) <= BROADCAST_LIMIT_BYTES

@@ -7,7 +7,7 @@ from channelbook.functions.dates import month_name
 from channelbook.functions.numbers import sum_or_zero
 from channelbook.functions.sql import first_match
 from channelbook.operators.frames import aggregate, derive, stack
-from channelbook.operators.lookups import as_lookup
+from channelbook.operators.lookups import as_lookup, broadcast_if_small
 from channelbook.sources.sinks import materialize
 from channelbook.sources.stored import StoredTable, partitions_of
 
@@ -41,7 +41,7 @@ def upsert_orders(table: StoredTable, delivery: DataFrame) -> None:
         kept = table.read(touched).alias("old").join(days.alias("new"), same_day, "left_anti")
         rows = kept.unionByName(delivery)
 
-    current = _without_overtaken(rows, redelivered)
+    current = _without_overtaken(rows, broadcast_if_small(redelivered))
     table.replace_partitions(current, _delivery_month("export_date"), cleared=touched)
 
 
@@ -50,7 +50,7 @@ def latest_deliveries(facts: DataFrame, all_rows: DataFrame) -> DataFrame:
 
     Those must be unfiltered, because a later delivery may be the one that cancels the order.
     """
-    return _without_overtaken(facts, _redelivered_orders(all_rows))
+    return _without_overtaken(facts, as_lookup(_redelivered_orders(all_rows)))
 
 
 def _without_overtaken(facts: DataFrame, redelivered: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def _without_overtaken(facts: DataFrame, redelivered: DataFrame) -> DataFrame:
         "fact.vertical = newer.vertical AND fact.order_id = newer.order_id "
         f"AND {_DELIVERY_DAY} < latest_day"
     )
-    return facts.alias("fact").join(as_lookup(redelivered).alias("newer"), overtaken, "left_anti")
+    return facts.alias("fact").join(redelivered.alias("newer"), overtaken, "left_anti")
 
 
 def _redelivered_orders(delivery: DataFrame, stored: DataFrame | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from channelbook.errors import require_at_least
 from channelbook.functions.dates import days_between, days_of, month_name, month_start
 from channelbook.functions.numbers import fill_zero, ratio, safe_ratio
 from channelbook.functions.sql import literal, one_of
@@ -55,6 +56,7 @@ def rolling_cost_per_order(
     is seen again. Those stretches never overlap, so they are summed first and spread over days
     afterwards, and no order row is copied once per window.
     """
+    require_at_least(1, window_days=window_days)
     reach = period.widened(before=window_days - 1)
     vouchers = filter_period(facts, reach).where(one_of("label", VOUCHER_CHANNELS))
     same_claim = over(

@@ -145,6 +145,8 @@ def forecast_backtest(
     spark: SparkSession, input_dir: str, period: Period = BACKTEST_PERIOD, cutoff_day: int = 20
 ) -> DataFrame:
     """Replay each market's forecast from a day of each month, against repeating the last week."""
+    if not 1 <= cutoff_day <= 27:
+        raise InputError(f"cutoff_day must be from 1 to 27, not {cutoff_day}")
     cutoffs = [month.replace(day=cutoff_day) for month in period.months()]
     return backtest(_markets(spark, input_dir), cutoffs)
 

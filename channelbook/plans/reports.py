@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from channelbook.errors import require_at_least
 from channelbook.functions.dates import in_period
 from channelbook.operators.facts import keep_fulfilled, legacy_ordered_in
 from channelbook.operators.merge import latest_deliveries
@@ -139,6 +140,7 @@ def monthly_report_backfill(
         months_per_pass: How many months share a scan of the inputs. They are stored together or
             not at all, so fewer means more scans and less work lost in a stop.
     """
+    require_at_least(1, months_per_pass=months_per_pass)
     history = StoredTable(spark, f"{output_folder(spark, output)}/report_history")
     done = history.partitions if resume else set()
     pending = [month for month in period.months() if month.isoformat() not in done]

@@ -98,6 +98,7 @@ class Vertical:
     whole_units: bool = False
 
 
+# The rule order that international flights and trains share.
 _TICKET_RULES = (
     Rule(ORGANIC, has_code=False),
     Rule("loyalty", tag_has="loyalty"),
@@ -107,6 +108,7 @@ _TICKET_RULES = (
     Rule("other_voucher", has_code=True),
 )
 
+# Each vertical's export columns, tag keywords, sales file headers, storefronts and statuses.
 HOTEL = Vertical(
     name="hotel",
     table="hotel_bookings",

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from channelbook.functions.numbers import plain_digits
 from channelbook.sources.folders import scratch_folder
 from channelbook.sources.readers import CSV_DIALECT
 
@@ -31,9 +32,13 @@ def write_report(
     report: DataFrame, path: str, order_by: Sequence[str], first_column: str | None = None
 ) -> DataFrame:
     """Write a summary, with a row per report line or vertical, as one ordered CSV file."""
-    columns = sorted(report.columns, key=lambda name: name != first_column)
-    ordered = report.coalesce(1).sortWithinPartitions(*order_by).select(*columns)
-    return write_csv(ordered, path).select(*report.columns)
+    cells = (
+        f"{plain_digits(name)} AS {name}" if kind == "double" else name
+        for name, kind in sorted(report.dtypes, key=lambda column: column[0] != first_column)
+    )
+    written = write_csv(report.coalesce(1).sortWithinPartitions(*order_by).selectExpr(*cells), path)
+    typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in report.dtypes)
+    return written.selectExpr(*typed)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -36,6 +36,9 @@ def test_other_results_are_written_or_shown(spark, messy_dir, tmp_path, capsys):
         (["export_channel_rows", "--vertical", "ferry"], "Unknown vertical 'ferry'"),
         (["export_channel_rows", "--channel", "sms"], "No order rows"),
         (["budget_reallocation", "--max-move", "1"], "max_move"),
+        (["forecast_daily", "--horizon", "-1"], "horizon must be at least 0"),
+        (["forecast_backtest", "--cutoff-day", "31"], "cutoff_day"),
+        (["rolling_cost_per_order", "--window-days", "0"], "window_days"),
     ],
 )
 def test_mistakes_end_with_a_message(spark, messy_dir, capsys, words, message):

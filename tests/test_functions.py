@@ -70,6 +70,11 @@ def test_truncation_goes_toward_zero_and_ignores_float_noise(spark):
     check(spark, "double", numbers.truncate_units("x"), cases)
 
 
+def test_large_numbers_are_written_out_without_loss(spark):
+    cases = {6.2e7: "62000000", -12345678.123456789: "-12345678.12345679", 0.5: "0.5", None: None}
+    check(spark, "double", numbers.plain_digits("x"), {**cases, 1e40: "1.0E40"})
+
+
 @pytest.mark.parametrize(
     "value", ["it's", "back\\slash\\", "') OR true --", "${env:HOME}", "a\nb", 1e-9, True, None]
 )
