@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 
 from channelbook.forecasting.model import fitted_model, predictions
 from channelbook.forecasting.series import MARKET, MIN_DATES
-from channelbook.forecasting.smoothing import WEEK
 from channelbook.functions.numbers import array_sum, ratio
 from channelbook.functions.sql import array_of
 from channelbook.operators.frames import aggregate, derive
+from channelbook.settings.periods import WEEK
 
 
 def backtest(packed: DataFrame, cutoffs: Sequence[date], keys: Sequence[str] = MARKET) -> DataFrame:

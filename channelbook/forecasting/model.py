@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from channelbook.errors import require_at_least
 from channelbook.forecasting.arima import fit_drift_model
 from channelbook.forecasting.series import MARKET
-from channelbook.forecasting.smoothing import WEEK, robust_stl, stl
+from channelbook.forecasting.smoothing import robust_stl, stl
 from channelbook.functions.numbers import array_sum
 from channelbook.operators.frames import derive
+from channelbook.settings.periods import WEEK
 
 IS_FORECASTABLE = "status = 'ok'"
 

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from channelbook.forecasting.series import MARKET, MIN_DATES
-from channelbook.forecasting.smoothing import WEEK
 from channelbook.functions.numbers import ratio
 from channelbook.functions.sql import literal
 from channelbook.operators.frames import aggregate, derive, derive_once, over
+from channelbook.settings.periods import WEEK
 
 # A day is compared with the same weekday up to four weeks either side, if it has four such peers.
 PEER_WEEKS = 4

@@ -8,11 +8,11 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from channelbook.forecasting.smoothing import WEEK
 from channelbook.functions.dates import days_between
 from channelbook.functions.numbers import sum_or_zero
 from channelbook.functions.sql import all_of, first_match, literal
 from channelbook.operators.frames import aggregate, derive, over, stack
+from channelbook.settings.periods import WEEK
 from channelbook.settings.verticals import Vertical
 
 MARKET = ("vertical", "market_id")

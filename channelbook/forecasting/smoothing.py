@@ -6,7 +6,7 @@ procedure based on loess". Work and memory grow linearly with the length of a se
 
 import numpy as np
 
-WEEK = 7
+from channelbook.settings.periods import WEEK
 
 # The smoothers' spans and the number of passes: the method's usual choices for a period of 7.
 SEASONAL_SPAN = 7
@@ -14,8 +14,9 @@ LOW_PASS_SPAN = 9
 TREND_SPAN = 15
 PASSES = 5
 
-# The robust variant reweights often and makes fewer passes in between.
-REWEIGHTINGS = 15
+# The robust variant makes fewer passes between reweightings. Spikes are isolated after a few of
+# those; many more only reject ordinary days as well.
+REWEIGHTINGS = 5
 ROBUST_PASSES = 2
 
 _WEIGHT_FLOOR = 1e-12

@@ -11,14 +11,13 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from channelbook.forecasting.smoothing import WEEK
 from channelbook.functions.numbers import ratio
 from channelbook.functions.sql import literal
 from channelbook.operators.frames import aggregate, derive, over, stack
 from channelbook.operators.planning import LINE, plan_targets
 from channelbook.operators.report import is_line, period_amounts
 from channelbook.settings.layout import PERFORMANCE_LINES, SPENDING_LINES
-from channelbook.settings.periods import Period, month_end
+from channelbook.settings.periods import WEEK, Period, month_end
 
 # What is believed about an elasticity before seeing data, and the range that it is kept in. Below
 # 1, returns diminish; voucher spend follows orders, so its raw slope overstates the response.

@@ -8,7 +8,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from channelbook.forecasting.series import daily_sales
-from channelbook.forecasting.smoothing import WEEK
 from channelbook.functions.dates import days_of
 from channelbook.functions.numbers import sum_or_zero
 from channelbook.functions.sql import literal, one_of
@@ -16,7 +15,7 @@ from channelbook.operators.facts import filter_period
 from channelbook.operators.frames import aggregate, derive, stack
 from channelbook.operators.spend import spent_in
 from channelbook.settings.layout import LEDGER_CHANNELS
-from channelbook.settings.periods import Period
+from channelbook.settings.periods import WEEK, Period
 from channelbook.settings.verticals import VERTICALS
 from channelbook.sources.readers import constant_table
 

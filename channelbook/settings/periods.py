@@ -8,6 +8,8 @@ from datetime import date, timedelta
 
 from channelbook.errors import InputError
 
+WEEK = 7
+
 
 def month_end(day: date) -> date:
     """The last day of ``day``'s month."""
