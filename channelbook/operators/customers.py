@@ -10,7 +10,7 @@ from channelbook.functions.dates import month_start
 from channelbook.functions.numbers import ratio, safe_ratio
 from channelbook.functions.sql import array_of, literal, lookup
 from channelbook.operators.frames import aggregate, derive, over
-from channelbook.operators.measures import SUMS, measure, tally
+from channelbook.operators.measures import SUMS, mark_voucher_spend, measure
 from channelbook.settings.verticals import HOTEL, LABELS, ORGANIC, VERTICALS
 
 # Trips that can lead to a hotel stay; of two on one day, the one listed first gets the credit.
@@ -56,18 +56,36 @@ def new_vs_returning(facts: DataFrame) -> DataFrame:
 
 
 def customer_acquisition(purchases: DataFrame) -> DataFrame:
-    """Each customer's first purchase, and their orders and voucher spend since."""
+    """Each customer's first purchase, and their orders and voucher spend since.
+
+    Most customers have a single order, so a tally would shuffle them twice over. Here the order's
+    row carries its spend, and only a ticket voucher gets a second row to be counted once in.
+    """
+    copies = "explode(IF(voucher_order IS NULL, array(NULL), array(NULL, label)))"
+    parts = aggregate(
+        derive(mark_voucher_spend(purchases), voucher_label=copies),
+        [
+            "mobile",
+            "vertical",
+            "order_id",
+            "voucher_label",
+            "IF(voucher_label IS NULL, NULL, voucher_amount) AS ticket_spend",
+        ],
+        booking_spend="sum(voucher_amount) FILTER (WHERE NOT ticket_row AND voucher_amount != 0)",
+        rank=f"min({purchase_rank('order_date')})",
+        last_date="max(order_date)",
+    )
     vertical_bit = lookup("vertical", {name: 1 << n for n, name in enumerate(_VERTICAL_NAMES)})
     lifetime = {
         "last_date": "max(last_date)",
-        "orders": SUMS["orders"],
+        "orders": "count(order_id) FILTER (WHERE voucher_label IS NULL)",
         "verticals": f"bigint(bit_count(bit_or({vertical_bit})))",
         "voucher_spend": f"double({SUMS['voucher_spend']})",
     }
     customers = aggregate(
-        tally(purchases, ["mobile"]),
+        derive(parts, voucher_spend="coalesce(ticket_spend, booking_spend)"),
         ["mobile"],
-        first_rank=f"min({purchase_rank('first_date')})",
+        first_rank="min(rank)",
         **lifetime,
     )
     first = ranked_purchase("first_rank")

@@ -60,7 +60,7 @@ def tally(facts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     def on_sales_rows(value: str) -> str:
         return f"IF(grouping(order_id) = 1, {value}, NULL)"
 
-    rows = derive(mark_voucher_spend(facts), label_bit=label_bit("label"), day="order_date")
+    rows = derive(mark_voucher_spend(facts), label_bit=label_bit("label"))
     return rows.groupingSets(sets, *column.values()).agg(
         *named(
             labels="bit_or(label_bit)",
@@ -69,8 +69,6 @@ def tally(facts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
             units=on_sales_rows("sum(units)"),
             paid_units=on_sales_rows("sum(IF(is_paid, units, NULL))"),
             voucher_spend=VOUCHER_COST,
-            first_date="min(day)",
-            last_date="max(day)",
         )
     )
 

@@ -1,6 +1,7 @@
 """Properties of the physical plans that the jobs need in order to scale."""
 
 import re
+from datetime import datetime
 
 import pytest
 
@@ -11,9 +12,12 @@ from channelbook.operators.vouchers import shared_code_users
 from channelbook.plans import forecasts, vouchers
 from channelbook.plans.shop import Shop
 from channelbook.settings.periods import REPORT_PERIOD
-from tests.support import assert_same_rows, physical_plan
+from channelbook.settings.verticals import VERTICALS
+from tests.shop_data import export_row, messy_tables, write_inputs
+from tests.support import assert_same_rows, day, physical_plan
 
 LAZY_JOBS = [job for job in JOBS.values() if "output" not in job.__annotations__]
+COPIES = 50_000
 
 
 def name_of(job):
@@ -78,6 +82,43 @@ def test_each_series_is_fitted_once(spark, sample_dir, job):
     assert (plan.count("fit_series("), plan.count("FileScan"), plan.count("Exchange")) == (1, 1, 2)
 
 
+@pytest.fixture(scope="module")
+def crowded_dir(tmp_path_factory):
+    """The messy tables, swamped by copies of one order row and of one sales row."""
+    tables, moment = messy_tables(), datetime(2023, 8, 1)
+    row = {"order_id": "1", "mobile": "12", "discount_code": "abcde", "tag": "loyalty campaign"}
+    row |= {"sales_channel": "Super_App", "status": "issue-succeeded", "discount": 5}
+    for vertical in VERTICALS.values():
+        when = str(moment) if vertical.time_as_text else moment
+        tables[vertical.table] += [export_row(vertical.name, order_time=when, **row)] * COPIES
+    sale = {"vertical": "train", "market_id": 1, "sale_date": day("2023-12-01"), "units": 1.0}
+    tables["sales_history"] += [sale] * COPIES
+    return write_inputs(tmp_path_factory.mktemp("crowded"), **tables)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "train_report",
+        "rolling_cost_per_order",
+        "channel_overlap",
+        "top_voucher_codes",
+        "voucher_spend_per_order",
+        "customer_acquisition",
+        "cohort_retention",
+        "cross_sell_conversion",
+        "project_period_total",
+        "sales_spikes",
+    ],
+)
+def test_copies_of_a_hot_row_are_combined_before_any_shuffle(spark, crowded_dir, capsys, name):
+    result = JOBS[name](spark, crowded_dir)
+    result.collect()
+    result.explain("formatted")
+    shuffled = re.findall(r"QueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert 0 < max(map(float, shuffled)) < COPIES / 2
+
+
 def test_rankings_are_cut_before_their_shuffle(spark, sample_dir):
     users = shared_code_users(Shop(spark, sample_dir).facts("train", details=["mobile"]))
     for ranked in (users, vouchers.top_voucher_codes(spark, sample_dir)):
