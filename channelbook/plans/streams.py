@@ -1,6 +1,7 @@
 """Jobs that follow arriving files and keep a result current.
 
-Run one again with the same ``output`` and it goes on with the files that it has not seen yet.
+Each works in its own subfolder of ``output``. Run one again with the same ``output`` and it goes on
+with the files that it has not seen yet.
 """
 
 from datetime import date
@@ -24,7 +25,7 @@ def stream_attributed_facts(
     spark: SparkSession, input_dir: str, output: str | None = None, feed: Feed = CATCH_UP
 ) -> DataFrame:
     """Attribute arriving exports, append them to a table exactly once, and summarize it."""
-    output = output_folder(spark, output)
+    output = f"{output_folder(spark, output)}/live_facts"
     facts = Shop(spark, input_dir, feed).attributed(details=FACT_DETAILS).select(*FACT_COLUMNS)
     append_facts(facts, output, feed.every).awaitTermination()
     return summarize_deliveries(spark.read.schema(facts.schema).parquet(result_path(output)))
@@ -34,7 +35,7 @@ def stream_train_actuals(
     spark: SparkSession, input_dir: str, output: str | None = None, feed: Feed = CATCH_UP
 ) -> DataFrame:
     """Keep train orders, seats and voucher spend by day and channel current as tickets arrive."""
-    output = output_folder(spark, output)
+    output = f"{output_folder(spark, output)}/train_actuals"
     tickets = Shop(spark, input_dir, feed).attributed("train")
     keep_ticket_actuals(tickets, output, feed.every).awaitTermination()
     return current_ticket_actuals(spark, output)
@@ -44,7 +45,8 @@ def stream_budget_alerts(
     spark: SparkSession, input_dir: str, output: str | None = None, feed: Feed = CATCH_UP
 ) -> DataFrame:
     """Keep a list of overspent monthly budgets current as ledger entries arrive."""
-    shop, output = Shop(spark, input_dir, feed), output_folder(spark, output)
+    shop = Shop(spark, input_dir, feed)
+    output = f"{output_folder(spark, output)}/budget_alerts"
     keep_budget_alerts(shop.spend(), shop.marketing_plan(), output, feed.every).awaitTermination()
     return read_result(spark, output)
 
@@ -53,7 +55,7 @@ def stream_code_bursts(
     spark: SparkSession, input_dir: str, output: str | None = None, feed: Feed = CATCH_UP
 ) -> DataFrame:
     """Spot leaked voucher codes: rushes of arriving bus bookings that redeem the same code."""
-    output = output_folder(spark, output)
+    output = f"{output_folder(spark, output)}/code_bursts"
     bookings = Shop(spark, input_dir, feed).reportable("bus")
     keep_code_bursts(bookings, output, feed.every).awaitTermination()
     return current_bursts(spark, output)
@@ -68,7 +70,8 @@ def stream_period_projection(
     horizon: int = FORECAST_HORIZON,
 ) -> DataFrame:
     """Keep each market's period-end projection current as sales and corrections arrive."""
-    shop, output = Shop(spark, input_dir, feed), output_folder(spark, output)
+    shop = Shop(spark, input_dir, feed)
+    output = f"{output_folder(spark, output)}/projections"
     sales, verticals = shop.sales_history(), list(shop.verticals.values())
     keep_projections(sales, start, horizon, verticals, output, feed.every).awaitTermination()
     return current_projections(spark, output)

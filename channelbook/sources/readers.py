@@ -84,7 +84,7 @@ def _converted(header: str, found_kind: str, kind: str, time_pattern: str | None
         value = missing_as_null(value)
         if kind == "timestamp_ntz":
             return parse_timestamp(value, time_pattern)
-        if kind in ("int", "bigint"):
+        if kind == "bigint":
             # Export tools write whole numbers as 2.0 once a column has a blank.
             value = f"CAST({value} AS decimal(38, 18))"
     if found_kind != kind:

@@ -16,7 +16,7 @@ CORE_FIELDS: Schema = {
     "discount_code": "string",
     "utm_campaign": "string",
     "discount": "decimal(18,2)",
-    "units": "int",
+    "units": "double",
     "empty_seat_fraction": "double",
 }
 

@@ -11,7 +11,8 @@ from channelbook.sources.readers import CSV_DIALECT
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write Parquet."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).parquet(path)
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return written.select(*rows.columns) if partition_by else written
 

@@ -27,7 +27,6 @@ SCHEMAS = {
 
 _ARROW_TYPES = {
     "string": pa.string(),
-    "int": pa.int32(),
     "bigint": pa.int64(),
     "double": pa.float64(),
     "boolean": pa.bool_(),

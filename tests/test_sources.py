@@ -14,7 +14,7 @@ from channelbook.plans.attribution import attributed_facts
 from channelbook.sources.folders import scratch_folder
 from channelbook.sources.inputs import Inputs
 from channelbook.sources.readers import read_csv, read_sheet_export
-from channelbook.sources.sinks import write_csv
+from channelbook.sources.sinks import write_csv, write_table
 from tests.shop_data import SCHEMAS, messy_tables, write_inputs
 from tests.support import assert_matches_sql, assert_same_rows, day, table
 
@@ -119,6 +119,15 @@ def test_daily_sales_files_have_their_own_headers(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out/sales_without_keys.parquet").first().units == 3
 
 
+def test_a_rerun_leaves_no_partition_of_earlier_output(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    for vertical in ("bus", "train"):
+        rows = table(session, "vertical string, units int", [(vertical, 1)])
+        written = write_table(rows, str(tmp_path / "facts"), ["vertical"])
+    assert written.collect() == [("train", 1)]
+
+
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")

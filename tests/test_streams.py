@@ -37,7 +37,7 @@ class Stream:
 
     def forget_last_commit(self):
         """Leave the checkpoint as if the job had died just after storing its last batch."""
-        commits = self._output / "checkpoint" / "commits"
+        (commits,) = self._output.glob("*/checkpoint/commits")
         last = max(int(path.name) for path in commits.glob("[0-9]*"))
         for name in (str(last), f".{last}.crc"):
             (commits / name).unlink(missing_ok=True)
@@ -65,7 +65,7 @@ def test_facts_are_appended_exactly_once(spark, messy_dir, tmp_path):
 
     facts = attribution.attributed_facts(spark, messy_dir)
     assert_same_rows(summary, summarize_deliveries(facts).collect())
-    stored = spark.read.parquet(f"{tmp_path}/output/result")
+    stored = spark.read.parquet(f"{tmp_path}/output/live_facts/result")
     assert_same_rows(stored.select(*facts.columns), facts.collect())
 
 
