@@ -1,6 +1,7 @@
 """Reading files as people export them, and writing results without loss."""
 
 import csv
+import json
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,7 +11,7 @@ from py4j.protocol import Py4JJavaError
 
 from channelbook.errors import InputError
 from channelbook.plans import attribution_sql, forecasts, loading, reports, reports_sql
-from channelbook.plans.attribution import attributed_facts
+from channelbook.plans.attribution import attribute_int_flight, attributed_facts
 from channelbook.sources.folders import scratch_folder
 from channelbook.sources.inputs import Inputs
 from channelbook.sources.readers import read_csv, read_sheet_export
@@ -83,6 +84,16 @@ def test_a_column_is_only_required_by_jobs_that_use_it(spark, tmp_path):
         reports.fulfilled_hotel_report(spark, tmp_path)
 
 
+def test_settings_adapt_to_an_exports_own_headers_and_times(spark, tmp_path):
+    changes = {"columns": {"discount": "Voucher (total)"}, "time_pattern": "dd/MM/yyyy HH:mm"}
+    (tmp_path / "verticals.json").write_text(json.dumps({"int_flight": changes}))
+    header = ["", "refrence_no", "Booking Date", "discount_code_tag", "discount_name"]
+    ticket = ["0", "007", "02/07/2023 23:59", "Journey", "J1", "12.5"]
+    save_csv(tmp_path / "int_flight_tickets.csv", [*header, "Voucher (total)"], [ticket])
+    expected = [("007", day("2023-07-02"), "Journey", "j1", 12.5, 1, "crm")]
+    assert attribute_int_flight(spark, tmp_path).collect() == expected
+
+
 def test_a_sheet_without_positions_is_numbered_in_file_order(spark, tmp_path):
     rows = [(f"abcde{n}", f"tag {n}") for n in range(500)]
     save_csv(tmp_path / "voucher_codes.csv", ["discountcode", "discountcategory "], rows)
