@@ -73,12 +73,13 @@ def _link_to_chunk_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         ranks[ends] = np.concatenate([batch["x"], batch["y"]])
         order = np.argsort(ranks)
         nodes = coded.dictionary.take(order)
-        roots = _least_reachable(np.argsort(order)[ends].reshape(2, -1), len(nodes))
+        roots = least_reachable(np.argsort(order)[ends].reshape(2, -1), len(nodes))
         linked = np.flatnonzero(roots != np.arange(len(nodes)))
         yield pa.record_batch([nodes.take(linked), nodes.take(roots[linked])], names=["a", "b"])
 
 
-def _least_reachable(ends: np.ndarray, count: int) -> np.ndarray:
+def least_reachable(ends: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` nodes, the least that the edges in the columns of ``ends`` lead to."""
     roots = np.arange(count)
     while (roots[ends[0]] != roots[ends[1]]).any():
         np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
