@@ -40,8 +40,8 @@ def count_distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def covered(starts: np.ndarray, width: int, size: int) -> np.ndarray:
     """Which of ``size`` positions lie in a window of ``width`` that begins at one of the starts."""
-    steps = np.bincount(starts, minlength=size + 1) - np.bincount(starts + width, minlength=size + 1)
-    return np.cumsum(steps[:size]) > 0
+    opened, closed = (np.bincount(at, minlength=size + 1) for at in (starts, starts + width))
+    return np.cumsum(opened - closed)[:size] > 0
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -73,6 +73,13 @@ class Ragged(NamedTuple):
         lengths = np.fromiter(map(len, lists), np.int64, len(lists))
         return cls(np.fromiter(chain.from_iterable(lists), np.int32), offsets_of(lengths))
 
+    @classmethod
+    def concat(cls, parts: Sequence[Self]) -> Self:
+        """The sequences of integers of all parts, one part after the other."""
+        parts = parts or [cls.from_lists([])]
+        lengths = np.concatenate([part.lengths for part in parts])
+        return cls(np.concatenate([part.values for part in parts]), offsets_of(lengths))
+
     @property
     def lengths(self) -> np.ndarray:
         """The length of each sequence."""
@@ -80,8 +87,15 @@ class Ragged(NamedTuple):
 
     def take(self, picks: np.ndarray) -> Self:
         """The picked sequences, in the order picked."""
-        lengths = self.lengths[picks]
-        return type(self)(self.values[ranges(self.offsets[picks], lengths)], offsets_of(lengths))
+        starts = self.offsets[picks]
+        lengths = self.offsets[picks + 1] - starts
+        return type(self)(self.values[ranges(starts, lengths)], offsets_of(lengths))
+
+    def replace(self, places: np.ndarray, others: Self) -> Self:
+        """A copy with other sequences at the given places."""
+        picks = np.arange(len(self.lengths))
+        picks[places] = len(picks) + np.arange(len(places))
+        return self.concat([self, others]).take(picks)
 
     def joined(self, groups: np.ndarray) -> Self:
         """Concatenate neighbouring sequences; ``groups`` holds the offsets of the groups."""

@@ -10,15 +10,15 @@ Encoding and decoding are projections: neither shuffles.
 
 import heapq
 import json
-from collections.abc import Callable, Iterator
-from itertools import chain, pairwise
+import re
+from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -28,10 +28,12 @@ from channelbook.llm.arrays import Ragged, offsets_of, owners_of
 from channelbook.llm.texts import (
     SLICE_BYTES,
     SLICE_ROWS,
-    TokenMemo,
+    Slices,
     Words,
-    map_texts,
     slice_bounds,
+    text_slices,
+    tokenize,
+    transform_texts,
     utf8_bytes,
 )
 
@@ -43,7 +45,10 @@ _NORMALIZERS = [
     {"type": "Lowercase"},
 ]
 # Printable Latin characters, which every Unicode version normalises and classifies alike.
-_PLAIN_LATIN = r"[!-~¡-į]+"
+_PLAIN_LATIN = "!-~¡-į"
+_BLOCK_BYTES = 2**18
+# Longer words are merged with a heap, since merging by rows of a matrix is quadratic in the length.
+_MATRIX_SYMBOLS = 64
 
 
 def _byte_alphabet() -> dict[str, int]:
@@ -63,11 +68,11 @@ class Vocabulary:
         if not self.word_end or (spec["normalizer"] or {}).get("normalizers") != _NORMALIZERS:
             raise InputError(f"{path} is not a lower-casing BPE vocabulary with word ends")
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        self.word_pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self.front_end = json.dumps(spec | {"model": model | {"vocab": {}, "merges": []}})
+        self._part_pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self._front_end = json.dumps(spec | {"model": model | {"vocab": {}, "merges": []}})
         self.tokens = sorted(ids | self.special, key=(ids | self.special).get)
-        self.byte_of = _byte_alphabet()
-        letters = sorted(self.byte_of, key=self.byte_of.get)
+        self._byte_of = _byte_alphabet()
+        letters = sorted(self._byte_of, key=self._byte_of.get)
         self._inner_byte = np.array([ids[letter] for letter in letters])
         self._last_byte = np.array([ids[letter + self.word_end] for letter in letters])
         self._index_merges(np.array([(ids[a], ids[b], ids[a + b]) for a, b in model["merges"]]))
@@ -80,7 +85,6 @@ class Vocabulary:
         left, right, self._merged = merges.T
         ranks = np.arange(len(merges))
         self._pairs = pd.Index(left * len(self) + right)
-        self._rank_of = dict(zip(self._pairs.tolist(), ranks.tolist(), strict=True))
         self._left, self._right, self._born = np.full((3, len(self)), -1)
         self._left[self._merged], self._right[self._merged] = left, right
         self._born[self._merged] = ranks
@@ -107,22 +111,45 @@ class Vocabulary:
         self._token_at = np.full(len(edges) + 1, -1)
         self._token_at[ends] = list(spelling)
 
-    def encode_words(self, words: list[bytes]) -> Ragged:
-        """The token ids of each normalised, non-empty word."""
-        symbols = self.symbols(words)
+    def encode_words(self, words: pa.Array) -> Ragged:
+        """The token ids of each word. No token spans white space, so a text's are its words'."""
+        parts = Words(self._pre_tokenize(words))
+        blocks = text_slices(parts.distinct, _BLOCK_BYTES)
+        tokens = Ragged.concat([self.speculate_and_verify(self.symbols(part)) for part in blocks])
+        special = pc.is_in(parts.distinct, pa.array(self.special, pa.string()))
+        ids = [[self.special[name]] for name in parts.distinct.filter(special).to_pylist()]
+        tokens = tokens.replace(np.flatnonzero(special), Ragged.from_lists(ids))
+        return tokens.take(parts.ids).joined(parts.offsets)
+
+    def _pre_tokenize(self, words: pa.Array) -> pa.Array:
+        """Normalise words and put spaces between their letters, digits and punctuation."""
+        special = "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or " "
+        front_end = Tokenizer.from_str(self._front_end)
+
+        def spaced(stretch: str) -> str:
+            if stretch in self.special:
+                return stretch
+            text = front_end.normalizer.normalize_str(stretch)
+            parts = front_end.pre_tokenizer.pre_tokenize_str(text)
+            return " ".join(text[start:end] for _, (start, end) in parts)
+
+        lowered = pc.utf8_lower(words)
+        mixed = pc.invert(pc.utf8_is_alpha(lowered))
+        cut = pc.replace_substring_regex(lowered.filter(mixed), self._part_pattern, r"\0 ")
+        unusual = pc.match_substring_regex(words, f"[^{_PLAIN_LATIN}]|{special}")
+        stretches = map(re.compile(f"({special})").split, words.filter(unusual).to_pylist())
+        careful = pa.array([" ".join(map(spaced, word)) for word in stretches], pa.string())
+        return pc.replace_with_mask(pc.replace_with_mask(lowered, mixed, cut), unusual, careful)
+
+    def speculate_and_verify(self, symbols: Ragged) -> Ragged:
+        """The BPE encoding of each word of symbols."""
         proposed = self.propose(symbols)
         failing = self.failing_words(proposed)
-        redo = symbols.take(failing)
-        values, bounds = redo.values.tolist(), pairwise(redo.offsets.tolist())
-        exact = Ragged.from_lists([self.merge_exactly(values[a:b]) for a, b in bounds])
-        lengths = np.concatenate([proposed.lengths, exact.lengths])
-        picks = np.arange(len(words))
-        picks[failing] = len(words) + np.arange(len(failing))
-        return Ragged(np.append(proposed.values, exact.values), offsets_of(lengths)).take(picks)
-
-    def symbols(self, words: list[bytes]) -> Ragged:
-        """Each word as one token per byte, the last of which marks the word's end."""
-        data = utf8_bytes(pa.array(words, pa.binary()))
+        return proposed.replace(failing, self.merge_exactly(symbols.take(failing)))
+
+    def symbols(self, words: pa.Array) -> Ragged:
+        """Each non-empty word as one token per byte, the last of which marks the word's end."""
+        data = utf8_bytes(words)
         symbols, last = self._inner_byte[data.values], data.offsets[1:] - 1
         symbols[last] = self._last_byte[data.values[last]]
         return Ragged(symbols, data.offsets)
@@ -165,8 +192,7 @@ class Vocabulary:
         """
         apart, rows = np.ones(len(left), dtype=bool), np.arange(len(left))
         while len(rows):
-            rank = self._pairs.get_indexer(left * len(self) + right)
-            apart[rows] = (rank < 0) | (rank >= until)
+            apart[rows] = self._ranks(left, right) >= until
             going = apart[rows] & (np.maximum(self._born[left], self._born[right]) >= 0)
             rows, left, right = rows[going], left[going], right[going]
             undo_left = self._born[left] > self._born[right]
@@ -175,26 +201,68 @@ class Vocabulary:
             right = np.where(undo_left, right, self._left[right])
         return apart
 
-    def merge_exactly(self, symbols: list[int]) -> list[int]:
-        """Apply the best-ranked merge, leftmost first, until none is left: O(n log n)."""
-        rank_of, size, end = self._rank_of.get, len(self), len(symbols)
-        tokens = list(symbols)
-        after, before = list(range(1, end + 1)), list(range(-1, end))
-        ranks = [*(rank_of(a * size + b) for a, b in pairwise(tokens)), None]
-        queue = sorted((rank, at) for at, rank in enumerate(ranks) if rank is not None)
-        while queue:
-            rank, at = heapq.heappop(queue)
-            if ranks[at] != rank:
-                continue
-            absorbed = after[at]
-            tokens[at], tokens[absorbed], ranks[absorbed] = self._merged.item(rank), None, None
-            after[at], before[after[absorbed]], ranks[at] = after[absorbed], at, None
-            for place in (before[at], at):
-                if place >= 0 and after[place] < end:
-                    ranks[place] = rank = rank_of(tokens[place] * size + tokens[after[place]])
-                    if rank is not None:
-                        heapq.heappush(queue, (rank, place))
-        return [token for token in tokens if token is not None]
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair's merge; one beyond the last for a pair that has none."""
+        found = self._pairs.get_indexer((left * len(self) + right).ravel()).reshape(left.shape)
+        return np.where(found < 0, len(self._pairs), found)
+
+    def merge_exactly(self, symbols: Ragged) -> Ragged:
+        """In each word, apply the best-ranked merge, leftmost first, until none is left.
+
+        Words of one length are the rows of a matrix. After a merge they join the next shorter.
+        """
+        lengths = symbols.lengths
+        places = [np.flatnonzero(lengths > _MATRIX_SYMBOLS)]
+        results = [self._merge_by_heap(symbols.take(places[0]))]
+        widest = min(lengths.max(initial=0), _MATRIX_SYMBOLS)
+        words, (tokens, ranks) = np.empty(0, np.int64), np.empty((2, 0, widest), np.int64)
+        for width in range(widest, 0, -1):
+            joining = np.flatnonzero(lengths == width)
+            fresh = symbols.take(joining).values.reshape(-1, width)
+            # A word's last token never merges to its right, so a row's pairs may wrap around.
+            ranks = np.vstack([ranks, self._ranks(fresh, np.roll(fresh, -1, axis=1))])
+            words, tokens = np.append(words, joining), np.vstack([tokens, fresh])
+            done = ranks.min(axis=1) == len(self._pairs)
+            places.append(words[done])
+            results.append(Ragged(tokens[done].ravel(), width * np.arange(done.sum() + 1)))
+            if width > 1:
+                words, (tokens, ranks) = words[~done], self._merge_best(tokens[~done], ranks[~done])
+        return Ragged.concat(results).take(np.argsort(np.concatenate(places)))
+
+    def _merge_best(self, tokens: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        rows, best, width = np.arange(len(tokens)), ranks.argmin(axis=1), tokens.shape[1] - 1
+        merged = self._merged[ranks[rows, best]]
+        stays = np.arange(width + 1) != best[:, None]
+        tokens, ranks = tokens[stays].reshape(-1, width), ranks[stays].reshape(-1, width)
+        tokens[rows, best] = merged
+        ranks[rows, best - 1] = self._ranks(tokens[rows, best - 1], merged)
+        ranks[rows, best] = self._ranks(merged, tokens[rows, (best + 1) % width])
+        return tokens, ranks
+
+    def _merge_by_heap(self, words: Ragged) -> Ragged:
+        pairs = self._pairs.tolist() if len(words.values) else []
+        rank_of, size = {pair: rank for rank, pair in enumerate(pairs)}.get, len(self)
+
+        def merge(tokens: list) -> list[int]:
+            end = len(tokens)
+            after, before = list(range(1, end + 1)), list(range(-1, end))
+            ranks = [*(rank_of(a * size + b) for a, b in pairwise(tokens)), None]
+            queue = sorted((rank, at) for at, rank in enumerate(ranks) if rank is not None)
+            while queue:
+                rank, at = heapq.heappop(queue)
+                if ranks[at] != rank:
+                    continue
+                absorbed = after[at]
+                tokens[at], tokens[absorbed], ranks[absorbed] = int(self._merged[rank]), None, None
+                after[at], before[after[absorbed]], ranks[at] = after[absorbed], at, None
+                for place in (before[at], at):
+                    if place >= 0 and after[place] < end:
+                        ranks[place] = rank = rank_of(tokens[place] * size + tokens[after[place]])
+                        if rank is not None:
+                            heapq.heappush(queue, (rank, place))
+            return [token for token in tokens if token is not None]
+
+        return Ragged.from_lists(list(map(merge, words.to_arrow().to_pylist())))
 
     def token_bytes(self) -> list[bytes]:
         """The text that each token stands for, with a space for a word's end."""
@@ -202,44 +270,11 @@ class Vocabulary:
         def spell(token: str) -> bytes:
             stem = token.removesuffix(self.word_end)
             ends_word = stem != token or token in self.special
-            return bytes(map(self.byte_of.get, stem)) + b" " * ends_word
+            return bytes(map(self._byte_of.get, stem)) + b" " * ends_word
 
         return [spell(token) for token in self.tokens]
 
 
-def start_encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], Ragged]:
-    """A task's encoder of whole texts. No token spans white space, so it works word by word."""
-    front_end = Tokenizer.from_str(vocabulary.front_end)
-    longest_first = sorted(vocabulary.special, key=len, reverse=True)
-    special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-    is_plain = regex.compile(_PLAIN_LATIN).fullmatch
-    split = regex.compile(vocabulary.word_pattern).findall
-
-    def pre_tokenize(word: str) -> list[bytes | str]:
-        """A word's letter runs, digits and punctuation as bytes, and special tokens as text."""
-        if is_plain(word) and not special.search(word):
-            return [part.encode() for part in split(word.lower())]
-        parts = []
-        for stretch in special.split(word):
-            if stretch in vocabulary.special:
-                parts.append(stretch)
-                continue
-            normalised = front_end.normalizer.normalize_str(stretch)
-            for letters, _ in front_end.pre_tokenizer.pre_tokenize_str(normalised):
-                parts.append(bytes(map(vocabulary.byte_of.get, letters)))
-        return parts
-
-    encode_parts = TokenMemo(vocabulary.encode_words, fixed=vocabulary.special)
-
-    def encode_words(words: list[str]) -> Ragged:
-        parts = list(map(pre_tokenize, words))
-        groups = offsets_of(np.fromiter(map(len, parts), np.int64))
-        return encode_parts(list(chain.from_iterable(parts))).joined(groups)
-
-    memo = TokenMemo(encode_words)
-    return lambda texts: Words(texts).tokens(memo)
-
-
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id`` and the token ``ids`` of each whole text, as the ``tokenizers`` library gives.
 
@@ -247,11 +282,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     input row, repeated or with a null id, gives one row; a null or blank text has no ids.
     """
 
-    def start_kernel() -> Callable[[pa.Array], pa.Array]:
-        encoder = start_encoder(vocabulary)
-        return lambda texts: encoder(texts).to_arrow()
+    def transform(slices: Slices) -> Slices:
+        for _, tokens in tokenize(slices, vocabulary.encode_words):
+            yield Ragged(tokens.values.astype(np.int32), tokens.offsets).to_arrow()
 
-    return docs.select("doc_id", map_texts(start_kernel, "array<int>").alias("ids"))
+    return docs.select("doc_id", transform_texts(transform, "array<int>").alias("ids"))
 
 
 def decode(ids: str, vocabulary: Vocabulary, readable: bool = False) -> Column:

@@ -7,22 +7,32 @@ the script and the language, so each has its own bands. The rules are a projecti
 """
 
 import base64
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import sentencepiece
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from channelbook.llm.arrays import Ragged, owners_of
+from channelbook.llm.arrays import Ragged, offsets_of, owners_of
 from channelbook.llm.corpus import vocabulary_file
 from channelbook.llm.text_statistics import BASE_COUNTS, base_counts
-from channelbook.llm.texts import TokenMemo, Words, as_struct, code_points, map_texts
+from channelbook.llm.texts import (
+    Slices,
+    WordEncoder,
+    as_struct,
+    code_points,
+    text_slices,
+    tokenize,
+    transform_texts,
+    utf8_bytes,
+)
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -149,14 +159,14 @@ def _rejection(measures: Column, lang: Column, bands: Mapping[tuple, Bands]) ->
 
 def _measures(tokenizer_dir: str | None, bands: Mapping[tuple, Bands]) -> Column:
     scripts = list(dict.fromkeys(script for script, _ in bands))
-    start_kernel = partial(
-        _start_measuring,
+    transform = partial(
+        _measure,
         vocabulary_file(PIECE_FILE, tokenizer_dir).read_bytes(),
         vocabulary_file(MULTILINGUAL_FILE, tokenizer_dir).read_bytes(),
         pa.array([None, *scripts, "Other"], pa.string()),
         _script_numbers(scripts),
     )
-    return map_texts(start_kernel, ", ".join(map(" ".join, _MEASURES.items())))
+    return transform_texts(transform, ", ".join(map(" ".join, _MEASURES.items())))
 
 
 def _script_numbers(scripts: list[str]) -> np.ndarray:
@@ -170,35 +180,49 @@ def _script_numbers(scripts: list[str]) -> np.ndarray:
     return numbers
 
 
-def _start_measuring(
-    piece_model: bytes, rank_file: bytes, scripts: pa.Array, script_numbers: np.ndarray
-) -> Callable[[pa.Array], pa.Array]:
+def _measure(
+    piece_model: bytes, rank_file: bytes, scripts: pa.Array, numbers: np.ndarray, slices: Slices
+) -> Slices:
     pieces = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
     is_fallback = np.array(pieces.is_byte(list(range(len(pieces)))))
-    lines = map(bytes.split, rank_file.splitlines())
-    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    multilingual = tiktoken.Encoding("own", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
-    by_pieces = TokenMemo(lambda words: Ragged.from_lists(pieces.encode(words, num_threads=1)))
-    by_bytes = TokenMemo(
-        lambda words: Ragged.from_lists([multilingual.encode_ordinary(f" {w}") for w in words])
-    )
 
-    def measure(texts: pa.Array) -> pa.Array:
-        words, points = Words(texts), code_points(texts)
-        counts, tokens = base_counts(words), words.tokens(by_pieces)
-        fewest = np.minimum(tokens.lengths, words.tokens(by_bytes).lengths)
+    def by_pieces(words: pa.Array) -> Ragged:
+        blocks = (part.to_numpy(zero_copy_only=False) for part in text_slices(words, 2**16))
+        encoded = (pieces.encode(block.tolist(), num_threads=1) for block in blocks)
+        return Ragged.concat(list(map(Ragged.from_lists, encoded)))
+
+    for words, tokens, other_tokens in tokenize(slices, by_pieces, _byte_encoder(rank_file)):
+        counts, fewest = base_counts(words), np.minimum(tokens.lengths, other_tokens.lengths)
         fallback = Ragged(is_fallback[tokens.values], tokens.offsets).sums()
-        cells = owners_of(points.lengths) * len(scripts)
-        cells += script_numbers.take(points.values, mode="clip")
-        letters = np.bincount(cells, minlength=len(texts) * len(scripts)).reshape(len(texts), -1)
-        letters[:, 0] = 0
         fertility = {
-            "script": scripts.take(letters.argmax(axis=1)),
+            "script": _main_scripts(words.texts, scripts, numbers),
             "n_tokens": tokens.lengths,
             "chars_per_token": counts["word_chars"] / np.maximum(fewest, 1),
             "byte_fallback_share": fallback / np.maximum(tokens.lengths, 1),
             "token_entropy": tokens.entropies(),
         }
-        return as_struct(counts | fertility)
+        yield as_struct(counts | fertility)
+
+
+def _byte_encoder(rank_file: bytes) -> WordEncoder:
+    """Encodes words in one call, each after a space, and parts the tokens by their bytes."""
+    lines = map(bytes.split, rank_file.splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    encoding = tiktoken.Encoding("bytes", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    sizes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
+    sizes[list(ranks.values())] = list(map(len, ranks))
+
+    def encode(words: pa.Array) -> Ragged:
+        spaced = utf8_bytes(pc.binary_join_element_wise("", words, " "))
+        tokens = encoding.encode_to_numpy(spaced.values.tobytes().decode())
+        return Ragged(tokens, np.searchsorted(offsets_of(sizes[tokens]), spaced.offsets))
+
+    return encode
+
 
-    return measure
+def _main_scripts(texts: pa.Array, scripts: pa.Array, numbers: np.ndarray) -> pa.Array:
+    points = code_points(texts)
+    cells = owners_of(points.lengths) * len(scripts) + numbers.take(points.values, mode="clip")
+    letters = np.bincount(cells, minlength=len(texts) * len(scripts)).reshape(len(texts), -1)
+    letters[:, 0] = 0
+    return scripts.take(letters.argmax(axis=1))

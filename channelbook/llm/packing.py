@@ -9,7 +9,7 @@ Each task can therefore take up the round-robin at any round with exactly the de
 sequential packer would have carried there, and the result does not depend on the partitioning.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -20,14 +20,16 @@ from pyspark.sql import functions as F
 from channelbook.errors import InputError, require_at_least
 from channelbook.functions.sql import first_match, literal
 from channelbook.llm.arrays import Ragged, offsets_of, owners_of, ranges
-from channelbook.llm.bpe import Vocabulary, start_encoder
+from channelbook.llm.bpe import Vocabulary
 from channelbook.llm.corpus import store
 from channelbook.llm.texts import (
     SLICE_ROWS,
+    Slices,
     as_struct,
     from_bytes,
-    map_texts,
     slice_bounds,
+    tokenize,
+    transform_texts,
     utf8_bytes,
 )
 from channelbook.operators.frames import aggregate, derive, over
@@ -147,22 +149,17 @@ def assemble_sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -
 
 
 def _tokenize(docs: DataFrame, vocabulary: Vocabulary, end_id: int, id_type: np.dtype) -> DataFrame:
-    def start_kernel() -> Callable[[pa.Array], pa.Array]:
-        encoder = start_encoder(vocabulary)
-
-        def kernel(texts: pa.Array) -> pa.Array:
-            tokens = encoder(texts)
+    def transform(slices: Slices) -> Slices:
+        for _, tokens in tokenize(slices, vocabulary.encode_words):
             values = np.insert(tokens.values.astype(id_type), tokens.offsets[1:], end_id)
             ended = Ragged(values, offsets_of(tokens.lengths + 1))
-            return as_struct({"doc_tokens": ended.lengths, "ids": from_bytes(ended, pa.binary())})
-
-        return kernel
+            yield as_struct({"doc_tokens": ended.lengths, "ids": from_bytes(ended, pa.binary())})
 
     return docs.select(
         F.col("doc_id").cast("long"),
         F.col("source").cast("string"),
         F.xxhash64("doc_id", "text").alias("ticket"),
-        map_texts(start_kernel, "doc_tokens long, ids binary").alias("tokens"),
+        transform_texts(transform, "doc_tokens long, ids binary").alias("tokens"),
     ).select("doc_id", "source", "ticket", "tokens.*")
 
 

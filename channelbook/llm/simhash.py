@@ -35,7 +35,7 @@ def simhash(shingle_words: int = 3) -> Column:
     with A to Z in lower case. A shorter text is one shingle; a null or blank one gives 0.
     """
     require_at_least(1, shingle_words=shingle_words)
-    return map_texts(lambda: partial(_fingerprints, shingle_words), "long")
+    return map_texts(partial(_fingerprints, shingle_words), "long")
 
 
 def find_near_duplicates(

@@ -3,9 +3,9 @@
 Throughout this subpackage a *word* is a run of characters other than ASCII white space.
 """
 
-from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
-from functools import cached_property
-from itertools import pairwise, repeat
+from collections.abc import Callable, Iterator, Mapping
+from functools import cached_property, partial
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,13 @@ from channelbook.llm.arrays import Ragged, offsets_of
 SLICE_BYTES = 2**20
 SLICE_ROWS = 1024
 
-Kernel = Callable[[pa.Array], pa.Array]
+# So much text shares one dictionary of words when it is tokenised.
+_DICTIONARY_BYTES = 16 * 2**20
+
+WHOLE_TEXT = "coalesce(make_valid_utf8(string(text)), '')"
+
+Slices = Iterator[pa.Array]
+WordEncoder = Callable[[pa.Array], Ragged]
 
 
 def slice_bounds(sizes: np.ndarray, max_size: int, max_rows: int) -> Iterator[slice]:
@@ -33,21 +39,25 @@ def slice_bounds(sizes: np.ndarray, max_size: int, max_rows: int) -> Iterator[sl
         start = stop
 
 
-def text_or_empty(text: str = "text") -> Column:
-    """A text column as valid UTF-8, with null read as the empty text."""
-    return F.coalesce(F.make_valid_utf8(F.col(text).cast("string")), F.lit(""))
+def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = 2**31) -> Slices:
+    """Consecutive slices of strings."""
+    for rows in slice_bounds(pc.binary_length(texts).to_numpy(), max_bytes, max_rows):
+        yield texts[rows].cast(pa.string())
 
 
-def map_texts(start_kernel: Callable[[], Kernel], result_type: str, text: str = "text") -> Column:
-    """A column computed from whole texts by a kernel, which each task starts once."""
+def transform_texts(transform: Callable[[Slices], Slices], result_type: str) -> Column:
+    """A column that each task computes from its slices of ``text``, with null read as empty."""
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kernel = start_kernel()
-        for texts in batches:
-            for rows in slice_bounds(pc.binary_length(texts).to_numpy(), SLICE_BYTES, SLICE_ROWS):
-                yield kernel(texts[rows].cast(pa.string()))
+        slices = (part for texts in batches for part in text_slices(texts, max_rows=SLICE_ROWS))
+        yield from transform(slices)
+
+    return F.arrow_udf(over_slices, result_type)(F.expr(WHOLE_TEXT))
 
-    return F.arrow_udf(over_slices, result_type)(text_or_empty(text))
+
+def map_texts(kernel: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+    """A column computed from each slice of ``text`` on its own."""
+    return transform_texts(partial(map, kernel), result_type)
 
 
 def as_struct(columns: Mapping[str, np.ndarray | pa.Array]) -> pa.StructArray:
@@ -126,37 +136,27 @@ class Words:
         """For each text, the sum over its words of a number given for each distinct word."""
         return Ragged(per_distinct_word[self.ids], self.offsets).sums()
 
-    def tokens(self, encode: Callable[[list[str]], Ragged]) -> Ragged:
-        """The token ids of each text, encoding every different word only once."""
-        distinct = self.distinct.to_numpy(zero_copy_only=False).tolist()
-        return encode(distinct).take(self.ids).joined(self.offsets)
-
 
-class TokenMemo:
-    """Wraps an encoder of words so that a task rarely encodes the same word twice.
+def tokenize(slices: Slices, *encoders: WordEncoder) -> Iterator[tuple[Words, *tuple[Ragged, ...]]]:
+    """For each slice its words, and its texts' token ids by each encoder of single words.
 
-    It starts afresh whenever it holds more than ``max_tokens``, which bounds its memory.
+    Neighbouring slices share a dictionary, so that an encoder sees each of their words once.
     """
-
-    def __init__(
-        self,
-        encode: Callable[[list], Ragged],
-        fixed: Mapping[Hashable, int] | None = None,
-        max_tokens: int = 1_500_000,
-    ) -> None:
-        self._encode, self._max_tokens = encode, max_tokens
-        self._fixed = {word: np.int32(token).tobytes() for word, token in (fixed or {}).items()}
-        self._known, self._tokens = dict(self._fixed), 0
-
-    def __call__(self, words: Sequence[Hashable]) -> Ragged:
-        if self._tokens > self._max_tokens:
-            self._known, self._tokens = dict(self._fixed), 0
-        if unseen := list(set(words).difference(self._known)):
-            fresh = self._encode(unseen)
-            packed = fresh.values.astype(np.int32).tobytes()
-            parts = [packed[a:b] for a, b in pairwise((4 * fresh.offsets).tolist())]
-            self._known.update(zip(unseen, parts, strict=True))
-            self._tokens += len(fresh.values) + len(unseen)
-        found = list(map(self._known.__getitem__, words))
-        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        return Ragged(np.frombuffer(b"".join(found), np.int32), offsets_of(lengths))
+    group, size = [], 0
+    for texts in slices:
+        group.append(Words(texts))
+        size += texts.nbytes
+        if size >= _DICTIONARY_BYTES:
+            yield from _tokenize_together(group, encoders)
+            group, size = [], 0
+    if group:
+        yield from _tokenize_together(group, encoders)
+
+
+def _tokenize_together(group: list[Words], encoders: tuple[WordEncoder, ...]) -> Iterator[tuple]:
+    coded = pa.chunked_array([words.strings for words in group]).dictionary_encode()
+    coded = coded.combine_chunks()
+    tables = [encode(coded.dictionary) for encode in encoders]
+    ends = np.cumsum([len(words.strings) for words in group])
+    for words, ids in zip(group, np.split(coded.indices.to_numpy(), ends[:-1]), strict=True):
+        yield words, *(table.take(ids).joined(words.offsets) for table in tables)
