@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelbook.errors import InputError
-from channelbook.operators.frames import aggregate
+from channelbook.llm.expressions import replace_spans
+from channelbook.operators.frames import aggregate, derive_once
 from channelbook.operators.lookups import broadcast_if_small
 from channelbook.sources.folders import scratch_folder
 
@@ -84,3 +85,19 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
         first = "min_by(document, to_json(document))"
         kept = kept.unionByName(aggregate(twins, ["row_key"], document=first))
     return kept.select("document.*")
+
+
+def rewrite_texts(docs: DataFrame, spans: DataFrame, replacement: str) -> DataFrame:
+    """All documents, with their ``spans`` replaced by an expression of ``span``.
+
+    ``spans`` has at most one row per ``row_key``. A changed text's ``n_chars`` is brought up to
+    date if there is such a column.
+    """
+    keyed = docs.select(row_key(), F.struct("*").alias("document"))
+    joined = keyed.join(broadcast_if_small(store(spans, "spans")), "row_key", "left")
+    rewritten = replace_spans("document.text", "spans", replacement)
+    edited = derive_once(joined, new_text=f"IF(spans IS NULL, NULL, {rewritten})")
+    document = F.col("document").withField("text", F.coalesce("new_text", "document.text"))
+    if "n_chars" in docs.columns:
+        document = document.withField("n_chars", F.coalesce(F.length("new_text"), "document.n_chars"))
+    return edited.select(document.alias("document")).select("document.*")

@@ -131,7 +131,7 @@ def _read_and_combine(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator
         sizes = pc.binary_length(batch["content"]).to_numpy()
         for rows in slice_bounds(sizes, limit // 2, len(batch)):
             records = batch[rows].sort_by([("doc_id", "ascending"), ("row_id", "ascending")])
-            content = _squeeze_spaces(records["content"].cast(pa.binary()))
+            content = _squeeze_spaces(records["content"])
             digests = [hashlib.sha256(text.as_buffer()).digest() for text in content]
             extras = {"row_key": records["row_key"], "digest": pa.array(digests, pa.binary())}
             yield pa.record_batch(_combine(records, content, is_final=False) | extras)

@@ -12,9 +12,16 @@ from channelbook.llm import bpe
 from channelbook.llm.corpus import read_table, vocabulary_file
 from channelbook.llm.exact_dedup import find_exact_duplicates
 from channelbook.llm.fertility import judge_quality
+from channelbook.llm.language_id import identify_languages, learn_profiles
+from channelbook.llm.licenses import scan_licenses
 from channelbook.llm.packing import pack
+from channelbook.llm.passages import find_repeated_passages
+from channelbook.llm.pii import BASE_FORMATS, find_personal_data
+from channelbook.llm.quality_classifier import score_quality
 from channelbook.llm.simhash import find_near_duplicates
 
+QUALITY_THRESHOLD = 0.3
+
 
 def quality_rules(
     spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None
@@ -23,6 +30,20 @@ def quality_rules(
     return judge_quality(read_table(spark, input_dir), tokenizer_dir)
 
 
+def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Score every document's quality, learning from all labels but a held-out fifth."""
+    held_out = _in_fold(0, folds=5)
+    labels = read_table(spark, input_dir, "labels").where(f"NOT {held_out}")
+    scored = score_quality(read_table(spark, input_dir), labels)
+    predicted = f"int(score >= {QUALITY_THRESHOLD}D) AS predicted"
+    return scored.selectExpr("doc_id", f"{held_out} AS held_out", "score", predicted)
+
+
+def license_scan(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Name the licences that every document states, and their strictest terms."""
+    return scan_licenses(read_table(spark, input_dir))
+
+
 def mixture_packing(
     spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -31,6 +52,28 @@ def mixture_packing(
     return with_checksums(pieces).drop("ids")
 
 
+def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Predict every document's language, learning from all documents but a held-out quarter."""
+    docs, held_out = read_table(spark, input_dir), _in_fold(2, folds=4)
+    found = identify_languages(docs, learn_profiles(docs.where(f"NOT {held_out}")))
+    return found.selectExpr("doc_id", f"{held_out} AS held_out", "lang_pred", "score", "margin")
+
+
+def personal_data(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List every document's spans of personal data, with counts and a digest of the base ones."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    found = find_personal_data(read_table(spark, input_dir)).documents
+    return found.selectExpr("*", "filter(spans, s -> s.is_base) AS base").selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(base, s -> s.kind = '{k}'))) AS n_{k}" for k in BASE_FORMATS),
+        f"sha2({listed('base')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
 def token_digests(
     spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -49,6 +92,11 @@ def exact_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
     return find_exact_duplicates(read_table(spark, input_dir)).drop("row_key")
 
 
+def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the passages of 50 words or more that repeat, exactly or nearly, an earlier document."""
+    return find_repeated_passages(read_table(spark, input_dir)).drop("row_key")
+
+
 def near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Group the documents whose SimHash of 3-word shingles differs in at most three bits."""
     found = find_near_duplicates(read_table(spark, input_dir), shingle_words=3, max_distance=3)
@@ -65,3 +113,8 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
     """Packed pieces with the CRC-32 of their ids, by which a reader can check them."""
     place = ("doc_tokens", "sequence_id", "offset", "source", "ids")
     return pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", *place)
+
+
+def _in_fold(fold: int, folds: int) -> str:
+    """Whether a row is in the fold, by a checksum of its id. One without an id is in every fold."""
+    return f"coalesce(crc32(string(doc_id)) % {folds} = {fold}, true)"

@@ -194,7 +194,7 @@ def _cut(
             docs = batch[rows]
             sizes, begins = docs["doc_tokens"].to_numpy(), docs["position"].to_numpy()
             doc, position, length = schedule.place(docs["queue"].to_numpy(), begins, begins + sizes)
-            ids = utf8_bytes(docs["ids"].cast(pa.binary())).values.view(id_type).astype("<u4")
+            ids = utf8_bytes(docs["ids"]).values.view(id_type).astype("<u4")
             pieces = Ragged(ids, offsets_of(length))
             yield pa.record_batch(
                 {

@@ -11,8 +11,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from channelbook.llm.arrays import Ragged, offsets_of
 
@@ -42,7 +43,7 @@ def slice_bounds(sizes: np.ndarray, max_size: int, max_rows: int) -> Iterator[sl
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = 2**31) -> Slices:
     """Consecutive slices of strings."""
     for rows in slice_bounds(pc.binary_length(texts).to_numpy(), max_bytes, max_rows):
-        yield texts[rows].cast(pa.string())
+        yield texts[rows]
 
 
 def transform_texts(transform: Callable[[Slices], Slices], result_type: str) -> Column:
@@ -60,6 +61,21 @@ def map_texts(kernel: Callable[[pa.Array], pa.Array], result_type: str) -> Colum
     return transform_texts(partial(map, kernel), result_type)
 
 
+def record_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Consecutive slices of records, bounded by the size of their ``text``."""
+    for batch in batches:
+        sizes = pc.binary_length(batch["text"]).to_numpy()
+        yield from (batch[rows] for rows in slice_bounds(sizes, SLICE_BYTES, SLICE_ROWS))
+
+
+def map_records(
+    rows: DataFrame, kernel: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | pa.Schema
+) -> DataFrame:
+    """The rows that a kernel makes of each slice of records with a ``text``."""
+    layout = from_arrow_schema(schema) if isinstance(schema, pa.Schema) else schema
+    return rows.mapInArrow(lambda batches: map(kernel, record_slices(batches)), layout)
+
+
 def as_struct(columns: Mapping[str, np.ndarray | pa.Array]) -> pa.StructArray:
     """A kernel's named results as one column."""
     return pa.StructArray.from_arrays(list(columns.values()), names=list(columns))
@@ -67,6 +83,7 @@ def as_struct(columns: Mapping[str, np.ndarray | pa.Array]) -> pa.StructArray:
 
 def utf8_bytes(texts: pa.Array) -> Ragged:
     """The bytes of each string or binary value, without copying them."""
+    texts = texts.cast(pa.binary())
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset).astype(np.int64)
     values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
