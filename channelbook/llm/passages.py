@@ -105,7 +105,8 @@ def find_repeated_passages(
     excerpts = _with_excerpts(candidates, texts)
     verified = store(map_records(excerpts, partial(_verify, settings), _VERIFIED), "verified")
     twins = _link_to_first(verified.where("signature IS NOT NULL"), ["signature", "checksum"])
-    exact = _merge_overlapping(twins.where("is_open"), ["doc_id", "text_hash", "source_doc_id"])
+    wanted = twins.where("is_open AND source_doc_id < doc_id")
+    exact = _merge_overlapping(wanted, ["doc_id", "text_hash", "source_doc_id"])
     columns = (*_PASSAGE, "struct(doc_id, text_hash) AS row_key")
     similar = verified.where("similarity IS NOT NULL").selectExpr(*columns)
     return similar.union(derive(exact, similarity="1D").selectExpr(*columns)).distinct()
