@@ -3,6 +3,19 @@
 from channelbook.functions.sql import literal
 from channelbook.settings.periods import Period
 
+# Common ways to write a date other than ISO. The first two can be mistaken for each other.
+DATE_PATTERNS = (
+    "d/M/yyyy",
+    "M/d/yyyy",
+    "d.M.yyyy",
+    "d-M-yyyy",
+    "yyyy/M/d",
+    "yyyyMMdd",
+    "d MMM yyyy",
+    "d-MMM-yyyy",
+    "MMM d, yyyy",
+)
+
 
 def parse_iso_date(text: str) -> str:
     """The date if the text is exactly a real date written YYYY-MM-DD, otherwise null.
@@ -14,10 +27,19 @@ def parse_iso_date(text: str) -> str:
 
 
 def parse_timestamp(text: str, pattern: str | None = None) -> str:
-    """The wall-clock time in ISO text, or in text that follows a Spark datetime ``pattern``."""
+    """The wall-clock time in ISO text, or in text of a Spark datetime ``pattern``; else null."""
+    if pattern is None:
+        return f"try_cast({text} AS timestamp_ntz)"
+    # Spark has no forgiving parser of zoneless times but that of its file formats.
+    options = f"map('timestampNTZFormat', {literal(pattern)}, 'sep', '\\u0001')"
+    return f"from_csv({text}, 'moment timestamp_ntz', {options}).moment"
+
+
+def parse_date(text: str, pattern: str | None = None) -> str:
+    """The date in ISO text, or in text of a Spark datetime ``pattern``; else null."""
     if pattern is None:
-        return f"CAST({text} AS timestamp_ntz)"
-    return f"to_timestamp_ntz({text}, {literal(pattern)})"
+        return f"try_cast({text} AS date)"
+    return f"date({parse_timestamp(text, pattern)})"
 
 
 def in_period(day: str, period: Period) -> str:

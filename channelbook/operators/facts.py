@@ -90,8 +90,8 @@ def clean_rows(rows: DataFrame, vertical: Vertical, details: Sequence[str] = ())
         "discount": f"CAST({discount} AS {MONEY})",
         "units": f"double({seats if vertical.ticket_rows else 'units'})",
         "ticket_row": literal(vertical.ticket_rows),
-        **{detail: detail for detail in details},
     }
+    columns |= {detail: detail for detail in details if detail not in columns}
     if "mobile" in details:
         columns["mobile"] = normalize_phone(missing_as_null("mobile"))
     return rows.selectExpr(*(f"{value} AS {name}" for name, value in columns.items()))

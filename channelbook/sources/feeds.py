@@ -1,12 +1,22 @@
 """Reading an input table as a stream of arriving files."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from channelbook.errors import InputError
-from channelbook.sources.readers import CSV_DIALECT, read_csv
+from channelbook.functions.sql import literal
+from channelbook.sources.readers import (
+    CSV_DIALECT,
+    STRICT_CSV,
+    Part,
+    csv_parts,
+    parquet_parts,
+    quoted,
+)
 from channelbook.sources.schemas import Schema, ddl
 
 
@@ -19,18 +29,26 @@ class Feed:
         files_per_batch: At most how many files of one table go into a batch.
         every: An interval, such as ``"5 minutes"``, at which to look for files until the job is
             stopped. Without it the job works through what has arrived and ends.
+        vacuum: Whether to remove the versions of the result that this run wrote and superseded.
+            A reader that is still on such a version fails.
     """
 
     arrivals_dir: str | None = None
     files_per_batch: int | None = None
     every: str | None = None
+    vacuum: bool = False
 
 
 CATCH_UP = Feed()
 
 
-def follow(spark: SparkSession, path: str, schema: Schema, feed: Feed) -> DataFrame:
-    """Stream Parquet with the fixed schema, or CSV as text under the header of its first files."""
+def follow(
+    spark: SparkSession, path: str, schema: Schema, feed: Feed, optional: Collection[str] = ()
+) -> Part:
+    """Stream Parquet with the fixed schema, or CSV as text under the header of its first files.
+
+    The files that have arrived so far are checked before the stream starts.
+    """
     parent, entry = path.rsplit("/", 1)
     # As a pattern, the name matches a single file as well as a folder of them.
     pattern = f"{parent}/{{{entry}}}"
@@ -38,20 +56,35 @@ def follow(spark: SparkSession, path: str, schema: Schema, feed: Feed) -> DataFr
     if feed.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", feed.files_per_batch)
     if entry.endswith(".csv"):
-        header = read_csv(spark, path).schema
-        return reader.schema(header).options(**CSV_DIALECT, enforceSchema=False).csv(pattern)
-    _check_columns(spark, path, schema)
-    return reader.schema(ddl(schema)).parquet(pattern)
+        return _follow_csv(reader, pattern, csv_parts(spark, path))
+    _check_columns(spark, path, [name for name in schema if name not in optional])
+    return Part(reader.schema(ddl(schema)).parquet(pattern), path)
+
+
+def _follow_csv(reader: DataStreamReader, pattern: str, arrived: list[Part]) -> Part:
+    first, *others = arrived
+    for other in others:
+        if other.rows.columns != first.rows.columns:
+            raise InputError(f"A stream needs one header, but {first.file} and {other.file} differ")
+    reader = reader.schema(first.rows.schema).options(**CSV_DIALECT, **STRICT_CSV)
+    rows = reader.csv(pattern, enforceSchema=False)
+
+    # An unclosed quote in the last column leaves the count of cells right, but swallows records.
+    swallowed = literal(rf"\n(?:[^,\n]*+,){{{len(rows.columns) - 1}}}[^\n]*+\n?\z")
+    failure = "raise_error(_metadata.file_path || ' has a malformed record with an unclosed quote')"
+    is_sound = f"IF({quoted(rows.columns[-1])} RLIKE {swallowed}, {failure} IS NULL, true)"
+    return Part(rows.where(is_sound), first.file, is_unsplit=True)
 
 
-def _check_columns(spark: SparkSession, path: str, schema: Schema) -> None:
+def _check_columns(spark: SparkSession, path: str, needed: list[str]) -> None:
     """Under a fixed schema an absent column reads as null, so check the files there are so far."""
     try:
-        found = {name.lower() for name in spark.read.parquet(path).columns}
+        parts = parquet_parts(spark, path)
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return
         raise
-    absent = [name for name in schema if name.lower() not in found]
-    if absent:
-        raise InputError(f"{path} lacks the column(s) {', '.join(absent)}")
+    for part in parts:
+        found = {name.lower() for name in part.rows.columns}
+        if absent := [name for name in needed if name.lower() not in found]:
+            raise InputError(f"{part.file} lacks the column(s) {', '.join(absent)}")

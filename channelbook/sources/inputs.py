@@ -1,7 +1,7 @@
 """An input folder: the exports, sheets and settings that the jobs read."""
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +13,17 @@ from channelbook.sources import schemas
 from channelbook.sources.feeds import Feed, follow
 from channelbook.sources.folders import Folder
 from channelbook.sources.readers import (
-    read_csv,
+    Part,
+    csv_parts,
+    infer_date_pattern,
+    parquet_parts,
     read_daily_sales,
     read_sheet_export,
     select_columns,
 )
 
 SETTINGS_FILE = "verticals.json"
+DATE_PATTERNS_FILE = "date_patterns.json"
 DAILY_SALES_FOLDER = "daily_sales"
 
 # The ledger's entries are in the sheet's first six columns.
@@ -32,7 +36,8 @@ LOOKUP_TABLES = ("voucher_codes", "channel_map", "marketing_plan")
 class Inputs:
     """Finds each table as ``NAME.parquet`` or ``NAME.csv``, a file or a folder, and types it.
 
-    Given a ``feed``, the tables that grow are read as streams.
+    Given a ``feed``, the tables that grow are read as streams. A ``date_patterns.json`` in the
+    folder says by table how dates in text are written, as in ``{"sales_history": "d/M/yy"}``.
 
     Attributes:
         verticals: The standard settings, changed by the folder's ``verticals.json`` if it has one.
@@ -46,18 +51,22 @@ class Inputs:
         self.verticals: Mapping[str, Vertical] = VERTICALS
         if SETTINGS_FILE in self._entries:
             self.verticals = with_overrides(json.loads(self._folder.read_text(SETTINGS_FILE)))
+        self._date_patterns: Mapping[str, str] = {}
+        if DATE_PATTERNS_FILE in self._entries:
+            self._date_patterns = json.loads(self._folder.read_text(DATE_PATTERNS_FILE))
 
-    def order_export(self, vertical: Vertical, details: Iterable[str] = ()) -> DataFrame:
+    def order_export(self, vertical: Vertical, details: Collection[str] = ()) -> DataFrame:
         """A vertical's order export under its own column names."""
-        schema = schemas.export_schema(vertical, details)
-        export = self._open(vertical.table, schema)
-        return select_columns(export, schema, vertical.table, time_pattern=vertical.time_pattern)
+        return self._table(
+            vertical.table,
+            schemas.export_schema(vertical, details),
+            schemas.optional_columns(vertical, details),
+            time_pattern=vertical.time_pattern,
+        )
 
     def spend_ledger(self) -> DataFrame:
         """The hand-kept sheet of spend other than vouchers, as text."""
-        ledger = self._open("spend_ledger", schemas.SPEND_LEDGER, LEDGER_WIDTH)
-        optional = {"payee": None, "team": None}
-        return select_columns(ledger, schemas.SPEND_LEDGER, "spend_ledger", optional)
+        return self._table("spend_ledger", schemas.SPEND_LEDGER, ("payee", "team"), LEDGER_WIDTH)
 
     def voucher_codes(self) -> DataFrame:
         """The hand-kept sheet that gives code families their tags, as text."""
@@ -83,6 +92,10 @@ class Inputs:
         """Monthly targets for each report line."""
         return self._table("marketing_plan", schemas.MARKETING_PLAN)
 
+    def order_values(self) -> DataFrame:
+        """Finance's entries of revenue and margin, which add up per order."""
+        return self._table("order_values", schemas.ORDER_VALUES)
+
     def sales_history(self) -> DataFrame:
         """Daily sales, from the ``sales_history`` table or else from one CSV per vertical."""
         if self._find("sales_history") or DAILY_SALES_FOLDER not in self._entries:
@@ -97,10 +110,25 @@ class Inputs:
     def _daily_sales_file(self, folder: Folder, name: str) -> DataFrame:
         known = self.verticals.get(name)
         headers = known.sales_headers if known else ("sale_date", "units")
-        return read_daily_sales(self.spark, folder.child(f"{name}.csv"), name, *headers)
-
-    def _table(self, name: str, schema: schemas.Schema) -> DataFrame:
-        return select_columns(self._open(name, schema), schema, name)
+        pattern = self._date_patterns.get(f"{DAILY_SALES_FOLDER}/{name}")
+        pattern = pattern or self._date_patterns.get("sales_history")
+        return read_daily_sales(self.spark, folder.child(f"{name}.csv"), name, *headers, pattern)
+
+    def _table(
+        self,
+        name: str,
+        schema: schemas.Schema,
+        optional: Collection[str] = (),
+        width: int | None = None,
+        time_pattern: str | None = None,
+    ) -> DataFrame:
+        parts = self._open(name, schema, optional, width)
+        date_pattern = self._date_patterns.get(name)
+        if "sale_date" in schema:
+            date_pattern = date_pattern or infer_date_pattern(parts, "sale_date", name)
+        by_kind = {"date": date_pattern, "timestamp_ntz": time_pattern}
+        patterns = {column: by_kind.get(kind) for column, kind in schema.items()}
+        return select_columns(parts, schema, name, dict.fromkeys(optional), patterns)
 
     def _find(self, name: str) -> str | None:
         entries = (entry for entry in (f"{name}.parquet", f"{name}.csv") if entry in self._entries)
@@ -112,13 +140,15 @@ class Inputs:
             raise InputError(f"{self._folder.path} has neither {name}.parquet nor {name}.csv")
         return path
 
-    def _open(self, name: str, schema: schemas.Schema, width: int | None = None) -> DataFrame:
+    def _open(
+        self, name: str, schema: schemas.Schema, optional: Collection[str], width: int | None
+    ) -> list[Part]:
         if self._feed and name not in LOOKUP_TABLES:
             arrivals = Inputs(self.spark, self._feed.arrivals_dir or self._folder.path)
-            return follow(self.spark, arrivals._path(name), schema, self._feed)
+            return [follow(self.spark, arrivals._path(name), schema, self._feed, optional)]
         path = self._path(name)
         if path.endswith(".parquet"):
-            return self.spark.read.parquet(path)
+            return parquet_parts(self.spark, path)
         if "row_pos" in schema:
             return read_sheet_export(self.spark, path, width)
-        return read_csv(self.spark, path)
+        return csv_parts(self.spark, path)

@@ -2,75 +2,130 @@
 
 import re
 from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelbook.errors import InputError
-from channelbook.functions.dates import parse_timestamp
+from channelbook.functions.dates import DATE_PATTERNS, parse_date, parse_timestamp
 from channelbook.functions.numbers import nan_as_null
 from channelbook.functions.sql import Value, literal
-from channelbook.functions.text import missing_as_null
+from channelbook.functions.text import is_present, missing_as_null
+from channelbook.operators.frames import stack
 from channelbook.sources import schemas
-from channelbook.sources.folders import Folder
 from channelbook.sources.schemas import Schema
+from channelbook.sources.surveys import CsvFiles, as_paths, survey_csv, survey_parquet
 
 # Quoted cells may hold quotes, commas and line breaks. No text stands for null, which keeps a
 # quoted empty cell apart from a blank one.
 CSV_DIALECT = {"header": True, "escape": '"', "multiLine": True, "nullValue": "\0"}
 
+# With these, a record that has not as many cells as the header stops the job.
+STRICT_CSV = {"mode": "FAILFAST", "columnPruning": False}
+
+
+class Part(NamedTuple):
+    """The rows of those files of a table that have the same columns.
+
+    Attributes:
+        file: One of the files, to name in an error.
+        is_unsplit: Whether each file is parsed by one task, as CSV with line breaks must be.
+    """
+
+    rows: DataFrame
+    file: str
+    is_unsplit: bool = False
+
 
 def normalize_header(header: str) -> str:
     """The column name for a header as people write it: ``" Booking ID"`` is ``booking_id``."""
     return re.sub(r"\W+", "_", header.lower()).strip("_")
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV with a header as text.
+def parquet_parts(spark: SparkSession, path: str) -> list[Part]:
+    """A Parquet file or folder, whose files may differ in their columns."""
+    whole = spark.read.parquet(path)
+    uris = whole.inputFiles()
+    groups = survey_parquet(spark, uris) if len(uris) > 1 else [[path]]
+    if len(groups) == 1:
+        return [Part(whole, groups[0][0])]
+    reader = spark.read.option("basePath", path)
+    return [Part(reader.parquet(*as_paths(files)), files[0]) for files in groups]
 
-    Spark binds cells by position, so in a folder it is made to check each file's header.
-    That check also refuses blank and repeated headers, which a single file may have.
+
+def csv_parts(spark: SparkSession, path: str, is_sheet: bool = False) -> list[Part]:
+    """A CSV file or folder as text, whose files may differ in their headers.
+
+    Files without line breaks in their cells are split among tasks.
+
+    Raises:
+        InputError: A file has a malformed record.
     """
-    reader = spark.read.options(**CSV_DIALECT)
-    table = reader.csv(path)
-    if Folder(spark, path).is_file():
-        return table
-    return reader.csv(path, table.schema, enforceSchema=False)
+    groups = survey_csv(spark, path, ragged=is_sheet) or [CsvFiles("", False, [path])]
+    parts = []
+    for _, has_line_breaks, files in groups:
+        checks = STRICT_CSV if has_line_breaks and not is_sheet else {}
+        reader = spark.read.options(**CSV_DIALECT | checks | {"multiLine": has_line_breaks})
+        rows = reader.csv(as_paths(files) if len(groups) > 1 else path)
+        parts.append(Part(rows, files[0], has_line_breaks))
+    return parts
+
+
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read all columns of CSV with a header as text, matching those of several files by name."""
+    return stack(part.rows for part in csv_parts(spark, path))
 
 
 def select_columns(
-    table: DataFrame,
+    parts: Iterable[Part],
     schema: Schema,
     source: str,
     defaults: Mapping[str, Value] | None = None,
-    time_pattern: str | None = None,
+    patterns: Mapping[str, str | None] | None = None,
 ) -> DataFrame:
     """Pick the schema's columns by name and give them their types; other columns are ignored.
 
+    A cell that does not fit its type stops the job, naming its table, column and file.
+
     Args:
         source: What to call the table in an error.
         defaults: Values for columns that may be absent.
-        time_pattern: How timestamps that arrive as text are written, if not as ISO.
+        patterns: By column, how dates or times that arrive as text are written, if not as ISO.
 
     Raises:
-        InputError: A column without a default is absent.
+        InputError: A file lacks a column that has no default.
     """
-    defaults = defaults or {}
-    found = {normalize_header(header): (header, kind) for header, kind in reversed(table.dtypes)}
+    return stack(_typed(part, schema, source, defaults or {}, patterns or {}) for part in parts)
+
+
+def _typed(
+    part: Part, schema: Schema, source: str, defaults: Mapping[str, Value], patterns: Mapping
+) -> DataFrame:
     selected, absent = [], []
     for name, kind in schema.items():
-        column = found.get(normalize_header(name)) or found.get(schemas.HEADER_ALIASES.get(name))
-        if column:
-            selected.append(f"{_converted(*column, kind, time_pattern)} AS {quoted(name)}")
+        if column := _find_column(part.rows, name):
+            value = _converted(*column, kind, patterns.get(name), source)
+            selected.append(f"{value} AS {quoted(name)}")
         elif name in defaults:
             selected.append(f"CAST({literal(defaults[name])} AS {kind}) AS {quoted(name)}")
         else:
             absent.append(name)
     if absent:
         raise InputError(
-            f"{source} lacks the column(s) {', '.join(absent)}; it has {', '.join(table.columns)}"
+            f"{source} lacks the column(s) {', '.join(absent)} in {part.file}; "
+            f"that has {', '.join(part.rows.columns)}"
         )
-    return table.selectExpr(*selected)
+    rows = part.rows.selectExpr(*selected)
+    if part.is_unsplit and rows.isStreaming:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.hint("rebalance") if part.is_unsplit else rows
+
+
+def _find_column(rows: DataFrame, name: str) -> tuple[str, str] | None:
+    """The header and type of the first column that goes by the name."""
+    found = {normalize_header(header): (header, kind) for header, kind in reversed(rows.dtypes)}
+    return found.get(normalize_header(name)) or found.get(schemas.HEADER_ALIASES.get(name))
 
 
 def quoted(name: str) -> str:
@@ -78,21 +133,53 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _converted(header: str, found_kind: str, kind: str, time_pattern: str | None) -> str:
+def _converted(header: str, found_kind: str, kind: str, pattern: str | None, source: str) -> str:
     value = quoted(header)
     if found_kind == "string" and kind != "string":
-        value = missing_as_null(value)
-        if kind == "timestamp_ntz":
-            return parse_timestamp(value, time_pattern)
-        if kind == "bigint":
-            # Export tools write whole numbers as 2.0 once a column has a blank.
-            value = f"CAST({value} AS decimal(38, 18))"
-    if found_kind != kind:
+        where = literal(f'" as {pattern or kind} in the column {header} of ')
+        message = f"concat({literal(f'{source}: cannot read "')}, {value}, {where})"
+        failure = f"raise_error({message} || _metadata.file_path)"
+        parsed = _parsed(missing_as_null(value), kind, pattern)
+        value = f"coalesce({parsed}, IF({is_present(value)}, {failure}, NULL))"
+    elif found_kind != kind:
         value = f"CAST({value} AS {kind})"
     return nan_as_null(value) if kind == "double" else value
 
 
-def read_sheet_export(spark: SparkSession, path: str, width: int | None = None) -> DataFrame:
+def _parsed(text: str, kind: str, pattern: str | None) -> str:
+    if kind in ("date", "timestamp_ntz"):
+        return (parse_date if kind == "date" else parse_timestamp)(text, pattern)
+    if kind == "bigint":
+        # Export tools write whole numbers as 2.0 once a column has a blank.
+        text = f"try_cast({text} AS decimal(38, 18))"
+    return f"try_cast({text} AS {kind})"
+
+
+def infer_date_pattern(parts: Sequence[Part], name: str, source: str) -> str | None:
+    """How a column's dates are written: None for ISO, or the one pattern that fits all of them.
+
+    Raises:
+        InputError: Both day-first and month-first fit, and they differ on some date.
+    """
+    columns = ((part.rows, _find_column(part.rows, name)) for part in parts)
+    texts = [
+        rows.selectExpr(f"{quoted(column[0])} AS text").where(is_present("text"))
+        for rows, column in columns
+        if column and column[1] == "string" and not rows.isStreaming
+    ]
+    first = stack(texts).selectExpr(parse_date("text")).first() if texts else None
+    if first is None or first[0] is not None:
+        return None
+    readings = [parse_date("text", pattern) for pattern in DATE_PATTERNS]
+    counts = [f"count({reading})" for reading in readings]
+    differ = f"bool_or({readings[0]} != {readings[1]})"
+    *fitting, disputed = stack(texts).distinct().selectExpr(*counts, differ).first()
+    if disputed and fitting[0] == fitting[1] == max(fitting):
+        raise InputError(f"{source} may be day-first or month-first; set its date pattern")
+    return DATE_PATTERNS[fitting.index(max(fitting))] if any(fitting) else None
+
+
+def read_sheet_export(spark: SparkSession, path: str, width: int | None = None) -> list[Part]:
     """Read a spreadsheet saved as CSV, as text, with each row's position in ``row_pos``.
 
     Args:
@@ -101,7 +188,12 @@ def read_sheet_export(spark: SparkSession, path: str, width: int | None = None)
     Raises:
         InputError: The sheet is split over several files and has no ``row_pos`` column.
     """
-    sheet = read_csv(spark, path)
+    parts = csv_parts(spark, path, is_sheet=True)
+    return [_numbered(part, width, is_alone=len(parts) == 1) for part in parts]
+
+
+def _numbered(part: Part, width: int | None, is_alone: bool) -> Part:
+    sheet = part.rows
     positions = [header for header in sheet.columns if normalize_header(header) == "row_pos"]
     cells = [
         F.col(quoted(name)).alias(header)
@@ -109,11 +201,14 @@ def read_sheet_export(spark: SparkSession, path: str, width: int | None = None)
         if name not in positions
     ][:width]
     if positions:
-        return sheet.select(F.col(quoted(positions[0])).alias("row_pos"), *cells)
-    if len(sheet.inputFiles()) > 1:
-        raise InputError(f"{path} has several files, so it needs a row_pos column to order them")
+        position = F.col(quoted(positions[0])).alias("row_pos")
+        return part._replace(rows=sheet.select(position, *cells))
+    if not is_alone or len(sheet.inputFiles()) > 1:
+        raise InputError(f"{part.file} is one of several, so it needs a row_pos column")
     # A file whose cells may hold line breaks is never split, so the ids follow its row order.
-    return sheet.select((F.monotonically_increasing_id() + 1).alias("row_pos"), *cells)
+    unsplit = sheet.sparkSession.read.options(**CSV_DIALECT).csv(as_paths([part.file]), sheet.schema)
+    position = (F.monotonically_increasing_id() + 1).alias("row_pos")
+    return Part(unsplit.select(position, *cells), part.file, is_unsplit=True)
 
 
 def _written_headers(names: Sequence[str]) -> dict[str, str]:
@@ -126,9 +221,14 @@ def _written_headers(names: Sequence[str]) -> dict[str, str]:
 
 
 def read_daily_sales(
-    spark: SparkSession, path: str, vertical: str, date_header: str, value_header: str
+    spark: SparkSession,
+    path: str,
+    vertical: str,
+    date_header: str,
+    value_header: str,
+    date_pattern: str | None = None,
 ) -> DataFrame:
-    """Read a CSV of dates and values as sales history.
+    """Read a CSV of dates and values as sales history. Without a pattern the dates' is inferred.
 
     A file without ``vertical`` and ``market_id`` columns is the single series of ``vertical``.
     """
@@ -139,8 +239,9 @@ def read_daily_sales(
         value_header: "double",
     }
     defaults = {"vertical": vertical, "market_id": schemas.WHOLE_VERTICAL}
-    sales = select_columns(read_csv(spark, path), schema, path, defaults)
-    return sales.toDF(*schemas.SALES_HISTORY)
+    parts, source = csv_parts(spark, path), f"daily_sales/{vertical}"
+    patterns = {date_header: date_pattern or infer_date_pattern(parts, date_header, path)}
+    return select_columns(parts, schema, source, defaults, patterns).toDF(*schemas.SALES_HISTORY)
 
 
 def constant_table(

@@ -74,6 +74,13 @@ MARKETING_PLAN: Schema = {
     "share_weight": "double",
 }
 
+ORDER_VALUES: Schema = {
+    "vertical": "string",
+    "order_id": "string",
+    "revenue": "decimal(18,2)",
+    "margin": "decimal(18,2)",
+}
+
 # Other headers under which a column is found in hand-made files.
 HEADER_ALIASES = {"spend_date": "date", "reference_no": "refrence_no"}
 
@@ -83,7 +90,8 @@ WHOLE_VERTICAL = 0
 
 def order_fields(vertical: Vertical, details: Iterable[str] = ()) -> Schema:
     """The core fields and the chosen details, typed as this vertical exports them."""
-    fields = {**CORE_FIELDS, **{name: DETAIL_FIELDS[name] for name in details}}
+    known = {**CORE_FIELDS, **DETAIL_FIELDS}
+    fields = {name: known[name] for name in (*CORE_FIELDS, *details)}
     if vertical.time_as_text:
         fields["order_time"] = "string"
     return fields
@@ -98,6 +106,18 @@ def export_schema(vertical: Vertical, details: Iterable[str] = ()) -> Schema:
     }
 
 
+def optional_columns(vertical: Vertical, details: Iterable[str] = ()) -> list[str]:
+    """The export's columns that no filter or rule reads, unless they are asked for as details."""
+    rules = (*vertical.rules, *vertical.paid_sample)
+    is_read = {
+        "sales_channel": bool(vertical.storefronts),
+        "status": (vertical.required_status, vertical.rejected_status) != (None, None),
+        "utm_campaign": any(rule.numeric_campaign is not None for rule in rules),
+    }
+    unread = (field for field, read in is_read.items() if not read and field not in details)
+    return [vertical.columns[field] for field in unread if field in vertical.columns]
+
+
 def ddl(schema: Schema) -> str:
     """The schema in the form that Spark's readers take."""
     return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())

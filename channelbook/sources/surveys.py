@@ -1,0 +1,144 @@
+"""Looking at every file of a table before it is read.
+
+Spark takes a table's columns from one of its files, and its CSV parser reads past an unclosed quote
+without a word. A survey is a Spark job that groups the files by their columns and finds malformed
+records. Like Spark's own listing, it brings back a row per file.
+"""
+
+import re
+from collections import defaultdict
+from collections.abc import Iterable
+from functools import partial
+from itertools import batched
+from typing import NamedTuple
+from urllib.parse import unquote
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark.sql import Row, SparkSession
+from pyspark.sql import functions as F
+
+from channelbook.errors import InputError
+from channelbook.functions.sql import literal
+from channelbook.operators.frames import aggregate, derive
+from channelbook.session import concurrently
+
+# What a line can be: whole records' cells, or a part of a record that has a line break in a cell.
+_INSIDE = '(?:[^"]++|"")*+'
+_CELL = f'(?:"{_INSIDE}"|[^",][^,]*+|)'
+_LINE_FORMS = {
+    "is_whole": f"(?:{_CELL},)*+{_CELL}",
+    "opens": f'(?:{_CELL},)*+"{_INSIDE}',
+    "continues": f'{_INSIDE}(?:",(?:{_CELL},)*+"{_INSIDE})?',
+    "closes": f'{_INSIDE}"(?:,{_CELL})*+',
+}
+
+# So many footers are read side by side through Spark's own reader.
+_FOOTERS_AT_ONCE = 8
+
+
+class CsvFiles(NamedTuple):
+    """Files with the same header line."""
+
+    header: str
+    has_line_breaks: bool
+    files: list[str]
+
+
+def survey_csv(spark: SparkSession, path: str, ragged: bool = False) -> list[CsvFiles]:
+    """Group a table's CSV files by header and by whether their cells hold line breaks.
+
+    The survey reads lines, so it splits a file of any size among tasks.
+
+    Args:
+        ragged: Accept records with more or fewer cells than the header, as sheets may have.
+
+    Raises:
+        InputError: A file has a malformed record.
+    """
+    lines = derive(
+        spark.read.text(path).where("trim(value) != ''"),
+        file="_metadata.file_path",
+        place="IF(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL)",
+        quotes=_occurrences("value", '"'),
+    )
+    forms = {
+        name: f"quotes > 0 AND value RLIKE {literal(rf'\A{form}\z')}"
+        for name, form in _LINE_FORMS.items()
+    }
+    bare = f"""regexp_replace(value, {literal(f'(?<![^,])"{_INSIDE}"')}, '')"""
+    lines = derive(lines, **forms, commas=_occurrences(f"IF(quotes > 0, {bare}, value)", ","))
+    files = aggregate(
+        lines,
+        ["file"],
+        header="min_by(value, place)",
+        broken="count_if(quotes > 0 AND NOT (is_whole OR opens OR continues OR closes))",
+        opening="count_if(opens)",
+        only_opening="count_if(opens AND NOT (closes OR continues))",
+        switching="count_if(quotes % 2 = 1 AND (opens OR closes))",
+        is_ragged="min(commas) < max(commas)",
+        # An aggregate with an object as its state makes Spark hash the lines and not sort them.
+        unsorted="collect_set(true)",
+    ).collect()
+
+    groups = defaultdict(list)
+    for found in sorted(files, key=lambda row: row.file):
+        _require_well_formed(found, ragged)
+        groups[found.header, found.opening > 0].append(unquote(found.file))
+    return [CsvFiles(*key, names) for key, names in groups.items()]
+
+
+def _occurrences(text: str, char: str) -> str:
+    return f"octet_length({text}) - octet_length(replace({text}, {literal(char)}, ''))"
+
+
+def _require_well_formed(found: Row, ragged: bool) -> None:
+    """The lines that enter or leave a quoted cell must pair up."""
+    unpaired = found.switching % 2 or 2 * found.only_opening > found.switching
+    if found.broken or (found.opening and unpaired):
+        problem = "an unclosed or misplaced quote"
+    elif found.is_ragged and not (ragged or found.opening):
+        problem = "more or fewer cells than the header"
+    else:
+        return
+    raise InputError(f"{unquote(found.file)} has a malformed record with {problem}")
+
+
+def survey_parquet(spark: SparkSession, uris: list[str]) -> list[list[str]]:
+    """Group Parquet files by the columns in their footers."""
+    columns = dict.fromkeys(sorted(uris))
+    if len(uris) > _FOOTERS_AT_ONCE:
+        files = spark.createDataFrame(pa.table({"uri": uris}))
+        files = files.repartition(min(len(uris) // 100 + 1, spark.sparkContext.defaultParallelism))
+        columns |= dict(files.select("uri", F.arrow_udf(_footers, "string")("uri")).collect())
+
+    def through_spark(uri: str) -> str:
+        return spark.read.parquet(*as_paths([unquote(uri)])).schema.simpleString()
+
+    for some in batched([uri for uri in columns if columns[uri] is None], _FOOTERS_AT_ONCE):
+        found = concurrently(spark, *(partial(through_spark, uri) for uri in some))
+        columns.update(zip(some, found, strict=True))
+
+    groups = defaultdict(list)
+    for uri, described in columns.items():
+        groups[described].append(unquote(uri))
+    return list(groups.values())
+
+
+def _footers(uris: pa.Array) -> pa.Array:
+    """Each file's columns; null for a file in a store that only Spark can reach."""
+
+    def describe(uri: str) -> str | None:
+        try:
+            files, path = FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+            return str(pq.read_schema(path, filesystem=files).remove_metadata())
+        except (OSError, pa.ArrowException):
+            return None
+
+    return pa.array(map(describe, uris.to_pylist()), pa.string())
+
+
+def as_paths(files: Iterable[str]) -> list[str]:
+    """File names as Spark's readers take them, which is as patterns."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name) for name in files]

@@ -23,6 +23,7 @@ SCHEMAS = {
     "reported_orders": {**schemas.CAMPAIGN_ORDERS, **schemas.TELEPHONE_SALES},
     "sales_history": schemas.SALES_HISTORY,
     "marketing_plan": schemas.MARKETING_PLAN,
+    "order_values": schemas.ORDER_VALUES,
 }
 
 _ARROW_TYPES = {
@@ -172,6 +173,14 @@ def messy_tables(seed: int = 1, size: int = 400) -> dict[str, list[dict]]:
             "share_weight": pick([None, None, NAN, 0.0, 0.2]),
         }
 
+    def posted() -> dict:
+        return {
+            "vertical": pick([*VERTICALS, "BUS", None]),
+            "order_id": pick([f"{dice.randrange(size // 3):04d}"] * 8 + ["7", "", None, "NULL"]),
+            "revenue": pick([None, Decimal(900), Decimal(900), Decimal("-120.50")]),
+            "margin": pick([None, Decimal(0), Decimal("77.77"), Decimal(-10)]),
+        }
+
     def repeated(make) -> list[dict]:
         rows = [make() for _ in range(size)]
         rows += dice.choices(rows, k=size // 4)
@@ -190,6 +199,7 @@ def messy_tables(seed: int = 1, size: int = 400) -> dict[str, list[dict]]:
         "reported_orders": repeated(reported),
         "marketing_plan": repeated(planned),
         "sales_history": _messy_sales(dice),
+        "order_values": repeated(posted),
     }
 
 

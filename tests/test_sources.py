@@ -7,17 +7,20 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 
+from channelbook.cli import main
 from channelbook.errors import InputError
 from channelbook.plans import attribution_sql, forecasts, loading, reports, reports_sql
-from channelbook.plans.attribution import attribute_int_flight, attributed_facts
+from channelbook.plans.attribution import attribute_bus, attribute_int_flight, attributed_facts
 from channelbook.sources.folders import scratch_folder
 from channelbook.sources.inputs import Inputs
 from channelbook.sources.readers import read_csv, read_sheet_export
 from channelbook.sources.sinks import write_csv, write_table
-from tests.shop_data import SCHEMAS, messy_tables, write_inputs
-from tests.support import assert_matches_sql, assert_same_rows, day, table
+from tests.shop_data import SCHEMAS, arrow_table, export_row, messy_tables, write_inputs
+from tests.support import assert_matches_sql, assert_same_rows, day, physical_plan, table
+
+MAP_HEADER = ["action_in_channels", "channel_type"]
 
 
 def save_csv(path: Path, header, rows, encoding="utf-8"):
@@ -60,11 +63,98 @@ def test_any_text_survives_csv(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path / "texts")), rows)
 
 
-def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
-    save_csv(tmp_path / "a.csv", ["code", "tag"], [["x", "y"]])
-    save_csv(tmp_path / "b.csv", ["tag", "code"], [["y", "x"]])
-    with pytest.raises(Py4JJavaError, match="header does not conform"):
-        read_csv(spark, str(tmp_path)).collect()
+def test_files_with_different_headers_are_read_by_name(spark, tmp_path):
+    folder = tmp_path / "channel_map.csv"
+    save_csv(folder / "a.csv", MAP_HEADER, [["a", "sms"]])
+    save_csv(folder / "b [1] 50%.csv", MAP_HEADER[::-1], [["seo", "b"]])
+    save_csv(folder / "c.csv", ["Note", "Channel Type", "Action In Channels"], [["x\ny", "pr", "c"]])
+    expected = [("a", "sms"), ("b", "seo"), ("c", "pr")]
+    assert_same_rows(Inputs(spark, tmp_path).channel_map(), expected)
+    save_csv(folder / "d.csv", MAP_HEADER[:1], [["d"]])
+    with pytest.raises(InputError, match=r"channel_map lacks .* channel_type in .*/d\.csv"):
+        Inputs(spark, tmp_path).channel_map()
+
+
+@pytest.mark.parametrize("files", [2, 12])
+def test_every_parquet_file_must_have_the_columns(spark, tmp_path, files):
+    folder = tmp_path / "bus_bookings.parquet"
+    folder.mkdir()
+    booking = arrow_table("bus_bookings", [export_row("bus", discount_code="x", tag="campaign")])
+    for number in range(1, files):
+        pq.write_table(booking, folder / f"{number}.parquet")
+    pq.write_table(booking.rename_columns({"discount_code": "Discount Code"}), folder / "z z.parquet")
+    assert [row.label for row in attribute_bus(spark, tmp_path).collect()] == ["campaign"] * files
+    pq.write_table(booking.drop_columns(["discount_code"]), folder / "z z.parquet")
+    with pytest.raises(InputError, match=r"discount_code in .*/z z\.parquet"):
+        attribute_bus(spark, tmp_path)
+
+
+# Deliberately corrupted records, made up for the test.
+@pytest.mark.parametrize(
+    "damage",
+    ['a,"sms,x', 'a,sms,"x', 'a,sms,"x\nb,pr,"y', 'a,"s"ms,x', "a,sms,1,200", "a,sms", 'a,b,"'],
+)
+def test_a_malformed_record_stops_the_job_and_names_its_file(spark, tmp_path, damage):
+    lines = ["action_in_channels,channel_type,note", "a,pr,", damage, *["a,pr,x"] * 1000]
+    (tmp_path / "channel_map.csv").write_text("\n".join(lines))
+    with pytest.raises(InputError, match=r"channel_map\.csv has a malformed record"):
+        Inputs(spark, tmp_path).channel_map()
+
+
+def test_a_quote_within_a_bare_cell_is_text(spark, tmp_path):
+    (tmp_path / "channel_map.csv").write_text('action_in_channels,channel_type\n40" tv,pr\nb,9"\n')
+    assert_same_rows(Inputs(spark, tmp_path).channel_map(), [('40" tv', "pr"), ("b", '9"')])
+
+
+def test_a_cell_of_the_wrong_type_is_named(spark, tmp_path, capsys):
+    header = ["vertical", "market_id", "sale_date", "Units"]
+    save_csv(tmp_path / "sales_history.csv", header, [["bus", 1, "2023-07-01", "1,200"]])
+    message = 'sales_history: cannot read "1,200" as double in the column Units of '
+    with pytest.raises(SparkRuntimeException, match=rf"{message}.*/sales_history\.csv"):
+        Inputs(spark, tmp_path).sales_history().collect()
+    assert main(["forecast_report", "--input", str(tmp_path)]) == 2
+    assert message in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("note", ['a, "b"', "a\nb"])
+def test_one_large_file_is_worked_on_by_many_tasks(spark, tmp_path, note):
+    session = spark.newSession()
+    for setting in ("files.maxPartitionBytes", "adaptive.coalescePartitions.minPartitionSize"):
+        session.conf.set(f"spark.sql.{setting}", "10k")
+    rows = [(f"action {n}", note) for n in range(10_000)]
+    save_csv(tmp_path / "channel_map.csv", MAP_HEADER, rows)
+    read = Inputs(session, tmp_path).channel_map()
+    found = read.selectExpr("*", "spark_partition_id()").collect()
+    assert sorted(row[:2] for row in found) == sorted(rows)
+    assert len({row[2] for row in found}) > 2
+    assert ("Exchange" in physical_plan(read)) == ("\n" in note)
+
+
+def test_unused_export_columns_may_be_absent(spark, tmp_path):
+    folder = Path(write_inputs(tmp_path, **messy_tables()))
+    expected = reports.actuals_report(spark, folder).collect()
+    for name, column in (("bus_bookings", "utm_tag"), ("int_hotel_bookings", "channel")):
+        path = folder / f"{name}.parquet"
+        pq.write_table(pq.read_table(path).drop_columns([column]), path)
+    assert_same_rows(reports.actuals_report(spark, folder), expected)
+    with pytest.raises(InputError, match="utm_tag"):
+        loading.load_order_exports(spark, folder)
+
+
+@pytest.mark.parametrize("written", ["%d/%m/%Y", "%-m/%-d/%Y", "%d.%m.%Y", "%b %d, %Y", "%Y%m%d"])
+def test_the_date_pattern_of_a_sales_file_is_inferred(spark, tmp_path, written):
+    sales = [(day(f"2023-07-{n:02d}").strftime(written), 2) for n in range(1, 15)]
+    save_csv(tmp_path / "daily_sales" / "train.csv", ["Paid At", "count_seat"], sales)
+    report = forecasts.forecast_report(spark, tmp_path, horizon=2)
+    assert_same_rows(report, [("train", "ok", 28, 4, 32)])
+
+
+def test_ambiguous_dates_need_a_pattern(spark, tmp_path):
+    save_csv(tmp_path / "sales_history.csv", SCHEMAS["sales_history"], [["bus", 1, "2/7/2023", 1]])
+    with pytest.raises(InputError, match="day-first or month-first"):
+        Inputs(spark, tmp_path).sales_history()
+    (tmp_path / "date_patterns.json").write_text('{"sales_history": "d/M/yyyy"}')
+    assert Inputs(spark, tmp_path).sales_history().first().sale_date == day("2023-07-02")
 
 
 def test_an_absent_column_or_table_is_named(spark, tmp_path):
@@ -97,7 +187,9 @@ def test_settings_adapt_to_an_exports_own_headers_and_times(spark, tmp_path):
 def test_a_sheet_without_positions_is_numbered_in_file_order(spark, tmp_path):
     rows = [(f"abcde{n}", f"tag {n}") for n in range(500)]
     save_csv(tmp_path / "voucher_codes.csv", ["discountcode", "discountcategory "], rows)
-    families = loading.load_code_sheet(spark, tmp_path)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    families = loading.load_code_sheet(session, tmp_path)
     assert families.collect() == [("abcde", 500, "tag 499", 500, 500)]
 
 
