@@ -1,8 +1,10 @@
 """Suggesting a channel for a voucher code from its text.
 
-Codes are issued in series and families that share a stem. The model is a hierarchy of smoothed
-label counts: it starts from the shares among all known codes and lets each narrower context pull
-them toward its own counts, so an unseen family falls back on its series.
+Every character of a code is evidence: its *pieces* are all its character trigrams and its shape of
+punctuation. The model is a hierarchy of smoothed label counts. It starts from the shares among all
+known codes, lets the code's most telling piece pull them toward its own counts, and then does so
+again with the piece that is most telling within the code's family. An unseen family thus falls back
+on what its pieces mean elsewhere, and a family with several channels is told apart by its endings.
 """
 
 from datetime import date
@@ -12,7 +14,7 @@ from pyspark.sql import DataFrame
 from channelbook.functions.numbers import fill_zero
 from channelbook.functions.sql import first_match, literal
 from channelbook.functions.text import text_prefix
-from channelbook.operators.frames import aggregate, derive
+from channelbook.operators.frames import aggregate, derive, stack
 from channelbook.operators.lookups import broadcast_if_small
 from channelbook.settings.verticals import CODE_FAMILY_LENGTH
 from channelbook.sources.sinks import materialize
@@ -23,14 +25,16 @@ CHANNELS = ("affiliate", "campaign", "crm", "loyalty")
 # How many codes' worth of evidence a context takes from the wider one.
 PRIOR_WEIGHT = 0.5
 
-_SERIES_LENGTH = 2
 _CODE = "trim(discount_code)"
 _FAMILY = text_prefix(_CODE, CODE_FAMILY_LENGTH)
 
+_MARKED = f"concat('^', {_CODE}, {literal('$')})"
+_TRIGRAMS = f"transform(sequence(1, greatest(length({_CODE}), 1)), n -> substring({_MARKED}, n, 3))"
+
 # The whole code's punctuation, which tells a family's personal codes from its public ones.
-_SHAPE = rf"regexp_replace({_CODE}, r'[\p{{L}}\p{{N}}]+', 'x')"
+_SHAPE = rf"concat('shape ', regexp_replace({_CODE}, r'[\p{{L}}\p{{N}}]+', 'x'))"
 
-CONTEXTS = (text_prefix(_CODE, _SERIES_LENGTH), _FAMILY, f"concat({_FAMILY}, ' ', {_SHAPE})")
+_COUNTS = ("codes", *CHANNELS)
 
 
 def _largest(columns: list[str]) -> str:
@@ -56,33 +60,48 @@ def known_codes(facts: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
+def _with_contexts(codes: DataFrame) -> DataFrame:
+    """A row for each piece of each code: at ``level`` 0 on its own, at 1 within the family."""
+    pieces = derive(codes, piece=f"explode(array_union({_TRIGRAMS}, array({_SHAPE})))")
+    contexts = f"posexplode(array(xxhash64(piece), xxhash64({_FAMILY}, piece))) AS (level, context)"
+    return pieces.selectExpr(*codes.columns, contexts)
+
+
 def train(codes: DataFrame) -> DataFrame:
-    """The model: for each ``level`` and ``context``, its number of codes in each channel."""
-    contexts = codes.selectExpr(
-        "known_label", f"posexplode(array({', '.join(CONTEXTS)})) AS (level, context)"
-    )
+    """The model: for each ``level`` and ``context``, its number of codes in each channel.
+
+    The row without a context counts all codes.
+    """
     counts = {channel: f"count_if(known_label = {literal(channel)})" for channel in CHANNELS}
-    return aggregate(contexts, ["level", "context"], codes="count(*)", **counts)
+    rows = stack([_with_contexts(codes), codes])
+    return aggregate(rows, ["level", "context"], codes="count(*)", **counts)
 
 
 def predict(codes: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``predicted_label`` and its probability as ``confidence``; no rows without a model."""
-    sums = {name: fill_zero(f"sum({name})") for name in ("codes", *CHANNELS)}
-    overall = aggregate(model.where("level = 0"), [], **sums).first()
-    chances = {f"p_{channel}": channel for channel in CHANNELS}
+    sums = {name: fill_zero(f"sum({name})") for name in _COUNTS}
+    overall = aggregate(model.where("context IS NULL"), [], **sums).first()
+    contexts = _with_contexts(codes.where(literal(overall.codes > 0)))
+    purity = f"(greatest({', '.join(CHANNELS)}) + 1) / (codes + {len(CHANNELS)})"
+    most_telling = f"max(struct({purity}, {', '.join(_COUNTS)}))"
+    evidence = aggregate(
+        contexts.join(broadcast_if_small(model), ["level", "context"], "left"),
+        codes.columns,
+        anywhere=f"{most_telling} FILTER (WHERE level = 0)",
+        in_family=f"{most_telling} FILTER (WHERE level = 1)",
+    )
+
+    chances, prior = {f"p_{channel}": channel for channel in CHANNELS}, literal(PRIOR_WEIGHT)
     scored = derive(
-        codes.where(literal(overall.codes > 0)),
+        evidence,
         **{p: literal(overall[channel] / max(overall.codes, 1)) for p, channel in chances.items()},
     )
-    prior = literal(PRIOR_WEIGHT)
-    refined = {
-        p: f"coalesce(({channel} + {prior} * {p}) / (codes + {prior}), {p})"
-        for p, channel in chances.items()
-    }
-    for level, context in enumerate(CONTEXTS):
-        counts = broadcast_if_small(model.where(f"level = {level}"))
-        joined = derive(scored, context=context).join(counts, "context", "left")
-        scored = derive(joined, **refined).select(*codes.columns, *chances)
+    for piece in ("anywhere", "in_family"):
+        refined = {
+            p: f"coalesce(({piece}.{channel} + {prior} * {p}) / ({piece}.codes + {prior}), {p})"
+            for p, channel in chances.items()
+        }
+        scored = derive(scored, **refined)
     return scored.selectExpr(
         *codes.columns,
         f"{_largest(list(chances))} AS predicted_label",

@@ -73,6 +73,22 @@ def test_code_channels_beat_the_series_baseline_on_later_codes(spark, input_dir)
         assert right >= max(baseline, 0.95 * len(scored))
 
 
+@pytest.mark.parametrize("form", ["promo-{mark}-{n}", "promotion{n}{mark}"])
+def test_the_whole_code_is_evidence(spark, tmp_path, form):
+    rows = [
+        export_row(
+            "bus",
+            discount_code=form.format(mark=tag[:3], n=n),
+            tag=tag,
+            order_time=datetime(2023, 7 if n % 2 else 12, 1),
+        )
+        for tag in ("affiliate", "loyalty")
+        for n in range(100)
+    ]
+    scored = vouchers.code_channel_classifier(spark, write_inputs(tmp_path, bus_bookings=rows))
+    assert scored.where("predicted_label = known_label AND confidence > 0.9").count() == 100
+
+
 def test_no_training_codes_means_no_suggestions(spark, messy_dir):
     assert vouchers.code_channel_classifier(spark, messy_dir, day("2000-01-01")).isEmpty()
 
