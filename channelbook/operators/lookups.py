@@ -5,13 +5,19 @@ shuffles, and adaptive execution splits the partition of a hot key, provided tha
 straight from a shuffle and not from an aggregate above one.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from channelbook.operators.frames import aggregate
 from channelbook.sources.sinks import materialize
 
 BROADCAST_LIMIT_BYTES = 8 * 2**20
 
+# Each word of a Bloom filter is a row of two 8-byte numbers, so the filter is within the limit.
+_FILTER_WORDS = BROADCAST_LIMIT_BYTES // 16
+
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Prepare rows that are read straight from files as the smaller side of a join."""
@@ -28,6 +34,21 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(materialize(rows, "lookup"))
 
 
+def that_may_match(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys are among the wanted ones, and a few others, without shuffling them.
+
+    This thins a long history before it meets a small delivery. The wanted keys become a blocked
+    Bloom filter of bounded size, which lets about 0.2% of other rows pass at a million keys and
+    20% at ten million.
+    """
+    code = f"xxhash64({', '.join(keys)})"
+    word = f"pmod(shiftright({code}, 18), {_FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({code}, {n}) & 63))" for n in (0, 6, 12))
+    words = aggregate(wanted, [f"{word} AS filter_word"], filter_bits=f"bit_or({bits})")
+    passes = F.expr(f"{word} = filter_word AND (~filter_bits & ({bits})) = 0")
+    return rows.join(F.broadcast(words), passes, "left_semi")
+
+
 def _is_small(rows: DataFrame) -> bool:
     """Whether the size that Spark derives from the files behind the rows is within the limit."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from channelbook.errors import InputError
 from channelbook.functions.dates import month_name
 from channelbook.functions.numbers import sum_or_zero
-from channelbook.functions.sql import first_match
+from channelbook.functions.sql import first_match, literal
+from channelbook.operators.deliveries import check_delivery, fingerprint_of
 from channelbook.operators.frames import aggregate, derive, stack
-from channelbook.operators.lookups import as_lookup, broadcast_if_small
+from channelbook.operators.lookups import as_lookup, broadcast_if_small, that_may_match
 from channelbook.sources.sinks import materialize
 from channelbook.sources.stored import StoredTable, partitions_of
 
@@ -21,36 +23,49 @@ def _delivery_month(day: str) -> str:
     return f"coalesce({month_name(day)}, 'undated')"
 
 
-def upsert_orders(table: StoredTable, delivery: DataFrame) -> None:
+def upsert_orders(table: StoredTable, delivery: DataFrame, changed_days: str = "refuse") -> None:
     """Merge facts into a table that holds each order's rows from its latest delivery only.
 
-    ``delivery`` must hold all of a vertical's rows for each ``export_date`` in it. Those days then
-    replace their stored rows, which makes a repeat harmless even for rows without an order id.
+    ``check_delivery`` says which rows are new and what ``changed_days`` does. Replacing a day does
+    not bring back the older rows that its orders had overtaken.
 
-    The table is partitioned by month of delivery. Of the whole table only the keys are read; just
-    the months that gain or lose rows are rewritten.
+    The table is partitioned by month of delivery. Of the whole table only the keys are read, and
+    only those of delivered orders are shuffled; just the months that change are rewritten.
     """
-    stored = table.read() if table.exists else None
-    redelivered = materialize(_redelivered_orders(delivery, stored), "redelivered")
-    touched, rows = set(), delivery
+    delivery = materialize(delivery, "delivery")
+    days = aggregate(delivery, ["vertical", "export_date"], **fingerprint_of(delivery.columns))
+    checked = check_delivery(table, days, changed_days)
+    if table.exists and not checked.notes:
+        return
+    rows, stored, touched = delivery.where(checked.is_new), None, set()
+    if table.exists:
+        stored = that_may_match(table.read().where(f"NOT {checked.is_replaced}"), rows, _ORDER)
+    redelivered = materialize(_redelivered_orders(rows, stored), "redelivered")
     if table.exists:
-        days = as_lookup(delivery.select("vertical", "export_date").distinct())
         outdated = redelivered.where("outdated").selectExpr("stored_date AS export_date")
-        touched = partitions_of(stack([days, outdated]), _delivery_month("export_date"))
-        same_day = F.expr("old.vertical = new.vertical AND old.export_date <=> new.export_date")
-        kept = table.read(touched).alias("old").join(days.alias("new"), same_day, "left_anti")
-        rows = kept.unionByName(delivery)
+        touched = partitions_of(stack([rows, outdated]), _delivery_month("export_date"))
+        rows = table.read(touched).where(f"NOT {checked.is_replaced}").unionByName(rows)
 
     current = _without_overtaken(rows, broadcast_if_small(redelivered))
-    table.replace_partitions(current, _delivery_month("export_date"), cleared=touched)
+    table.replace_partitions(current, _delivery_month("export_date"), touched, notes=checked.notes)
 
 
 def latest_deliveries(facts: DataFrame, all_rows: DataFrame) -> DataFrame:
     """The facts whose order has no later delivery among ``all_rows``.
 
-    Those must be unfiltered, because a later delivery may be the one that cancels the order.
+    Those must be unfiltered, because a later delivery may be the one that cancels the order. Only
+    the ones that could overtake a fact are shuffled, and deliveries before the facts' first are
+    read only for facts without an export date.
     """
-    return _without_overtaken(facts, as_lookup(_redelivered_orders(all_rows)))
+    first, undated = facts.selectExpr("min(export_date)", "bool_or(export_date IS NULL)").first()
+    versions = [facts.select(*_ORDER, "export_date")]
+    if first:
+        later = all_rows.where(f"export_date > {literal(first)}")
+        versions.append(that_may_match(later, facts, _ORDER))
+    if undated:
+        earlier = all_rows.where(f"export_date <= {literal(first)}" if first else "true")
+        versions.append(that_may_match(earlier, facts.where("export_date IS NULL"), _ORDER))
+    return _without_overtaken(facts, as_lookup(_redelivered_orders(stack(versions))))
 
 
 def _without_overtaken(facts: DataFrame, redelivered: DataFrame) -> DataFrame:
@@ -78,34 +93,34 @@ def _redelivered_orders(delivery: DataFrame, stored: DataFrame | None = None) ->
     ).where("earliest_day < latest_day")
 
 
-def add_daily_sales(table: StoredTable, facts: DataFrame) -> None:
+def add_daily_sales(table: StoredTable, facts: DataFrame, changed_days: str = "refuse") -> None:
     """Add a delivery of attributed facts to a table of rows and units per vertical, label and day.
 
-    Each row lists the ``deliveries`` that it has counted, by export date, so a repeated or
-    overlapping delivery adds nothing twice. ``merge_action`` says what the last delivery that
-    brought anything new did to the row.
+    A repeated or overlapping delivery adds nothing twice; see ``check_delivery``. ``merge_action``
+    says what the last delivery that brought anything new did to the row.
     """
+    if changed_days == "replace":
+        raise InputError("Sums cannot replace a day; load all exports into a new table instead")
     keys = ["vertical", "label", "order_date"]
-    new = aggregate(
+    # The label is left out, because a changed code sheet does not make a delivery another one.
+    content = ["order_id", "order_date", "discount_code", "discount", "units"]
+    sums = aggregate(
         facts.where("order_date IS NOT NULL"),
-        [*keys, f"{_DELIVERY_DAY} AS delivery"],
-        fact_rows="count(*)",
+        [*keys, "export_date"],
         units="sum(units)",
+        **fingerprint_of(content),
     )
-    stored = []
-    if table.exists:
-        stored.append(table.read())
-        counted = table.read().selectExpr(*keys, "explode(deliveries) AS delivery")
-        new = materialize(new.join(counted, counted.columns, "left_anti"), "new-sales")
-        if new.isEmpty():
-            return
-    actions = [("count(delivery) = 0", "'unchanged'"), ("count(delivery) < count(*)", "'updated'")]
+    sums = materialize(sums, "new-sales")
+    checked = check_delivery(table, sums, changed_days)
+    if table.exists and not checked.notes:
+        return
+    new = derive(sums.where(checked.is_new), is_new="true")
+    actions = [("count(is_new) = 0", "'unchanged'"), ("count(is_new) < count(*)", "'updated'")]
     merged = aggregate(
-        stack([derive(new, deliveries="array(delivery)"), *stored]),
+        stack([new, table.read()]) if table.exists else new,
         keys,
         fact_rows="sum(fact_rows)",
         units=sum_or_zero("units"),
         merge_action=first_match(actions, otherwise="'inserted'"),
-        deliveries="flatten(collect_list(deliveries))",
     )
-    table.replace(merged)
+    table.replace(merged, notes=checked.notes)

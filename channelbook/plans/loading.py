@@ -55,7 +55,8 @@ def _writer(spark: SparkSession, output: str | None) -> Callable[..., DataFrame]
 
 def load_order_exports(spark: SparkSession, input_dir: str, output: str | None = None) -> DataFrame:
     """Conform every row of the six order exports into one typed table, ``order_facts``."""
-    facts = Shop(spark, input_dir).facts(details=["fulfilled", "mobile", "export_date"])
+    details = ["sales_channel", "status", "utm_campaign", "fulfilled", "mobile", "export_date"]
+    facts = Shop(spark, input_dir).facts(details=details)
     written = _writer(spark, output)(facts.select(*FACT_COLUMNS), "order_facts", "vertical")
     return as_doubles(written, "discount")
 
@@ -118,19 +119,29 @@ def validate_order_exports(
 
 
 def upsert_order_exports(
-    spark: SparkSession, input_dir: str, output: str | None = None
+    spark: SparkSession, input_dir: str, output: str | None = None, changed_days: str = "refuse"
 ) -> DataFrame:
-    """Merge a delivery of exports into ``current_orders``; redelivered orders replace old rows."""
+    """Merge a delivery of exports into ``current_orders``; redelivered orders replace old rows.
+
+    Args:
+        changed_days: What to do if an export date comes again with other rows: ``refuse`` the
+            delivery, ``add`` them to that day, or ``replace`` that day's stored rows.
+    """
     delivery = Shop(spark, input_dir).facts(details=["export_date"])
     table = StoredTable(spark, f"{output_folder(spark, output)}/current_orders")
-    upsert_orders(table, delivery.select(*CURRENT_ORDER_COLUMNS))
+    upsert_orders(table, delivery.select(*CURRENT_ORDER_COLUMNS), changed_days)
     return as_doubles(table.read(), "discount")
 
 
 def refresh_daily_sales(
-    spark: SparkSession, input_dir: str, output: str | None = None
+    spark: SparkSession, input_dir: str, output: str | None = None, changed_days: str = "refuse"
 ) -> DataFrame:
-    """Add a delivery of exports to the stored ``channel_sales`` by day, late rows included."""
+    """Add a delivery of exports to the stored ``channel_sales`` by day, late rows included.
+
+    Args:
+        changed_days: What to do if an export date comes again with other rows: ``refuse`` the
+            delivery, or ``add`` them to that day.
+    """
     table = StoredTable(spark, f"{output_folder(spark, output)}/channel_sales")
-    add_daily_sales(table, Shop(spark, input_dir).attributed(details=["export_date"]))
-    return table.read().drop("deliveries")
+    add_daily_sales(table, Shop(spark, input_dir).attributed(details=["export_date"]), changed_days)
+    return table.read()

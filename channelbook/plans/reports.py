@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from channelbook.errors import require_at_least
 from channelbook.functions.dates import in_period
-from channelbook.operators.facts import keep_fulfilled, legacy_ordered_in
+from channelbook.operators.facts import filter_period, keep_fulfilled, legacy_ordered_in
 from channelbook.operators.merge import latest_deliveries
 from channelbook.operators.report import (
     MEASURES,
@@ -119,7 +119,7 @@ def current_actuals_report(
     """The actuals report from each order's latest delivery, so that redeliveries count once."""
     shop, details = Shop(spark, input_dir), ["export_date"]
     facts, spend, paid_orders = shop.report_sources(details=details)
-    current = latest_deliveries(facts, shop.facts(details=details))
+    current = latest_deliveries(filter_period(facts, period), shop.facts(details=details))
     return period_report(spark, period, current, spend, paid_orders).orderBy("row_no")
 
 

@@ -53,6 +53,10 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(self.child(name))
 
+    def remove_child(self, name: str) -> None:
+        """Remove a subfolder. This is only for one that the caller has made in this run."""
+        self._files.delete(self._to_path(self.child(name)), True)
+
     def make_temporary_child(self, prefix: str) -> str:
         """Create a uniquely named subfolder that is removed when the application ends."""
         path = self.child(f"{prefix}-{uuid.uuid4().hex}")

@@ -27,10 +27,16 @@ def partitions_of(rows: DataFrame, partition_of: str) -> set[str]:
 
 
 class StoredTable:
-    """The table at ``path``, as of its newest complete update."""
+    """The table at ``path``, as of its newest complete update.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    With ``vacuum``, each update removes the folders that this object wrote and has since
+    superseded. Those of earlier runs are never removed; ``unused_folders`` lists them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, vacuum: bool = False) -> None:
         self._spark = spark
+        self._vacuum = vacuum
+        self._own_updates: set[str] = set()
         self._root = Folder(spark, path)
         self._manifests = Folder(spark, self._root.child("_manifests"))
         published = [name for name in self._manifests.names() if name.endswith(".json")]
@@ -48,6 +54,11 @@ class StoredTable:
         """The partitions that hold rows."""
         return set(self._state["folders"])
 
+    @property
+    def notes(self) -> dict:
+        """What the updates have recorded about the rows, in the same step that stored them."""
+        return self._state.get("notes", {})
+
     def has_batch(self, batch: int) -> bool:
         """Whether a stream's batch was the last update. A stream only ever repeats its last."""
         return batch == self._state["batch"]
@@ -60,9 +71,9 @@ class StoredTable:
         paths = [self._root.child(self._state["folders"][name]) for name in sorted(wanted)]
         return self._spark.read.schema(StructType.fromJson(self._state["schema"])).parquet(*paths)
 
-    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
+    def replace(self, rows: DataFrame, batch: int | None = None, notes: dict | None = None) -> None:
         """Replace the whole table."""
-        self.replace_partitions(rows, "'all'", self.partitions, batch)
+        self.replace_partitions(rows, "'all'", self.partitions, batch, notes)
 
     def replace_partitions(
         self,
@@ -70,6 +81,7 @@ class StoredTable:
         partition_of: str,
         cleared: Iterable[str] = (),
         batch: int | None = None,
+        notes: dict | None = None,
     ) -> None:
         """Replace, all at once, the partitions that ``rows`` fall in.
 
@@ -77,6 +89,7 @@ class StoredTable:
             partition_of: An expression that names a row's partition in letters, digits and dashes.
             cleared: Partitions to replace even if no row falls in them.
             batch: The stream's batch number, so that a repeat of this update can be recognised.
+            notes: Entries to add to the table's notes, or to replace there.
         """
         version = self._state["version"] + 1
         update = f"v{version:08d}-{uuid.uuid4().hex[:8]}"
@@ -93,12 +106,20 @@ class StoredTable:
             "batch": batch,
             "schema": rows.schema.jsonValue(),
             "folders": folders,
+            "notes": self.notes | (notes or {}),
         }
         self._manifests.publish_text(f"{version:08d}.json", json.dumps(state))
         self._state = state
+        if self._vacuum:
+            self._own_updates.add(update)
+            for name in self._own_updates - self._updates_in_use():
+                self._root.remove_child(name)
+                self._own_updates.remove(name)
 
     def unused_folders(self) -> list[str]:
         """Update folders that hold no current rows and can be cleared once no job reads them."""
-        in_use = {folder.split("/")[0] for folder in self._state["folders"].values()}
-        updates = (name for name in self._root.names() if _UPDATE.fullmatch(name))
-        return [self._root.child(name) for name in updates if name not in in_use]
+        updates = {name for name in self._root.names() if _UPDATE.fullmatch(name)}
+        return [self._root.child(name) for name in sorted(updates - self._updates_in_use())]
+
+    def _updates_in_use(self) -> set[str]:
+        return {folder.split("/")[0] for folder in self._state["folders"].values()}

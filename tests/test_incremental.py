@@ -1,9 +1,13 @@
 """Stored tables stay whole through repeats, reordering and stops."""
 
 import random
+from datetime import datetime
 
 import pytest
 
+from channelbook.errors import InputError
+from channelbook.operators import merge as merges
+from channelbook.operators.frames import aggregate
 from channelbook.plans import loading, reports
 from channelbook.plans.attribution_sql import LABELLED
 from channelbook.plans.reports_sql import MONTHLY_REPORTS
@@ -11,7 +15,15 @@ from channelbook.settings.periods import Period
 from channelbook.settings.verticals import VERTICALS
 from channelbook.sources.stored import StoredTable
 from tests.shop_data import export_row, messy_tables, write_inputs
-from tests.support import Stop, assert_matches_sql, assert_same_rows, day, stopping, table
+from tests.support import (
+    Stop,
+    assert_matches_sql,
+    assert_same_rows,
+    day,
+    physical_plan,
+    stopping,
+    table,
+)
 
 
 def deliver(folder, is_delivered):
@@ -22,6 +34,21 @@ def deliver(folder, is_delivered):
     return write_inputs(folder, **tables)
 
 
+def bookings(folder, *orders):
+    """An input folder of bus bookings, each given by id, month ordered and export date."""
+    rows = [
+        export_row(
+            "bus",
+            order_id=order,
+            order_time=datetime(2023, month, 5),
+            units=1,
+            export_date=when and day(when),
+        )
+        for order, month, when in orders
+    ]
+    return write_inputs(folder, bus_bookings=rows)
+
+
 def test_partitions_are_replaced_kept_or_cleared(spark, tmp_path):
     stored = StoredTable(spark, tmp_path)
     stored.replace_partitions(table(spark, "p string, n int", [("a", 1), ("b", 1), ("c", 1)]), "p")
@@ -36,6 +63,15 @@ def test_partitions_are_replaced_kept_or_cleared(spark, tmp_path):
     assert len(reopened.unused_folders()) == 2
 
 
+def test_vacuum_removes_only_what_the_same_run_wrote_and_superseded(spark, tmp_path):
+    StoredTable(spark, tmp_path).replace(spark.range(1))
+    stored = StoredTable(spark, tmp_path, vacuum=True)
+    for size in (2, 3, 4):
+        stored.replace(spark.range(size))
+    assert sorted(path.name[:9] for path in tmp_path.glob("v*")) == ["v00000001", "v00000004"]
+    assert StoredTable(spark, tmp_path).read().count() == 4
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     one, other = StoredTable(spark, tmp_path), StoredTable(spark, tmp_path)
     one.replace(spark.range(1))
@@ -104,6 +140,51 @@ def test_daily_sales_count_repeated_and_overlapping_loads_once(spark, messy_dir,
     assert_matches_sql(merged, from_scratch, messy_dir)
 
 
+@pytest.mark.parametrize("merge", [loading.upsert_order_exports, loading.refresh_daily_sales])
+def test_different_rows_under_one_export_date_are_never_lost(spark, tmp_path, merge):
+    def units_after(folder, **options):
+        return merge(spark, folder, tmp_path, **options).selectExpr("sum(units)").first()[0]
+
+    first = bookings(tmp_path / "a", ("1", 7, None), (None, 7, None), ("2", 7, "2023-07-06"))
+    second = bookings(tmp_path / "b", ("3", 7, None), ("4", 7, "2023-07-07"))
+    assert [units_after(folder) for folder in (first, second, first, second)] == [3, 5, 5, 5]
+    clashing = bookings(tmp_path / "c", ("5", 7, "2023-07-06"))
+    with pytest.raises(InputError, match="bus 2023-07-06"):
+        units_after(clashing)
+    assert units_after(clashing, changed_days="add") == units_after(clashing) == 6
+
+
+def test_a_day_can_be_replaced_on_request(spark, tmp_path):
+    first = bookings(tmp_path / "a", ("1", 7, "2023-07-06"), ("2", 7, "2023-07-07"))
+    corrected = bookings(tmp_path / "b", ("3", 7, "2023-07-06"))
+    loading.upsert_order_exports(spark, first, tmp_path)
+    merged = loading.upsert_order_exports(spark, corrected, tmp_path, changed_days="replace")
+    assert_same_rows(merged.select("order_id"), [("2",), ("3",)])
+
+
+def test_shuffled_keys_follow_the_delivery_or_period_not_the_history(spark, tmp_path, monkeypatch):
+    history = [(f"old-{n}", 5, "2023-05-06") for n in range(20_000)]
+    august = [("1", 8, "2023-08-06"), ("2", 8, "2023-08-06"), ("2", 9, "2023-09-06")]
+    folder = bookings(tmp_path / "all", *history, *august, ("old-1", 8, None), ("3", 8, None))
+    loading.upsert_order_exports(spark, folder, tmp_path)
+    shuffled = []
+
+    def watched(rows, keys, **sums):
+        if "order_id" in keys:
+            shuffled.append(rows.count())
+        return aggregate(rows, keys, **sums)
+
+    monkeypatch.setattr(merges, "aggregate", watched)
+    one_order = bookings(tmp_path / "one", ("old-7", 5, "2023-10-01"))
+    loading.upsert_order_exports(spark, one_order, tmp_path)
+    assert shuffled == [2]
+    month = Period(day("2023-08-01"), day("2023-08-31"))
+    report = reports.current_actuals_report(spark, folder, month)
+    assert shuffled == [2, 6]
+    assert report.where("vertical = 'bus' AND channel = 'total'").first().orders == 2
+    assert "GreaterThan(export_date,2023-08-06)" in physical_plan(report)
+
+
 def test_a_stopped_backfill_resumes_with_the_missing_months(spark, messy_dir, tmp_path):
     with stopping(after=1), pytest.raises(Stop):
         reports.monthly_report_backfill(spark, messy_dir, tmp_path, months_per_pass=3)
