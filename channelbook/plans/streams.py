@@ -37,7 +37,7 @@ def stream_train_actuals(
     """Keep train orders, seats and voucher spend by day and channel current as tickets arrive."""
     output = f"{output_folder(spark, output)}/train_actuals"
     tickets = Shop(spark, input_dir, feed).attributed("train")
-    keep_ticket_actuals(tickets, output, feed.every).awaitTermination()
+    keep_ticket_actuals(tickets, output, feed.every, feed.vacuum).awaitTermination()
     return current_ticket_actuals(spark, output)
 
 
@@ -47,7 +47,8 @@ def stream_budget_alerts(
     """Keep a list of overspent monthly budgets current as ledger entries arrive."""
     shop = Shop(spark, input_dir, feed)
     output = f"{output_folder(spark, output)}/budget_alerts"
-    keep_budget_alerts(shop.spend(), shop.marketing_plan(), output, feed.every).awaitTermination()
+    spend, plan = shop.spend(), shop.marketing_plan()
+    keep_budget_alerts(spend, plan, output, feed.every, feed.vacuum).awaitTermination()
     return read_result(spark, output)
 
 
@@ -57,7 +58,7 @@ def stream_code_bursts(
     """Spot leaked voucher codes: rushes of arriving bus bookings that redeem the same code."""
     output = f"{output_folder(spark, output)}/code_bursts"
     bookings = Shop(spark, input_dir, feed).reportable("bus")
-    keep_code_bursts(bookings, output, feed.every).awaitTermination()
+    keep_code_bursts(bookings, output, feed.every, feed.vacuum).awaitTermination()
     return current_bursts(spark, output)
 
 
@@ -73,5 +74,6 @@ def stream_period_projection(
     shop = Shop(spark, input_dir, feed)
     output = f"{output_folder(spark, output)}/projections"
     sales, verticals = shop.sales_history(), list(shop.verticals.values())
-    keep_projections(sales, start, horizon, verticals, output, feed.every).awaitTermination()
+    running = keep_projections(sales, start, horizon, verticals, output, feed.every, feed.vacuum)
+    running.awaitTermination()
     return current_projections(spark, output)

@@ -48,7 +48,7 @@ def overspent_budgets(daily: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def keep_budget_alerts(
-    spend: DataFrame, plan: DataFrame, output: str, every: str | None = None
+    spend: DataFrame, plan: DataFrame, output: str, every: str | None = None, vacuum: bool = False
 ) -> StreamingQuery:
     """Restate the alerts after each batch of cleaned spend, adding, changing or removing some."""
 
@@ -57,4 +57,4 @@ def keep_budget_alerts(
 
     writer = daily_spend(spend).writeStream.outputMode("complete")
     with stream_settings(spend.sparkSession, SMALL_STATE):
-        return start(writer.foreachBatch(once_per_batch(output, restate)), output, every)
+        return start(writer.foreachBatch(once_per_batch(output, restate, vacuum)), output, every)

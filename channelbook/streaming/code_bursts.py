@@ -1,7 +1,8 @@
 """Bursts of voucher redemptions, kept current while bookings arrive in any order.
 
 A late booking can join two runs, and the distinct orders of a run cannot be added up from its
-parts. So redemptions are kept in a log, and each batch recomputes the days that it touches.
+parts. So redemptions are kept in a log with a folder per order day, and each batch recomputes only
+the codes that it brings, on the days that it touches.
 """
 
 from collections.abc import Collection
@@ -11,21 +12,30 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from channelbook.functions.dates import days_between, in_period, month_name
-from channelbook.functions.sql import any_of, literal
+from channelbook.functions.dates import days_between, month_name
+from channelbook.functions.sql import literal
 from channelbook.operators.bursts import IS_BURST, MAX_GAP, find_runs, redemptions
-from channelbook.settings.periods import Period
-from channelbook.sources.sinks import write_table
+from channelbook.operators.frames import derive
+from channelbook.operators.lookups import broadcast_if_small
+from channelbook.sources.folders import Folder
+from channelbook.sources.sinks import materialize
 from channelbook.sources.stored import StoredTable
 from channelbook.streaming.running import once_per_batch, read_result, start
 
 # Smaller runs are stored too if they pass midnight: they say which days must be read together.
 _WORTH_STORING = f"{IS_BURST} OR date(first_at) != date(last_at)"
 
+_CODE_DAY = ["discount_code", "day"]
 
-def keep_code_bursts(facts: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+# So many of a batch's partitions share a file per day, so a busy day is still written in parallel.
+_PARTITIONS_PER_FILE = 8
+
+
+def keep_code_bursts(
+    facts: DataFrame, output: str, every: str | None = None, vacuum: bool = False
+) -> StreamingQuery:
     """Update the stored bursts after each batch of facts."""
-    update = once_per_batch(output, partial(add_redemptions, f"{output}/redemptions"))
+    update = once_per_batch(output, partial(add_redemptions, f"{output}/redemptions"), vacuum)
     return start(redemptions(facts).writeStream.foreachBatch(update), output, every)
 
 
@@ -35,37 +45,56 @@ def current_bursts(spark: SparkSession, output: str) -> DataFrame:
 
 
 def add_redemptions(log: str, runs: StoredTable, arrived: DataFrame, batch: int) -> None:
-    """Log a batch, then replace every run on a day within reach of one of its rows."""
-    logged = write_table(arrived, f"{log}/batch={batch}")
-    touched = _days(logged, f"order_time - {MAX_GAP}", f"order_time + {MAX_GAP}")
-    is_touched = any_of(
-        f"date(first_at) <= {literal(days.end)} AND date(last_at) >= {literal(days.start)}"
-        for days in _stretches(touched)
-    )
-
-    needed = touched
+    """Log a batch, then replace its codes' runs on the days within reach of its rows."""
+    arrived = materialize(arrived, "redemptions")
+    _append(log, arrived, batch)
+    touched = _code_days(arrived, f"order_time - {MAX_GAP}", f"order_time + {MAX_GAP}")
+    needed = touched = materialize(touched.select(*_CODE_DAY).distinct(), "touched-days")
     if runs.exists:
-        needed = touched | _days(runs.read().where(is_touched), "first_at", "last_at")
-    is_needed = any_of(in_period("date(order_time)", days) for days in _stretches(needed))
-    rows = arrived.sparkSession.read.schema(arrived.schema).parquet(log).where(is_needed)
-    current = find_runs(rows).where(is_touched).where(_WORTH_STORING)
-
-    months = {day.isoformat().rsplit("-", 1)[0] for day in needed}
+        first, last = map(literal, touched.selectExpr("min(day)", "max(day)").first())
+        nearby = runs.read().where(f"date(last_at) >= {first} AND date(first_at) <= {last}")
+        stale = materialize(_on_days(nearby, touched), "stale-runs")
+        spanned = _code_days(stale, "first_at", "last_at").select(*_CODE_DAY)
+        needed = touched.union(spanned)
+
+    days = {day for (day,) in needed.select("day").distinct().collect()}
+    rows = derive(_read_days(log, arrived, days), day="date(order_time)")
+    rows = rows.join(broadcast_if_small(needed), _CODE_DAY, "left_semi")
+    current = _on_days(find_runs(rows).where(_WORTH_STORING), touched)
+
+    months = {day.isoformat().rsplit("-", 1)[0] for day in days}
     if runs.exists:
-        current = current.unionByName(runs.read(months).where(f"NOT {is_touched}"))
+        same_run = ["discount_code", "first_at"]
+        others = runs.read(months).join(broadcast_if_small(stale), same_run, "left_anti")
+        current = current.unionByName(others)
     runs.replace_partitions(current, month_name("date(first_at)"), months, batch)
 
 
-def _days(rows: DataFrame, since: str, until: str) -> set[date]:
-    """The calendar days that the rows' time spans cover."""
-    covered = rows.selectExpr(f"explode({days_between(f'date({since})', f'date({until})')})")
-    return {day for (day,) in covered.distinct().collect()}
+def _append(log: str, arrived: DataFrame, batch: int) -> None:
+    """Write the batch's own folder within each day, which a repeat of the batch replaces."""
+    rows = derive(arrived, order_day="date(order_time)", batch=str(batch))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = derive(rows, share=f"spark_partition_id() DIV {_PARTITIONS_PER_FILE}")
+    writer = dealt.repartition(tasks, "order_day", "share").drop("share").write.mode("overwrite")
+    writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("order_day", "batch").parquet(log)
+
+
+def _read_days(log: str, like: DataFrame, days: Collection[date]) -> DataFrame:
+    """The logged rows of the days. The folders of other days are not even listed."""
+    folder = Folder(like.sparkSession, log)
+    names = sorted({f"order_day={day}" for day in days}.intersection(folder.names()))
+    reader = like.sparkSession.read.schema(like.schema).option("recursiveFileLookup", True)
+    return reader.parquet(*map(folder.child, names))
+
+
+def _code_days(rows: DataFrame, since: str, until: str) -> DataFrame:
+    """Each row once for every ``day`` that its time span covers."""
+    return derive(rows, day=f"explode({days_between(f'date({since})', f'date({until})')})")
 
 
-def _stretches(days: Collection[date]) -> list[Period]:
-    """The days as ranges, which a Parquet scan can skip files by."""
-    stretches: list[Period] = []
-    for day in sorted(days):
-        follows = stretches and (day - stretches[-1].end).days == 1
-        stretches.append(Period(stretches.pop().start if follows else day, day))
-    return stretches
+def _on_days(runs: DataFrame, code_days: DataFrame) -> DataFrame:
+    """The runs that reach into one of their code's days."""
+    each_day = _code_days(runs, "first_at", "last_at")
+    found = each_day.join(broadcast_if_small(code_days), _CODE_DAY, "left_semi")
+    return found.select(*runs.columns).distinct()

@@ -1,4 +1,8 @@
-"""Each market's period-end projection, kept current while sales and corrections arrive."""
+"""Each market's period-end projection, kept current while sales and corrections arrive.
+
+A batch appends only the series that it touched, and readers take each series' latest row. Every so
+many batches the table is compacted to those rows.
+"""
 
 from collections.abc import Collection
 from datetime import date
@@ -9,13 +13,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from channelbook.forecasting.projection import PROJECTION, project_period_total
 from channelbook.forecasting.series import MARKET, add_packed, daily_series, pack
+from channelbook.operators.frames import derive, over
+from channelbook.operators.lookups import broadcast_if_small
 from channelbook.settings.verticals import Vertical
-from channelbook.sources.stored import StoredTable, partitions_of
+from channelbook.sources.sinks import materialize
+from channelbook.sources.stored import StoredTable
 from channelbook.streaming.running import once_per_batch, read_result, start
 
-# Series are stored in buckets, so that a few corrections rewrite only part of the table. The
-# number is part of the stored format.
-_BUCKET = f"pmod(xxhash64({', '.join(MARKET)}), 16)"
+# At most so many rows of one series are stored.
+BATCHES_PER_COMPACTION = 24
 
 
 def keep_projections(
@@ -25,15 +31,16 @@ def keep_projections(
     verticals: Collection[Vertical],
     output: str,
     every: str | None = None,
+    vacuum: bool = False,
 ) -> StreamingQuery:
     """Refit the series that each batch of sales touches."""
-    update = once_per_batch(output, partial(add_sales, period_start, horizon, verticals))
+    update = once_per_batch(output, partial(add_sales, period_start, horizon, verticals), vacuum)
     return start(sales.writeStream.foreachBatch(update), output, every)
 
 
 def current_projections(spark: SparkSession, output: str) -> DataFrame:
     """The latest projection of every series."""
-    return read_result(spark, output).select(*MARKET, *PROJECTION)
+    return _latest(read_result(spark, output)).select(*MARKET, *PROJECTION)
 
 
 def add_sales(
@@ -46,13 +53,18 @@ def add_sales(
 ) -> None:
     """Upsert the touched series. A row holds its history too, so both change in one step."""
     touched = pack(daily_series(sales, verticals))
-    untouched = None
     if table.exists:
-        stored = table.read(partitions_of(sales, _BUCKET))
-        untouched = stored.join(touched, list(MARKET), "left_anti")
-        touched = add_packed(touched, stored)
+        touched = materialize(touched, "touched-series")
+        earlier = table.read().join(broadcast_if_small(touched), list(MARKET), "left_semi")
+        touched = add_packed(touched, _latest(earlier))
     projected = project_period_total(touched, period_start, horizon, verticals)
-    rows = projected.select(*MARKET, *PROJECTION, "days")
-    if untouched is not None:
-        rows = rows.unionByName(untouched)
-    table.replace_partitions(rows, _BUCKET, batch=batch)
+    rows = derive(projected.select(*MARKET, *PROJECTION, "days"), batch=f"{batch}L")
+    if len(table.partitions) < BATCHES_PER_COMPACTION:
+        table.replace_partitions(rows, "concat('batch-', batch)", batch=batch)
+    else:
+        table.replace(_latest(table.read().unionByName(rows)), batch)
+
+
+def _latest(stored: DataFrame) -> DataFrame:
+    ranked = derive(stored, age=f"row_number() {over(MARKET, 'batch DESC')}")
+    return ranked.where("age = 1").drop("age")

@@ -41,14 +41,14 @@ def start(writer: DataStreamWriter, output: str, every: str | None) -> Streaming
 
 
 def once_per_batch(
-    output: str, update: Callable[[StoredTable, DataFrame, int], None]
+    output: str, update: Callable[[StoredTable, DataFrame, int], None], vacuum: bool = False
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that skips a batch which reached the result before a stop."""
     table = None
 
     def apply(rows: DataFrame, batch: int) -> None:
         nonlocal table
-        table = table or StoredTable(rows.sparkSession, result_path(output))
+        table = table or StoredTable(rows.sparkSession, result_path(output), vacuum)
         if table.has_batch(batch):
             # The stream's own state advances only if the batch is computed.
             rows.write.format("noop").mode("overwrite").save()

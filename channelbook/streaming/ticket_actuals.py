@@ -64,12 +64,12 @@ def add_claims(table: StoredTable, updated: DataFrame, batch: int) -> None:
 
 
 def keep_ticket_actuals(
-    tickets: DataFrame, output: str, every: str | None = None
+    tickets: DataFrame, output: str, every: str | None = None, vacuum: bool = False
 ) -> StreamingQuery:
     """Update the stored figures, a row per day and label, after each batch of tickets."""
     writer = running_claims(tickets).writeStream.outputMode("update")
     with stream_settings(tickets.sparkSession, LARGE_STATE):
-        return start(writer.foreachBatch(once_per_batch(output, add_claims)), output, every)
+        return start(writer.foreachBatch(once_per_batch(output, add_claims, vacuum)), output, every)
 
 
 def current_ticket_actuals(spark: SparkSession, output: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import random
 from collections import defaultdict
 from datetime import datetime, timedelta
-from itertools import accumulate
+from itertools import accumulate, product
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,7 +15,9 @@ from channelbook.plans import attribution, forecasts, streams
 from channelbook.plans.shop import Shop
 from channelbook.settings.verticals import VERTICALS
 from channelbook.sources.feeds import Feed
+from channelbook.streaming import code_bursts, projections
 from channelbook.streaming.facts import summarize_deliveries
+from channelbook.streaming.running import start
 from channelbook.streaming.ticket_actuals import current_ticket_actuals, keep_ticket_actuals
 from tests.shop_data import arrow_table, export_row, messy_tables, write_inputs
 from tests.support import assert_same_rows, day, stopping
@@ -24,9 +26,10 @@ from tests.support import assert_same_rows, day, stopping
 class Stream:
     """A streaming job with its own arrivals and output folders."""
 
-    def __init__(self, spark, job, input_dir, folder):
+    def __init__(self, spark, job, input_dir, folder, vacuum=False):
         self._arrivals, self._output, self._files = folder / "arrivals", folder / "output", 0
-        self.run = lambda: job(spark, input_dir, self._output, Feed(str(self._arrivals), 1))
+        feed = Feed(str(self._arrivals), 1, vacuum=vacuum)
+        self.run = lambda: job(spark, input_dir, self._output, feed)
 
     def deliver(self, **tables):
         self._files += 1
@@ -97,6 +100,24 @@ def test_a_late_row_closes_a_gap_and_other_markets_stay(spark, empty_dir, tmp_pa
     assert_same_rows(stream.run(), [("bus", 1, "ok", 30, 22, 52), *unchanged])
 
 
+def test_a_batch_writes_only_its_series_until_compaction(spark, empty_dir, tmp_path, monkeypatch):
+    def deliver(markets):
+        sale = {"vertical": "bus", "sale_date": day("2023-07-01"), "units": 1.0}
+        stream.deliver(sales_history=[{**sale, "market_id": market} for market in range(markets)])
+
+    def stored_rows():
+        versions = sorted(tmp_path.glob("output/projections/result/v*"))
+        return [pq.read_table(version).num_rows for version in versions]
+
+    monkeypatch.setattr(projections, "BATCHES_PER_COMPACTION", 3)
+    stream = Stream(spark, streams.stream_period_projection, empty_dir, tmp_path, vacuum=True)
+    for markets in (8000, 10, 20, 30, 50):
+        deliver(markets)
+    actuals = stream.run().groupBy("actual").count()
+    assert_same_rows(actuals, [(5, 10), (4, 10), (3, 10), (2, 20), (1, 7950)])
+    assert stored_rows() == [8000, 50]
+
+
 def test_alerts_match_a_walk_through_each_month(spark, messy_dir, tmp_path):
     shop = Shop(spark, messy_dir)
     costs, budgets = defaultdict(lambda: defaultdict(int)), defaultdict(float)
@@ -167,6 +188,42 @@ def test_bursts_match_a_walk_through_each_codes_bookings(spark, empty_dir, tmp_p
     assert_same_rows(stream.run(), [burst for burst in expected if burst[3] >= 3])
 
 
+def test_a_late_booking_recomputes_only_its_code_and_day(spark, empty_dir, tmp_path, monkeypatch):
+    def booking(code, date, minute):
+        when = datetime(2023, 7, date, 12, minute)
+        return export_row("bus", discount_code=code, order_time=when, order_id=str(minute))
+
+    stream = Stream(spark, streams.stream_code_bursts, empty_dir, tmp_path)
+    stream.deliver(bus_bookings=[booking(*cell) for cell in product("abc", (1, 9), range(3))])
+    stream.run()
+    recomputed, find_runs = [], code_bursts.find_runs
+
+    def watched(rows):
+        recomputed.extend(rows.selectExpr("discount_code", "day(order_time)").collect())
+        assert not any("order_day=2023-07-09" in name for name in rows.inputFiles())
+        return find_runs(rows)
+
+    monkeypatch.setattr(code_bursts, "find_runs", watched)
+    stream.deliver(bus_bookings=[booking("b", 1, 5)])
+    assert sorted(row.orders for row in stream.run().collect()) == [3, 3, 3, 3, 3, 4]
+    assert recomputed == [("b", 1)] * 4
+
+
+# Deliberately corrupted records, made up for the test.
+@pytest.mark.parametrize("damage", ['2,2023-07-02,"Bus,a,5', '2,2023-07-02,Bus,a,"5'])
+def test_a_malformed_csv_file_stops_a_stream(spark, empty_dir, tmp_path, damage):
+    arrivals = tmp_path / "spend_ledger.csv"
+    arrivals.mkdir()
+    header, sound = "row_pos,Date,Product,Action_In_Channels,Cost_TT", "1,2023-07-01,Bus,a,5"
+    (arrivals / "good.csv").write_text(f"{header}\n{sound}\n")
+    ledger = Shop(spark, empty_dir, Feed(str(tmp_path))).spend_ledger()
+    (arrivals / "late.csv").write_text(f"{header}\n{damage}\n{sound}\n")
+    with pytest.raises(StreamingQueryException, match=r"late\.csv"):
+        start(ledger.writeStream.format("noop"), str(tmp_path), None).awaitTermination()
+    with pytest.raises(InputError, match=r"late\.csv has a malformed record"):
+        streams.stream_budget_alerts(spark, empty_dir, feed=Feed(str(tmp_path)))
+
+
 def test_csv_files_can_arrive_too(spark, tmp_path):
     channel_map = [{"action_in_channels": "a", "channel_type": "pr"}]
     folder = write_inputs(tmp_path / "in", channel_map=channel_map)
