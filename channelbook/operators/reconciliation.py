@@ -48,16 +48,25 @@ def trace_ledger(ledger: DataFrame, channel_map: DataFrame, period: Period) -> D
 
 
 def spend_by_action(ledger: DataFrame, channel_map: DataFrame, period: Period) -> DataFrame:
-    """What each vertical bought in the period, under which type, and whether a line shows it."""
+    """What was bought in the period: one row per vertical, action and channel type.
+
+    ``mappings`` counts the map's rows for that action and type, so it is 0 for an unmapped action
+    and not for one mapped to no type. ``reported_cost`` is what the report shows of ``cost``.
+    """
     entries = parse_ledger(ledger.where(text_in_period("spend_date", period)))
     readable = entries.dropna(subset=["entry_date", "vertical", "cost"])
-    actions = aggregate(
-        readable, ["vertical", "action_in_channels"], entries="count(*)", cost="double(sum(cost))"
-    )
-    return actions.join(as_lookup(channel_map), "action_in_channels", "left").selectExpr(
-        *actions.columns,
+    keys = ["vertical", "action_in_channels"]
+    actions = aggregate(readable, keys, entries="count(*)", cost="sum(cost)")
+    types = aggregate(channel_map, ["action_in_channels", "channel_type"], mappings="count(*)")
+    is_reported = f"{is_line(LEDGER_LINES, 'channel_type')} IS TRUE"
+    return actions.join(as_lookup(types), "action_in_channels", "left").selectExpr(
+        *keys,
         "channel_type",
-        f"{is_line(LEDGER_LINES, 'channel_type')} IS TRUE AS is_reported",
+        "entries",
+        "double(cost) AS cost",
+        "coalesce(mappings, 0) AS mappings",
+        f"{is_reported} AS is_reported",
+        f"IF({is_reported}, double(cost * mappings), 0D) AS reported_cost",
     )
 
 

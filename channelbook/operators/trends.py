@@ -23,6 +23,7 @@ from channelbook.operators.report import (
     line_table,
     period_amounts,
 )
+from channelbook.operators.spend import spent_in
 from channelbook.settings.layout import PERFORMANCE_LINES, SPENDING_LINES, VOUCHER_CHANNELS
 from channelbook.settings.periods import Period
 
@@ -122,13 +123,22 @@ def voucher_spend_by_day(facts: DataFrame) -> DataFrame:
 
 
 def budget_pacing(facts: DataFrame, spend: DataFrame, plan: DataFrame) -> DataFrame:
-    """For each day of each monthly budget, the spend so far against an even use of the budget."""
+    """For each day of each monthly budget, the spend so far against an even use of the budget.
+
+    Orders and ledger are read only from the first to the last month with a budget.
+    """
+    planned = plan.where(f"day(month_start) = 1 AND {is_line(SPENDING_LINES)}")
+    budgets = plan_targets(planned, [*LINE, "month_start"]).where("plan_spend > 0")
+    first, last = budgets.selectExpr("min(month_start)", "max(month_start)").first()
+    if first is None:
+        facts, spend = facts.limit(0), spend.limit(0)
+    else:
+        months = Period.whole_months(first, last)
+        facts, spend = filter_period(facts, months), spent_in(spend, months)
     ledger = ledger_amounts(spend.withColumnRenamed("spend_date", "day"), ["day"])
     daily = aggregate(
         stack([voucher_spend_by_day(facts), ledger]), [*LINE, "day AS as_of"], bdg="sum(bdg)"
     )
-    planned = plan.where(f"day(month_start) = 1 AND {is_line(SPENDING_LINES)}")
-    budgets = plan_targets(planned, [*LINE, "month_start"]).where("plan_spend > 0")
     days = derive(budgets, as_of=f"explode({days_between('month_start', 'last_day(month_start)')})")
     so_far = f"sum({fill_zero('bdg')}) {over([*LINE, 'month_start'], 'as_of')}"
     paced = days.join(daily, [*LINE, "as_of"], "left").selectExpr(

@@ -26,12 +26,15 @@ FROM fates GROUP BY 1, 2
 """
 
 SPEND_BY_ACTION = f"""
-SELECT vertical, action_in_channels, entries, cost, channel_type,
-    coalesce({_IS_SHOWN}, false) AS is_reported
+SELECT vertical, spent.action_in_channels, channel_type, entries, cost::DOUBLE AS cost,
+    count(channel_map.action_in_channels) AS mappings, coalesce({_IS_SHOWN}, false) AS is_reported,
+    coalesce(sum(cost) FILTER ({_IS_SHOWN}), 0)::DOUBLE AS reported_cost
 FROM (
-    SELECT vertical, action_in_channels, count(*) AS entries, sum(cost)::DOUBLE AS cost
+    SELECT vertical, action_in_channels, count(*) AS entries, sum(cost) AS cost
     FROM ({LEDGER}) WHERE entry_date {IN_PERIOD} AND vertical IS NOT NULL AND cost IS NOT NULL
-    GROUP BY 1, 2) LEFT JOIN channel_map USING (action_in_channels)
+    GROUP BY 1, 2) spent
+    LEFT JOIN channel_map ON spent.action_in_channels = channel_map.action_in_channels
+GROUP BY 1, 2, 3, 4, 5
 """
 
 FILTERED_OUT_SALES = f"""

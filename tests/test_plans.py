@@ -56,6 +56,13 @@ def test_filters_reach_the_scan(report_plan, table, pushed):
     assert pushed in scan_of(report_plan, table).partition("PushedFilters")[2]
 
 
+def test_budget_pacing_reads_only_the_planned_months(spark, sample_dir):
+    plan = physical_plan(JOBS["budget_pacing"](spark, sample_dir))
+    for table in ("spend_ledger", *(vertical.table for vertical in VERTICALS.values())):
+        pushed = scan_of(plan, table).partition("PushedFilters")[2]
+        assert re.search(r"GreaterThanOrEqual\(\w+,2023-05-01.*LessThan", pushed), table
+
+
 def test_unused_columns_are_not_read(report_plan):
     assert not re.search("mobile|phone_number|remark|payee|export_date|utm_tag", report_plan)
 
