@@ -6,6 +6,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame
 
 from channelbook.errors import InputError
@@ -17,6 +18,7 @@ from channelbook.plans import (
     forecasts,
     loading,
     planning,
+    profit,
     reports,
     streams,
     vouchers,
@@ -32,6 +34,7 @@ JOB_MODULES = (
     reports,
     forecasts,
     planning,
+    profit,
     loading,
     attribution,
     audits,
@@ -70,8 +73,11 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
         command.add_argument("--arrivals", help="folder that receives files, if not the input")
         command.add_argument("--files-per-batch", type=int)
         command.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
-    elif option.annotation is date:
+        command.add_argument("--vacuum", action="store_true", help="drop this run's old versions")
+    elif option.annotation in (date, date | None):
         command.add_argument(flag, default=option.default, **a_date)
+    elif option.annotation == Sequence[date]:
+        command.add_argument(flag, nargs="+", default=option.default, **a_date | {"help": None})
     elif option.annotation is bool:
         command.add_argument(flag, action="store_true")
     else:
@@ -83,7 +89,8 @@ def _option_value(arguments: argparse.Namespace, option: inspect.Parameter) -> o
     if option.annotation is Period:
         return Period(arguments.first_day, arguments.last_day)
     if option.annotation is Feed:
-        return Feed(arguments.arrivals, arguments.files_per_batch, arguments.every)
+        pace = (arguments.files_per_batch, arguments.every)
+        return Feed(arguments.arrivals, *pace, arguments.vacuum)
     return getattr(arguments, option.name)
 
 
@@ -114,18 +121,28 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job. The exit status is 2 if an input or setting has to be fixed."""
-    arguments = build_parser().parse_args(argv)
-    job = JOBS[arguments.job]
     try:
-        options = {option.name: _option_value(arguments, option) for option in _options(job)}
-        if _writes_itself(job):
-            options["output"] = arguments.output
-        result = job(start_session(arguments.master), arguments.input, **options)
+        _run(build_parser().parse_args(argv))
     except InputError as error:
-        print(f"channelbook: {error}", file=sys.stderr)
-        return 2
+        message = str(error)
+    except SparkRuntimeException as error:
+        # A cell that does not fit its type is only found when a task reads it.
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        message = error.getMessageParameters()["errorMessage"]
+    else:
+        return 0
+    print(f"channelbook: {message}", file=sys.stderr)
+    return 2
+
+
+def _run(arguments: argparse.Namespace) -> None:
+    job = JOBS[arguments.job]
+    options = {option.name: _option_value(arguments, option) for option in _options(job)}
+    if _writes_itself(job):
+        options["output"] = arguments.output
+    result = job(start_session(arguments.master), arguments.input, **options)
     if not arguments.output:
         result.show(arguments.show, truncate=40)
     elif not _writes_itself(job):
         _WRITERS[arguments.format](result, f"{arguments.output}/{arguments.job}.{arguments.format}")
-    return 0

@@ -23,13 +23,14 @@ PROJECTION = ("status", "actual", "forecast", "total")
 _SMALLEST_FORECAST = 1e-6
 
 
-def sales_to_date(start: date) -> str:
-    """A packed series' sales from ``start`` on."""
-    return array_sum(f"filter(days, day -> day.sale_date >= {literal(start)}).y")
+def sales_to_date(start: date | str) -> str:
+    """A packed series' sales from ``start`` on, which is a date or an expression for one."""
+    first_day = literal(start) if isinstance(start, date) else start
+    return array_sum(f"filter(days, day -> day.sale_date >= {first_day}).y")
 
 
 def project_period_total(
-    packed: DataFrame, start: date, horizon: int, verticals: Iterable[Vertical] = ()
+    packed: DataFrame, start: date | str, horizon: int | str, verticals: Iterable[Vertical] = ()
 ) -> DataFrame:
     """Add ``actual`` sales since ``start``, the ``forecast`` for ``horizon`` days, and ``total``.
 

@@ -73,24 +73,34 @@ def share_weights(plan: DataFrame, month: date) -> DataFrame:
     return aggregate(guesses, LINE, share_weight="max(share_weight)")
 
 
-def allocate_forecast(report: DataFrame, projection: DataFrame, weights: DataFrame) -> DataFrame:
+def allocate_forecast(
+    report: DataFrame,
+    projection: DataFrame,
+    weights: DataFrame,
+    keys: Sequence[str] = (),
+    shown: Sequence[str] = ("share", "weight"),
+) -> DataFrame:
     """Split each vertical's projected ``total`` over the lines that sell.
 
     A line's weight is its share of the units sold so far, unless the team has set one. Weights are
     rescaled, so the parts always add up to the total.
+
+    Args:
+        keys: Columns of all three tables that tell several periods apart.
+        shown: The columns to return before ``forecast_tickets``.
     """
-    block = over(["vertical"])
+    block = over([*keys, "vertical"])
     sold = fill_zero("tickets")
     lines = (
         report.where(is_line(SELLING_LINES))
-        .join(weights, LINE, "left")
-        .join(projection.select("vertical", "total"), "vertical", "left")
+        .join(weights, [*keys, *LINE], "left")
+        .join(projection.select(*keys, "vertical", "total"), [*keys, "vertical"], "left")
     )
     shares = derive(lines, share=safe_ratio(sold, f"sum({sold}) {block}"))
     return derive(shares, weight="coalesce(share_weight, share)").selectExpr(
+        *keys,
         *LINE,
-        "share",
-        "weight",
+        *shown,
         f"{ratio('total * weight', f'sum(weight) {block}')} AS forecast_tickets",
     )
 

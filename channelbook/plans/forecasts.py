@@ -37,6 +37,7 @@ def forecast_report(
     horizon: int = FORECAST_HORIZON,
     fill_gaps: bool = False,
     strict: bool = False,
+    end: date | None = None,
 ) -> DataFrame:
     """Write each vertical's projected period-end units as ``forecast.csv``.
 
@@ -47,8 +48,9 @@ def forecast_report(
         horizon: How many days to forecast after the last day with sales.
         fill_gaps: Read absent days as days without sales.
         strict: Fail, after writing the table, if a vertical cannot be forecast.
+        end: The last day whose sales are counted and fitted; by default all are.
     """
-    totals = Shop(spark, input_dir).vertical_projections(start, horizon, fill_gaps)
+    totals = Shop(spark, input_dir).vertical_projections(start, horizon, fill_gaps, end)
     path = f"{output_folder(spark, output)}/forecast.csv"
     written = write_report(totals.select("vertical", *PROJECTION), path, ["vertical"])
     failed = written.where(f"NOT {model.IS_FORECASTABLE}").collect()
@@ -112,9 +114,15 @@ def project_period_total(
     input_dir: str,
     start: date = REPORT_PERIOD.start,
     horizon: int = FORECAST_HORIZON,
+    end: date | None = None,
 ) -> DataFrame:
-    """Each market's period-end total: sales since ``start`` plus the forecast days."""
-    return Shop(spark, input_dir).market_projections(start, horizon).select(*MARKET, *PROJECTION)
+    """Each market's period-end total: sales since ``start`` plus the forecast days.
+
+    Args:
+        end: The last day whose sales are counted and fitted; by default all are.
+    """
+    markets = Shop(spark, input_dir).market_projections(start, horizon, end)
+    return markets.select(*MARKET, *PROJECTION)
 
 
 def reconcile_market_forecasts(

@@ -1,18 +1,25 @@
 """Jobs that set actuals and forecast against the plan."""
 
-from datetime import timedelta
+from collections.abc import Sequence
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from channelbook.errors import InputError
 from channelbook.models import budget
-from channelbook.operators import planning, trends
+from channelbook.operators import outlook, planning, trends
 from channelbook.operators.report import MEASURES, period_report
 from channelbook.plans import forecasts, reports
 from channelbook.plans.shop import Shop
 from channelbook.session import concurrently
-from channelbook.settings.periods import FORECAST_HORIZON, REPORT_PERIOD, Period, month_end
+from channelbook.settings.periods import (
+    FORECAST_HORIZON,
+    OUTLOOK_DAYS,
+    REPORT_PERIOD,
+    Period,
+    month_end,
+)
 from channelbook.sources.folders import output_folder
 from channelbook.sources.sinks import write_report
 
@@ -26,13 +33,15 @@ def plan_actual_forecast(
 ) -> DataFrame:
     """Run actuals and forecast, and write them beside the plan as ``plan_actual_forecast.csv``.
 
+    Sales after the period are left out of the forecast, as later orders are out of the actuals.
     The plan covers the months that start in the period or in the forecast days after it.
     """
     folder = output_folder(spark, output)
+    same_days = {"start": period.start, "end": period.end, "horizon": horizon}
     report, projection, plan = concurrently(
         spark,
         partial(reports.actuals_report, spark, input_dir, folder, period),
-        partial(forecasts.forecast_report, spark, input_dir, folder, period.start, horizon),
+        partial(forecasts.forecast_report, spark, input_dir, folder, **same_days),
         Shop(spark, input_dir).marketing_plan,
     )
     split = planning.allocate_forecast(report, projection, planning.share_weights(plan, period.end))
@@ -50,11 +59,38 @@ def allocate_forecast(
     shop = Shop(spark, input_dir)
     return planning.allocate_forecast(
         period_report(spark, period, shop.attributed(), paid_orders=shop.paid_orders()),
-        shop.vertical_projections(period.start, horizon),
+        shop.vertical_projections(period.start, horizon, end=period.end),
         planning.share_weights(shop.marketing_plan(), period.end),
     )
 
 
+def month_end_outlook(
+    spark: SparkSession,
+    input_dir: str,
+    output: str | None = None,
+    as_of: Sequence[date] = OUTLOOK_DAYS,
+) -> DataFrame:
+    """Write each sales channel's projected month-end units, spend and overrun as ``outlook.csv``.
+
+    Args:
+        as_of: The days on which to take stock. Each uses nothing that is dated later.
+    """
+    if not (days := sorted(set(as_of))):
+        raise InputError("as_of needs at least one day")
+    shop = Shop(spark, input_dir)
+    sources, sales, plan = concurrently(
+        spark, shop.report_sources, partial(shop.sales_until, days[-1]), shop.marketing_plan
+    )
+    table = outlook.month_end_outlook(
+        outlook.month_to_date_reports(*sources, days),
+        outlook.month_end_totals(sales, days, shop.verticals.values()),
+        plan,
+        days,
+    )
+    path = f"{output_folder(spark, output)}/outlook.csv"
+    return write_report(table, path, ["as_of", *planning.LINE])
+
+
 def deduplicate_line(
     spark: SparkSession, input_dir: str, period: Period = REPORT_PERIOD
 ) -> DataFrame:

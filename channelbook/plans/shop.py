@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from channelbook.errors import InputError
 from channelbook.forecasting.projection import project_period_total
 from channelbook.forecasting.series import daily_series, pack, vertical_series
+from channelbook.functions.sql import literal
 from channelbook.operators.attribution import attribute_export
 from channelbook.operators.facts import all_facts, reportable_facts
 from channelbook.operators.frames import stack
@@ -67,18 +68,25 @@ class Shop(Inputs):
         """The actuals report."""
         return period_report(self.spark, period, *self.report_sources(*names), verticals=names)
 
-    def market_series(self) -> DataFrame:
+    def sales_until(self, end: date | None) -> DataFrame:
+        """The sales history, or with ``end`` its rows dated up to that day."""
+        sales = self.sales_history()
+        return sales.where(f"sale_date <= {literal(end)}") if end else sales
+
+    def market_series(self, end: date | None = None) -> DataFrame:
         """Sales per market and day, without the history that forecasts leave out."""
-        return daily_series(self.sales_history(), self.verticals.values())
+        return daily_series(self.sales_until(end), self.verticals.values())
 
-    def market_projections(self, start: date, horizon: int) -> DataFrame:
+    def market_projections(self, start: date, horizon: int, end: date | None = None) -> DataFrame:
         """Each market's projected period-end units."""
-        markets = pack(self.market_series())
+        markets = pack(self.market_series(end))
         return project_period_total(markets, start, horizon, self.verticals.values())
 
-    def vertical_projections(self, start: date, horizon: int, fill: bool = False) -> DataFrame:
+    def vertical_projections(
+        self, start: date, horizon: int, fill: bool = False, end: date | None = None
+    ) -> DataFrame:
         """Each vertical's projected period-end units, with ``fill`` reading gaps as zeros."""
-        days = vertical_series(self.sales_history(), self.verticals.values(), fill)
+        days = vertical_series(self.sales_until(end), self.verticals.values(), fill)
         totals = pack(days, ["vertical"])
         return project_period_total(totals, start, horizon, self.verticals.values())
 

@@ -60,3 +60,6 @@ HISTORY_PERIOD = Period(date(2023, 5, 1), date(2023, 12, 31))
 
 # Finished months with enough history before them to replay a month-end forecast.
 BACKTEST_PERIOD = Period(date(2023, 7, 1), date(2023, 11, 30))
+
+# The days of the half year's mid-month meetings.
+OUTLOOK_DAYS = tuple(month.replace(day=day) for month in REPORT_PERIOD.months() for day in (10, 20))

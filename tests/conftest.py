@@ -6,6 +6,7 @@ import pytest
 
 from channelbook.session import start_session
 from tests.shop_data import messy_tables, write_inputs
+from tests.worked import Books
 
 
 @pytest.fixture(scope="session")
@@ -49,3 +50,9 @@ def messy_dir(tmp_path_factory):
 def empty_dir(tmp_path_factory):
     """Tables with no rows."""
     return write_inputs(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def books(tmp_path):
+    """An input folder for a case worked out by hand."""
+    return Books(tmp_path / "books")

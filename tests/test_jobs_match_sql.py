@@ -17,6 +17,8 @@ from channelbook.plans import (
     loading_sql,
     planning,
     planning_sql,
+    profit,
+    profit_sql,
     reports,
     reports_sql,
     vouchers,
@@ -54,6 +56,8 @@ DEFINITIONS = {
     planning.channel_classes: planning_sql.CHANNEL_CLASSES,
     planning.adjust_totals: planning_sql.ADJUSTED_TOTALS,
     planning.budget_pacing: planning_sql.BUDGET_PACING,
+    profit.channel_profit: profit_sql.CHANNEL_PROFIT,
+    profit.customer_payback: profit_sql.CUSTOMER_PAYBACK,
     forecasts.infer_frequency: forecasts_sql.SERIES_FREQUENCY,
     forecasts.fill_series_gaps: forecasts_sql.FILLED_SERIES,
     forecasts.sales_spikes: forecasts_sql.SALES_SPIKES,
