@@ -39,6 +39,10 @@ STATISTICS = (
     "mean_word_length",
     "short_word_share",
     "long_word_share",
+    "symbol_word_share",
+    "letterless_word_share",
+    "shouted_word_share",
+    "echoed_word_share",
     "distinct_word_share",
     "top_word_share",
     "word_entropy",
@@ -69,6 +73,11 @@ def statistics(words: Words) -> dict[str, np.ndarray]:
     owners, uses = sequences.frequencies()
     top_word = np.zeros(size, dtype=np.int64)
     np.maximum.at(top_word, owners, uses)
+    has_symbol, has_letter = (
+        np.asarray(pc.match_substring_regex(words.distinct, pattern))
+        for pattern in (f"[{SYMBOLS}]", r"\pL")
+    )
+    is_echo = np.diff(words.ids * size + owners_of(words.counts), prepend=-1) == 0
     lines, duplicate_lines = _line_counts(words)
     data = utf8_bytes(words.texts)
     histogram = np.bincount(owners_of(data.lengths) * 256 + data.values, minlength=size * 256)
@@ -79,6 +88,10 @@ def statistics(words: Words) -> dict[str, np.ndarray]:
         "mean_word_length": words.total(lengths) / n_words,
         "short_word_share": words.total(lengths <= 3) / n_words,
         "long_word_share": words.total(lengths >= 15) / n_words,
+        "symbol_word_share": words.total(has_symbol) / n_words,
+        "letterless_word_share": words.total(~has_letter) / n_words,
+        "shouted_word_share": words.total(np.asarray(pc.utf8_is_upper(words.distinct))) / n_words,
+        "echoed_word_share": Ragged(is_echo, words.offsets).sums() / n_words,
         "distinct_word_share": np.bincount(owners, minlength=size) / n_words,
         "top_word_share": top_word / n_words,
         "word_entropy": sequences.entropies(),

@@ -45,6 +45,8 @@ def test_statistics_by_hand(spark):
     assert (found.words, found.mean_word_length) == (7, pytest.approx(15 / 7))
     assert (found.distinct_word_share, found.top_word_share) == pytest.approx((4 / 7, 2 / 7))
     assert (found.duplicate_line_share, found.symbol_share) == pytest.approx((1 / 3, 1 / 21))
+    assert (found.symbol_word_share, found.letterless_word_share) == pytest.approx((1 / 7, 3 / 7))
+    assert (found.shouted_word_share, found.echoed_word_share) == pytest.approx((2 / 7, 0))
     assert (found.upper_case_share, found.comma_share) == pytest.approx((4 / 21, 2 / 21))
 
 
