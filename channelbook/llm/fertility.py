@@ -44,7 +44,7 @@ _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 
 
 class Bands(NamedTuple):
-    """What an ordinary text stays within. Characters leave out white space; entropy is in bits."""
+    """What an ordinary text stays within. Entropy is in bits."""
 
     min_chars_per_token: float
     max_chars_per_token: float
@@ -55,12 +55,12 @@ class Bands(NamedTuple):
 
 # Bands by (script, language). A language of None stands for all others in that script.
 BANDS: Mapping[tuple[str, str | None], Bands] = {
-    ("Latin", "en"): Bands(2.0, 7.0, 0.05),
-    ("Latin", "de"): Bands(2.0, 7.0, 0.05),
-    ("Latin", "es"): Bands(1.8, 7.0, 0.05),
-    ("Latin", "fr"): Bands(1.8, 7.0, 0.05),
+    ("Latin", "en"): Bands(1.8, 7.0, 0.05),
+    ("Latin", "de"): Bands(1.8, 7.0, 0.05),
+    ("Latin", "es"): Bands(1.7, 7.0, 0.05),
+    ("Latin", "fr"): Bands(1.7, 7.0, 0.05),
     ("Latin", "vi"): Bands(1.2, 5.0, 0.5),
-    ("Latin", None): Bands(1.6, 7.0, 0.2),
+    ("Latin", None): Bands(1.5, 7.0, 0.2),
     ("Cyrillic", None): Bands(1.4, 7.0, 0.2),
     ("Greek", None): Bands(1.0, 6.0, 0.3),
     ("Arabic", None): Bands(0.9, 6.0, 0.4),
@@ -94,8 +94,9 @@ def judge_quality(
 
     ``base_failed`` marks a text of under 20 words, or with over 30% of them in repeated 8-word
     windows. Any other must lie within the bands of its most used script and of its ``lang``, if
-    there is such a column. ``chars_per_token`` is that of the vocabulary which suits the text
-    better; byte fallback and entropy are those of the SentencePiece vocabulary.
+    there is such a column. ``chars_per_token`` counts letters and digits, since symbols cost tokens
+    and say nothing, and uses the vocabulary that suits the text better. Byte fallback and entropy
+    are those of the SentencePiece vocabulary.
 
     Each input row, repeated or with a null id, gives one row. A null or blank text has zeros and
     fails. A null or unlisted language takes its script's bands. Of equally used scripts the one
@@ -163,19 +164,20 @@ def _measures(tokenizer_dir: str | None, bands: Mapping[tuple, Bands]) -> Column
         _measure,
         vocabulary_file(PIECE_FILE, tokenizer_dir).read_bytes(),
         vocabulary_file(MULTILINGUAL_FILE, tokenizer_dir).read_bytes(),
-        pa.array([None, *scripts, "Other"], pa.string()),
+        pa.array([None, None, *scripts, "Other"], pa.string()),
         _script_numbers(scripts),
     )
     return transform_texts(transform, ", ".join(map(" ".join, _MEASURES.items())))
 
 
 def _script_numbers(scripts: list[str]) -> np.ndarray:
-    """By code point: 0 for no letter, else its script's place from 1 on, unlisted ones last."""
+    """By code point: 1 for a digit or accent, and for a letter its script's place from 2 on."""
     planes_with_letters = "".join(map(chr, range(0x40000)))
     numbers = np.zeros(len(planes_with_letters), dtype=np.uint8)
-    classes = {len(scripts) + 1: "L"} | dict(enumerate(scripts, start=1))
-    for number, name in classes.items():
-        for run in regex.finditer(rf"(?V1)[\p{{L}}&&\p{{{name}}}]+", planes_with_letters):
+    classes = {1: r"\p{N}\p{M}", len(scripts) + 2: r"\p{L}"}
+    classes |= {place: rf"\p{{L}}&&\p{{{name}}}" for place, name in enumerate(scripts, start=2)}
+    for number, members in classes.items():
+        for run in regex.finditer(f"(?V1)[{members}]+", planes_with_letters):
             numbers[run.start() : run.end()] = number
     return numbers
 
@@ -194,10 +196,11 @@ def _measure(
     for words, tokens, other_tokens in tokenize(slices, by_pieces, _byte_encoder(rank_file)):
         counts, fewest = base_counts(words), np.minimum(tokens.lengths, other_tokens.lengths)
         fallback = Ragged(is_fallback[tokens.values], tokens.offsets).sums()
+        script, characters = _main_scripts(words.texts, scripts, numbers)
         fertility = {
-            "script": _main_scripts(words.texts, scripts, numbers),
+            "script": script,
             "n_tokens": tokens.lengths,
-            "chars_per_token": counts["word_chars"] / np.maximum(fewest, 1),
+            "chars_per_token": characters / np.maximum(fewest, 1),
             "byte_fallback_share": fallback / np.maximum(tokens.lengths, 1),
             "token_entropy": tokens.entropies(),
         }
@@ -220,9 +223,10 @@ def _byte_encoder(rank_file: bytes) -> WordEncoder:
     return encode
 
 
-def _main_scripts(texts: pa.Array, scripts: pa.Array, numbers: np.ndarray) -> pa.Array:
+def _main_scripts(texts: pa.Array, scripts: pa.Array, numbers: np.ndarray) -> tuple:
+    """Each text's most used script, and its number of letters and digits."""
     points = code_points(texts)
     cells = owners_of(points.lengths) * len(scripts) + numbers.take(points.values, mode="clip")
-    letters = np.bincount(cells, minlength=len(texts) * len(scripts)).reshape(len(texts), -1)
-    letters[:, 0] = 0
-    return scripts.take(letters.argmax(axis=1))
+    counts = np.bincount(cells, minlength=len(texts) * len(scripts)).reshape(len(texts), -1)
+    letters = counts * np.asarray(scripts.is_valid())
+    return scripts.take(letters.argmax(axis=1)), counts[:, 1:].sum(axis=1)

@@ -16,6 +16,7 @@ from channelbook.llm.corpus import read_table, vocabulary_file
 from channelbook.llm.fertility import BANDS, PIECE_FILE, Bands, drop_low_quality, judge_quality
 from channelbook.llm.text_statistics import base_counts
 from channelbook.llm.texts import Words
+from channelbook.operators.frames import aggregate
 from tests.llm.documents import ODD_ROWS, PROSE, by_id, corpus, numbered, words_of
 from tests.support import physical_plan
 
@@ -70,7 +71,7 @@ def test_measures_are_those_of_the_whole_text(spark):
     assert row.n_tokens == len(ids)
     assert row.byte_fallback_share == pytest.approx(8 / len(ids))
     assert row.token_entropy == pytest.approx(-sum(p * math.log2(p) for p in shares))
-    assert row.word_chars / len(ids) <= row.chars_per_token < 5
+    assert sum(map(str.isalnum, text)) / len(ids) <= row.chars_per_token < 5
 
 
 def test_each_band_rejects_its_kind_of_junk(spark):
@@ -116,7 +117,9 @@ def test_empty_table(no_docs):
     assert judge_quality(no_docs).collect() == drop_low_quality(no_docs).collect() == []
 
 
-def test_good_sample_documents_stay(spark, larger_dir):
+def test_good_sample_documents_stay_and_most_junk_goes(spark, larger_dir):
     judged = jobs.quality_rules(spark, larger_dir).where("NOT base_failed")
-    good = judged.join(read_table(spark, larger_dir, "labels").where("quality = 1"), "doc_id")
-    assert good.selectExpr("avg(int(kept))").first()[0] > 0.99
+    labelled = judged.join(read_table(spark, larger_dir, "labels"), "doc_id")
+    kept = dict(aggregate(labelled, ["quality"], share="avg(int(kept))").collect())
+    assert kept[1] > 0.99
+    assert kept[0] < 0.3
