@@ -50,8 +50,9 @@ def test_scores_are_out_of_place_distances(spark):
 
 def test_the_whole_text_decides(spark):
     profiles = learn_profiles(corpus(spark, [(0, text, lang) for lang, text in LESSONS.items()]))
+    # The German lesson is so short that a longer profile would run on into the English n-grams.
     mostly_german = numbered(spark, [PROSE * 30 + LESSONS["de"] * 3000])
-    assert identify_languages(mostly_german, profiles).first().lang_pred == "de"
+    assert identify_languages(mostly_german, profiles, doc_grams=100).first().lang_pred == "de"
 
 
 def test_ties_go_to_the_first_language(spark):
