@@ -3,8 +3,9 @@
 import argparse
 import inspect
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame
@@ -44,12 +45,18 @@ JOB_MODULES = (
     streams,
 )
 
-JOBS: dict[str, Job] = {
-    name: member
-    for module in JOB_MODULES
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
-}
+
+def jobs_of(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions that the modules define, by name."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+JOBS = jobs_of(*JOB_MODULES)
 
 _WRITERS = {"parquet": write_table, "csv": write_csv}
 
@@ -94,13 +101,14 @@ def _option_value(arguments: argparse.Namespace, option: inspect.Parameter) -> o
     return getattr(arguments, option.name)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with a command for each job."""
-    parser = argparse.ArgumentParser(
-        prog="channelbook", description="Marketing channel reports and sales forecasts."
-    )
+def build_parser(
+    jobs: Mapping[str, Job] = JOBS, program: str = "channelbook"
+) -> argparse.ArgumentParser:
+    """A parser with a command for each job of the package ``program``."""
+    summary = inspect.getdoc(sys.modules[program]).splitlines()[0]
+    parser = argparse.ArgumentParser(prog=program, description=summary)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -119,10 +127,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(
+    argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS, program: str = "channelbook"
+) -> int:
     """Run one job. The exit status is 2 if an input or setting has to be fixed."""
+    arguments = build_parser(jobs, program).parse_args(argv)
     try:
-        _run(build_parser().parse_args(argv))
+        _run(jobs[arguments.job], arguments)
     except InputError as error:
         message = str(error)
     except SparkRuntimeException as error:
@@ -132,12 +143,11 @@ def main(argv: Sequence[str] | None = None) -> int:
         message = error.getMessageParameters()["errorMessage"]
     else:
         return 0
-    print(f"channelbook: {message}", file=sys.stderr)
+    print(f"{program}: {message}", file=sys.stderr)
     return 2
 
 
-def _run(arguments: argparse.Namespace) -> None:
-    job = JOBS[arguments.job]
+def _run(job: Job, arguments: argparse.Namespace) -> None:
     options = {option.name: _option_value(arguments, option) for option in _options(job)}
     if _writes_itself(job):
         options["output"] = arguments.output
