@@ -25,6 +25,7 @@ from tokenizers import Tokenizer
 
 from channelbook.errors import InputError
 from channelbook.llm.arrays import Ragged, offsets_of, owners_of
+from channelbook.llm.corpus import vocabulary_file
 from channelbook.llm.texts import (
     SLICE_BYTES,
     SLICE_ROWS,
@@ -275,6 +276,11 @@ class Vocabulary:
         return [spell(token) for token in self.tokens]
 
 
+def word_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
+    """The vocabulary with which the jobs encode and pack."""
+    return Vocabulary(vocabulary_file(WORD_BPE_FILE, tokenizer_dir))
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id`` and the token ``ids`` of each whole text, as the ``tokenizers`` library gives.
 

@@ -45,21 +45,21 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def store(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once into the shared scratch space, where they survive lost executors.
+def store(rows: DataFrame, purpose: str, path: str | None = None) -> DataFrame:
+    """Compute rows once into ``path`` or the shared scratch space, safe from lost executors.
 
     Corpus-sized steps follow one another, so the table is compressed well and the shuffle files
     that led to it are released at once.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
+    path = path or f"{scratch_folder(spark, purpose)}/rows"
     options = {
         "compression": "zstd",
         "parquet.compression.codec.zstd.level": 1,
         "parquet.block.size": 32 * 2**20,
     }
     with _releasing_shuffles(spark):
-        rows.write.options(**options).parquet(path)
+        rows.write.mode("overwrite").options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -14,7 +14,7 @@ from channelbook.llm.exact_dedup import find_exact_duplicates
 from channelbook.llm.fertility import judge_quality
 from channelbook.llm.language_id import identify_languages, learn_profiles
 from channelbook.llm.licenses import scan_licenses
-from channelbook.llm.packing import pack
+from channelbook.llm.packing import pack, with_checksums
 from channelbook.llm.passages import find_repeated_passages
 from channelbook.llm.pii import BASE_FORMATS, find_personal_data
 from channelbook.llm.quality_classifier import score_quality
@@ -48,7 +48,7 @@ def mixture_packing(
     spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Lay out all documents in windows of 4,096 tokens that each mirror the corpus's sources."""
-    pieces = pack(read_table(spark, input_dir), word_vocabulary(tokenizer_dir))
+    pieces = pack(read_table(spark, input_dir), bpe.word_vocabulary(tokenizer_dir))
     return with_checksums(pieces).drop("ids")
 
 
@@ -78,7 +78,7 @@ def token_digests(
     spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode and decode every document; report its token count and a digest of both results."""
-    vocabulary = word_vocabulary(tokenizer_dir)
+    vocabulary = bpe.word_vocabulary(tokenizer_dir)
     return bpe.encode(read_table(spark, input_dir), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -104,17 +104,6 @@ def near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
     return found.selectExpr("doc_id", fingerprint, "component_id", "kept")
 
 
-def word_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
-    """The vocabulary with which the jobs encode and pack."""
-    return bpe.Vocabulary(vocabulary_file(bpe.WORD_BPE_FILE, tokenizer_dir))
-
-
-def with_checksums(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with the CRC-32 of their ids, by which a reader can check them."""
-    place = ("doc_tokens", "sequence_id", "offset", "source", "ids")
-    return pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", *place)
-
-
 def _in_fold(fold: int, folds: int) -> str:
     """Whether a row is in the fold, by a checksum of its id. One without an id is in every fold."""
     return f"coalesce(crc32(string(doc_id)) % {folds} = {fold}, true)"

@@ -4,15 +4,19 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before
 last return the columns of ``documents`` and drop any others.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
+from channelbook.llm.bpe import word_vocabulary
 from channelbook.llm.corpus import DOCUMENT_COLUMNS, read_table, store
 from channelbook.llm.exact_dedup import drop_exact_duplicates
 from channelbook.llm.fertility import drop_low_quality
-from channelbook.llm.jobs import with_checksums, word_vocabulary
-from channelbook.llm.packing import pack
+from channelbook.llm.packing import pack, with_checksums
 from channelbook.llm.pii import redact_personal_data
 from channelbook.llm.simhash import drop_near_duplicates
+from channelbook.session import start_session
+from channelbook.sources.folders import Folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,9 +53,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, writing and rereading each one's result."""
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False
+) -> DataFrame:
+    """Apply the stages to the folder's documents, writing and rereading each one's result.
+
+    Args:
+        output: The folder for a table per stage; without it they go to the scratch space.
+        resume: Take over the leading stages that an earlier run finished in ``output``.
+    """
     docs = read_table(spark, sf_dir)
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        path = output and f"{output}/{name}.parquet"
+        resume = resume and bool(path) and "_SUCCESS" in Folder(spark, path).names()
+        docs = spark.read.parquet(path) if resume else store(stage(spark, docs, sf_dir), name, path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="folder with documents.parquet")
+    parser.add_argument("--output", required=True, help="folder for a table per stage")
+    parser.add_argument("--resume", action="store_true", help="skip the finished stages")
+    arguments = parser.parse_args()
+    run(start_session(), arguments.input, arguments.output, arguments.resume)

@@ -3,9 +3,8 @@
 import pytest
 from tokenizers import Tokenizer
 
-from channelbook.llm.bpe import WORD_BPE_FILE
+from channelbook.llm.bpe import WORD_BPE_FILE, word_vocabulary
 from channelbook.llm.corpus import vocabulary_file
-from channelbook.llm.jobs import word_vocabulary
 from channelbook.sources.sinks import materialize
 from tests.llm.documents import ODD_ROWS, corpus, with_clashing_columns
 

@@ -88,7 +88,7 @@ def test_unusable_vocabularies_are_refused(tmp_path):
     with pytest.raises(InputError, match="word ends"):
         bpe.Vocabulary(vocabulary_file("byte_bpe_50k.json"))
     with pytest.raises(InputError, match="TOKENIZER_DIR"):
-        jobs.word_vocabulary(str(tmp_path))
+        bpe.word_vocabulary(str(tmp_path))
 
 
 def test_digests_of_the_sample(spark, sample_dir, library):

@@ -3,7 +3,9 @@
 import numpy as np
 import pytest
 
-from channelbook.llm.corpus import DOCUMENT_COLUMNS
+from channelbook.cli import jobs_of, main
+from channelbook.llm import jobs
+from channelbook.llm.corpus import DOCUMENT_COLUMNS, read_table
 from corpus_pipeline import STAGES, run
 from tests.llm.documents import ODD_ROWS, PROSE, babble, by_id, numbered
 
@@ -24,11 +26,17 @@ def test_every_stage_takes_effect(spark, library, tmp_path):
     texts.append(f"{babble(80, 8)} ann@example.com")
     numbered(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     packed = {}
-    for piece in sorted(run(spark, str(tmp_path)).collect()):
+    pieces = sorted(run(spark, str(tmp_path), f"{tmp_path}/out").collect())
+    for piece in pieces:
         packed.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4"))
     expected = {0: PROSE, 3: long, 6: f"{babble(80, 8)} [EMAIL]"}
     assert packed == {doc_id: [*library.encode(text).ids, 2] for doc_id, text in expected.items()}
 
+    finished = sorted(tmp_path.glob("out/pii.parquet/*"))
+    (tmp_path / "out/packing.parquet/_SUCCESS").unlink()
+    assert sorted(run(spark, str(tmp_path), f"{tmp_path}/out", resume=True).collect()) == pieces
+    assert sorted(tmp_path.glob("out/pii.parquet/*")) == finished
+
 
 @pytest.mark.parametrize(("name", "stage"), STAGES)
 def test_stage_on_odd_rows(spark, odd_docs, name, stage):
@@ -43,3 +51,10 @@ def test_stage_on_odd_rows(spark, odd_docs, name, stage):
 def test_empty_corpus(spark, no_docs, tmp_path):
     no_docs.write.parquet(str(tmp_path / "documents.parquet"))
     assert run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_job_runs_from_the_command_line(spark, sample_dir, tmp_path):
+    words = ["license_scan", "--input", sample_dir, "--output", str(tmp_path)]
+    assert main(words, jobs_of(jobs), "channelbook.llm") == 0
+    written = read_table(spark, tmp_path, "license_scan")
+    assert written.count() == read_table(spark, sample_dir).count()
