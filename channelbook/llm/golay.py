@@ -65,9 +65,11 @@ class GolayKeys:
         for table, segment in enumerate(segments):
             tables.append(_extend(everyone, segment, nearby[(table + 1) % len(segments)]))
 
-        owners, keys = everyone, np.zeros_like(everyone)
-        for segment, offers in zip(segments, nearby, strict=True):
-            offers[np.bitwise_count(segment) % 2 == 0, 1:] = -1
+        # One error in each segment flips all three parities, so their differences stay.
+        odd = np.bitwise_count(segments).astype(np.int64) % 2
+        owners, keys = everyone, (odd[0] ^ odd[1]) << 1 | (odd[0] ^ odd[2])
+        for is_odd, offers in zip(odd, nearby, strict=True):
+            offers[is_odd == 0, 1:] = -1
             owners, keys = _extend(owners, keys, offers)
         tables.append((owners, keys))
         tagged = [keys << 2 | table for table, (_, keys) in enumerate(tables)]
