@@ -99,5 +99,6 @@ def rewrite_texts(docs: DataFrame, spans: DataFrame, replacement: str) -> DataFr
     edited = derive_once(joined, new_text=f"IF(spans IS NULL, NULL, {rewritten})")
     document = F.col("document").withField("text", F.coalesce("new_text", "document.text"))
     if "n_chars" in docs.columns:
-        document = document.withField("n_chars", F.coalesce(F.length("new_text"), "document.n_chars"))
+        length = F.coalesce(F.length("new_text"), "document.n_chars")
+        document = document.withField("n_chars", length)
     return edited.select(document.alias("document")).select("document.*")

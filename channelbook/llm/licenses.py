@@ -108,7 +108,8 @@ def _closest_template(words: str, least_ratio: float) -> str:
     """A struct of the ``dice``, ``strictness`` and ``license`` of the best template in bounds."""
     pairs = f"transform(slice({words}, 2, size({words})), (word, at) -> {words}[at] || ' ' || word)"
     sizes = "size(own), size(template.bigrams)"
-    in_bounds = f"filter(catalogue, template -> least({sizes}) >= {least_ratio}D * greatest({sizes}))"
+    comparable = f"least({sizes}) >= {literal(least_ratio)} * greatest({sizes})"
+    in_bounds = f"filter(catalogue, template -> {comparable})"
     shared = "size(array_intersect(own, template.bigrams))"
     hit = struct_of(
         dice=f"2 * {shared} / (size(own) + size(template.bigrams))",

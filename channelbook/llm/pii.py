@@ -111,8 +111,8 @@ def find_personal_data(
     seed_span = "struct(m.start, m.end, m.kind, m.is_base, 1D AS confidence)"
     sure = f"transform(filter(mentions, m -> m.kind IS NOT NULL), m -> {seed_span})"
     spans = _in_order(f"concat(CAST({sure} AS {_SPANS}), coalesce(added, array()))")
-    documents = mentions.join(broadcast_if_small(discovered), "row_key", "left")
-    return Findings(documents.selectExpr("row_key.doc_id", "row_key", f"{spans} AS spans"), patterns)
+    joined = mentions.join(broadcast_if_small(discovered), "row_key", "left")
+    return Findings(joined.selectExpr("row_key.doc_id", "row_key", f"{spans} AS spans"), patterns)
 
 
 def redact_personal_data(docs: DataFrame, seeds: DataFrame | None = None) -> DataFrame:

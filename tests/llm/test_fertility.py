@@ -20,6 +20,8 @@ from channelbook.operators.frames import aggregate
 from tests.llm.documents import ODD_ROWS, PROSE, by_id, corpus, numbered, words_of
 from tests.support import physical_plan
 
+FRAGMENTS = ["a ", "b ", "é", "#", "\n", "\r", "a " * 8]
+
 OTHER_SCRIPTS = {
     "Cyrillic": "Зимой портовый город просыпается медленно. Рыбацкие лодки возвращаются до "
     "рассвета, и рыбаки несут ящики по каменным ступеням на рынок, который стоит здесь три века.",
@@ -43,7 +45,7 @@ def plain_counts(text):
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(["a ", "b ", "é", "#", "\n", "\r", "a " * 8])), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)), min_size=1))
 def test_counts_equal_plain_python(parts):
     texts = list(map("".join, parts))
     counts = base_counts(Words(pa.array(texts)))

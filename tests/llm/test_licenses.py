@@ -41,7 +41,8 @@ def test_pruning_loses_no_match(spark, min_dice):
     for template in draw.choices(TEMPLATES, k=200):
         damage = draw.random() * 0.4
         words = template.text.split(" ")
-        texts.append(" ".join(draw.choice(["", "x"]) if draw.random() < damage else w for w in words))
+        damaged = (draw.choice(["", "x"]) if draw.random() < damage else word for word in words)
+        texts.append(" ".join(damaged))
     rows = by_id(scan_licenses(numbered(spark, texts), min_dice=min_dice))
     assert [row[1:4] for row in rows] == [plain_scan(text, min_dice) for text in texts]
     assert 20 < sum(row.license is None for row in rows) < 180

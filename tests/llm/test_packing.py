@@ -107,7 +107,7 @@ def test_odd_rows_come_back_whole(odd_docs, vocabulary, library):
     pieces = pack(odd_docs, vocabulary).collect()
     assert_gapless(pieces, 4096)
     packed = Counter(
-        (piece.doc_id, *token) for piece in pieces for token in enumerate(ids_of(piece), piece.start)
+        (row.doc_id, *token) for row in pieces for token in enumerate(ids_of(row), row.start)
     )
     assert packed == Counter(
         (doc_id, *token)

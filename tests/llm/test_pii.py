@@ -86,7 +86,8 @@ def test_mixed_contexts_and_copies_are_no_evidence(spark):
 
 def test_given_seeds_bring_their_own_kind(spark):
     texts = [f"Patient no. PX-{n:05d} was discharged" for n in range(12)] + ["Room PX-99999"]
-    seeds = table(spark, "value string, kind string", [(f"PX-{n:05d}", "patient") for n in range(9)])
+    known = [(f"PX-{n:05d}", "patient") for n in range(9)]
+    seeds = table(spark, "value string, kind string", known)
     found = added(find_personal_data(numbered(spark, texts), seeds), texts)
     assert found == {f"PX-{n:05d}": "patient" for n in range(12)}
 
@@ -114,7 +115,8 @@ def test_odd_rows(spark, odd_docs):
     docs = odd_docs.union(with_clashing_columns(corpus(spark, private)))
     redacted = redact_personal_data(docs)
     assert redacted.dtypes == docs.dtypes
-    expected = [(row[0], row[1] and row[1].replace("a@b.c", "[EMAIL]")) for row in ODD_ROWS + private]
+    rows = ODD_ROWS + private
+    expected = [(doc_id, text and text.replace("a@b.c", "[EMAIL]")) for doc_id, text, *_ in rows]
     assert sorted((row[:2] for row in redacted.collect()), key=repr) == sorted(expected, key=repr)
 
 

@@ -10,6 +10,7 @@ from channelbook.llm import jobs, quality_classifier
 from channelbook.llm.boosting import fit_forest
 from channelbook.llm.corpus import read_table
 from channelbook.llm.quality_classifier import describe_documents, score_quality
+from channelbook.operators.frames import derive
 from tests.llm.documents import ODD_ROWS, by_id, numbered
 from tests.support import table
 
@@ -62,7 +63,7 @@ def test_held_out_accuracy(spark, larger_dir):
 
 
 def test_held_out_labels_and_metadata_change_no_score(spark, sample_dir, tmp_path):
-    docs = read_table(spark, sample_dir).selectExpr("doc_id", "text", "'x' AS lang", "'y' AS source")
+    docs = derive(read_table(spark, sample_dir), lang="'x'", source="'y'")
     docs.repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
     flipped = "IF(crc32(string(doc_id)) % 5 = 0, 1 - quality, quality) AS quality"
     labels = read_table(spark, sample_dir, "labels").selectExpr("doc_id", flipped)

@@ -75,7 +75,8 @@ def test_unrelated_fingerprints_rarely_share_a_key():
 def test_links_connect_as_all_close_pairs_do(spark, distance, bucket_rows):
     draw = random.Random(0)
     centres = [draw.getrandbits(64) - 2**63 for _ in range(3)]
-    flips = (sum(1 << bit for bit in draw.sample(range(63), draw.randint(2, 4))) for _ in range(900))
+    errors = (draw.sample(range(63), draw.randint(2, 4)) for _ in range(900))
+    flips = (sum(1 << bit for bit in bits) for bits in errors)
     prints = sorted({draw.choice(centres) ^ flip for flip in flips})
     rows = table(spark, "fingerprint long", zip(prints))
     edges = close_fingerprints(rows, distance, bucket_rows).collect()
