@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelbook.errors import InputError
+from channelbook.functions.dates import month_name
 from channelbook.functions.sql import literal
 from channelbook.operators.facts import filter_period
-from channelbook.operators.frames import as_doubles
+from channelbook.operators.frames import as_doubles, derive
 from channelbook.plans.shop import Shop
 from channelbook.settings.layout import ORGANIC_LINE
 from channelbook.settings.periods import REPORT_PERIOD, Period
@@ -66,10 +67,12 @@ def attribute_train(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def attributed_facts(spark: SparkSession, input_dir: str, output: str | None = None) -> DataFrame:
-    """Write the labelled rows of all verticals as one table, ``attributed_facts``."""
+    """Write the labelled rows of all verticals as ``attributed_facts``, by vertical and month."""
     facts = Shop(spark, input_dir).attributed(details=FACT_DETAILS).select(*FACT_COLUMNS)
+    monthly = derive(facts, order_month=month_name("order_date"))
     path = f"{output_folder(spark, output)}/attributed_facts.parquet"
-    return as_doubles(write_table(facts, path, ["vertical"]), "discount")
+    written = write_table(monthly, path, ["vertical", "order_month"])
+    return as_doubles(written.drop("order_month"), "discount")
 
 
 def export_channel_rows(
