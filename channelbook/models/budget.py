@@ -1,8 +1,8 @@
 """Moving budget to the lines where one more unit of money brings the most orders.
 
 Each performance line gets the response curve ``orders = scale * spend ** elasticity`` from its
-weekly history. An order is worth the same in every vertical, and the curves are only trusted near
-what was tried, so no line moves far from its plan.
+weekly history. Orders count alike unless they are weighed by their margin. The curves are only
+trusted near what was tried, so no line moves far from its plan.
 """
 
 from datetime import date
@@ -11,6 +11,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from channelbook.errors import InputError
 from channelbook.functions.numbers import ratio
 from channelbook.functions.sql import literal
 from channelbook.operators.frames import aggregate, derive, over, stack
@@ -27,6 +28,9 @@ ELASTICITY_RANGE = (0.1, 0.9)
 
 _BISECTIONS = 100
 
+# Stands in for the worth of orders that earn nothing, whose lines are the first to be cut.
+_NO_WORTH = 1e-9
+
 
 def weekly_lines(
     facts: DataFrame, spend: DataFrame, paid_orders: DataFrame, period: Period
@@ -77,17 +81,22 @@ def current_budgets(plan: DataFrame, month: date) -> DataFrame:
     )
 
 
-def reallocate(budgets: DataFrame, curves: DataFrame, month: date, max_move: float) -> DataFrame:
-    """Propose the split of the same total with the most expected orders.
+def reallocate(
+    budgets: DataFrame, curves: DataFrame, month: date, max_move: float, worth: str = "1D"
+) -> DataFrame:
+    """Propose the split of the same total whose expected orders have the most ``worth`` in all.
 
     Lines without a curve keep their budget; the others move by at most the share ``max_move``.
     """
+    if not 0 <= max_move < 1:
+        raise InputError(f"max_move must be at least 0 and below 1, not {max_move}")
     days = month_end(month).day
     lines = budgets.join(curves, LINE, "left").selectExpr(
         *budgets.columns,
         "planned_spend AS proposed_spend",
         "elasticity",
         f"daily_orders * {days} / pow(daily_spend * {days}, elasticity) AS scale",
+        f"greatest({worth}, {literal(_NO_WORTH)}) AS worth",
     )
 
     def propose(table: pd.DataFrame) -> pd.DataFrame:
@@ -98,7 +107,7 @@ def reallocate(budgets: DataFrame, curves: DataFrame, month: date, max_move: flo
 
     proposed = lines.groupBy("month_start").applyInPandas(propose, lines.schema)
     return proposed.selectExpr(
-        "* EXCEPT (scale)",
+        "* EXCEPT (scale, worth)",
         "scale * pow(planned_spend, elasticity) AS orders_as_planned",
         "scale * pow(proposed_spend, elasticity) AS orders_as_proposed",
     )
@@ -108,7 +117,7 @@ def _equalize_returns(lines: pd.DataFrame, max_move: float) -> np.ndarray:
     """At the best split, all lines inside their bounds have one marginal return. Bisect its log."""
     planned, elasticity, scale = lines[["planned_spend", "elasticity", "scale"]].to_numpy().T
     bounds = np.log(planned * (1 - max_move)), np.log(planned * (1 + max_move))
-    base = np.log(scale * elasticity)
+    base = np.log(lines["worth"].to_numpy() * scale * elasticity)
     returns = base - (1 - elasticity) * np.array(bounds)
     low, high = returns.min(), returns.max()
     for _ in range(_BISECTIONS):

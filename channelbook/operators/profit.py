@@ -135,7 +135,7 @@ def customer_payback(
 
 
 def _customer_months(purchases: DataFrame, values: DataFrame) -> DataFrame:
-    """For each customer and month with a purchase, their first one's ``rank`` and their ``worth``."""
+    """For each customer and month: the first purchase's ``rank``, and the orders' ``worth``."""
     vouchers = aggregate(
         mark_voucher_spend(purchases.where("order_id IS NOT NULL")),
         [*ORDER, "label", "voucher_order", "voucher_amount"],

@@ -136,8 +136,6 @@ def budget_reallocation(
     Args:
         max_move: The largest share by which a line's budget may change.
     """
-    if not 0 <= max_move < 1:
-        raise InputError(f"max_move must be at least 0 and below 1, not {max_move}")
     shop, month = Shop(spark, input_dir), month_end(period.end) + timedelta(days=1)
     curves = budget.fit_response_curves(budget.weekly_lines(*shop.report_sources(), period))
     budgets = budget.current_budgets(shop.marketing_plan(), month)

@@ -1,16 +1,19 @@
 """Jobs that weigh marketing spend against the revenue and margin of the orders."""
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from channelbook.functions.numbers import ratio
+from channelbook.models import budget
 from channelbook.operators import profit
 from channelbook.operators.facts import filter_period
 from channelbook.operators.planning import LINE
 from channelbook.operators.report import period_report
 from channelbook.plans.shop import Shop
 from channelbook.session import concurrently
-from channelbook.settings.periods import HISTORY_PERIOD, REPORT_PERIOD, Period
+from channelbook.settings.periods import HISTORY_PERIOD, REPORT_PERIOD, Period, month_end
 from channelbook.sources.folders import output_folder
 from channelbook.sources.sinks import materialize, write_report, write_table
 
@@ -44,3 +47,23 @@ def customer_payback(
     shop = Shop(spark, input_dir)
     sources = concurrently(spark, shop.purchases, shop.order_values, shop.spend)
     return profit.customer_payback(*sources, period)
+
+
+def draft_budget_by_margin(
+    spark: SparkSession, input_dir: str, period: Period = REPORT_PERIOD, max_move: float = 0.25
+) -> DataFrame:
+    """Split the draft budget of the month after the period for the most expected margin.
+
+    Unlike ``budget_reallocation``, it weighs each line's orders by their mean margin in the period.
+
+    Args:
+        max_move: The largest share by which a line's budget may change.
+    """
+    shop, month = Shop(spark, input_dir), month_end(period.end) + timedelta(days=1)
+    facts, spend, paid_orders = shop.report_sources()
+    orders = profit.valued_orders(filter_period(facts, period), shop.order_values())
+    earned = profit.channel_profit(period_report(spark, period, facts, spend, paid_orders), orders)
+    margins = earned.selectExpr(*LINE, f"{ratio('margin', 'orders')} AS margin_per_order")
+    budgets = budget.current_budgets(shop.draft_plan(), month).join(margins, LINE, "left")
+    curves = budget.fit_response_curves(budget.weekly_lines(facts, spend, paid_orders, period))
+    return budget.reallocate(budgets, curves, month, max_move, worth="margin_per_order")

@@ -92,6 +92,10 @@ class Inputs:
         """Monthly targets for each report line."""
         return self._table("marketing_plan", schemas.MARKETING_PLAN)
 
+    def draft_plan(self) -> DataFrame:
+        """Draft targets for the months after those of the marketing plan."""
+        return self._table("draft_plan", schemas.MARKETING_PLAN)
+
     def order_values(self) -> DataFrame:
         """Finance's entries of revenue and margin, which add up per order."""
         return self._table("order_values", schemas.ORDER_VALUES)

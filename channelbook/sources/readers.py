@@ -206,7 +206,8 @@ def _numbered(part: Part, width: int | None, is_alone: bool) -> Part:
     if not is_alone or len(sheet.inputFiles()) > 1:
         raise InputError(f"{part.file} is one of several, so it needs a row_pos column")
     # A file whose cells may hold line breaks is never split, so the ids follow its row order.
-    unsplit = sheet.sparkSession.read.options(**CSV_DIALECT).csv(as_paths([part.file]), sheet.schema)
+    reader = sheet.sparkSession.read.options(**CSV_DIALECT)
+    unsplit = reader.csv(as_paths([part.file]), sheet.schema)
     position = (F.monotonically_increasing_id() + 1).alias("row_pos")
     return Part(unsplit.select(position, *cells), part.file, is_unsplit=True)
 

@@ -23,6 +23,7 @@ SCHEMAS = {
     "reported_orders": {**schemas.CAMPAIGN_ORDERS, **schemas.TELEPHONE_SALES},
     "sales_history": schemas.SALES_HISTORY,
     "marketing_plan": schemas.MARKETING_PLAN,
+    "draft_plan": schemas.MARKETING_PLAN,
     "order_values": schemas.ORDER_VALUES,
 }
 
@@ -200,6 +201,7 @@ def messy_tables(seed: int = 1, size: int = 400) -> dict[str, list[dict]]:
         "marketing_plan": repeated(planned),
         "sales_history": _messy_sales(dice),
         "order_values": repeated(posted),
+        "draft_plan": repeated(planned),
     }
 
 

@@ -67,7 +67,7 @@ def test_files_with_different_headers_are_read_by_name(spark, tmp_path):
     folder = tmp_path / "channel_map.csv"
     save_csv(folder / "a.csv", MAP_HEADER, [["a", "sms"]])
     save_csv(folder / "b [1] 50%.csv", MAP_HEADER[::-1], [["seo", "b"]])
-    save_csv(folder / "c.csv", ["Note", "Channel Type", "Action In Channels"], [["x\ny", "pr", "c"]])
+    save_csv(folder / "c.csv", ["Note", "Channel Type", MAP_HEADER[0]], [["x\ny", "pr", "c"]])
     expected = [("a", "sms"), ("b", "seo"), ("c", "pr")]
     assert_same_rows(Inputs(spark, tmp_path).channel_map(), expected)
     save_csv(folder / "d.csv", MAP_HEADER[:1], [["d"]])
@@ -82,7 +82,8 @@ def test_every_parquet_file_must_have_the_columns(spark, tmp_path, files):
     booking = arrow_table("bus_bookings", [export_row("bus", discount_code="x", tag="campaign")])
     for number in range(1, files):
         pq.write_table(booking, folder / f"{number}.parquet")
-    pq.write_table(booking.rename_columns({"discount_code": "Discount Code"}), folder / "z z.parquet")
+    respelled = booking.rename_columns({"discount_code": "Discount Code"})
+    pq.write_table(respelled, folder / "z z.parquet")
     assert [row.label for row in attribute_bus(spark, tmp_path).collect()] == ["campaign"] * files
     pq.write_table(booking.drop_columns(["discount_code"]), folder / "z z.parquet")
     with pytest.raises(InputError, match=r"discount_code in .*/z z\.parquet"):

@@ -87,7 +87,11 @@ def test_paid_campaign_reconciliation(spark, books):
     books.order("flight", "3", code="x", units=2, utm_campaign="7")
     for vertical, orders in (("hotel", 4), ("flight", 2), ("flight", 3), ("bus", 9)):
         books.reported(vertical, utm_campaign="7", paid_orders=orders)
-    expected = [("hotel", "07", 1, 3, 0, -1), ("hotel", "7", 0, 0, 4, 4), ("flight", "7", 1, 2, 5, 4)]
+    expected = [
+        ("hotel", "07", 1, 3, 0, -1),
+        ("hotel", "7", 0, 0, 4, 4),
+        ("flight", "7", 1, 2, 5, 4),
+    ]
     assert_same_rows(audits.paid_campaign_reconciliation(spark, books.write()), expected)
 
 

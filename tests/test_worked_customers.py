@@ -58,7 +58,7 @@ def test_top_voucher_codes(spark, books):
 
 
 def test_voucher_sharing_groups(spark, books):
-    users = {"pair": "ab", "five": "bcdef", "public": "apqrst", "own": "uu", "PAIR2": "y", "pair2": "z"}
+    users = {"pair": "ab", "five": "bcdef", "public": "apqrst", "own": "uu", "Q": "y", "q": "z"}
     for code, mobiles in users.items():
         for mobile in mobiles:
             books.order("flight", "1", code=code, mobile=mobile, status="refunded")

@@ -97,3 +97,17 @@ def test_customer_payback(spark, books):
     ]
     payback = profit.customer_payback(spark, books.write())
     assert_same_rows(payback, [(on("11-01"), "train", *row) for row in expected])
+
+
+def test_draft_budget_follows_the_margin(spark, books):
+    # With an elasticity of one half, the best spend goes with the square of the margin.
+    for vertical, margin in (("bus", 30), ("flight", 40), ("Inthotel", -5)):
+        books.order(vertical, "1", code="x", tag="journey", discount=10)
+        books.value(vertical, "1", 100, margin)
+        books.plan(vertical, "crm", "08-01", "draft_plan", plan_spend=100.0)
+    july = Period(on("07-01"), on("07-31"))
+    proposal = profit.draft_budget_by_margin(spark, books.write(), july, max_move=0.75)
+    expected = [("bus", 30, 100), ("flight", 40, 175), ("Inthotel", -5, 25)]
+    assert_same_rows(proposal.select("vertical", "margin_per_order", "proposed_spend"), expected)
+    wider = profit.draft_budget_by_margin(spark, books.write(), july, max_move=0.9)
+    assert_same_rows(wider.select("proposed_spend"), [(104.4,), (185.6,), (10,)])

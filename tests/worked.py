@@ -59,9 +59,9 @@ class Books:
                 series = {"vertical": vertical, "market_id": market}
                 self.add("sales_history", **series, sale_date=when, units=sold)
 
-    def plan(self, vertical, channel, month="07-01", **targets):
+    def plan(self, vertical, channel, month="07-01", table="marketing_plan", **targets):
         """A line of the marketing plan."""
-        self.add("marketing_plan", month_start=on(month), vertical=vertical, channel=channel, **targets)
+        self.add(table, month_start=on(month), vertical=vertical, channel=channel, **targets)
 
     def value(self, vertical, order_id, revenue, margin):
         """An entry of finance."""
