@@ -53,20 +53,20 @@ STAGES = [
 ]
 
 
-def run(
-    spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False
-) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents, writing and rereading each one's result.
 
-    Args:
-        output: The folder for a table per stage; without it they go to the scratch space.
-        resume: Take over the leading stages that an earlier run finished in ``output``.
+    The tables go to ``output``, or else to the scratch space. A run with the same ``output`` takes
+    over the stages that are finished there. Nothing is ever overwritten, so the folder of a stage
+    that was cut short has to be cleared first.
     """
     docs = read_table(spark, sf_dir)
     for name, stage in STAGES:
         path = output and f"{output}/{name}.parquet"
-        resume = resume and bool(path) and "_SUCCESS" in Folder(spark, path).names()
-        docs = spark.read.parquet(path) if resume else store(stage(spark, docs, sf_dir), name, path)
+        if path and "_SUCCESS" in Folder(spark, path).names():
+            docs = spark.read.parquet(path)
+        else:
+            docs = store(stage(spark, docs, sf_dir), name, path)
     return docs
 
 
@@ -74,6 +74,5 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--input", required=True, help="folder with documents.parquet")
     parser.add_argument("--output", required=True, help="folder for a table per stage")
-    parser.add_argument("--resume", action="store_true", help="skip the finished stages")
     arguments = parser.parse_args()
-    run(start_session(), arguments.input, arguments.output, arguments.resume)
+    run(start_session(), arguments.input, arguments.output)

@@ -32,10 +32,9 @@ def test_every_stage_takes_effect(spark, library, tmp_path):
     expected = {0: PROSE, 3: long, 6: f"{babble(80, 8)} [EMAIL]"}
     assert packed == {doc_id: [*library.encode(text).ids, 2] for doc_id, text in expected.items()}
 
-    finished = sorted(tmp_path.glob("out/pii.parquet/*"))
-    (tmp_path / "out/packing.parquet/_SUCCESS").unlink()
-    assert sorted(run(spark, str(tmp_path), f"{tmp_path}/out", resume=True).collect()) == pieces
-    assert sorted(tmp_path.glob("out/pii.parquet/*")) == finished
+    finished = sorted(tmp_path.glob("out/*/*"))
+    assert sorted(run(spark, str(tmp_path), f"{tmp_path}/out").collect()) == pieces
+    assert sorted(tmp_path.glob("out/*/*")) == finished
 
 
 @pytest.mark.parametrize(("name", "stage"), STAGES)
