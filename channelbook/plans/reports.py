@@ -24,7 +24,7 @@ from channelbook.session import concurrently
 from channelbook.settings.layout import LINES
 from channelbook.settings.periods import HISTORY_PERIOD, REPORT_PERIOD, Period
 from channelbook.sources.folders import output_folder
-from channelbook.sources.sinks import write_report, write_table
+from channelbook.sources.sinks import materialize, write_report, write_table
 from channelbook.sources.stored import StoredTable
 
 
@@ -119,7 +119,8 @@ def current_actuals_report(
     """The actuals report from each order's latest delivery, so that redeliveries count once."""
     shop, details = Shop(spark, input_dir), ["export_date"]
     facts, spend, paid_orders = shop.report_sources(details=details)
-    current = latest_deliveries(filter_period(facts, period), shop.facts(details=details))
+    own = filter_period(facts, period).drop("tag", "discount_code", "utm_campaign", "order_time")
+    current = latest_deliveries(materialize(own, "period-facts"), shop.facts(details=details))
     return period_report(spark, period, current, spend, paid_orders).orderBy("row_no")
 
 
