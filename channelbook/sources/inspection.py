@@ -1,7 +1,7 @@
 """Looking at every file of a table before it is read.
 
 Spark takes a table's columns from one of its files, and its CSV parser reads past an unclosed quote
-without a word. A survey is a Spark job that groups the files by their columns and finds malformed
+without a word. So a Spark job first groups the files by their columns and looks for malformed
 records. Like Spark's own listing, it brings back a row per file.
 """
 
@@ -46,10 +46,10 @@ class CsvFiles(NamedTuple):
     files: list[str]
 
 
-def survey_csv(spark: SparkSession, path: str, ragged: bool = False) -> list[CsvFiles]:
+def inspect_csv(spark: SparkSession, path: str, ragged: bool = False) -> list[CsvFiles]:
     """Group a table's CSV files by header and by whether their cells hold line breaks.
 
-    The survey reads lines, so it splits a file of any size among tasks.
+    This reads lines, so it splits a file of any size among tasks.
 
     Args:
         ragged: Accept records with more or fewer cells than the header, as sheets may have.
@@ -105,7 +105,7 @@ def _require_well_formed(found: Row, ragged: bool) -> None:
     raise InputError(f"{unquote(found.file)} has a malformed record with {problem}")
 
 
-def survey_parquet(spark: SparkSession, uris: list[str]) -> list[list[str]]:
+def inspect_parquet(spark: SparkSession, uris: list[str]) -> list[list[str]]:
     """Group Parquet files by the columns in their footers."""
     columns = dict.fromkeys(sorted(uris))
     if len(uris) > _FOOTERS_AT_ONCE:

@@ -14,8 +14,8 @@ from channelbook.functions.sql import Value, literal
 from channelbook.functions.text import is_present, missing_as_null
 from channelbook.operators.frames import stack
 from channelbook.sources import schemas
+from channelbook.sources.inspection import CsvFiles, as_paths, inspect_csv, inspect_parquet
 from channelbook.sources.schemas import Schema
-from channelbook.sources.surveys import CsvFiles, as_paths, survey_csv, survey_parquet
 
 # Quoted cells may hold quotes, commas and line breaks. No text stands for null, which keeps a
 # quoted empty cell apart from a blank one.
@@ -47,7 +47,7 @@ def parquet_parts(spark: SparkSession, path: str) -> list[Part]:
     """A Parquet file or folder, whose files may differ in their columns."""
     whole = spark.read.parquet(path)
     uris = whole.inputFiles()
-    groups = survey_parquet(spark, uris) if len(uris) > 1 else [[path]]
+    groups = inspect_parquet(spark, uris) if len(uris) > 1 else [[path]]
     if len(groups) == 1:
         return [Part(whole, groups[0][0])]
     reader = spark.read.option("basePath", path)
@@ -62,7 +62,7 @@ def csv_parts(spark: SparkSession, path: str, is_sheet: bool = False) -> list[Pa
     Raises:
         InputError: A file has a malformed record.
     """
-    groups = survey_csv(spark, path, ragged=is_sheet) or [CsvFiles("", False, [path])]
+    groups = inspect_csv(spark, path, ragged=is_sheet) or [CsvFiles("", False, [path])]
     parts = []
     for _, has_line_breaks, files in groups:
         checks = STRICT_CSV if has_line_breaks and not is_sheet else {}
