@@ -71,7 +71,7 @@ ODD_ROWS = [
     (4, PROSE, "en", "web"),
     (4, PROSE, "en", "web"),
     (5, PROSE, None, None),
-    (6, "Ünïcödé text 漢字 😀 İstanbul ΟΔΟΣ é \x00 end", "fr", "books"),
+    (6, "Ünïcödé\u00a0text 漢字 😀 İstanbul ΟΔΟΣ e\u0301 \x00 end", "fr", "books"),
     (2**62, LONG_TEXT, "en", "web"),
     (None, "a row without an id", "en", "web"),
 ]

@@ -32,7 +32,8 @@ def test_table_compares_content_when_all_hashes_collide():
 
 
 def test_only_runs_of_ascii_white_space_are_equal(spark):
-    texts = ["a b", "a \t\r\n b", " a b", "a b ", " a\x0bb", "A b", "a b", "", None, " ", "\n\n"]
+    texts = ["a b", "a \t\r\n b", " a b", "a b ", " a\x0bb", "A b", "a\u00a0b"]
+    texts += ["", None, " ", "\n\n"]
     assert found(numbered(spark, texts)) == plain_dedup(enumerate(texts))
 
 

@@ -82,7 +82,7 @@ def test_each_band_rejects_its_kind_of_junk(spark):
     jargon = "international responsibility communication understanding environmental development"
     junk = {
         "short_tokens": (base64.b64encode(draw.randbytes(12)).decode() for _ in range(40)),
-        "byte_fallback": (f"{word}" for word in PROSE.split()),
+        "byte_fallback": (f"{word}\ue000" for word in PROSE.split()),
         "low_entropy": draw.choices(["buy", "cheap", "now", "best", "price", "sale"], k=60),
         "long_tokens": draw.choices(jargon.split(), k=40),
         "no_letters": map(str, range(1000, 1040)),
