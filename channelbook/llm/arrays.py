@@ -118,5 +118,5 @@ class Ragged(NamedTuple):
         return np.bincount(owners, -shares * np.log2(shares), len(self.lengths)).astype(float)
 
     def to_arrow(self) -> pa.ListArray:
-        """The sequences as an Arrow list column."""
-        return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
+        """The sequences as an Arrow column of lists of 32-bit integers."""
+        return pa.ListArray.from_arrays(self.offsets.astype(np.int32), self.values.astype(np.int32))

@@ -11,7 +11,7 @@ Encoding and decoding are projections: neither shuffles.
 import heapq
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
 
@@ -31,6 +31,7 @@ from channelbook.llm.texts import (
     SLICE_ROWS,
     Slices,
     Words,
+    as_struct,
     slice_bounds,
     text_slices,
     tokenize,
@@ -265,15 +266,23 @@ class Vocabulary:
 
         return Ragged.from_lists(list(map(merge, words.to_arrow().to_pylist())))
 
-    def token_bytes(self) -> list[bytes]:
-        """The text that each token stands for, with a space for a word's end."""
+    def speller(self, readable: bool) -> Callable[[Ragged], pa.Array]:
+        """A function from sequences of ids to the bytes of their texts; see ``decode``."""
 
-        def spell(token: str) -> bytes:
+        def as_text(token: str) -> bytes:
             stem = token.removesuffix(self.word_end)
             ends_word = stem != token or token in self.special
             return bytes(map(self._byte_of.get, stem)) + b" " * ends_word
 
-        return [spell(token) for token in self.tokens]
+        spellings = pa.array(map(as_text if readable else str.encode, self.tokens), pa.binary())
+
+        def spell(ids: Ragged) -> pa.Array:
+            known = (ids.values >= 0) & (ids.values < len(spellings))
+            offsets = pa.array(offsets_of(known)[ids.offsets], pa.int32())
+            tokens = pa.ListArray.from_arrays(offsets, spellings.take(ids.values[known]))
+            return pc.binary_join(tokens, b"" if readable else b" ")
+
+        return spell
 
 
 def word_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
@@ -290,7 +299,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def transform(slices: Slices) -> Slices:
         for _, tokens in tokenize(slices, vocabulary.encode_words):
-            yield Ragged(tokens.values.astype(np.int32), tokens.offsets).to_arrow()
+            yield tokens.to_arrow()
 
     return docs.select("doc_id", transform_texts(transform, "array<int>").alias("ids"))
 
@@ -302,18 +311,29 @@ def decode(ids: str, vocabulary: Vocabulary, readable: bool = False) -> Column:
     the tokens' own spellings, joined by spaces. With ``readable`` it is the normalised text, with
     a space between words, which encodes to the same ids again.
     """
-    spelled = vocabulary.token_bytes() if readable else [t.encode() for t in vocabulary.tokens]
-    spellings, separator = pa.array(spelled, pa.binary()), b"" if readable else b" "
+    spell = vocabulary.speller(readable)
 
-    def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             lengths = pc.list_value_length(batch).fill_null(0).to_numpy()
             for rows in slice_bounds(lengths, SLICE_BYTES, SLICE_ROWS):
                 values = batch[rows].flatten().fill_null(-1).to_numpy()
-                known = (values >= 0) & (values < len(spellings))
-                offsets = pa.array(offsets_of(known)[offsets_of(lengths[rows])], pa.int32())
-                tokens = pa.ListArray.from_arrays(offsets, spellings.take(values[known]))
-                yield pc.binary_join(tokens, separator)
+                yield spell(Ragged(values, offsets_of(lengths[rows])))
 
-    text = F.arrow_udf(spell, "binary")(ids).cast("string")
+    text = F.arrow_udf(over_slices, "binary")(ids).cast("string")
     return F.rtrim(F.make_valid_utf8(text)) if readable else text
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """What ``encode`` gives, and as ``decoded`` what ``decode`` makes of it.
+
+    Doing both in one step takes one Python process per task and not two.
+    """
+
+    def transform(slices: Slices) -> Slices:
+        spell = vocabulary.speller(readable=False)
+        for _, tokens in tokenize(slices, vocabulary.encode_words):
+            yield as_struct({"ids": tokens.to_arrow(), "decoded": spell(tokens).cast(pa.string())})
+
+    both = transform_texts(transform, "ids array<int>, decoded string").alias("both")
+    return docs.select("doc_id", both).select("doc_id", "both.*")

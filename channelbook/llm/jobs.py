@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelbook.llm import bpe
-from channelbook.llm.corpus import read_table, vocabulary_file
+from channelbook.llm.corpus import read_table
 from channelbook.llm.exact_dedup import find_exact_duplicates
 from channelbook.llm.fertility import judge_quality
 from channelbook.llm.language_id import identify_languages, learn_profiles
@@ -79,11 +79,11 @@ def token_digests(
 ) -> DataFrame:
     """Encode and decode every document; report its token count and a digest of both results."""
     vocabulary = bpe.word_vocabulary(tokenizer_dir)
-    return bpe.encode(read_table(spark, input_dir), vocabulary).select(
+    return bpe.encode_and_decode(read_table(spark, input_dir), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

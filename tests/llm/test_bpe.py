@@ -15,8 +15,9 @@ from channelbook.llm.texts import tokenize
 from tests.llm.documents import ODD_ROWS, PROSE, babble, by_id, numbered
 from tests.support import physical_plan, table
 
-FRAGMENTS = [*"aeinst!.'1 \n", "'s", "'ll", "é", "é", "İ", "Σ", "ß", " ", "\x85", "\x1c"]
-FRAGMENTS += ["½", "漢", "😀", "ᄀ", "ᅡ", "<|endoftext|>", "<|ENDOFTEXT|>", "<|start", "oftext|>"]
+FRAGMENTS = [*"aeinst!.'1 \n", "'s", "'ll", "é", "e\u0301", "İ", "Σ", "ß", "\u00a0", "\x85", "\x1c"]
+FRAGMENTS += ["½", "漢", "😀", "\u1100", "\u1161"]
+FRAGMENTS += ["<|endoftext|>", "<|ENDOFTEXT|>", "<|start", "oftext|>"]
 
 
 def encode_here(vocabulary, texts):
@@ -61,6 +62,7 @@ def test_odd_rows_encode_and_decode_as_by_the_library(odd_docs, vocabulary, libr
     ids = expected_ids(library, [row[1] for row in ODD_ROWS])
     assert [row.ids for row in rows] == ids
     assert [row.text for row in rows] == library.decode_batch(ids, skip_special_tokens=False)
+    assert by_id(bpe.encode_and_decode(odd_docs, vocabulary)) == rows
     assert "Exchange" not in physical_plan(encoded)
 
 
