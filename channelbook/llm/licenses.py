@@ -4,7 +4,7 @@ A licence may be a whole document or a small part of one, so the whole text and
 and sentence is compared with the templates. Two exact filters save nearly all comparisons:
 
 * A part that reaches the threshold shares so many of a template's bigrams that it must hold one of
-  a few of its words. A text with none of these keywords is passed over.
+  the longest third of them. A text with none of these key bigrams is passed over.
 * Dice of at least t needs the two bigram sets' sizes within a factor of (2 - t) / t.
 
 The templates are a constant in the plan, so the scan is one projection: no join and no shuffle.
@@ -12,7 +12,7 @@ The templates are a constant in the plan, so the scan is one projection: no join
 
 import json
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import pairwise
 
 import regex
@@ -49,18 +49,19 @@ def scan_licenses(
         raise InputError(f"min_dice must be above 0 and at most 1, not {min_dice}")
     least_ratio = min_dice / (2 - min_dice) - _ROUNDING
     bigrams = [_template_bigrams(template) for template in templates]
-    keywords = sorted({word for pairs in bigrams for word in _keywords(pairs, least_ratio)})
-
-    def has_keyword(words: str) -> str:
-        return f"exists({words}, word -> {one_of('word', keywords)})"
+    keys = sorted({pair for pairs in bigrams for pair in _key_bigrams(pairs, least_ratio)})
+    starts_one = one_of("word", dict.fromkeys(first for first, _ in keys))
+    is_one = one_of("word || ' ' || get(words, at + 1)", map(" ".join, keys))
+    has_key = f"size(filter(words, (word, at) -> {starts_one} AND {is_one})) > 0"
 
     splits = (f"split(text, {literal(boundary)})" for boundary in _BOUNDARIES)
     parts = f"array_distinct({concat_all(['array(text)', *splits])})"
-    closest = f"IF({has_keyword('words')}, {_closest_template('words', least_ratio)}, NULL)"
+    closest = f"IF({has_key}, {_closest_template('words', least_ratio)}, NULL)"
     compared = f"transform({parts}, part -> {let('words', _words('part'), closest)})"
     hits = f"filter({compared}, hit -> hit.dice >= {literal(float(min_dice))})"
     texts = docs.select("doc_id", "text", _catalogue(templates, bigrams).alias("catalogue"))
-    scanned = derive_once(texts, hits=f"IF({has_keyword(_words('text'))}, {hits}, array())")
+    is_promising = let("words", _words("text"), has_key)
+    scanned = derive_once(texts, hits=f"IF({is_promising}, {hits}, array())")
     return scanned.selectExpr(
         "doc_id",
         "array_max(hits).license AS license",
@@ -81,13 +82,10 @@ def _template_bigrams(template: Template) -> set[tuple[str, str]]:
     return set(pairwise(words))
 
 
-def _keywords(bigrams: set[tuple[str, str]], least_ratio: float) -> Iterator[str]:
-    """Long words of a template, until the bigrams without any of them are too few for a match."""
+def _key_bigrams(bigrams: set[tuple[str, str]], least_ratio: float) -> list[tuple[str, str]]:
+    """A template's longest bigrams, so many that the others are too few for a match."""
     needed = math.ceil(least_ratio * len(bigrams))
-    while len(bigrams) >= needed:
-        longest = max((word for pair in bigrams for word in pair), key=lambda w: (len(w), w))
-        bigrams = {pair for pair in bigrams if longest not in pair}
-        yield longest
+    return sorted(bigrams, key=lambda pair: (len("".join(pair)), pair))[max(needed - 1, 0) :]
 
 
 def _catalogue(templates: Sequence[Template], bigrams: Sequence[set]) -> Column:
