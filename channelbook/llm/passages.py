@@ -36,6 +36,8 @@ from channelbook.llm.texts import WHOLE_TEXT, map_records, record_slices
 from channelbook.operators.frames import aggregate, derive, over
 from channelbook.operators.lookups import broadcast_if_small
 
+_BLOCK_CHARS = 8192
+
 _PASSAGE = ("doc_id", "start", "end", "source_doc_id", "source_start", "source_end", "similarity")
 _WINDOW = "signature long, doc_id long, start int, end int, is_repeated boolean, is_envoy boolean"
 _VERIFIED = pa.schema(
@@ -183,12 +185,34 @@ def _merge_overlapping(links: DataFrame, pair: list[str]) -> DataFrame:
 
 
 def _with_excerpts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add the ``text`` and ``source_text`` that each candidate spans."""
-    candidates = candidates.alias("candidate")
-    sourced = candidates.join(texts.alias("source"), candidates.source_doc_id == texts.doc_id)
-    source_text = "substring(text, source_start + 1, source_end - source_start) AS source_text"
-    sourced = sourced.selectExpr("candidate.*", source_text, "text_hash AS source_text_hash")
-    return derive(sourced.join(texts, "doc_id"), text="substring(text, start + 1, end - start)")
+    """Add the ``text`` and ``source_text`` that each candidate spans, and their texts' hashes.
+
+    Texts are joined block by block. So a short excerpt never costs as much as its whole document,
+    and a long text that very many others quote is spread over tasks.
+    """
+    in_blocks = f"regexp_extract_all(text, '(?s).{{1,{_BLOCK_CHARS}}}', 0)"
+    cut = f"IF(octet_length(text) > {_BLOCK_CHARS}, {in_blocks}, array(text))"
+    blocks = texts.selectExpr("doc_id AS owner", "text_hash", f"posexplode({cut}) AS (block, text)")
+    sides = "stack(2, false, doc_id, start, end, true, source_doc_id, source_start, source_end)"
+    requests = derive(
+        candidates.selectExpr("*", f"{sides} AS (is_source, owner, low, high)"),
+        block=f"explode(sequence(int(low DIV {_BLOCK_CHARS}), int((high - 1) DIV {_BLOCK_CHARS})))",
+    )
+    origin = f"block * {_BLOCK_CHARS}"
+    piece = f"substring(left(text, high - {origin}), greatest(low - {origin}, 0) + 1) AS piece"
+    excerpts = aggregate(
+        requests.join(blocks, ["owner", "block"]),
+        candidates.columns,
+        pieces=f"sort_array(collect_set(struct(is_source, text_hash, block, {piece})))",
+    )
+    # An id that is used for several texts gives an excerpt of each.
+    for prefix, is_source in (("", False), ("source_", True)):
+        side = f"filter(pieces, part -> part.is_source = {is_source})"
+        version, text = f"{prefix}text_hash", f"{prefix}text"
+        excerpts = derive(excerpts, **{version: f"explode(array_distinct({side}.text_hash))"})
+        joined = f"array_join(filter({side}, part -> part.text_hash = {version}).piece, '')"
+        excerpts = derive(excerpts, **{text: joined})
+    return excerpts.drop("pieces")
 
 
 class _Excerpts(Shingles):
