@@ -16,6 +16,8 @@ SESSION_SETTINGS = {
     # Recording each column's call site and describing each plan in full only slow planning down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
+    # A task's rows span a few months, which it can write side by side without sorting them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
 }
 
 
