@@ -49,7 +49,10 @@ def that_may_match(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> D
     return rows.join(F.broadcast(words), passes, "left_semi")
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark derives from the files behind the rows."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def _is_small(rows: DataFrame) -> bool:
-    """Whether the size that Spark derives from the files behind the rows is within the limit."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size) <= BROADCAST_LIMIT_BYTES
+    return estimated_bytes(rows) <= BROADCAST_LIMIT_BYTES
