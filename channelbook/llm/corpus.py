@@ -11,17 +11,28 @@ from pyspark.sql import functions as F
 from channelbook.errors import InputError
 from channelbook.llm.expressions import replace_spans
 from channelbook.operators.frames import aggregate, derive_once
-from channelbook.operators.lookups import broadcast_if_small
+from channelbook.operators.lookups import broadcast_if_small, estimated_bytes
 from channelbook.sources.folders import scratch_folder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+_ROW_GROUP_BYTES = 128 * 2**20
+_LEAST_TASK_BYTES = 2 * 2**20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, input_dir: str, name: str = "documents") -> DataFrame:
-    """A Parquet table of the corpus folder."""
-    return spark.read.parquet(f"{str(input_dir).rstrip('/')}/{name}.parquet")
+    """A Parquet table of the corpus folder.
+
+    A lone file of moderate size is often one row group, which only one task can read. Work on
+    texts costs far more than copying them, so such a file is first dealt into several.
+    """
+    rows = spark.read.parquet(f"{str(input_dir).rstrip('/')}/{name}.parquet")
+    size = estimated_bytes(rows)
+    tasks = min(size // _LEAST_TASK_BYTES, spark.sparkContext.defaultParallelism)
+    if tasks > 1 and size <= _ROW_GROUP_BYTES and len(rows.inputFiles()) == 1:
+        return store(rows.repartition(tasks), name)
+    return rows
 
 
 def vocabulary_file(name: str, tokenizer_dir: str | None = None) -> Path:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from channelbook.cli import jobs_of, main
-from channelbook.llm import jobs
+from channelbook.llm import corpus, jobs
 from channelbook.llm.corpus import DOCUMENT_COLUMNS, read_table
 from corpus_pipeline import STAGES, run
 from tests.llm.documents import ODD_ROWS, PROSE, babble, by_id, numbered
@@ -52,6 +52,14 @@ def test_empty_corpus(spark, no_docs, tmp_path):
     assert run(spark, str(tmp_path)).collect() == []
 
 
+def test_a_lone_file_is_dealt_out_whole(spark, sample_dir, monkeypatch):
+    expected = by_id(read_table(spark, sample_dir))
+    monkeypatch.setattr(corpus, "_LEAST_TASK_BYTES", 1000)
+    dealt = read_table(spark, sample_dir)
+    assert len(dealt.inputFiles()) == spark.sparkContext.defaultParallelism
+    assert by_id(dealt) == expected
+
+
 def test_a_job_runs_from_the_command_line(spark, sample_dir, tmp_path):
     words = ["license_scan", "--input", sample_dir, "--output", str(tmp_path)]
     assert main(words, jobs_of(jobs), "channelbook.llm") == 0
