@@ -20,6 +20,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from channelbook.errors import InputError, require_at_least
 from channelbook.llm.arrays import Ragged, offsets_of, owners_of
 from channelbook.llm.corpus import vocabulary_file
 from channelbook.llm.text_statistics import BASE_COUNTS, base_counts
@@ -33,6 +34,7 @@ from channelbook.llm.texts import (
     transform_texts,
     utf8_bytes,
 )
+from channelbook.operators.frames import aggregate
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -74,6 +76,8 @@ BANDS: Mapping[tuple[str, str | None], Bands] = {
 }
 # For scripts that the vocabularies hardly know, in which only the entropy tells much.
 OTHER_BANDS = Bands(0.25, 7.0, 1.0, min_entropy=2.5)
+OTHER_SCRIPT = "Other"
+MAX_FITTED_BANDS = 500
 
 _MEASURES = {
     **dict.fromkeys(BASE_COUNTS, "long"),
@@ -124,6 +128,53 @@ def drop_low_quality(
     return docs.where(_rejection(_measures(tokenizer_dir, bands), _language(docs), bands).isNull())
 
 
+def fit_bands(
+    trusted: DataFrame,
+    tokenizer_dir: str | None = None,
+    tail: float = 0.005,
+    margin: float = 0.1,
+    min_documents: int = 200,
+) -> dict[tuple[str, str | None], Bands]:
+    """The default bands, replaced wherever a corpus of good documents shows what is ordinary.
+
+    Each limit is the quantile that leaves ``tail`` of a script's and language's documents outside,
+    moved outwards by the share ``margin``. All documents that pass the base rules count, repeated
+    ones each time; measures are rounded outwards to two decimals, so that a language of any size is
+    a small histogram. Rows with a null language, and languages with under ``min_documents`` such
+    documents, change nothing. Neither does an empty table.
+
+    Raises:
+        InputError: More than ``MAX_FITTED_BANDS`` pairs of script and language qualify.
+    """
+    require_at_least(1, min_documents=min_documents)
+    if not (0 <= tail < 0.5 and 0 <= margin < 1):
+        raise InputError("tail must be from 0 to under 0.5, and margin from 0 to under 1")
+
+    def lower(name: str) -> str:
+        return f"percentile(floor(100 * {name}), {tail}) * {(1 - margin) / 100}"
+
+    def upper(name: str) -> str:
+        return f"percentile(floor(100 * {name}) + 1, {1 - tail}) * {(1 + margin) / 100}"
+
+    measures = _measures(tokenizer_dir, BANDS).alias("measures")
+    measured = trusted.select(_language(trusted).alias("lang"), measures)
+    sound = measured.where(_base_rejection(F.col("measures")).isNull()).select("lang", "measures.*")
+    limits = aggregate(
+        sound.dropna(subset=["script", "lang"]),
+        ["script", "lang"],
+        documents="count(*)",
+        min_chars_per_token=lower("chars_per_token"),
+        max_chars_per_token=upper("chars_per_token"),
+        max_byte_fallback=upper("byte_fallback_share"),
+        min_entropy=lower("token_entropy"),
+        max_entropy=upper("token_entropy"),
+    )
+    fitted = limits.where(F.col("documents") >= min_documents).take(MAX_FITTED_BANDS + 1)
+    if len(fitted) > MAX_FITTED_BANDS:
+        raise InputError(f"Over {MAX_FITTED_BANDS} languages qualify; raise min_documents")
+    return {**BANDS, **{(script, lang): Bands(*band) for script, lang, _, *band in fitted}}
+
+
 def _language(docs: DataFrame) -> Column:
     return (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string")
 
@@ -159,12 +210,12 @@ def _rejection(measures: Column, lang: Column, bands: Mapping[tuple, Bands]) ->
 
 
 def _measures(tokenizer_dir: str | None, bands: Mapping[tuple, Bands]) -> Column:
-    scripts = list(dict.fromkeys(script for script, _ in bands))
+    scripts = list(dict.fromkeys(script for script, _ in bands if script != OTHER_SCRIPT))
     transform = partial(
         _measure,
         vocabulary_file(PIECE_FILE, tokenizer_dir).read_bytes(),
         vocabulary_file(MULTILINGUAL_FILE, tokenizer_dir).read_bytes(),
-        pa.array([None, None, *scripts, "Other"], pa.string()),
+        pa.array([None, None, *scripts, OTHER_SCRIPT], pa.string()),
         _script_numbers(scripts),
     )
     return transform_texts(transform, ", ".join(map(" ".join, _MEASURES.items())))

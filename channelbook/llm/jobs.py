@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from channelbook.llm import bpe
 from channelbook.llm.corpus import read_table
 from channelbook.llm.exact_dedup import find_exact_duplicates
-from channelbook.llm.fertility import judge_quality
+from channelbook.llm.fertility import BANDS, fit_bands, judge_quality
 from channelbook.llm.language_id import identify_languages, learn_profiles
+from channelbook.llm.license_templates import TEMPLATES, read_templates
 from channelbook.llm.licenses import scan_licenses
 from channelbook.llm.packing import pack, with_checksums
 from channelbook.llm.passages import find_repeated_passages
@@ -24,10 +25,17 @@ QUALITY_THRESHOLD = 0.3
 
 
 def quality_rules(
-    spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    tokenizer_dir: str | None = None,
+    trusted_dir: str | None = None,
 ) -> DataFrame:
-    """Judge every document by its length, repetition and tokeniser fertility."""
-    return judge_quality(read_table(spark, input_dir), tokenizer_dir)
+    """Judge every document by its length, repetition and tokeniser fertility.
+
+    ``trusted_dir`` is a corpus of good documents, to which the bands of its languages are fitted.
+    """
+    bands = fit_bands(read_table(spark, trusted_dir), tokenizer_dir) if trusted_dir else BANDS
+    return judge_quality(read_table(spark, input_dir), tokenizer_dir, bands)
 
 
 def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -39,9 +47,13 @@ def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     return scored.selectExpr("doc_id", f"{held_out} AS held_out", "score", predicted)
 
 
-def license_scan(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Name the licences that every document states, and their strictest terms."""
-    return scan_licenses(read_table(spark, input_dir))
+def license_scan(spark: SparkSession, input_dir: str, template_dir: str | None = None) -> DataFrame:
+    """Name the licences that every document states, and their strictest terms.
+
+    ``template_dir`` holds further licence texts by their terms, as in ``copyleft/GFDL-1.3.txt``.
+    """
+    further = read_templates(spark, template_dir) if template_dir else []
+    return scan_licenses(read_table(spark, input_dir), [*TEMPLATES, *further])
 
 
 def mixture_packing(

@@ -4,8 +4,8 @@ A profile lists the most frequent n-grams of one to three characters, by falling
 lower-cased letters with a space at both ends. A document's distance to a language adds up how far
 each of its n-grams is out of place in that language's profile.
 
-Learning counts n-grams in all given documents; only counts are shuffled, spread by n-gram.
-Predicting is a projection.
+Learning counts n-grams in all given documents; only counts are shuffled, spread by n-gram, and a
+language is ranked in shards, of which only the leading n-grams meet. Predicting is a projection.
 """
 
 from functools import partial
@@ -26,7 +26,7 @@ from channelbook.llm.texts import (
     map_records,
     map_texts,
 )
-from channelbook.operators.frames import aggregate, over
+from channelbook.operators.frames import aggregate, derive, over
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
@@ -37,6 +37,7 @@ MAX_LANGUAGES = 500
 _CHAR_BITS = 18
 _CHAR_MASK = 2**_CHAR_BITS - 1
 _SPACE = 0x20
+_RANKING_SHARDS = 256
 
 
 class Profiles(NamedTuple):
@@ -62,8 +63,8 @@ def learn_profiles(docs: DataFrame, size: int = 1000) -> Profiles:
     kernel = partial(_count_by_language, _letter_table())
     counts = map_records(labelled, kernel, "lang string, gram long, uses long")
     totals = aggregate(counts, ["lang", "gram"], uses="sum(uses)")
-    place = f"row_number() {over(['lang'], 'uses DESC, gram')} AS place"
-    top = totals.selectExpr("lang", "gram", place).where(f"place <= {size}").toArrow()
+    finalists = _most_used(totals, ["lang", f"pmod(xxhash64(gram), {_RANKING_SHARDS})"], size)
+    top = _most_used(finalists, ["lang"], size).toArrow()
 
     languages, columns = np.unique(top["lang"].to_numpy(), return_inverse=True)
     grams, rows = np.unique(top["gram"].to_numpy(), return_inverse=True)
@@ -88,6 +89,12 @@ def identify_languages(docs: DataFrame, profiles: Profiles, doc_grams: int = 300
     return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
 
 
+def _most_used(totals: DataFrame, keys: list[str], size: int) -> DataFrame:
+    """The first ``size`` n-grams for each value of the keys, with their ``place``."""
+    ranked = derive(totals, place=f"row_number() {over(keys, 'uses DESC, gram')}")
+    return ranked.where(f"place <= {size}")
+
+
 def _letter_table() -> np.ndarray:
     """By code point: a letter in lower case, and a space for anything else."""
     letters = regex.findall(r"\p{L}", "".join(map(chr, range(_CHAR_MASK))))

@@ -1,7 +1,12 @@
-"""The licences that a scan knows by default, and the standard wordings that grant them."""
+"""The licences that a scan knows by default, their standard wordings, and reading further ones."""
 
 from typing import NamedTuple
 
+from pyspark.sql import SparkSession
+
+from channelbook.errors import InputError
+from channelbook.sources.folders import Folder
+
 
 class Template(NamedTuple):
     """One wording of a licence. ``terms`` is one of ``TERMS``."""
@@ -120,3 +125,22 @@ TEMPLATES = (
     ),
     Template("All-Rights-Reserved", "proprietary", "All rights reserved."),
 )
+
+
+def read_templates(spark: SparkSession, template_dir: str) -> list[Template]:
+    """The wordings in a folder that files them by their terms, as in ``copyleft/GFDL-1.3.txt``.
+
+    Raises:
+        InputError: The folder holds no such file.
+    """
+    top = Folder(spark, template_dir)
+    folders = {terms: Folder(spark, top.child(terms)) for terms in TERMS}
+    templates = [
+        Template(name.removesuffix(".txt"), terms, folder.read_text(name))
+        for terms, folder in folders.items()
+        for name in folder.names()
+        if name.endswith(".txt")
+    ]
+    if not templates:
+        raise InputError(f"{top.path} has no .txt file in any of {', '.join(TERMS)}")
+    return templates

@@ -1,7 +1,9 @@
 """Recognising licences by the Dice coefficient over word bigrams, in Spark SQL alone.
 
 A licence may be a whole document or a small part of one, so the whole text and each paragraph, line
-and sentence is compared with the templates. Two exact filters save nearly all comparisons:
+and sentence is compared with the templates. A long wording amid other text, such as the header of a
+source file, is none of these. So wherever its first words occur, a stretch of its length is a part
+too. Two exact filters save nearly all comparisons:
 
 * A part that reaches the threshold shares so many of a template's bigrams that it must hold one of
   the longest third of them. A text with none of these key bigrams is passed over.
@@ -28,7 +30,12 @@ from channelbook.operators.lookups import BROADCAST_LIMIT_BYTES
 
 _WORD = r"[\p{L}\p{N}]+"
 _BOUNDARIES = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"[.!?]\s")
-_CATALOGUE = "array<struct<license string, strictness int, bigrams array<string>>>"
+_CATALOGUE = (
+    "array<struct<license string, strictness int, bigrams array<string>, "
+    "opening array<string>, n_words int>>"
+)
+# A template of so many words is a long wording, and its first few are its opening.
+_LONG_WORDS, _OPENING_WORDS = 20, 4
 _ROUNDING = 1e-9
 
 
@@ -48,18 +55,18 @@ def scan_licenses(
     if not 0 < min_dice <= 1:
         raise InputError(f"min_dice must be above 0 and at most 1, not {min_dice}")
     least_ratio = min_dice / (2 - min_dice) - _ROUNDING
-    bigrams = [_template_bigrams(template) for template in templates]
-    keys = sorted({pair for pairs in bigrams for pair in _key_bigrams(pairs, least_ratio)})
+    wordings = [_template_words(template) for template in templates]
+    keys = sorted({pair for words in wordings for pair in _key_bigrams(words, least_ratio)})
     starts_one = one_of("word", dict.fromkeys(first for first, _ in keys))
     is_one = one_of("word || ' ' || get(words, at + 1)", map(" ".join, keys))
     has_key = f"size(filter(words, (word, at) -> {starts_one} AND {is_one})) > 0"
 
     splits = (f"split(text, {literal(boundary)})" for boundary in _BOUNDARIES)
-    parts = f"array_distinct({concat_all(['array(text)', *splits])})"
+    parts = f"array_distinct({concat_all(['array(text)', *splits, _stretches(wordings)])})"
     closest = f"IF({has_key}, {_closest_template('words', least_ratio)}, NULL)"
     compared = f"transform({parts}, part -> {let('words', _words('part'), closest)})"
     hits = f"filter({compared}, hit -> hit.dice >= {literal(float(min_dice))})"
-    texts = docs.select("doc_id", "text", _catalogue(templates, bigrams).alias("catalogue"))
+    texts = docs.select("doc_id", "text", _catalogue(templates, wordings).alias("catalogue"))
     is_promising = let("words", _words("text"), has_key)
     scanned = derive_once(texts, hits=f"IF({is_promising}, {hits}, array())")
     return scanned.selectExpr(
@@ -75,27 +82,41 @@ def _words(text: str) -> str:
     return f"regexp_extract_all(replace(lower({text}), 'licence', 'license'), {literal(_WORD)}, 0)"
 
 
-def _template_bigrams(template: Template) -> set[tuple[str, str]]:
+def _template_words(template: Template) -> list[str]:
     words = regex.findall(_WORD, template.text.lower().replace("licence", "license"))
     if len(words) < 2 or template.terms not in TERMS:
         raise InputError(f"The template of {template.license} needs two words and known terms")
-    return set(pairwise(words))
+    return words
 
 
-def _key_bigrams(bigrams: set[tuple[str, str]], least_ratio: float) -> list[tuple[str, str]]:
+def _key_bigrams(words: list[str], least_ratio: float) -> list[tuple[str, str]]:
     """A template's longest bigrams, so many that the others are too few for a match."""
+    bigrams = set(pairwise(words))
     needed = math.ceil(least_ratio * len(bigrams))
     return sorted(bigrams, key=lambda pair: (len("".join(pair)), pair))[max(needed - 1, 0) :]
 
 
-def _catalogue(templates: Sequence[Template], bigrams: Sequence[set]) -> Column:
+def _stretches(wordings: Sequence[list[str]]) -> str:
+    """From each place where a long wording opens in the text, as many words as it has."""
+    first_words = sorted({words[0] for words in wordings if len(words) >= _LONG_WORDS})
+    if not first_words:
+        return "array()"
+    opened = f"filter(catalogue, known -> known.opening = slice(words, at + 1, {_OPENING_WORDS}))"
+    cut = f"transform({opened}, known -> array_join(slice(words, at + 1, known.n_words), ' '))"
+    here = f"IF({one_of('word', first_words)}, {cut}, array())"
+    return let("words", _words("text"), f"flatten(transform(words, (word, at) -> {here}))")
+
+
+def _catalogue(templates: Sequence[Template], wordings: Sequence[list[str]]) -> Column:
     entries = [
         {
             "license": template.license,
             "strictness": TERMS.index(template.terms),
-            "bigrams": sorted(map(" ".join, pairs)),
+            "bigrams": sorted(set(map(" ".join, pairwise(words)))),
+            "opening": words[:_OPENING_WORDS] if len(words) >= _LONG_WORDS else None,
+            "n_words": len(words),
         }
-        for template, pairs in zip(templates, bigrams, strict=True)
+        for template, words in zip(templates, wordings, strict=True)
     ]
     if len(text := json.dumps(entries)) > BROADCAST_LIMIT_BYTES:
         raise InputError("The templates are too large for one scan; scan with a part at a time")

@@ -32,6 +32,7 @@ from channelbook.llm.arrays import (
 )
 from channelbook.llm.compact_windows import Shingles, signature_runs, subsequence_starts
 from channelbook.llm.corpus import rewrite_texts, row_key, store
+from channelbook.llm.salting import join_salted
 from channelbook.llm.texts import WHOLE_TEXT, map_records, record_slices
 from channelbook.operators.frames import aggregate, derive, over
 from channelbook.operators.lookups import broadcast_if_small
@@ -187,8 +188,8 @@ def _merge_overlapping(links: DataFrame, pair: list[str]) -> DataFrame:
 def _with_excerpts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     """Add the ``text`` and ``source_text`` that each candidate spans, and their texts' hashes.
 
-    Texts are joined block by block. So a short excerpt never costs as much as its whole document,
-    and a long text that very many others quote is spread over tasks.
+    Texts are joined block by block, so a short excerpt never costs as much as its whole document.
+    A block that very many others quote is copied to several tasks.
     """
     in_blocks = f"regexp_extract_all(text, '(?s).{{1,{_BLOCK_CHARS}}}', 0)"
     cut = f"IF(octet_length(text) > {_BLOCK_CHARS}, {in_blocks}, array(text))"
@@ -201,7 +202,7 @@ def _with_excerpts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     origin = f"block * {_BLOCK_CHARS}"
     piece = f"substring(left(text, high - {origin}), greatest(low - {origin}, 0) + 1) AS piece"
     excerpts = aggregate(
-        requests.join(blocks, ["owner", "block"]),
+        join_salted(requests, blocks, ["owner", "block"]),
         candidates.columns,
         pieces=f"sort_array(collect_set(struct(is_source, text_hash, block, {piece})))",
     )

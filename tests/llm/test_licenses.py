@@ -11,15 +11,30 @@ from channelbook.llm import jobs
 from channelbook.llm.corpus import read_table
 from channelbook.llm.license_templates import STANDARD_TEXTS, TEMPLATES, TERMS, Template
 from channelbook.llm.licenses import scan_licenses
-from tests.llm.documents import LONG_TEXT, ODD_ROWS, PROSE, by_id, numbered
+from tests.llm.documents import LONG_TEXT, ODD_ROWS, PROSE, babble, by_id, numbered
 from tests.support import physical_plan
 
 
+def normalised(text):
+    return regex.findall(r"[\p{L}\p{N}]+", text.lower())
+
+
 def bigrams(text):
-    return set(pairwise(regex.findall(r"[\p{L}\p{N}]+", text.lower())))
+    return set(pairwise(normalised(text)))
 
 
 KNOWN = [(bigrams(item.text), TERMS.index(item.terms), item.license) for item in TEMPLATES]
+LONG_WORDINGS = [words for item in TEMPLATES if len(words := normalised(item.text)) >= 20]
+
+
+def stretches(text):
+    words = normalised(text)
+    return {
+        " ".join(words[at : at + len(wording)])
+        for wording in LONG_WORDINGS
+        for at in range(len(words))
+        if words[at : at + 4] == wording[:4]
+    }
 
 
 def plain_scan(text, min_dice=0.8):
@@ -27,7 +42,7 @@ def plain_scan(text, min_dice=0.8):
     parts = {text, *(part for boundary in boundaries for part in regex.split(boundary, text))}
     closest = (
         max((2 * len(own & known) / (len(own) + len(known)), *names) for known, *names in KNOWN)
-        for own in map(bigrams, parts)
+        for own in map(bigrams, parts | stretches(text))
     )
     hits = [hit for hit in closest if hit[0] >= min_dice]
     dice, _, best = max(hits, default=(0, None, None))
@@ -64,6 +79,29 @@ def test_licences_as_they_appear_in_files(spark):
     assert [row.license for row in rows] == list(texts)
 
 
+def test_a_licence_of_several_paragraphs_amid_other_text(spark):
+    names = ["MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause"]
+    comments = (STANDARD_TEXTS[name].replace("\n", "\n * ") for name in names)
+    texts = [f"{babble(300, 1)}\n/* {comment}\n */\n{babble(900, 2)}" for comment in comments]
+    texts.append(f"Permission is hereby granted to leave early. {babble(300, 3)}")
+    rows = by_id(scan_licenses(numbered(spark, texts)))
+    assert [row[1:4] for row in rows] == [*((name, 1.0, [name]) for name in names), (None, 0, [])]
+
+
+def test_further_templates_from_a_folder(spark, tmp_path):
+    # The licence is made up for the test.
+    wording, folder = babble(3000, 4), tmp_path / "templates"
+    texts = [f"{PROSE} {wording} {babble(3000, 5)}", STANDARD_TEXTS["MIT"], PROSE]
+    numbered(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    with pytest.raises(InputError, match="no .txt file"):
+        jobs.license_scan(spark, str(tmp_path), str(folder))
+    (folder / "copyleft").mkdir(parents=True)
+    (folder / "copyleft" / "House-1.0.txt").write_text(wording)
+    rows = by_id(jobs.license_scan(spark, str(tmp_path), str(folder)))
+    expected = [("House-1.0", "copyleft"), ("MIT", "permissive"), (None, None)]
+    assert [(row.license, row.terms) for row in rows] == expected
+
+
 def test_ties_and_terms_go_to_the_stricter_licence(spark):
     text = "Released under the MIT License.\nLicensed under CC BY-NC 4.0."
     assert scan_licenses(numbered(spark, [text])).first()[1:] == (
