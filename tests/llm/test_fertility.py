@@ -11,13 +11,21 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from channelbook.llm import jobs
+from channelbook.errors import InputError
+from channelbook.llm import fertility, jobs
 from channelbook.llm.corpus import read_table, vocabulary_file
-from channelbook.llm.fertility import BANDS, PIECE_FILE, Bands, drop_low_quality, judge_quality
+from channelbook.llm.fertility import (
+    BANDS,
+    PIECE_FILE,
+    Bands,
+    drop_low_quality,
+    fit_bands,
+    judge_quality,
+)
 from channelbook.llm.text_statistics import base_counts
 from channelbook.llm.texts import Words
 from channelbook.operators.frames import aggregate
-from tests.llm.documents import ODD_ROWS, PROSE, by_id, corpus, numbered, words_of
+from tests.llm.documents import ODD_ROWS, PROSE, babble, by_id, corpus, numbered, words_of
 from tests.support import physical_plan
 
 FRAGMENTS = ["a ", "b ", "é", "#", "\n", "\r", "a " * 8]
@@ -125,3 +133,26 @@ def test_good_sample_documents_stay_and_most_junk_goes(spark, larger_dir):
     kept = dict(aggregate(labelled, ["quality"], share="avg(int(kept))").collect())
     assert kept[1] > 0.99
     assert kept[0] < 0.3
+
+
+def test_bands_fitted_to_english_reject_invented_words(spark, tmp_path):
+    draw = random.Random(0)
+    english = [" ".join(draw.sample(PROSE.split(), 45)) for _ in range(330)]
+    trusted, given = tmp_path / "trusted", tmp_path / "given"
+    numbered(spark, english[30:]).write.parquet(f"{trusted}/documents.parquet")
+    numbered(spark, [*english[:30], babble(45, 1)]).write.parquet(f"{given}/documents.parquet")
+    assert all(row.kept for row in jobs.quality_rules(spark, given).collect())
+    judged = by_id(jobs.quality_rules(spark, given, trusted_dir=str(trusted)))
+    assert [row.reason for row in judged] == [None] * 30 + ["short_tokens"]
+
+
+def test_fitting_bands_to_odd_rows(spark, odd_docs, no_docs, monkeypatch):
+    fitted = fit_bands(odd_docs, tail=0, margin=0, min_documents=1)
+    sound = judge_quality(odd_docs).where("NOT base_failed").collect()
+    chars, fallback, entropy = zip(*(row[-3:] for row in sound), strict=True)
+    extremes = (min(chars), max(chars), max(fallback), min(entropy), max(entropy))
+    assert fitted == {**BANDS, ("Latin", "en"): pytest.approx(extremes, abs=0.0101)}
+    assert fit_bands(no_docs) == BANDS
+    monkeypatch.setattr(fertility, "MAX_FITTED_BANDS", 0)
+    with pytest.raises(InputError, match="min_documents"):
+        fit_bands(numbered(spark, [PROSE]), min_documents=1)
