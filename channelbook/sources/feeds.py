@@ -4,11 +4,12 @@ from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from channelbook.errors import InputError
-from channelbook.functions.sql import literal
+from channelbook.functions.sql import first_match, literal
 from channelbook.sources.readers import (
     CSV_DIALECT,
     STRICT_CSV,
@@ -41,13 +42,23 @@ class Feed:
 
 CATCH_UP = Feed()
 
+# By type, a value that no export holds. It stands in for a column that a Parquet file lacks.
+_ABSENT_MARKS = {
+    "string": "'<no such column in this file>'",
+    "bigint": "-9223372036854775783L",
+    "double": "-1.23456789E308D",
+    "date": "DATE'9876-05-04'",
+    "timestamp_ntz": "TIMESTAMP_NTZ'9876-05-04 03:02:01'",
+}
+
 
 def follow(
     spark: SparkSession, path: str, schema: Schema, feed: Feed, optional: Collection[str] = ()
 ) -> Part:
     """Stream Parquet with the fixed schema, or CSV as text under the header of its first files.
 
-    The files that have arrived so far are checked before the stream starts.
+    The files that have arrived so far are checked before the stream starts. A later one that lacks
+    a column stops the stream and is named.
     """
     parent, entry = path.rsplit("/", 1)
     # As a pattern, the name matches a single file as well as a folder of them.
@@ -57,8 +68,24 @@ def follow(
         reader = reader.option("maxFilesPerTrigger", feed.files_per_batch)
     if entry.endswith(".csv"):
         return _follow_csv(reader, pattern, csv_parts(spark, path))
-    _check_columns(spark, path, [name for name in schema if name not in optional])
-    return Part(reader.schema(ddl(schema)).parquet(pattern), path)
+    needed = [name for name in schema if name not in optional]
+    _check_columns(spark, path, needed)
+    return Part(_follow_parquet(reader, pattern, schema, needed), path)
+
+
+def _follow_parquet(
+    reader: DataStreamReader, pattern: str, schema: Schema, needed: list[str]
+) -> DataFrame:
+    """Spark fills a column that a file lacks with its default, which tells it from a null one."""
+    marks = {name: _ABSENT_MARKS[schema[name]] for name in needed if schema[name] in _ABSENT_MARKS}
+    layout = StructType.fromDDL(ddl(schema))
+    for name, mark in marks.items():
+        layout[name].metadata = {"EXISTS_DEFAULT": mark}
+    rules = ((f"{quoted(name)} = {mark}", literal(name)) for name, mark in marks.items())
+    absent = first_match(rules)
+    failure = f"raise_error(_metadata.file_path || ' lacks the column ' || {absent})"
+    rows = reader.schema(layout).parquet(pattern)
+    return rows.where(f"IF({absent} IS NULL, true, {failure} IS NULL)")
 
 
 def _follow_csv(reader: DataStreamReader, pattern: str, arrived: list[Part]) -> Part:
@@ -77,7 +104,7 @@ def _follow_csv(reader: DataStreamReader, pattern: str, arrived: list[Part]) ->
 
 
 def _check_columns(spark: SparkSession, path: str, needed: list[str]) -> None:
-    """Under a fixed schema an absent column reads as null, so check the files there are so far."""
+    """Check the footers of the files that have arrived so far."""
     try:
         parts = parquet_parts(spark, path)
     except AnalysisException as error:

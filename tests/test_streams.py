@@ -5,6 +5,7 @@ from collections import defaultdict
 from datetime import datetime, timedelta
 from itertools import accumulate, product
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,6 +16,7 @@ from channelbook.plans import attribution, forecasts, streams
 from channelbook.plans.shop import Shop
 from channelbook.settings.verticals import VERTICALS
 from channelbook.sources.feeds import Feed
+from channelbook.sources.inputs import Inputs
 from channelbook.streaming import code_bursts, projections
 from channelbook.streaming.facts import summarize_deliveries
 from channelbook.streaming.running import start
@@ -248,6 +250,31 @@ def test_arriving_files_must_have_the_columns(spark, empty_dir, tmp_path):
         streams.stream_code_bursts(spark, empty_dir, feed=Feed(str(tmp_path)))
 
 
+@pytest.mark.parametrize(
+    ("name", "column"),
+    [
+        ("bus_bookings", "discount_code"),
+        ("bus_bookings", "pay_at"),
+        ("sales_history", "market_id"),
+        ("sales_history", "sale_date"),
+        ("sales_history", "units"),
+    ],
+)
+def test_a_later_file_without_a_column_stops_the_stream(spark, tmp_path, name, column):
+    folder, empty = tmp_path / f"{name}.parquet", arrow_table(name, [])
+    folder.mkdir()
+    all_null = pa.Table.from_pylist([{}], empty.schema)
+    pq.write_table(all_null, folder / "first.parquet")
+    inputs = Inputs(spark, str(tmp_path), Feed())
+    is_export = name == "bus_bookings"
+    rows = inputs.order_export(VERTICALS["bus"]) if is_export else inputs.sales_history()
+    writer = rows.writeStream.format("noop")
+    start(writer, f"{tmp_path}/output", None).awaitTermination()
+    pq.write_table(all_null.drop_columns([column]), folder / "later.parquet")
+    with pytest.raises(StreamingQueryException, match=f"later.parquet lacks the column {column}"):
+        start(writer, f"{tmp_path}/output", None).awaitTermination()
+
+
 def test_a_running_stream_picks_up_new_files(spark, empty_dir, tmp_path):
     folder = tmp_path / "train_tickets.parquet"
     folder.mkdir()
