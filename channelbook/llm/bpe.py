@@ -1,293 +1,40 @@
-"""Byte-pair encoding by speculation and verification.
+"""Byte-pair encoding and decoding of documents.
 
-Merging pairs one at a time is sequential work. But a row of tokens is a word's BPE encoding exactly
-if each token encodes to itself and no merge reaches across the boundary of two neighbours (Berglund
-and van der Merwe, 2023). So a greedy longest match proposes tokens for all words at once, every
-adjacent pair is tested at once, and only the words with a failing pair are merged exactly.
-
-Encoding and decoding are projections: neither shuffles.
+A vocabulary cuts texts into words, and its merge table encodes them by speculation and
+verification. Both travel with the tasks. Encoding and decoding are projections: neither shuffles.
 """
 
-import heapq
-import json
-import re
-from collections.abc import Callable, Iterator
-from itertools import pairwise
-from pathlib import Path
+from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from channelbook.errors import InputError
-from channelbook.llm.arrays import Ragged, offsets_of, owners_of
+from channelbook.llm.arrays import Ragged, offsets_of
 from channelbook.llm.corpus import vocabulary_file
 from channelbook.llm.texts import (
     SLICE_BYTES,
     SLICE_ROWS,
     Slices,
-    Words,
     as_struct,
     slice_bounds,
-    text_slices,
-    tokenize,
     transform_texts,
-    utf8_bytes,
 )
+from channelbook.llm.vocabularies import Vocabulary, read_vocabulary
 
 WORD_BPE_FILE = "word_bpe_49k.json"
+BYTE_BPE_FILE = "byte_bpe_50k.json"
 
-_NORMALIZERS = [
-    {"type": "NFC"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-    {"type": "Lowercase"},
-]
-# Printable Latin characters, which every Unicode version normalises and classifies alike.
-_PLAIN_LATIN = "!-~¡-į"
-_BLOCK_BYTES = 2**18
-# Longer words are merged with a heap, since merging by rows of a matrix is quadratic in the length.
-_MATRIX_SYMBOLS = 64
-
-
-def _byte_alphabet() -> dict[str, int]:
-    """The byte that each character of a byte-level vocabulary stands for."""
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [byte for byte in range(256) if byte not in visible]
-    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
-
-
-class Vocabulary:
-    """A lower-casing byte-level BPE vocabulary with word ends, from a ``tokenizers`` JSON file."""
-
-    def __init__(self, path: Path | str) -> None:
-        spec = json.loads(Path(path).read_text(encoding="utf-8"))
-        model, ids = spec["model"], spec["model"].get("vocab")
-        self.word_end = model.get("end_of_word_suffix")
-        if not self.word_end or (spec["normalizer"] or {}).get("normalizers") != _NORMALIZERS:
-            raise InputError(f"{path} is not a lower-casing BPE vocabulary with word ends")
-        self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        self._part_pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self._front_end = json.dumps(spec | {"model": model | {"vocab": {}, "merges": []}})
-        self.tokens = sorted(ids | self.special, key=(ids | self.special).get)
-        self._byte_of = _byte_alphabet()
-        letters = sorted(self._byte_of, key=self._byte_of.get)
-        self._inner_byte = np.array([ids[letter] for letter in letters])
-        self._last_byte = np.array([ids[letter + self.word_end] for letter in letters])
-        self._index_merges(np.array([(ids[a], ids[b], ids[a + b]) for a, b in model["merges"]]))
-        self._build_trie()
-
-    def __len__(self) -> int:
-        return len(self.tokens)
-
-    def _index_merges(self, merges: np.ndarray) -> None:
-        left, right, self._merged = merges.T
-        ranks = np.arange(len(merges))
-        self._pairs = pd.Index(left * len(self) + right)
-        self._left, self._right, self._born = np.full((3, len(self)), -1)
-        self._left[self._merged], self._right[self._merged] = left, right
-        self._born[self._merged] = ranks
-        parts_first = np.maximum(self._born[left], self._born[right]) < ranks
-        if not (parts_first & (self._born[self._merged] == ranks)).all():
-            raise InputError("Each token must come from one merge, later than those of its parts")
-
-    def _build_trie(self) -> None:
-        """Index by their bytes the tokens that encode to themselves; no other can ever occur."""
-        made, size = self._merged, len(self)
-        whole = made[self._stay_apart(self._left[made], self._right[made], self._born[made])]
-        symbols = [*self._inner_byte.tolist(), *self._last_byte.tolist()]
-        spelling = {symbol: (symbol,) for symbol in symbols}
-        for token, left, right in np.c_[whole, self._left[whole], self._right[whole]].tolist():
-            if left in spelling and right in spelling:
-                spelling[token] = spelling[left] + spelling[right]
-        edges, ends = {}, []
-        for symbols in spelling.values():
-            node = 0
-            for symbol in symbols:
-                node = edges.setdefault(node * size + symbol, len(edges) + 1)
-            ends.append(node)
-        self._edges = pd.Index(np.fromiter(edges, np.int64))
-        self._token_at = np.full(len(edges) + 1, -1)
-        self._token_at[ends] = list(spelling)
-
-    def encode_words(self, words: pa.Array) -> Ragged:
-        """The token ids of each word. No token spans white space, so a text's are its words'."""
-        parts = Words(self._pre_tokenize(words))
-        blocks = text_slices(parts.distinct, _BLOCK_BYTES)
-        tokens = Ragged.concat([self.speculate_and_verify(self.symbols(part)) for part in blocks])
-        special = pc.is_in(parts.distinct, pa.array(self.special, pa.string()))
-        ids = [[self.special[name]] for name in parts.distinct.filter(special).to_pylist()]
-        tokens = tokens.replace(np.flatnonzero(special), Ragged.from_lists(ids))
-        return tokens.take(parts.ids).joined(parts.offsets)
-
-    def _pre_tokenize(self, words: pa.Array) -> pa.Array:
-        """Normalise words and put spaces between their letters, digits and punctuation."""
-        special = "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or " "
-        front_end = Tokenizer.from_str(self._front_end)
-
-        def spaced(stretch: str) -> str:
-            if stretch in self.special:
-                return stretch
-            text = front_end.normalizer.normalize_str(stretch)
-            parts = front_end.pre_tokenizer.pre_tokenize_str(text)
-            return " ".join(text[start:end] for _, (start, end) in parts)
-
-        lowered = pc.utf8_lower(words)
-        mixed = pc.invert(pc.utf8_is_alpha(lowered))
-        cut = pc.replace_substring_regex(lowered.filter(mixed), self._part_pattern, r"\0 ")
-        unusual = pc.match_substring_regex(words, f"[^{_PLAIN_LATIN}]|{special}")
-        stretches = map(re.compile(f"({special})").split, words.filter(unusual).to_pylist())
-        careful = pa.array([" ".join(map(spaced, word)) for word in stretches], pa.string())
-        return pc.replace_with_mask(pc.replace_with_mask(lowered, mixed, cut), unusual, careful)
-
-    def speculate_and_verify(self, symbols: Ragged) -> Ragged:
-        """The BPE encoding of each word of symbols."""
-        proposed = self.propose(symbols)
-        failing = self.failing_words(proposed)
-        return proposed.replace(failing, self.merge_exactly(symbols.take(failing)))
-
-    def symbols(self, words: pa.Array) -> Ragged:
-        """Each non-empty word as one token per byte, the last of which marks the word's end."""
-        data = utf8_bytes(words)
-        symbols, last = self._inner_byte[data.values], data.offsets[1:] - 1
-        symbols[last] = self._last_byte[data.values[last]]
-        return Ragged(symbols, data.offsets)
-
-    def propose(self, symbols: Ragged) -> Ragged:
-        """Cut each word by taking the longest token again and again."""
-        size = len(symbols.values)
-        longest, jump = symbols.values.copy(), np.minimum(np.arange(size + 1) + 1, size)
-        starts, nodes, depth = np.arange(size), np.zeros(size, dtype=np.int64), 0
-        while len(starts):
-            nodes = self._edges.get_indexer(nodes * len(self) + symbols.values[starts + depth]) + 1
-            depth += 1
-            tokens = self._token_at[nodes]
-            matched = starts[tokens >= 0]
-            longest[matched], jump[matched] = tokens[tokens >= 0], matched + depth
-            going = (nodes > 0) & (starts + depth < size)
-            starts, nodes = starts[going], nodes[going]
-
-        # Doubling the jumps reaches all cuts of even a very long word in a few steps.
-        is_cut = np.zeros(size + 1, dtype=bool)
-        is_cut[symbols.offsets] = True
-        while not is_cut[reached := jump[is_cut]].all():
-            is_cut[reached], jump = True, jump[jump]
-        cuts = np.flatnonzero(is_cut[:size])
-        return Ragged(longest[cuts], np.searchsorted(cuts, symbols.offsets))
 
-    def failing_words(self, proposed: Ragged) -> np.ndarray:
-        """The words in which two neighbouring tokens are not compatible."""
-        words = owners_of(proposed.lengths)
-        pairs = np.flatnonzero(words[1:] == words[:-1])
-        forever = np.full(len(pairs), len(self._pairs))
-        compatible = self._stay_apart(proposed.values[pairs], proposed.values[pairs + 1], forever)
-        return np.unique(words[pairs[~compatible]])
-
-    def _stay_apart(self, left: np.ndarray, right: np.ndarray, until: np.ndarray) -> np.ndarray:
-        """Whether no merge ranked before ``until`` reaches across each pair's boundary.
-
-        The two tokens are unmerged, latest merge first. At each step, the parts that touch must
-        have no merge that would have come before the one just undone. Ties go to the leftmost.
-        """
-        apart, rows = np.ones(len(left), dtype=bool), np.arange(len(left))
-        while len(rows):
-            apart[rows] = self._ranks(left, right) >= until
-            going = apart[rows] & (np.maximum(self._born[left], self._born[right]) >= 0)
-            rows, left, right = rows[going], left[going], right[going]
-            undo_left = self._born[left] > self._born[right]
-            until = np.where(undo_left, self._born[left], self._born[right] + 1)
-            left = np.where(undo_left, self._right[left], left)
-            right = np.where(undo_left, right, self._left[right])
-        return apart
-
-    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The rank of each pair's merge; one beyond the last for a pair that has none."""
-        found = self._pairs.get_indexer((left * len(self) + right).ravel()).reshape(left.shape)
-        return np.where(found < 0, len(self._pairs), found)
-
-    def merge_exactly(self, symbols: Ragged) -> Ragged:
-        """In each word, apply the best-ranked merge, leftmost first, until none is left.
-
-        Words of one length are the rows of a matrix. After a merge they join the next shorter.
-        """
-        lengths = symbols.lengths
-        places = [np.flatnonzero(lengths > _MATRIX_SYMBOLS)]
-        results = [self._merge_by_heap(symbols.take(places[0]))]
-        widest = min(lengths.max(initial=0), _MATRIX_SYMBOLS)
-        words, (tokens, ranks) = np.empty(0, np.int64), np.empty((2, 0, widest), np.int64)
-        for width in range(widest, 0, -1):
-            joining = np.flatnonzero(lengths == width)
-            fresh = symbols.take(joining).values.reshape(-1, width)
-            # A word's last token never merges to its right, so a row's pairs may wrap around.
-            ranks = np.vstack([ranks, self._ranks(fresh, np.roll(fresh, -1, axis=1))])
-            words, tokens = np.append(words, joining), np.vstack([tokens, fresh])
-            done = ranks.min(axis=1) == len(self._pairs)
-            places.append(words[done])
-            results.append(Ragged(tokens[done].ravel(), width * np.arange(done.sum() + 1)))
-            if width > 1:
-                words, (tokens, ranks) = words[~done], self._merge_best(tokens[~done], ranks[~done])
-        return Ragged.concat(results).take(np.argsort(np.concatenate(places)))
-
-    def _merge_best(self, tokens: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        rows, best, width = np.arange(len(tokens)), ranks.argmin(axis=1), tokens.shape[1] - 1
-        merged = self._merged[ranks[rows, best]]
-        stays = np.arange(width + 1) != best[:, None]
-        tokens, ranks = tokens[stays].reshape(-1, width), ranks[stays].reshape(-1, width)
-        tokens[rows, best] = merged
-        ranks[rows, best - 1] = self._ranks(tokens[rows, best - 1], merged)
-        ranks[rows, best] = self._ranks(merged, tokens[rows, (best + 1) % width])
-        return tokens, ranks
-
-    def _merge_by_heap(self, words: Ragged) -> Ragged:
-        pairs = self._pairs.tolist() if len(words.values) else []
-        rank_of, size = {pair: rank for rank, pair in enumerate(pairs)}.get, len(self)
-
-        def merge(tokens: list) -> list[int]:
-            end = len(tokens)
-            after, before = list(range(1, end + 1)), list(range(-1, end))
-            ranks = [*(rank_of(a * size + b) for a, b in pairwise(tokens)), None]
-            queue = sorted((rank, at) for at, rank in enumerate(ranks) if rank is not None)
-            while queue:
-                rank, at = heapq.heappop(queue)
-                if ranks[at] != rank:
-                    continue
-                absorbed = after[at]
-                tokens[at], tokens[absorbed], ranks[absorbed] = int(self._merged[rank]), None, None
-                after[at], before[after[absorbed]], ranks[at] = after[absorbed], at, None
-                for place in (before[at], at):
-                    if place >= 0 and after[place] < end:
-                        ranks[place] = rank = rank_of(tokens[place] * size + tokens[after[place]])
-                        if rank is not None:
-                            heapq.heappush(queue, (rank, place))
-            return [token for token in tokens if token is not None]
-
-        return Ragged.from_lists(list(map(merge, words.to_arrow().to_pylist())))
-
-    def speller(self, readable: bool) -> Callable[[Ragged], pa.Array]:
-        """A function from sequences of ids to the bytes of their texts; see ``decode``."""
-
-        def as_text(token: str) -> bytes:
-            stem = token.removesuffix(self.word_end)
-            ends_word = stem != token or token in self.special
-            return bytes(map(self._byte_of.get, stem)) + b" " * ends_word
-
-        spellings = pa.array(map(as_text if readable else str.encode, self.tokens), pa.binary())
-
-        def spell(ids: Ragged) -> pa.Array:
-            known = (ids.values >= 0) & (ids.values < len(spellings))
-            offsets = pa.array(offsets_of(known)[ids.offsets], pa.int32())
-            tokens = pa.ListArray.from_arrays(offsets, spellings.take(ids.values[known]))
-            return pc.binary_join(tokens, b"" if readable else b" ")
-
-        return spell
+def word_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
+    """The lower-casing vocabulary with which the jobs encode and pack by default."""
+    return read_vocabulary(vocabulary_file(WORD_BPE_FILE, tokenizer_dir))
 
 
-def word_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
-    """The vocabulary with which the jobs encode and pack."""
-    return Vocabulary(vocabulary_file(WORD_BPE_FILE, tokenizer_dir))
+def byte_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
+    """A vocabulary that loses nothing of a text."""
+    return read_vocabulary(vocabulary_file(BYTE_BPE_FILE, tokenizer_dir))
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -298,7 +45,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
 
     def transform(slices: Slices) -> Slices:
-        for _, tokens in tokenize(slices, vocabulary.encode_words):
+        for tokens in vocabulary.encode_slices(slices):
             yield tokens.to_arrow()
 
     return docs.select("doc_id", transform_texts(transform, "array<int>").alias("ids"))
@@ -307,8 +54,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def decode(ids: str, vocabulary: Vocabulary, readable: bool = False) -> Column:
     """The text of a column of token ids. Null and unknown ids are skipped; null gives ``''``.
 
-    By default this is what the ``tokenizers`` library gives for a vocabulary without a decoder:
-    the tokens' own spellings, joined by spaces. With ``readable`` it is the normalised text, with
+    By default this is what the ``tokenizers`` library gives. For a byte vocabulary that is the very
+    text, with U+FFFD for a character that the ids hold only in part. For a word vocabulary it is
+    the tokens' own spellings, joined by spaces; with ``readable`` it is the normalised text, with
     a space between words, which encodes to the same ids again.
     """
     spell = vocabulary.speller(readable)
@@ -320,8 +68,7 @@ def decode(ids: str, vocabulary: Vocabulary, readable: bool = False) -> Column:
                 values = batch[rows].flatten().fill_null(-1).to_numpy()
                 yield spell(Ragged(values, offsets_of(lengths[rows])))
 
-    text = F.arrow_udf(over_slices, "binary")(ids).cast("string")
-    return F.rtrim(F.make_valid_utf8(text)) if readable else text
+    return F.make_valid_utf8(F.arrow_udf(over_slices, "binary")(ids).cast("string"))
 
 
 def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -332,7 +79,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def transform(slices: Slices) -> Slices:
         spell = vocabulary.speller(readable=False)
-        for _, tokens in tokenize(slices, vocabulary.encode_words):
+        for tokens in vocabulary.encode_slices(slices):
             yield as_struct({"ids": tokens.to_arrow(), "decoded": spell(tokens).cast(pa.string())})
 
     both = transform_texts(transform, "ids array<int>, decoded string").alias("both")

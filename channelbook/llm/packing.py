@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from channelbook.errors import InputError, require_at_least
 from channelbook.functions.sql import first_match, literal
 from channelbook.llm.arrays import Ragged, offsets_of, owners_of, ranges
-from channelbook.llm.bpe import Vocabulary
 from channelbook.llm.corpus import store
 from channelbook.llm.texts import (
     SLICE_ROWS,
@@ -28,10 +27,10 @@ from channelbook.llm.texts import (
     as_struct,
     from_bytes,
     slice_bounds,
-    tokenize,
     transform_texts,
     utf8_bytes,
 )
+from channelbook.llm.vocabularies import Vocabulary
 from channelbook.operators.frames import aggregate, derive, over
 
 # Credit is counted in this fraction of a token, so that deficits are exact integers.
@@ -156,7 +155,7 @@ def assemble_sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -
 
 def _tokenize(docs: DataFrame, vocabulary: Vocabulary, end_id: int, id_type: np.dtype) -> DataFrame:
     def transform(slices: Slices) -> Slices:
-        for _, tokens in tokenize(slices, vocabulary.encode_words):
+        for tokens in vocabulary.encode_slices(slices):
             values = np.insert(tokens.values.astype(id_type), tokens.offsets[1:], end_id)
             ended = Ragged(values, offsets_of(tokens.lengths + 1))
             yield as_struct({"doc_tokens": ended.lengths, "ids": from_bytes(ended, pa.binary())})

@@ -1,27 +1,37 @@
 """Speculative BPE against the ``tokenizers`` library."""
 
 import hashlib
+import json
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from channelbook.errors import InputError
 from channelbook.llm import bpe, jobs
 from channelbook.llm.corpus import read_table, vocabulary_file
-from channelbook.llm.texts import tokenize
+from channelbook.llm.vocabularies import read_vocabulary
 from tests.llm.documents import ODD_ROWS, PROSE, babble, by_id, numbered
 from tests.support import physical_plan, table
 
 FRAGMENTS = [*"aeinst!.'1 \n", "'s", "'ll", "é", "e\u0301", "İ", "Σ", "ß", "\u00a0", "\x85", "\x1c"]
 FRAGMENTS += ["½", "漢", "😀", "\u1100", "\u1161"]
 FRAGMENTS += ["<|endoftext|>", "<|ENDOFTEXT|>", "<|start", "oftext|>"]
+FRAGMENTS += ["  ", "\t", "\r\n", "\u2003", "\u3000", " the", "The"]
+
+
+@pytest.fixture(scope="module", params=[bpe.WORD_BPE_FILE, bpe.BYTE_BPE_FILE])
+def either_kind(request):
+    """A vocabulary of each kind, with the library's reading of the same file."""
+    path = vocabulary_file(request.param)
+    return read_vocabulary(path), Tokenizer.from_file(str(path))
 
 
 def encode_here(vocabulary, texts):
-    ((_, tokens),) = tokenize(iter([pa.array(texts, pa.string())]), vocabulary.encode_words)
+    (tokens,) = vocabulary.encode_slices(iter([pa.array(texts, pa.string())]))
     return tokens.to_arrow().to_pylist()
 
 
@@ -31,16 +41,19 @@ def expected_ids(library, texts):
 
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
-def test_any_text_gets_the_librarys_ids(vocabulary, library, texts):
+def test_any_text_gets_the_librarys_ids(either_kind, texts):
+    vocabulary, library = either_kind
     assert encode_here(vocabulary, texts) == expected_ids(library, texts)
 
 
-def test_every_latin_character_is_classified_as_by_the_library(vocabulary, library):
+def test_every_latin_character_is_classified_as_by_the_library(either_kind):
+    vocabulary, library = either_kind
     texts = [f"a{char}b {char}{char} 1{char}! '{char}" for char in map(chr, range(0x400))]
     assert encode_here(vocabulary, texts) == expected_ids(library, texts)
 
 
-def test_tied_merges_and_very_long_words(vocabulary, library):
+def test_tied_merges_and_very_long_words(either_kind):
+    vocabulary, library = either_kind
     texts = [unit * count for unit in ("a", "!", "ha", "😂", "-") for count in range(1, 80)]
     texts += [babble(5000, 2).replace(" ", ""), "o" * 30_001]
     assert encode_here(vocabulary, texts) == expected_ids(library, texts)
@@ -49,14 +62,15 @@ def test_tied_merges_and_very_long_words(vocabulary, library):
 def test_verification_fails_exactly_the_wrong_proposals(vocabulary, library):
     words = sorted(set(babble(3000, 3).split() + PROSE.lower().replace("'", "").split()))
     words = [word.strip(".,") for word in words]
-    proposed = vocabulary.propose(vocabulary.symbols(pa.array(words)))
+    proposed = vocabulary.merges.propose(vocabulary.merges.symbols(pa.array(words)))
     pairs = zip(proposed.to_arrow().to_pylist(), expected_ids(library, words), strict=True)
     wrong = np.flatnonzero([guess != right for guess, right in pairs])
     assert 0 < len(wrong) < len(words)
-    assert vocabulary.failing_words(proposed).tolist() == wrong.tolist()
+    assert vocabulary.merges.failing_words(proposed).tolist() == wrong.tolist()
 
 
-def test_odd_rows_encode_and_decode_as_by_the_library(odd_docs, vocabulary, library):
+def test_odd_rows_encode_and_decode_as_by_the_library(odd_docs, either_kind):
+    vocabulary, library = either_kind
     encoded = bpe.encode(odd_docs, vocabulary)
     rows = by_id(encoded.withColumn("text", bpe.decode("ids", vocabulary)))
     ids = expected_ids(library, [row[1] for row in ODD_ROWS])
@@ -73,6 +87,23 @@ def test_readable_text_encodes_to_the_same_ids(spark, vocabulary):
     assert bpe.encode(decoded, vocabulary).first().ids == encoded.first().ids
 
 
+def test_a_byte_vocabulary_restores_every_text(odd_docs):
+    rows = by_id(bpe.encode_and_decode(odd_docs, bpe.byte_vocabulary()))
+    assert [row.decoded for row in rows] == [row[1] or "" for row in ODD_ROWS]
+
+
+def test_ids_cut_within_a_character_decode_as_by_the_library(spark, either_kind):
+    vocabulary, library = either_kind
+    (ids,) = expected_ids(library, ["漢字 😀 Ω"])
+    cuts = [ids[start:end] for start in range(len(ids)) for end in range(start, len(ids) + 1)]
+    rows = table(spark, "ids array<int>", zip(cuts)).select(bpe.decode("ids", vocabulary))
+    assert [text for (text,) in rows.collect()] == library.decode_batch(cuts)
+
+
+def test_a_slice_of_empty_texts(either_kind):
+    assert encode_here(either_kind[0], ["", ""]) == [[], []]
+
+
 def test_decoding_skips_null_and_unknown_ids(spark, vocabulary):
     rows = table(spark, "ids array<int>", [(None,), ([0, None, 10**6, -1, 1],), ([],)])
     assert [text for (text,) in rows.select(bpe.decode("ids", vocabulary)).collect()] == [
@@ -86,9 +117,23 @@ def test_empty_table(no_docs, vocabulary):
     assert bpe.encode(no_docs, vocabulary).select(bpe.decode("ids", vocabulary)).collect() == []
 
 
-def test_unusable_vocabularies_are_refused(tmp_path):
-    with pytest.raises(InputError, match="word ends"):
-        bpe.Vocabulary(vocabulary_file("byte_bpe_50k.json"))
+@pytest.mark.parametrize(
+    "change",
+    [
+        {"normalizer": {"type": "NFKC"}},
+        {"pre_tokenizer": {"type": "Whitespace"}},
+        {"model": {"type": "WordPiece"}},
+        {"added_tokens": [{"id": 50256, "content": "<mask>", "lstrip": True}]},
+    ],
+)
+def test_other_kinds_of_vocabulary_are_refused(tmp_path, change):
+    spec = json.loads(vocabulary_file(bpe.BYTE_BPE_FILE).read_text(encoding="utf-8"))
+    (path := tmp_path / "changed.json").write_text(json.dumps(spec | change))
+    with pytest.raises(InputError, match="neither"):
+        read_vocabulary(path)
+
+
+def test_a_missing_vocabulary_is_named(tmp_path):
     with pytest.raises(InputError, match="TOKENIZER_DIR"):
         bpe.word_vocabulary(str(tmp_path))
 
