@@ -21,13 +21,18 @@ _LEAST_TASK_BYTES = 2 * 2**20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def table_path(folder: str, name: str = "documents") -> str:
+    """Where a corpus folder keeps a table."""
+    return f"{str(folder).rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, input_dir: str, name: str = "documents") -> DataFrame:
     """A Parquet table of the corpus folder.
 
     A lone file of moderate size is often one row group, which only one task can read. Work on
     texts costs far more than copying them, so such a file is first dealt into several.
     """
-    rows = spark.read.parquet(f"{str(input_dir).rstrip('/')}/{name}.parquet")
+    rows = spark.read.parquet(table_path(input_dir, name))
     size = estimated_bytes(rows)
     tasks = min(size // _LEAST_TASK_BYTES, spark.sparkContext.defaultParallelism)
     if tasks > 1 and size <= _ROW_GROUP_BYTES and len(rows.inputFiles()) == 1:
