@@ -9,14 +9,14 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from channelbook.llm.bpe import word_vocabulary
-from channelbook.llm.corpus import DOCUMENT_COLUMNS, read_table, store
+from channelbook.llm.corpus import DOCUMENT_COLUMNS
 from channelbook.llm.exact_dedup import drop_exact_duplicates
 from channelbook.llm.fertility import drop_low_quality
 from channelbook.llm.packing import pack, with_checksums
 from channelbook.llm.pii import redact_personal_data
 from channelbook.llm.simhash import drop_near_duplicates
+from channelbook.llm.stages import rows_by_stage, run_stages
 from channelbook.session import start_session
-from channelbook.sources.folders import Folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,18 +56,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents, writing and rereading each one's result.
 
-    The tables go to ``output``, or else to the scratch space. A run with the same ``output`` takes
-    over the stages that are finished there. Nothing is ever overwritten, so the folder of a stage
-    that was cut short has to be cleared first.
+    A run with the same documents and ``output`` goes on after the last finished stage.
     """
-    docs = read_table(spark, sf_dir)
-    for name, stage in STAGES:
-        path = output and f"{output}/{name}.parquet"
-        if path and "_SUCCESS" in Folder(spark, path).names():
-            docs = spark.read.parquet(path)
-        else:
-            docs = store(stage(spark, docs, sf_dir), name, path)
-    return docs
+    return run_stages(spark, STAGES, sf_dir, output)
 
 
 if __name__ == "__main__":
@@ -75,4 +66,6 @@ if __name__ == "__main__":
     parser.add_argument("--input", required=True, help="folder with documents.parquet")
     parser.add_argument("--output", required=True, help="folder for a table per stage")
     arguments = parser.parse_args()
-    run(start_session(), arguments.input, arguments.output)
+    session = start_session()
+    run(session, arguments.input, arguments.output)
+    rows_by_stage(session, list(dict(STAGES)), arguments.input, arguments.output).show()
