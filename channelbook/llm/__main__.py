@@ -3,7 +3,7 @@
 import sys
 
 from channelbook.cli import jobs_of, main
-from channelbook.llm import jobs
+from channelbook.llm import exports, jobs
 
 if __name__ == "__main__":
-    sys.exit(main(jobs=jobs_of(jobs), program="channelbook.llm"))
+    sys.exit(main(jobs=jobs_of(jobs, exports), program="channelbook.llm"))

@@ -2,7 +2,7 @@
 
 The folder holds ``documents.parquet`` (doc_id, text, lang, source, n_chars) and, for the quality
 classifier, ``labels.parquet`` (doc_id, quality). Where an operator's real output is bulky, its job
-reports digests that let two runs be compared.
+reports digests that let two runs be compared, and ``exports`` gives the output itself.
 """
 
 from pyspark.sql import DataFrame, SparkSession

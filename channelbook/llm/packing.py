@@ -9,6 +9,7 @@ Each task can therefore take up the round-robin at any round with exactly the de
 sequential packer would have carried there, and the result does not depend on the partitioning.
 """
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
@@ -120,8 +121,9 @@ def pack(
     id and text, which also shuffles them for training.
     """
     require_at_least(1, window=window, max_queues=max_queues)
-    if weights and (len(weights) > max_queues or min(weights.values()) < 0):
-        raise InputError(f"Give at most {max_queues} weights, none of them negative")
+    given = (weights or {}).values()
+    if len(given) > max_queues or not all(0 <= weight < math.inf for weight in given):
+        raise InputError(f"Give at most {max_queues} weights, all finite and none negative")
     id_type = np.dtype("<u2" if max(len(vocabulary) - 1, end_id) < 2**16 else "<u4")
     tokenized = store(_tokenize(docs, vocabulary, end_id, id_type), "tokens")
 
