@@ -39,6 +39,11 @@ from channelbook.operators.frames import aggregate
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 
+# A mean over few tokens strays by chance. So for each word that a text has less than this, its band
+# of characters per token widens by a share.
+_STEADY_WORDS = 50
+_LEEWAY_PER_WORD = 0.005
+
 PIECE_FILE = "piece_bpe_32k.model"
 MULTILINGUAL_FILE = "byte_bpe_multi_50k.tiktoken"
 # The split pattern that belongs to the multilingual vocabulary.
@@ -99,8 +104,8 @@ def judge_quality(
     ``base_failed`` marks a text of under 20 words, or with over 30% of them in repeated 8-word
     windows. Any other must lie within the bands of its most used script and of its ``lang``, if
     there is such a column. ``chars_per_token`` counts letters and digits, since symbols cost tokens
-    and say nothing, and uses the vocabulary that suits the text better. Byte fallback and entropy
-    are those of the SentencePiece vocabulary.
+    and say nothing, and uses the vocabulary that suits the text better; its band is up to 15% wider
+    for a text of under 50 words. Byte fallback and entropy are by the SentencePiece vocabulary.
 
     Each input row, repeated or with a null id, gives one row. A null or blank text has zeros and
     fails. A null or unlisted language takes its script's bands. Of equally used scripts the one
@@ -198,12 +203,13 @@ def _rejection(measures: Column, lang: Column, bands: Mapping[tuple, Bands]) ->
         choice = choice.when(applies, as_row(limits))
     band = choice.otherwise(as_row(OTHER_BANDS))
     fertility, entropy = measures["chars_per_token"], measures["token_entropy"]
+    leeway = 1 + _LEEWAY_PER_WORD * F.greatest(_STEADY_WORDS - measures["n_words"], F.lit(0))
     return (
         _base_rejection(measures)
         .when(script.isNull(), "no_letters")
         .when(measures["byte_fallback_share"] > band["max_byte_fallback"], "byte_fallback")
-        .when(fertility < band["min_chars_per_token"], "short_tokens")
-        .when(fertility > band["max_chars_per_token"], "long_tokens")
+        .when(fertility < band["min_chars_per_token"] / leeway, "short_tokens")
+        .when(fertility > band["max_chars_per_token"] * leeway, "long_tokens")
         .when(entropy < band["min_entropy"], "low_entropy")
         .when(entropy > band["max_entropy"], "high_entropy")
     )

@@ -113,6 +113,16 @@ def test_a_languages_bands_overrule_its_scripts(spark):
     assert [row.kept for row in by_id(judge_quality(docs, bands=bands))] == [False, True, True]
 
 
+@pytest.mark.parametrize(("words", "reasons"), [(20, [None] * 2), (50, ["short", "long"])])
+def test_only_a_short_text_may_stray_a_tenth_from_its_band(spark, words, reasons):
+    text = " ".join(PROSE.split()[:words])
+    docs = corpus(spark, [(1, text, "above"), (2, text, "below")])
+    found = judge_quality(docs).first().chars_per_token
+    above, below = Bands(found * 1.1, 9, 1), Bands(1, found / 1.1, 1)
+    rows = by_id(judge_quality(docs, bands={("Latin", "above"): above, ("Latin", "below"): below}))
+    assert [row.reason for row in rows] == [reason and f"{reason}_tokens" for reason in reasons]
+
+
 def test_odd_rows(odd_docs):
     rows = by_id(judge_quality(odd_docs))
     assert [row[:6] for row in rows] == [(row[0], *plain_counts(row[1])) for row in ODD_ROWS]
