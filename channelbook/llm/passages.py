@@ -6,14 +6,15 @@
    in a third of the corpus costs one link per copy.
 3. An interval join merges the links that overlap in both documents into candidate passages.
 4. The candidates are cut from the texts and verified by the Jaccard similarity of their shingles.
+   A stretch that falls short as a whole is split into the pieces that do not.
 5. A first window may share a signature but not the words. So what a candidate's source does not
    hold word for word is matched by its content, and no exact repeat is ever lost.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ from channelbook.llm.arrays import (
 from channelbook.llm.compact_windows import Shingles, signature_runs, subsequence_starts
 from channelbook.llm.corpus import rewrite_texts, row_key, store
 from channelbook.llm.salting import join_salted
+from channelbook.llm.similar_pieces import Source, least_shared
 from channelbook.llm.texts import WHOLE_TEXT, map_records, record_slices
 from channelbook.operators.frames import aggregate, derive, over
 from channelbook.operators.lookups import broadcast_if_small
@@ -280,7 +282,7 @@ def _similar_stretches(
     """The first and last token of each passage and of its source, and their similarity.
 
     A stretch is as long as enough shingles of every subsequence are in the source, and it begins
-    and ends with such a shingle.
+    and ends with such a shingle. One that is not similar as a whole gives its similar pieces.
     """
     length, least = settings.length, settings.min_similarity
     ids = pa.array(np.append(source.token_keys, own.token_keys)).dictionary_encode().indices
@@ -293,7 +295,7 @@ def _similar_stretches(
     is_shared = (latest >= 0) & is_foreign[own.owners]
     shared_before = offsets_of(is_shared)
     hits = shared_before[own.subsequences + length] - shared_before[own.subsequences]
-    enough = math.ceil(2 * length * least / (1 + least) - 1e-9)
+    enough = least_shared(length, least)
     is_close = covered(own.subsequences[hits >= enough], length, len(is_shared))
     members = np.flatnonzero(is_close & is_shared)
     heads = run_starts(np.cumsum(~is_close)[members], own.owners[members])
@@ -313,4 +315,23 @@ def _similar_stretches(
     together = np.bincount(Ragged(sides.values, sides.offsets[::2]).frequencies()[0])
     similarity = (apart - together) / together
     passes = (similarity >= least) & (lengths >= length).all(axis=1)
-    return bounds[:, passes], similarity[passes]
+    failed = bounds[:2, ~passes & (lengths[:, 0] >= length)]
+    pieces, similarities = _split(own, source, failed, settings)
+    return np.hstack([bounds[:, passes], pieces]), np.append(similarity[passes], similarities)
+
+
+def _split(
+    own: _Excerpts, source: _Excerpts, stretches: np.ndarray, settings: PassageSettings
+) -> tuple[np.ndarray, list[float]]:
+    """The bounds and similarities of the passages within the given stretches of tokens."""
+    bounds, similarities = [], []
+    for owner, spans in groupby(stretches.T, key=lambda span: own.owners[span[0]]):
+        low, high = source.tokens.offsets[owner : owner + 2]
+        tokens = source.tokens.values[low:high].tolist()
+        searched = Source(tokens, settings.length, settings.min_similarity)
+        for first, last in spans:
+            stretch = own.tokens.values[first : last + 1].tolist()
+            for piece, similarity in searched.pieces_of(stretch):
+                bounds.append(np.add(piece, (first, first, low, low)))
+                similarities.append(similarity)
+    return np.array(bounds, dtype=np.int64).reshape(-1, 4).T, similarities
