@@ -9,6 +9,8 @@
    A stretch that falls short as a whole is split into the pieces that do not.
 5. A first window may share a signature but not the words. So what a candidate's source does not
    hold word for word is matched by its content, and no exact repeat is ever lost.
+6. A near repeat may be of any other window with its signature. So what is still not covered is
+   looked up by its rarest shingles among those, until it is covered or none is left to compare.
 """
 
 from collections.abc import Iterator
@@ -34,6 +36,7 @@ from channelbook.llm.arrays import (
 from channelbook.llm.compact_windows import Shingles, signature_runs, subsequence_starts
 from channelbook.llm.corpus import rewrite_texts, row_key, store
 from channelbook.llm.salting import join_salted
+from channelbook.llm.shingle_index import index_shingles, open_lookups
 from channelbook.llm.similar_pieces import Source, least_shared
 from channelbook.llm.texts import WHOLE_TEXT, map_records, record_slices
 from channelbook.operators.frames import aggregate, derive, over
@@ -41,6 +44,10 @@ from channelbook.operators.lookups import broadcast_if_small
 
 _BLOCK_CHARS = 8192
 
+# Each pass over the open windows compares them with so many times more sources than the last.
+_WIDENING = 32
+
+_TEXT = ["doc_id", "text_hash"]
 _PASSAGE = ("doc_id", "start", "end", "source_doc_id", "source_start", "source_end", "similarity")
 _WINDOW = "signature long, doc_id long, start int, end int, is_repeated boolean, is_envoy boolean"
 _VERIFIED = pa.schema(
@@ -104,7 +111,8 @@ def find_repeated_passages(
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL").select(row_key(), "text")
     texts = texts.selectExpr("row_key.*", f"{WHOLE_TEXT} AS text")
     windows = texts.drop("text_hash").mapInArrow(partial(_windows, settings), _WINDOW)
-    links = _link_to_first(store(_with_a_twin(windows), "windows"), ["signature"])
+    windows = store(_with_a_twin(windows), "windows")
+    links = _link_to_first(windows, ["signature"])
     candidates = store(_merge_overlapping(links, ["doc_id", "source_doc_id"]), "candidates")
 
     excerpts = _with_excerpts(candidates, texts)
@@ -112,9 +120,10 @@ def find_repeated_passages(
     twins = _link_to_first(verified.where("signature IS NOT NULL"), ["signature", "checksum"])
     wanted = twins.where("is_open AND source_doc_id < doc_id")
     exact = _merge_overlapping(wanted, ["doc_id", "text_hash", "source_doc_id"])
-    columns = (*_PASSAGE, "struct(doc_id, text_hash) AS row_key")
-    similar = verified.where("similarity IS NOT NULL").selectExpr(*columns)
-    return similar.union(derive(exact, similarity="1D").selectExpr(*columns)).distinct()
+    similar = verified.where("similarity IS NOT NULL").select(*_PASSAGE, "text_hash")
+    found = store(similar.unionByName(derive(exact, similarity="1D")).distinct(), "passages")
+    found = _with_other_sources(found, _crowded_regions(windows), texts, settings)
+    return found.selectExpr(*_PASSAGE, "struct(doc_id, text_hash) AS row_key")
 
 
 def remove_repeated_passages(
@@ -187,6 +196,80 @@ def _merge_overlapping(links: DataFrame, pair: list[str]) -> DataFrame:
     ).drop("passage")
 
 
+def _united(spans: DataFrame, keys: list[str]) -> DataFrame:
+    """For each value of the keys, the disjoint spans that cover the same as the given ones."""
+    along = over(keys, "start, end")
+    marked = derive(spans, opens=f"IF(start < {_reach(keys, 'start, end')}, 0, 1)")
+    numbered = derive(marked, part=f"sum(opens) {along}")
+    return aggregate(numbered, [*keys, "part"], start="min(start)", end="max(end)").drop("part")
+
+
+def _reach(keys: list[str], order: str) -> str:
+    """The greatest end among the spans before each one."""
+    return f"max(end) {over(keys, f'{order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING')}"
+
+
+def _not_covered(spans: DataFrame, found: DataFrame) -> DataFrame:
+    """The spans that reach beyond the passages found in their text."""
+    settled = aggregate(_united(found, _TEXT), _TEXT, settled="collect_list(struct(start, end))")
+    is_covered = "exists(settled, span -> span.start <= start AND end <= span.end)"
+    return spans.join(settled, _TEXT, "left").where(f"{is_covered} IS NOT TRUE").drop("settled")
+
+
+def _crowded_regions(windows: DataFrame) -> DataFrame:
+    """Each document's ``regions`` of windows that have more than one other with their signature."""
+    is_crowded = "count(*) > 2 AND min(doc_id) < max(doc_id)"
+    groups = aggregate(windows, ["signature"], is_crowded=is_crowded).where("is_crowded")
+    crowded = broadcast_if_small(store(groups.select("signature"), "crowded-signatures"))
+    spans = _united(windows.join(crowded, "signature"), ["doc_id"])
+    regions = aggregate(spans, ["doc_id"], regions="collect_list(struct(start, end))")
+    return store(regions, "crowded-regions")
+
+
+def _with_other_sources(
+    found: DataFrame, regions: DataFrame, texts: DataFrame, settings: PassageSettings
+) -> DataFrame:
+    """Add the passages in the regions whose source is not the first with their signature.
+
+    A window with very many possible sources is mostly like one of the first few tried. So it meets
+    them in growing shares, dealt by a hash, and leaves once it is covered or has met them all.
+    """
+    length, least = settings.length, settings.min_similarity
+    crowded = texts.join(broadcast_if_small(regions), "doc_id")
+    index = index_shingles(crowded, settings.shingle_words, length, least)
+    lookups = store(open_lookups(index, _united(found, _TEXT), length, least), "lookups")
+    sources = index.selectExpr(
+        "shingle",
+        "doc_id AS source_doc_id",
+        "low AS source_start",
+        "high AS source_end",
+        f"pmod(xxhash64(doc_id, region), {2**40}) / {2**40} * uses AS turn",
+    )
+    tried, limit = 0, _WIDENING
+    while not lookups.isEmpty():
+        asked = _united(derive(lookups, start="low", end="high"), ["doc_id", "shingle"])
+        share = sources.where(f"turn >= {tried} AND turn < {limit}")
+        links = asked.join(share, "shingle").where("source_doc_id < doc_id")
+        further = _not_covered(_widest_passages(links, texts, settings), found)
+        found = found.unionByName(store(further, "passages"))
+        lookups = store(_not_covered(lookups.where(f"uses > {limit}"), found), "lookups")
+        tried, limit = limit, limit * _WIDENING
+    return found
+
+
+def _widest_passages(links: DataFrame, texts: DataFrame, settings: PassageSettings) -> DataFrame:
+    """The verified passages of some links, without those that lie within another."""
+    candidates = store(_merge_overlapping(links, ["doc_id", "source_doc_id"]), "candidates")
+    ids = candidates.selectExpr("explode(array(doc_id, source_doc_id)) AS doc_id").distinct()
+    involved = texts.join(broadcast_if_small(store(ids, "involved")), "doc_id", "left_semi")
+    excerpts = _with_excerpts(candidates, involved)
+    verified = map_records(excerpts, partial(_verify, settings), _VERIFIED)
+    similar = verified.where("similarity IS NOT NULL").select(*_PASSAGE, "text_hash")
+    order = "start, end DESC, source_doc_id, source_start, source_end, similarity DESC"
+    reached = derive(similar, reach=_reach(_TEXT, order))
+    return reached.where("reach IS NULL OR end > reach").drop("reach")
+
+
 def _with_excerpts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     """Add the ``text`` and ``source_text`` that each candidate spans, and their texts' hashes.
 
