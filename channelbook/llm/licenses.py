@@ -3,7 +3,8 @@
 A licence may be a whole document or a small part of one, so the whole text and each paragraph, line
 and sentence is compared with the templates. A long wording amid other text, such as the header of a
 source file, is none of these. So wherever its first words occur, a stretch of its length is a part
-too. Two exact filters save nearly all comparisons:
+too. A short notice may stand beside other words as well, so every stretch of its length around a
+bigram that names its licence is a part. Two exact filters save nearly all comparisons:
 
 * A part that reaches the threshold shares so many of a template's bigrams that it must hold one of
   the longest third of them. A text with none of these key bigrams is passed over.
@@ -32,7 +33,7 @@ _WORD = r"[\p{L}\p{N}]+"
 _BOUNDARIES = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"[.!?]\s")
 _CATALOGUE = (
     "array<struct<license string, strictness int, bigrams array<string>, "
-    "opening array<string>, n_words int>>"
+    "opening array<string>, names array<string>, n_words int>>"
 )
 # A template of so many words is a long wording, and its first few are its opening.
 _LONG_WORDS, _OPENING_WORDS = 20, 4
@@ -46,7 +47,8 @@ def scan_licenses(
 
     Texts are normalised to their runs of letters and digits, in lower case and with "licence"
     spelled "license". Each part of a text names its closest template, if that reaches
-    ``min_dice``. Ties go to the stricter terms and then to the later name. ``terms`` are the
+    ``min_dice``. Ties go to the stricter terms and then to the later name. Notices differ in
+    few words, so of their stretches that overlap only the closest counts. ``terms`` are the
     strictest among the licences found.
 
     Each input row, repeated or with a null id, gives one row. A text without a licence, null or
@@ -65,7 +67,9 @@ def scan_licenses(
     parts = f"array_distinct({concat_all(['array(text)', *splits, _stretches(wordings)])})"
     closest = f"IF({has_key}, {_closest_template('words', least_ratio)}, NULL)"
     compared = f"transform({parts}, part -> {let('words', _words('part'), closest)})"
-    hits = f"filter({compared}, hit -> hit.dice >= {literal(float(min_dice))})"
+    reaches = f"dice >= {literal(float(min_dice))}"
+    notices = _notices(templates, wordings, closest, reaches)
+    hits = concat_all([f"filter({compared}, hit -> hit.{reaches})", notices])
     texts = docs.select("doc_id", "text", _catalogue(templates, wordings).alias("catalogue"))
     is_promising = let("words", _words("text"), has_key)
     scanned = derive_once(texts, hits=f"IF({is_promising}, {hits}, array())")
@@ -107,16 +111,68 @@ def _stretches(wordings: Sequence[list[str]]) -> str:
     return let("words", _words("text"), f"flatten(transform(words, (word, at) -> {here}))")
 
 
+def _naming_bigrams(
+    templates: Sequence[Template], wordings: Sequence[list[str]]
+) -> list[list[str]]:
+    """For each short wording, its bigrams that the notices of the fewest licences have.
+
+    The others, as in "this work is licensed under the", can reach the threshold by themselves,
+    though they do not say which licence is meant.
+    """
+    notices = [set(pairwise(words)) if len(words) < _LONG_WORDS else set() for words in wordings]
+    users = {}
+    for template, pairs in zip(templates, notices, strict=True):
+        for pair in pairs:
+            users.setdefault(pair, set()).add(template.license)
+    fewest = (min((len(users[pair]) for pair in pairs), default=0) for pairs in notices)
+    return [
+        sorted(" ".join(pair) for pair in pairs if len(users[pair]) == count)
+        for pairs, count in zip(notices, fewest, strict=True)
+    ]
+
+
+def _notices(
+    templates: Sequence[Template], wordings: Sequence[list[str]], closest: str, reaches: str
+) -> str:
+    """The hits of the stretches around naming bigrams, unless a better one overlaps them."""
+    names = sorted({name for names in _naming_bigrams(templates, wordings) for name in names})
+    if not names:
+        return "array()"
+    bigram = "word || ' ' || get(words, at + 1)"
+    starts_one = one_of("word", dict.fromkeys(name.split()[0] for name in names))
+    sizes = f"filter(catalogue, known -> array_contains(known.names, {bigram})).n_words"
+    span = struct_of(start="start", end="start + n")
+    around = f"n -> transform(sequence(at + 2 - n, at), start -> {span})"
+    cut = f"flatten(transform(array_distinct({sizes}), {around}))"
+    here = f"IF({starts_one} AND {one_of(bigram, names)}, {cut}, array())"
+    spans = f"sort_array(flatten(transform(words, (word, at) -> {here})))"
+    is_new = "span.start >= 0 AND span.end <= size(words) AND NOT span <=> get(spans, nth - 1)"
+    distinct = let("spans", spans, f"filter(spans, (span, nth) -> {is_new})")
+
+    hit = let("words", "slice(words, span.start + 1, span.end - span.start)", closest)
+    compared = f"transform({distinct}, span -> {struct_of(span='span', hit=hit)})"
+    matches = let("words", _words("text"), f"filter({compared}, one -> one.hit.{reaches})")
+    # Stretches are in order and each start has one of each size, so those that overlap lie close.
+    short = {len(words) for words in wordings if len(words) < _LONG_WORDS}
+    reach = max(short) * len(short)
+    rivals = f"slice(matches, greatest(nth - {reach}, 0) + 1, {2 * reach + 1})"
+    overlaps = "rival.span.start < one.span.end AND one.span.start < rival.span.end"
+    is_beaten = f"exists({rivals}, rival -> {overlaps} AND rival.hit > one.hit)"
+    return let("matches", matches, f"filter(matches, (one, nth) -> NOT {is_beaten}).hit")
+
+
 def _catalogue(templates: Sequence[Template], wordings: Sequence[list[str]]) -> Column:
+    naming = _naming_bigrams(templates, wordings)
     entries = [
         {
             "license": template.license,
             "strictness": TERMS.index(template.terms),
             "bigrams": sorted(set(map(" ".join, pairwise(words)))),
             "opening": words[:_OPENING_WORDS] if len(words) >= _LONG_WORDS else None,
+            "names": names,
             "n_words": len(words),
         }
-        for template, words in zip(templates, wordings, strict=True)
+        for template, words, names in zip(templates, wordings, naming, strict=True)
     ]
     if len(text := json.dumps(entries)) > BROADCAST_LIMIT_BYTES:
         raise InputError("The templates are too large for one scan; scan with a part at a time")

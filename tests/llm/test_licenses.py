@@ -1,6 +1,7 @@
 """The licence scan against comparing every part with every template."""
 
 import random
+from functools import cache
 from itertools import pairwise
 
 import pytest
@@ -25,6 +26,7 @@ def bigrams(text):
 
 KNOWN = [(bigrams(item.text), TERMS.index(item.terms), item.license) for item in TEMPLATES]
 LONG_WORDINGS = [words for item in TEMPLATES if len(words := normalised(item.text)) >= 20]
+NOTICES = [item for item in TEMPLATES if len(normalised(item.text)) < 20]
 
 
 def stretches(text):
@@ -37,14 +39,40 @@ def stretches(text):
     }
 
 
+def closest(part):
+    own = bigrams(part)
+    return max((2 * len(own & known) / (len(own) + len(known)), *names) for known, *names in KNOWN)
+
+
+@cache
+def naming_bigrams(notice):
+    users = {
+        pair: len({item.license for item in NOTICES if pair in bigrams(item.text)})
+        for pair in bigrams(notice)
+    }
+    return {pair for pair, count in users.items() if count == min(users.values())}
+
+
+def notice_hits(text):
+    words, hits = normalised(text), {}
+    present = set(pairwise(words))
+    for item in NOTICES:
+        size, names = len(normalised(item.text)), naming_bigrams(item.text) & present
+        for at in range(len(words) - size + 1 if names else 0):
+            if names.intersection(pairwise(words[at : at + size])):
+                hits[at, at + size] = closest(" ".join(words[at : at + size]))
+    return [
+        hit
+        for (start, end), hit in hits.items()
+        if hit == max(rival for (low, high), rival in hits.items() if low < end and start < high)
+    ]
+
+
 def plain_scan(text, min_dice=0.8):
     boundaries = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"[.!?]\s")
     parts = {text, *(part for boundary in boundaries for part in regex.split(boundary, text))}
-    closest = (
-        max((2 * len(own & known) / (len(own) + len(known)), *names) for known, *names in KNOWN)
-        for own in map(bigrams, parts | stretches(text))
-    )
-    hits = [hit for hit in closest if hit[0] >= min_dice]
+    compared = [*map(closest, parts | stretches(text)), *notice_hits(text)]
+    hits = [hit for hit in compared if hit[0] >= min_dice]
     dice, _, best = max(hits, default=(0, None, None))
     return best, dice, sorted({name for *_, name in hits})
 
@@ -88,6 +116,25 @@ def test_a_licence_of_several_paragraphs_amid_other_text(spark):
     assert [row[1:4] for row in rows] == [*((name, 1.0, [name]) for name in names), (None, 0, [])]
 
 
+def test_a_short_notice_beside_other_words(spark):
+    # The copyright holder is made up for the test.
+    holder = "Copyright 2020 Acme Corp and all of its many friends,"
+    texts = [f"{holder} {item.text.rstrip('.')} unless noted otherwise" for item in NOTICES]
+    expected = [(item.license, 1.0, [item.license]) for item in NOTICES]
+    for rest, result in {
+        "licensed under the MIT License or released under the ISC License": (
+            ("MIT", 1.0, ["ISC", "MIT"])
+        ),
+        "made available under the GNU General Public License, version 2": (
+            ("GPL-2.0", 0.875, ["GPL-2.0"])
+        ),
+        "this work is licensed under the terms agreed with each buyer": (None, 0, []),
+    }.items():
+        texts.append(f"{holder} {rest}")
+        expected.append(result)
+    assert [row[1:4] for row in by_id(scan_licenses(numbered(spark, texts)))] == expected
+
+
 def test_further_templates_from_a_folder(spark, tmp_path):
     # The licence is made up for the test.
     wording, folder = babble(3000, 4), tmp_path / "templates"
@@ -114,8 +161,10 @@ def test_ties_and_terms_go_to_the_stricter_licence(spark):
 
 def test_own_template_at_the_size_bound(spark):
     own = [Template("House", "proprietary", "for our eyes")]
-    docs = numbered(spark, ["for our eyes only", "for our eyes only please"])
+    docs = numbered(spark, ["our eyes for our", "our eyes only for our"])
     assert [row.dice for row in by_id(scan_licenses(docs, own))] == [0.8, 0]
+    docs = numbered(spark, ["for our eyes only", "for our eyes only please"])
+    assert [row.dice for row in by_id(scan_licenses(docs, own))] == [1, 1]
     with pytest.raises(InputError, match="two words"):
         scan_licenses(docs, [Template("Short", "permissive", "free")])
 
