@@ -2,14 +2,18 @@
 
 An order's tickets may come in different batches, so the stream remembers each order and voucher
 that it has counted. That state is spread by order id, and a batch costs in proportion to its own
-size. It is an aggregate and not ``dropDuplicates``, which would shuffle every copy of a row.
+size. Claims are looked up in it one by one, on disk. An aggregate by order would hold a task's
+share of the batch in memory; this way a task holds only sums by day, however large the backlog.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from channelbook.functions.numbers import sum_or_zero
-from channelbook.operators.frames import aggregate, as_doubles, derive, stack
+from channelbook.operators.frames import aggregate, as_doubles, stack
 from channelbook.operators.measures import mark_voucher_spend
 from channelbook.sources.stored import StoredTable
 from channelbook.streaming.running import (
@@ -24,40 +28,34 @@ _DAY = ["order_date", "label"]
 
 
 def running_claims(tickets: DataFrame) -> DataFrame:
-    """A streaming aggregate with a row for each day's units, for each order and for each voucher.
-
-    A batch has a single timestamp, so a row ``is_new`` while it has seen only one.
-    """
+    """A stream of what adds to a day: each ticket's units, and each order and voucher once."""
     dated = mark_voucher_spend(tickets.where("order_date IS NOT NULL"))
-    kinds = "1 + int(order_id IS NOT NULL) + int(voucher_amount IS NOT NULL)"
-    stamped = derive(dated, batch_time="current_timestamp()")
-    return aggregate(
-        derive(stamped, kind=f"explode(slice(array('units', 'order', 'voucher'), 1, {kinds}))"),
-        [
-            *_DAY,
-            "kind",
-            "IF(kind = 'units', NULL, order_id) AS claimant",
-            "IF(kind = 'voucher', voucher_amount, NULL) AS amount",
-        ],
-        units="sum(units)",
-        is_new="min(batch_time) = max(batch_time)",
-    )
+    orders = dated.where("order_id IS NOT NULL").select(*_DAY, "order_id", "voucher_amount")
+    # The claim without an amount is that of the order itself.
+    amount = "explode(array_distinct(array(NULL, voucher_amount))) AS amount"
+    claims = _without_close_copies(orders).selectExpr(*_DAY, "order_id", amount).dropDuplicates()
+    firsts = claims.selectExpr(*_DAY, "bigint(amount IS NULL) AS orders", "amount AS voucher_spend")
+    return stack([firsts, dated.selectExpr(*_DAY, "0L AS orders", "units AS tickets")])
 
 
-def add_claims(table: StoredTable, updated: DataFrame, batch: int) -> None:
-    """Add a batch's new orders and vouchers to the stored days, and take over their units."""
-    changes = updated.where("is_new OR kind = 'units'").selectExpr(
-        *_DAY,
-        "bigint(kind = 'order') AS orders",
-        "IF(kind = 'units', units, NULL) AS tickets",
-        "amount AS voucher_spend",
-        "true AS is_fresh",
-    )
+def _without_close_copies(rows: DataFrame) -> DataFrame:
+    """The distinct rows of each Arrow batch, so that a huge order does not burden one task."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
+def add_claims(table: StoredTable, claims: DataFrame, batch: int) -> None:
+    """Add a batch's units and its new orders and vouchers to the stored days."""
     days = aggregate(
-        stack([changes, table.read()]) if table.exists else changes,
+        stack([claims, table.read()]) if table.exists else claims,
         _DAY,
         orders="sum(orders)",
-        tickets="coalesce(max(tickets) FILTER (WHERE is_fresh), max(tickets))",
+        tickets="sum(tickets)",
         voucher_spend=sum_or_zero("voucher_spend"),
     )
     table.replace(days.coalesce(1), batch)
@@ -67,7 +65,7 @@ def keep_ticket_actuals(
     tickets: DataFrame, output: str, every: str | None = None, vacuum: bool = False
 ) -> StreamingQuery:
     """Update the stored figures, a row per day and label, after each batch of tickets."""
-    writer = running_claims(tickets).writeStream.outputMode("update")
+    writer = running_claims(tickets).writeStream.outputMode("append")
     with stream_settings(tickets.sparkSession, LARGE_STATE):
         return start(writer.foreachBatch(once_per_batch(output, add_claims, vacuum)), output, every)
 

@@ -82,6 +82,30 @@ def test_orders_split_over_batches_count_once(spark, messy_dir, tmp_path):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_backlog_is_not_gathered_by_order_in_memory(spark, tmp_path, capsys):
+    backlog = spark.range(0, 60_000, numPartitions=2).selectExpr(
+        "DATE'2023-07-01' AS order_date",
+        "'sms' AS label",
+        "string(IF(id < 3000, id DIV 3, -1)) AS order_id",
+        "true AS ticket_row",
+        "0.5D AS units",
+        "CAST(2 + id % 2 AS decimal(18, 2)) AS discount",
+    )
+    backlog.write.parquet(f"{tmp_path}/tickets")
+    tickets = spark.readStream.schema(backlog.schema).parquet(f"{tmp_path}/tickets")
+    query = keep_ticket_actuals(tickets, f"{tmp_path}/output")
+    query.awaitTermination()
+    expected = [(day("2023-07-01"), "sms", 1001, 30_000, 5005)]
+    assert_same_rows(current_ticket_actuals(spark, f"{tmp_path}/output"), expected)
+
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" in plan and "Aggregate" not in plan and "Sort" not in plan
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsUpdated == 3003
+    assert state.customMetrics["numDroppedDuplicateRows"] < 2000
+
+
 def test_projections_end_as_the_batch_ones(spark, messy_dir, tmp_path):
     stream = Stream(spark, streams.stream_period_projection, messy_dir, tmp_path)
     expected = forecasts.project_period_total(spark, messy_dir).collect()
