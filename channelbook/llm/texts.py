@@ -15,14 +15,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from channelbook.llm.arrays import Ragged, offsets_of
+from channelbook.llm.arrays import Ragged, offsets_of, scramble
 
 # A slice's working arrays take some tens of times its size, whatever Spark's batch size is.
 SLICE_BYTES = 2**20
 SLICE_ROWS = 1024
 
 # So much text shares one dictionary of words when it is tokenised.
-_DICTIONARY_BYTES = 16 * 2**20
+_DICTIONARY_BYTES = 6 * 2**20
+
+# A task remembers so many bytes of words and their tokens, and finds them through so many slots.
+_MEMORY_BYTES = 96 * 2**20
+_MEMORY_SLOTS = 2**22
 
 WHOLE_TEXT = "coalesce(make_valid_utf8(string(text)), '')"
 
@@ -154,26 +158,93 @@ class Words:
         return Ragged(per_distinct_word[self.ids], self.offsets).sums()
 
 
+class WordMemory:
+    """Encoders of single words that are spared the words they have met before.
+
+    Encoding a word costs some tens of times more than looking it up. The memory is bounded: a word
+    gives way to a later one with its slot, and all are forgotten when the space is used up. Since
+    the spelling is compared, forgetting costs time and never changes a result.
+    """
+
+    def __init__(self, *encoders: WordEncoder) -> None:
+        self._encoders = encoders
+        self._forget()
+
+    def encode(self, words: pa.Array) -> list[pa.Array]:
+        """For each encoder, a table of the token ids of distinct words, for ``pick_tokens``."""
+        slots = _slots_of(words)
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._bytes)]
+        known, rows = pa.Array.from_buffers(pa.binary(), self._used, buffers), self._rows[slots]
+        is_new = np.asarray(pc.not_equal(known.take(rows), words.cast(pa.binary())))
+        rows[is_new] = 0
+        tables = [known.take(rows + 1 + n) for n in range(len(self._encoders))]
+        if is_new.any():
+            new = words.filter(is_new)
+            fresh = [_as_binary(encode(new)) for encode in self._encoders]
+            tables = list(map(pc.replace_with_mask, tables, repeat(is_new), fresh))
+            self._remember(slots[is_new], [new.cast(pa.binary()), *fresh])
+        return tables
+
+    def _forget(self) -> None:
+        """A word's row is followed by a row of ids per encoder. Free slots name an empty word."""
+        self._rows, self._used = np.zeros(_MEMORY_SLOTS, np.int32), 1 + len(self._encoders)
+        self._offsets = np.zeros(_MEMORY_BYTES // 8, np.int32)
+        self._bytes = np.empty(_MEMORY_BYTES, np.uint8)
+
+    def _remember(self, slots: np.ndarray, columns: list[pa.Array]) -> None:
+        by_word = np.arange(len(slots) * len(columns)).reshape(len(columns), -1).T.ravel()
+        added = utf8_bytes(pa.concat_arrays(columns).take(by_word))
+        offsets, used = self._offsets[self._used] + added.offsets, self._used + len(by_word)
+        if used >= len(self._offsets) or offsets[-1] > len(self._bytes):
+            self._forget()
+            return
+        self._bytes[offsets[0] : offsets[-1]] = added.values
+        self._offsets[self._used : used + 1] = offsets
+        self._rows[slots], self._used = np.arange(self._used, used, len(columns)), used
+
+
+def _slots_of(words: pa.Array) -> np.ndarray:
+    """A hash of each word's length and of its first and last eight bytes."""
+    data = utf8_bytes(words)
+    padded, lengths = np.pad(data.values, (0, 8)), data.lengths
+    eights = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+    held = np.minimum(lengths, 8)
+    beyond = (64 - 8 * held).view(np.uint64)
+    first, last = (eights[at] << beyond for at in (data.offsets[:-1], data.offsets[1:] - held))
+    return scramble(scramble(first) + last + lengths.view(np.uint64)).view(np.int64) % _MEMORY_SLOTS
+
+
+def _as_binary(tokens: Ragged) -> pa.Array:
+    return from_bytes(Ragged(tokens.values.astype(np.int32), tokens.offsets), pa.binary())
+
+
+def pick_tokens(table: pa.Array, picks: np.ndarray | pa.Array) -> Ragged:
+    """The token ids of the picked words of a table."""
+    picked = utf8_bytes(table.take(picks))
+    return Ragged(picked.values.view(np.int32), picked.offsets >> 2)
+
+
 def tokenize(slices: Slices, *encoders: WordEncoder) -> Iterator[tuple[Words, *tuple[Ragged, ...]]]:
     """For each slice its words, and its texts' token ids by each encoder of single words.
 
-    Neighbouring slices share a dictionary, so that an encoder sees each of their words once.
+    Neighbouring slices share a dictionary, and an encoder sees only those of its words that are
+    not remembered from the dictionaries before.
     """
-    group, size = [], 0
+    group, size, memory = [], 0, WordMemory(*encoders)
     for texts in slices:
         group.append(Words(texts))
         size += texts.nbytes
         if size >= _DICTIONARY_BYTES:
-            yield from _tokenize_together(group, encoders)
+            yield from _tokenize_together(group, memory)
             group, size = [], 0
     if group:
-        yield from _tokenize_together(group, encoders)
+        yield from _tokenize_together(group, memory)
 
 
-def _tokenize_together(group: list[Words], encoders: tuple[WordEncoder, ...]) -> Iterator[tuple]:
-    coded = pa.chunked_array([words.strings for words in group]).dictionary_encode()
-    coded = coded.combine_chunks()
-    tables = [encode(coded.dictionary) for encode in encoders]
-    ends = np.cumsum([len(words.strings) for words in group])
-    for words, ids in zip(group, np.split(coded.indices.to_numpy(), ends[:-1]), strict=True):
-        yield words, *(table.take(ids).joined(words.offsets) for table in tables)
+def _tokenize_together(group: list[Words], memory: WordMemory) -> Iterator[tuple]:
+    coded = pa.concat_arrays([words.distinct for words in group]).dictionary_encode()
+    tables = memory.encode(coded.dictionary)
+    ends = np.cumsum([len(words.distinct) for words in group])
+    for words, places in zip(group, np.split(coded.indices.to_numpy(), ends[:-1]), strict=True):
+        picks = places[words.ids]
+        yield words, *(pick_tokens(table, picks).joined(words.offsets) for table in tables)

@@ -4,6 +4,7 @@ import json
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +15,16 @@ from tokenizers import Tokenizer
 from channelbook.errors import InputError
 from channelbook.llm.arrays import Ragged, offsets_of
 from channelbook.llm.merges import MergeTable
-from channelbook.llm.texts import Slices, Words, from_bytes, is_space, tokenize, utf8_bytes
+from channelbook.llm.texts import (
+    Slices,
+    WordMemory,
+    Words,
+    from_bytes,
+    is_space,
+    pick_tokens,
+    tokenize,
+    utf8_bytes,
+)
 
 Speller = Callable[[Ragged], pa.Array]
 
@@ -74,14 +84,16 @@ class Vocabulary(ABC):
     def speller(self, readable: bool) -> Speller:
         """A function from sequences of ids to the bytes of their texts; see ``bpe.decode``."""
 
-    def _encode_parts(self, parts: pa.Array) -> Ragged:
+    def _encode_parts(self, memory: WordMemory, parts: pa.Array) -> Ragged:
         """The ids of each word or special token. Those that repeat are encoded once."""
         coded = parts.dictionary_encode()
-        is_special = pc.is_in(coded.dictionary, pa.array(self.special, pa.string()))
-        ids = [[self.special[name]] for name in coded.dictionary.filter(is_special).to_pylist()]
-        tokens = self.merges.encode(coded.dictionary)
-        tokens = tokens.replace(np.flatnonzero(is_special), Ragged.from_lists(ids))
-        return tokens.take(coded.indices.to_numpy())
+        (table,) = memory.encode(coded.dictionary)
+        return pick_tokens(table, coded.indices)
+
+    def _merge(self, parts: pa.Array) -> Ragged:
+        is_special = pc.is_in(parts, pa.array(self.special, pa.string()))
+        ids = [[self.special[name]] for name in parts.filter(is_special).to_pylist()]
+        return self.merges.encode(parts).replace(np.flatnonzero(is_special), Ragged.from_lists(ids))
 
     def _cut_carefully(self, strings: pa.Array) -> list[list[str]]:
         """Each string's normalised words and special tokens, by the library's Unicode tables."""
@@ -112,7 +124,8 @@ class WordVocabulary(Vocabulary):
 
     def encode_slices(self, slices: Slices) -> Iterator[Ragged]:
         """No token spans white space, so a text's ids are those of its words."""
-        return (tokens for _, tokens in tokenize(slices, self._encode_words))
+        encode = partial(self._encode_words, WordMemory(self._merge))
+        return (tokens for _, tokens in tokenize(slices, encode))
 
     def speller(self, readable: bool) -> Speller:
         """Spells the tokens themselves, or with ``readable`` the normalised text."""
@@ -126,9 +139,9 @@ class WordVocabulary(Vocabulary):
         spell = _speller(map(spaced, self.tokens))
         return lambda ids: pc.ascii_rtrim(spell(ids).view(pa.string()), " ").view(pa.binary())
 
-    def _encode_words(self, words: pa.Array) -> Ragged:
+    def _encode_words(self, memory: WordMemory, words: pa.Array) -> Ragged:
         parts = Words(self._pre_tokenize(words))
-        return self._encode_parts(parts.strings).joined(parts.offsets)
+        return self._encode_parts(memory, parts.strings).joined(parts.offsets)
 
     def _pre_tokenize(self, words: pa.Array) -> pa.Array:
         """Normalise words and put spaces between their letters, digits and punctuation."""
@@ -145,11 +158,12 @@ class ByteVocabulary(Vocabulary):
 
     def encode_slices(self, slices: Slices) -> Iterator[Ragged]:
         """Each different word of a slice, with the white space before it, is encoded once."""
+        memory = WordMemory(self._merge)
         for texts in slices:
             chunks, offsets = _cut_after_words(texts)
             coded = chunks.dictionary_encode()
             parts = pa.array(self._cut_carefully(coded.dictionary), pa.list_(pa.string()))
-            tokens = self._encode_parts(parts.flatten()).joined(parts.offsets.to_numpy())
+            tokens = self._encode_parts(memory, parts.flatten()).joined(parts.offsets.to_numpy())
             yield tokens.take(coded.indices.to_numpy()).joined(offsets)
 
     def speller(self, readable: bool) -> Speller:

@@ -6,9 +6,10 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
+from channelbook.llm.arrays import Ragged
 from channelbook.llm.text_statistics import statistics
-from channelbook.llm.texts import Words, code_points, slice_bounds
-from tests.llm.documents import words_of
+from channelbook.llm.texts import Words, code_points, slice_bounds, tokenize
+from tests.llm.documents import babble, words_of
 
 TEXTS = st.lists(st.text("aB#1é😀\xa0\x1c\x00 \t\n\x0b\x0c\r", max_size=30), min_size=1)
 
@@ -38,3 +39,36 @@ def test_a_texts_statistics_do_not_depend_on_its_neighbours(texts):
         return np.column_stack(list(statistics(Words(pa.array(some))).values()))
 
     assert table(texts) == pytest.approx(np.vstack([table([text]) for text in texts]))
+
+
+def test_words_are_not_encoded_again_however_much_text_follows():
+    seen = []
+
+    def encode(words):
+        seen.extend(words.to_pylist())
+        return code_points(words)
+
+    slices = [pa.array([f"harbour{' ' * 2**20}town"])] * 40
+    for _, tokens in tokenize(iter(slices), encode):
+        assert tokens.values.tolist() == list(map(ord, "harbourtown"))
+    assert seen == ["harbour", "town"]
+
+
+@pytest.mark.parametrize(("size", "slots"), [(2**20, 2**16), (2**20, 3), (6000, 64), (64, 1)])
+def test_tokens_do_not_depend_on_what_is_remembered(monkeypatch, size, slots):
+    monkeypatch.setattr("channelbook.llm.texts._MEMORY_BYTES", size)
+    monkeypatch.setattr("channelbook.llm.texts._MEMORY_SLOTS", slots)
+
+    def places_of_a(word):
+        return [place for place, letter in enumerate(word) if letter == "a"]
+
+    def by_places(words):
+        return Ragged.from_lists(list(map(places_of_a, words.to_pylist())))
+
+    slices = [[babble(30, n % 7), "", f"same-head{n % 3}same-tail 😀"] for n in range(20)]
+    slices[5:5] = [[" "], ["a" * 9000], ["\x00 \x00\x00"]]
+    found = tokenize(map(pa.array, slices), code_points, by_places)
+    for texts, (_, points, places) in zip(slices, found, strict=True):
+        words = list(map(words_of, texts))
+        assert points.to_arrow().to_pylist() == [list(map(ord, "".join(row))) for row in words]
+        assert places.to_arrow().to_pylist() == [sum(map(places_of_a, row), []) for row in words]
