@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from channelbook.errors import InputError
 from channelbook.llm.expressions import replace_spans
+from channelbook.llm.texts import SLICE_BYTES
 from channelbook.operators.frames import aggregate, derive_once
 from channelbook.operators.lookups import broadcast_if_small, estimated_bytes
 from channelbook.sources.folders import scratch_folder
@@ -19,6 +20,7 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 _ROW_GROUP_BYTES = 128 * 2**20
 _LEAST_TASK_BYTES = 2 * 2**20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def table_path(folder: str, name: str = "documents") -> str:
@@ -52,13 +54,21 @@ def vocabulary_file(name: str, tokenizer_dir: str | None = None) -> Path:
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(key, before)
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Hand texts to Python a few slices at a time, in the steps that are computed inside.
+
+    A task holds several copies of a batch outside the heap, and by default one may have 64 MB.
+    """
+    return _setting(spark, _BATCH_BYTES, str(2 * SLICE_BYTES))
 
 
 def store(rows: DataFrame, purpose: str, path: str | None = None) -> DataFrame:
@@ -74,7 +84,7 @@ def store(rows: DataFrame, purpose: str, path: str | None = None) -> DataFrame:
         "parquet.compression.codec.zstd.level": 1,
         "parquet.block.size": 32 * 2**20,
     }
-    with _releasing_shuffles(spark):
+    with _setting(spark, _SHUFFLE_CLEANUP, "true"):
         rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

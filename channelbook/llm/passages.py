@@ -34,13 +34,13 @@ from channelbook.llm.arrays import (
     window_hashes,
 )
 from channelbook.llm.compact_windows import Shingles, signature_runs, subsequence_starts
-from channelbook.llm.corpus import rewrite_texts, row_key, store
+from channelbook.llm.corpus import rewrite_texts, row_key, small_batches, store
 from channelbook.llm.salting import join_salted
-from channelbook.llm.shingle_index import index_shingles, open_lookups
+from channelbook.llm.shingle_index import index_shingles, open_lookups, places_of
 from channelbook.llm.similar_pieces import Source, least_shared
 from channelbook.llm.texts import WHOLE_TEXT, map_records, record_slices
 from channelbook.operators.frames import aggregate, derive, over
-from channelbook.operators.lookups import broadcast_if_small
+from channelbook.operators.lookups import broadcast_if_small, join_thinned
 
 _BLOCK_CHARS = 8192
 
@@ -48,6 +48,7 @@ _BLOCK_CHARS = 8192
 _WIDENING = 32
 
 _TEXT = ["doc_id", "text_hash"]
+_PLACE = "struct(doc_id, start, end)"
 _PASSAGE = ("doc_id", "start", "end", "source_doc_id", "source_start", "source_end", "similarity")
 _WINDOW = "signature long, doc_id long, start int, end int, is_repeated boolean, is_envoy boolean"
 _VERIFIED = pa.schema(
@@ -110,19 +111,8 @@ def find_repeated_passages(
     """
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL").select(row_key(), "text")
     texts = texts.selectExpr("row_key.*", f"{WHOLE_TEXT} AS text")
-    windows = texts.drop("text_hash").mapInArrow(partial(_windows, settings), _WINDOW)
-    windows = store(_with_a_twin(windows), "windows")
-    links = _link_to_first(windows, ["signature"])
-    candidates = store(_merge_overlapping(links, ["doc_id", "source_doc_id"]), "candidates")
-
-    excerpts = _with_excerpts(candidates, texts)
-    verified = store(map_records(excerpts, partial(_verify, settings), _VERIFIED), "verified")
-    twins = _link_to_first(verified.where("signature IS NOT NULL"), ["signature", "checksum"])
-    wanted = twins.where("is_open AND source_doc_id < doc_id")
-    exact = _merge_overlapping(wanted, ["doc_id", "text_hash", "source_doc_id"])
-    similar = verified.where("similarity IS NOT NULL").select(*_PASSAGE, "text_hash")
-    found = store(similar.unionByName(derive(exact, similarity="1D")).distinct(), "passages")
-    found = _with_other_sources(found, _crowded_regions(windows), texts, settings)
+    with small_batches(docs.sparkSession):
+        found = _stored_passages(texts, settings)
     return found.selectExpr(*_PASSAGE, "struct(doc_id, text_hash) AS row_key")
 
 
@@ -135,6 +125,21 @@ def remove_repeated_passages(
     return rewrite_texts(docs, spans, "''")
 
 
+def _stored_passages(texts: DataFrame, settings: PassageSettings) -> DataFrame:
+    windows = texts.drop("text_hash").mapInArrow(partial(_windows, settings), _WINDOW)
+    windows = store(_with_a_twin(windows), "windows")
+    links = _link_windows(windows)
+    candidates = store(_merge_overlapping(links, ["doc_id", "source_doc_id"]), "candidates")
+
+    excerpts = _with_excerpts(candidates, texts)
+    verified = store(map_records(excerpts, partial(_verify, settings), _VERIFIED), "verified")
+    wanted = _link_contents(verified.where("signature IS NOT NULL"))
+    exact = _merge_overlapping(wanted, ["doc_id", "text_hash", "source_doc_id"])
+    similar = verified.where("similarity IS NOT NULL").select(*_PASSAGE, "text_hash")
+    found = store(similar.unionByName(derive(exact, similarity="1D")).distinct(), "passages")
+    return _with_other_sources(found, _crowded_regions(windows, found), texts, settings)
+
+
 def _windows(
     settings: PassageSettings, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -169,13 +174,32 @@ def _with_a_twin(windows: DataFrame) -> DataFrame:
     return counted.where("is_repeated OR met > 1").select("signature", "doc_id", "start", "end")
 
 
-def _link_to_first(spans: DataFrame, keys: list[str]) -> DataFrame:
-    """Give each span the first with its key as a source, if that key is in two documents."""
-    place = "struct(doc_id, start, end)"
-    groups = aggregate(spans, keys, source=f"min({place})", last="max(doc_id)")
+def _link_windows(windows: DataFrame) -> DataFrame:
+    """Give each window the first with its signature as a source, if that is in two documents.
+
+    Most signatures have just two windows, which are linked without a join.
+    """
+    groups = aggregate(
+        windows, ["signature"], source=f"min({_PLACE})", last=f"max({_PLACE})", size="count(*)"
+    )
+    groups = store(groups.where("source.doc_id < last.doc_id"), "signatures")
+    pairs = groups.where("size = 2").select("signature", "last.*", "source")
+    firsts = store(groups.where("size > 2").select("signature", "source"), "first-occurrences")
+    others = join_thinned(windows, firsts, ["signature"]).where(f"{_PLACE} != source")
+    return _with_source_columns(pairs.unionByName(others))
+
+
+def _link_contents(spans: DataFrame) -> DataFrame:
+    """Give each open span the first with its content as a source, if that is in an earlier text."""
+    keys, last_open = ["signature", "checksum"], "max(doc_id) FILTER (WHERE is_open)"
+    groups = aggregate(spans, keys, source=f"min({_PLACE})", last=last_open)
     firsts = store(groups.where("source.doc_id < last").drop("last"), "first-occurrences")
-    linked = spans.join(broadcast_if_small(firsts), keys).where(f"{place} != source")
-    return derive(linked, **{f"source_{name}": f"source.{name}" for name in _PASSAGE[:3]})
+    linked = join_thinned(spans.where("is_open"), firsts, keys)
+    return _with_source_columns(linked.where("source.doc_id < doc_id"))
+
+
+def _with_source_columns(links: DataFrame) -> DataFrame:
+    return derive(links, **{f"source_{name}": f"source.{name}" for name in _PASSAGE[:3]})
 
 
 def _merge_overlapping(links: DataFrame, pair: list[str]) -> DataFrame:
@@ -216,14 +240,19 @@ def _not_covered(spans: DataFrame, found: DataFrame) -> DataFrame:
     return spans.join(settled, _TEXT, "left").where(f"{is_covered} IS NOT TRUE").drop("settled")
 
 
-def _crowded_regions(windows: DataFrame) -> DataFrame:
-    """Each document's ``regions`` of windows that have more than one other with their signature."""
+def _crowded_regions(windows: DataFrame, found: DataFrame) -> DataFrame:
+    """Each document's ``regions`` of windows that have more than one other with their signature.
+
+    ``settled`` has the spans that its passages cover so far, if it has any.
+    """
     is_crowded = "count(*) > 2 AND min(doc_id) < max(doc_id)"
     groups = aggregate(windows, ["signature"], is_crowded=is_crowded).where("is_crowded")
     crowded = broadcast_if_small(store(groups.select("signature"), "crowded-signatures"))
     spans = _united(windows.join(crowded, "signature"), ["doc_id"])
     regions = aggregate(spans, ["doc_id"], regions="collect_list(struct(start, end))")
-    return store(regions, "crowded-regions")
+    in_order = "sort_array(collect_list(struct(start, end, text_hash)))"
+    settled = aggregate(_united(found, _TEXT), ["doc_id"], settled=in_order)
+    return store(regions.join(settled, "doc_id", "left"), "crowded-regions")
 
 
 def _with_other_sources(
@@ -236,9 +265,10 @@ def _with_other_sources(
     """
     length, least = settings.length, settings.min_similarity
     crowded = texts.join(broadcast_if_small(regions), "doc_id")
+    crowded = derive(crowded, settled="filter(settled, span -> span.text_hash = text_hash)")
     index = index_shingles(crowded, settings.shingle_words, length, least)
-    lookups = store(open_lookups(index, _united(found, _TEXT), length, least), "lookups")
-    sources = index.selectExpr(
+    lookups = store(open_lookups(index, length, least), "lookups")
+    sources = places_of(index, lookups).selectExpr(
         "shingle",
         "doc_id AS source_doc_id",
         "low AS source_start",

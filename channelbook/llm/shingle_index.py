@@ -13,46 +13,52 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from channelbook.llm.arrays import covered
 from channelbook.llm.compact_windows import Shingles
 from channelbook.llm.corpus import store
 from channelbook.llm.expressions import let, struct_of
 from channelbook.llm.similar_pieces import least_shared
 from channelbook.llm.texts import map_records
 from channelbook.operators.frames import aggregate
-from channelbook.operators.lookups import broadcast_if_small
+from channelbook.operators.lookups import join_thinned
 
 _ENTRY = pa.schema(
     dict.fromkeys(("shingle", "doc_id", "text_hash"), pa.int64())
     | dict.fromkeys(("region", "place", "start", "end", "low", "high"), pa.int32())
+    | {"is_open": pa.bool_()}
 )
 
 
 def index_shingles(texts: DataFrame, shingle_words: int, length: int, least: float) -> DataFrame:
-    """A row for each place in the texts' ``regions`` whose ``shingle`` is in two documents.
+    """A row for each place in the texts' ``regions``, with its ``shingle``.
 
     The window of ``length`` shingles from there spans ``start`` to ``end``, which is null if the
-    region ends first. ``low`` and ``high`` span the surroundings that a window could be like.
-    ``uses`` counts the shingle's places, and ``first_doc_id`` is the first document that has it.
+    region ends first or the window lies within one of the text's ``settled`` spans. Those must be
+    disjoint and in order. A place ``is_open`` if it is part of a window that has an end. ``low``
+    and ``high`` span the surroundings that a window could be like.
     """
     kernel = partial(_entries, shingle_words, length, math.ceil(length / least))
-    entries = store(map_records(texts, kernel, _ENTRY), "shingles")
-    counts = aggregate(
-        entries, ["shingle"], uses="count(*)", first_doc_id="min(doc_id)", last="max(doc_id)"
-    )
-    shared = store(counts.where("first_doc_id < last").drop("last"), "shared-shingles")
-    return store(entries.join(broadcast_if_small(shared), "shingle"), "shingle-index")
+    return store(map_records(texts, kernel, _ENTRY), "shingles")
 
 
-def open_lookups(index: DataFrame, settled: DataFrame, length: int, least: float) -> DataFrame:
-    """For each window outside its text's ``settled`` spans, shingles of which a source has one."""
+def open_lookups(index: DataFrame, length: int, least: float) -> DataFrame:
+    """For each open window, shingles of which a source has one. ``uses`` counts their places."""
+    counts = aggregate(
+        index,
+        ["shingle"],
+        uses="count(*)",
+        first_doc_id="min(doc_id)",
+        last_open="max(doc_id) FILTER (WHERE is_open)",
+    )
+    shared = store(counts.where("first_doc_id < last_open").drop("last_open"), "shared-shingles")
+    counted = join_thinned(index.where("is_open"), shared, ["shingle"])
     entry = "struct(place, start, end, low, high, struct(uses, shingle) AS key)"
     enough, text = least_shared(length, least), ["doc_id", "text_hash"]
     regions = aggregate(
-        index.where("first_doc_id < doc_id"),
+        counted.where("first_doc_id < doc_id"),
         [*text, "region"],
         known=f"sort_array(collect_set({entry}))",
     ).where(f"size(known) >= {enough}")
-    spans = aggregate(settled, text, spans="collect_list(struct(start, end))")
 
     rarest = f"array_distinct(slice(sort_array(held.key), 1, size(held) - {enough - 1}))"
     rarer_end = "least(head.key, element_at(held, -1).key)"
@@ -61,13 +67,21 @@ def open_lookups(index: DataFrame, settled: DataFrame, length: int, least: float
     is_close = f"size(held) >= {enough} AND element_at(held, -1).place = head.place + {length - 1}"
     held = f"filter(slice(known, nth + 1, {length}), item -> item.place < head.place + {length})"
     lookup = let("held", held, f"IF({is_close}, {struct_of(head='head', keys=keys)}, NULL)")
-    is_settled = "exists(spans, span -> span.start <= head.start AND head.end <= span.end)"
-    lookups = f"array_compact(transform(known, (head, nth) -> IF({is_settled}, NULL, {lookup})))"
-    windows = regions.join(spans, text, "left").selectExpr(*text, f"inline({lookups})")
+    has_enough = f"get(known, nth + {enough - 1}).place < head.place + {length}"
+    wanted = f"IF(head.end IS NOT NULL AND {has_enough}, {lookup}, NULL)"
+    lookups = f"array_compact(transform(known, (head, nth) -> {wanted}))"
+    windows = regions.selectExpr(*text, f"inline({lookups})")
     bounds = (f"head.{name}" for name in ("start", "end", "low", "high"))
     return windows.selectExpr(*text, *bounds, "inline(keys)")
 
 
+def places_of(index: DataFrame, lookups: DataFrame) -> DataFrame:
+    """The rows of the index whose shingle is looked up, with its ``uses``."""
+    asked = store(lookups.select("shingle", "uses").distinct(), "asked-shingles")
+    places = index.select("shingle", "doc_id", "region", "low", "high")
+    return store(join_thinned(places, asked, ["shingle"]), "asked-places")
+
+
 def _entries(shingle_words: int, length: int, reach: int, docs: pa.RecordBatch) -> pa.RecordBatch:
     texts, regions = docs["text"].to_pylist(), docs["regions"].flatten()
     parents = np.repeat(np.arange(len(docs)), docs["regions"].value_lengths())
@@ -77,15 +91,26 @@ def _entries(shingle_words: int, length: int, reach: int, docs: pa.RecordBatch)
     owners, offsets = shingles.owners, shingles.tokens.offsets
     at, first, last = np.arange(len(owners)), offsets[owners], offsets[owners + 1] - 1
     origins, closing = regions.field("start").to_numpy()[owners], at + length - 1
+    starts, ends = origins + shingles.starts, origins + shingles.ends[np.minimum(closing, last)]
+    opens = (closing <= last) & ~_within(docs["settled"], parents[owners], starts, ends)
     columns = {
         "shingle": shingles.tokens.values.view(np.int64),
         "doc_id": docs["doc_id"].take(parents[owners]),
         "text_hash": docs["text_hash"].take(parents[owners]),
         "region": origins,
         "place": at - first,
-        "start": origins + shingles.starts,
-        "end": pa.array(origins + shingles.ends[np.minimum(closing, last)], mask=closing > last),
+        "start": starts,
+        "end": pa.array(ends, mask=~opens),
         "low": origins + shingles.starts[np.maximum(at - reach, first)],
         "high": origins + shingles.ends[np.minimum(at + reach, last)],
+        "is_open": covered(np.flatnonzero(opens), length, len(at)),
     }
     return pa.record_batch(columns).cast(_ENTRY)
+
+
+def _within(spans: pa.Array, texts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether each stretch lies in one of the spans of its text."""
+    origins = np.repeat(np.arange(len(spans)), spans.value_lengths().fill_null(0)) << 32
+    low, high = (origins + spans.flatten().field(name).to_numpy() for name in ("start", "end"))
+    nearest = np.searchsorted(low, (texts << 32) + starts, side="right")
+    return (texts << 32) + ends <= np.append(-1, high)[nearest]

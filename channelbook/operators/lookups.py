@@ -49,6 +49,13 @@ def that_may_match(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> D
     return rows.join(F.broadcast(words), passes, "left_semi")
 
 
+def join_thinned(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The inner join with a stored table, in which few rows without a match are shuffled."""
+    if _is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(keys))
+    return that_may_match(rows, lookup, keys).join(lookup, list(keys))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark derives from the files behind the rows."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
