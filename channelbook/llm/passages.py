@@ -36,7 +36,14 @@ from channelbook.llm.arrays import (
 from channelbook.llm.compact_windows import Shingles, signature_runs, subsequence_starts
 from channelbook.llm.corpus import rewrite_texts, row_key, small_batches, store
 from channelbook.llm.salting import join_salted
-from channelbook.llm.shingle_index import index_shingles, open_lookups, places_of
+from channelbook.llm.shingle_index import (
+    index_shingles,
+    open_lookups,
+    partnered_places_of,
+    places_of,
+    reach_of,
+    shared_shingles,
+)
 from channelbook.llm.similar_pieces import Source, least_shared
 from channelbook.llm.texts import WHOLE_TEXT, map_records, record_slices
 from channelbook.operators.frames import aggregate, derive, over
@@ -220,12 +227,13 @@ def _merge_overlapping(links: DataFrame, pair: list[str]) -> DataFrame:
     ).drop("passage")
 
 
-def _united(spans: DataFrame, keys: list[str]) -> DataFrame:
+def _united(spans: DataFrame, keys: list[str], **totals: str) -> DataFrame:
     """For each value of the keys, the disjoint spans that cover the same as the given ones."""
     along = over(keys, "start, end")
     marked = derive(spans, opens=f"IF(start < {_reach(keys, 'start, end')}, 0, 1)")
     numbered = derive(marked, part=f"sum(opens) {along}")
-    return aggregate(numbered, [*keys, "part"], start="min(start)", end="max(end)").drop("part")
+    parts = aggregate(numbered, [*keys, "part"], start="min(start)", end="max(end)", **totals)
+    return parts.drop("part")
 
 
 def _reach(keys: list[str], order: str) -> str:
@@ -267,26 +275,41 @@ def _with_other_sources(
     crowded = texts.join(broadcast_if_small(regions), "doc_id")
     crowded = derive(crowded, settled="filter(settled, span -> span.text_hash = text_hash)")
     index = index_shingles(crowded, settings.shingle_words, length, least)
-    lookups = store(open_lookups(index, length, least), "lookups")
-    sources = places_of(index, lookups).selectExpr(
-        "shingle",
-        "doc_id AS source_doc_id",
-        "low AS source_start",
-        "high AS source_end",
-        f"pmod(xxhash64(doc_id, region), {2**40}) / {2**40} * uses AS turn",
-    )
+    shared = shared_shingles(index)
+    lookups = store(open_lookups(index, shared, length, least), "lookups")
     tried, limit = 0, _WIDENING
     while not lookups.isEmpty():
-        asked = _united(derive(lookups, start="low", end="high"), ["doc_id", "shingle"])
-        share = sources.where(f"turn >= {tried} AND turn < {limit}")
-        links = asked.join(share, "shingle").where("source_doc_id < doc_id")
+        links = _link_share(index, shared, lookups, range(tried, limit), reach_of(length, least))
         further = _not_covered(_widest_passages(links, texts, settings), found)
         found = found.unionByName(store(further, "passages"))
-        lookups = store(_not_covered(lookups.where(f"uses > {limit}"), found), "lookups")
+        waiting = lookups.where(f"uses > {limit} AND size(partners) > 0")
+        lookups = store(_not_covered(waiting, found), "lookups")
         tried, limit = limit, limit * _WIDENING
     return found
 
 
+def _link_share(
+    index: DataFrame, shared: DataFrame, lookups: DataFrame, turns: range, reach: int
+) -> DataFrame:
+    """Link the surroundings of the open windows to one share of their possible sources.
+
+    The first share is small for any shingle. The others grow with the corpus, so there a window
+    meets only the places that have one of its partners too, and one of those that are alike.
+    """
+    spans, keys = derive(lookups, start="low", end="high"), ["shingle"]
+    if turns.start == 0:
+        asked = _united(spans, ["doc_id", "shingle"])
+        places = derive(places_of(index, lookups, turns), start="low", end="high")
+    else:
+        partners = "array_distinct(flatten(collect_list(partners.shingle)))"
+        asked = _united(spans, ["doc_id", "shingle"], partners=partners)
+        asked, keys = derive(asked, partner="explode(partners)"), ["shingle", "partner"]
+        places = partnered_places_of(index, shared, lookups, turns, reach)
+        places = _united(derive(places, start="low", end="high"), ["doc_id", *keys])
+    sources = places.selectExpr(*keys, *(f"{name} AS source_{name}" for name in _PASSAGE[:3]))
+    return asked.join(sources, keys).where("source_doc_id < doc_id")
+
+
 def _widest_passages(links: DataFrame, texts: DataFrame, settings: PassageSettings) -> DataFrame:
     """The verified passages of some links, without those that lie within another."""
     candidates = store(_merge_overlapping(links, ["doc_id", "source_doc_id"]), "candidates")

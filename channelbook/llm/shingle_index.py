@@ -4,6 +4,10 @@ A frequent line gives many unlike windows one signature, and comparing them all
 square of their number. Two exact filters save that. A source has a window's first and last shingle.
 It also lacks so few of the others that it must have one of the rarest. A window is looked up by
 whichever is less frequent, and not at all if too few of its shingles occur in earlier documents.
+
+Runs of one word, or frequent lines in a new order, have no rare shingle to be looked up by. So a
+window also names partners, of which a source has one nearby, and can be looked up by both at once.
+Near copies have both, and of those that no open window can tell apart, one stands for the rest.
 """
 
 import math
@@ -13,18 +17,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from channelbook.llm.arrays import covered
+from channelbook.llm.arrays import covered, run_starts
 from channelbook.llm.compact_windows import Shingles
 from channelbook.llm.corpus import store
 from channelbook.llm.expressions import let, struct_of
-from channelbook.llm.similar_pieces import least_shared
+from channelbook.llm.similar_pieces import ROUNDING, least_shared
 from channelbook.llm.texts import map_records
-from channelbook.operators.frames import aggregate
-from channelbook.operators.lookups import join_thinned
+from channelbook.operators.frames import aggregate, derive, over
+from channelbook.operators.lookups import broadcast_if_small, join_thinned
 
+_REGION = ["doc_id", "text_hash", "region"]
 _ENTRY = pa.schema(
     dict.fromkeys(("shingle", "doc_id", "text_hash"), pa.int64())
-    | dict.fromkeys(("region", "place", "start", "end", "low", "high"), pa.int32())
+    | dict.fromkeys(("region", "place", "gap", "start", "end", "needed", "low", "high"), pa.int32())
     | {"is_open": pa.bool_()}
 )
 
@@ -35,14 +40,16 @@ def index_shingles(texts: DataFrame, shingle_words: int, length: int, least: flo
     The window of ``length`` shingles from there spans ``start`` to ``end``, which is null if the
     region ends first or the window lies within one of the text's ``settled`` spans. Those must be
     disjoint and in order. A place ``is_open`` if it is part of a window that has an end. ``low``
-    and ``high`` span the surroundings that a window could be like.
+    and ``high`` span the surroundings that a window could be like, and a source has at least
+    ``needed`` of the window's distinct shingles. ``gap`` is the distance to the same shingle's
+    previous place in the region, or 0.
     """
-    kernel = partial(_entries, shingle_words, length, math.ceil(length / least))
+    kernel = partial(_entries, shingle_words, length, least)
     return store(map_records(texts, kernel, _ENTRY), "shingles")
 
 
-def open_lookups(index: DataFrame, length: int, least: float) -> DataFrame:
-    """For each open window, shingles of which a source has one. ``uses`` counts their places."""
+def shared_shingles(index: DataFrame) -> DataFrame:
+    """The shingles that an open window has in common with an earlier text, and their ``uses``."""
     counts = aggregate(
         index,
         ["shingle"],
@@ -50,9 +57,17 @@ def open_lookups(index: DataFrame, length: int, least: float) -> DataFrame:
         first_doc_id="min(doc_id)",
         last_open="max(doc_id) FILTER (WHERE is_open)",
     )
-    shared = store(counts.where("first_doc_id < last_open").drop("last_open"), "shared-shingles")
+    return store(counts.where("first_doc_id < last_open").drop("last_open"), "shared-shingles")
+
+
+def open_lookups(index: DataFrame, shared: DataFrame, length: int, least: float) -> DataFrame:
+    """For each open window, shingles of which a source has one. ``uses`` counts their places.
+
+    A source also has one of the ``partners``: the rarest distinct shingles if those are rarer
+    still, or else an end of the window. There are none if no earlier text can be similar.
+    """
     counted = join_thinned(index.where("is_open"), shared, ["shingle"])
-    entry = "struct(place, start, end, low, high, struct(uses, shingle) AS key)"
+    entry = "struct(place, start, end, needed, low, high, struct(uses, shingle) AS key)"
     enough, text = least_shared(length, least), ["doc_id", "text_hash"]
     regions = aggregate(
         counted.where("first_doc_id < doc_id"),
@@ -60,29 +75,132 @@ def open_lookups(index: DataFrame, length: int, least: float) -> DataFrame:
         known=f"sort_array(collect_set({entry}))",
     ).where(f"size(known) >= {enough}")
 
-    rarest = f"array_distinct(slice(sort_array(held.key), 1, size(held) - {enough - 1}))"
-    rarer_end = "least(head.key, element_at(held, -1).key)"
-    is_cheaper = f"aggregate(rarest, 0L, (total, key) -> total + key.uses) < {rarer_end}.uses"
-    keys = let("rarest", rarest, f"IF({is_cheaper}, rarest, array({rarer_end}))")
     is_close = f"size(held) >= {enough} AND element_at(held, -1).place = head.place + {length - 1}"
     held = f"filter(slice(known, nth + 1, {length}), item -> item.place < head.place + {length})"
-    lookup = let("held", held, f"IF({is_close}, {struct_of(head='head', keys=keys)}, NULL)")
+    lookup = let("held", held, f"IF({is_close}, {_lookup(enough)}, NULL)")
     has_enough = f"get(known, nth + {enough - 1}).place < head.place + {length}"
     wanted = f"IF(head.end IS NOT NULL AND {has_enough}, {lookup}, NULL)"
     lookups = f"array_compact(transform(known, (head, nth) -> {wanted}))"
     windows = regions.selectExpr(*text, f"inline({lookups})")
     bounds = (f"head.{name}" for name in ("start", "end", "low", "high"))
-    return windows.selectExpr(*text, *bounds, "inline(keys)")
+    return windows.selectExpr(*text, *bounds, "partners", "inline(keys)")
 
 
-def places_of(index: DataFrame, lookups: DataFrame) -> DataFrame:
-    """The rows of the index whose shingle is looked up, with its ``uses``."""
+def places_of(index: DataFrame, lookups: DataFrame, turns: range) -> DataFrame:
+    """A share of the rows of the index whose shingle is looked up: about one for each turn."""
     asked = store(lookups.select("shingle", "uses").distinct(), "asked-shingles")
-    places = index.select("shingle", "doc_id", "region", "low", "high")
-    return store(join_thinned(places, asked, ["shingle"]), "asked-places")
+    places = join_thinned(index, asked, ["shingle"]).where(_in_share(turns))
+    return store(places.select("shingle", "doc_id", "low", "high"), "asked-places")
+
+
+def partnered_places_of(
+    index: DataFrame, shared: DataFrame, lookups: DataFrame, turns: range, reach: int
+) -> DataFrame:
+    """The places of ``places_of`` that have a ``partner`` of their shingle nearby, once with each.
+
+    A shingle's places within one block of a region count as one. Whatever is within ``reach`` of
+    them lies in that block or one next to it.
+    """
+    pairs = lookups.selectExpr("*", "inline(partners) AS (partner_uses, partner)")
+    pair = ["shingle", "uses", "partner", "partner_uses"]
+    pairs = store(aggregate(pairs, pair, last_asker="max(doc_id)"), "asked-pairs")
+    index = _regions_with_the_rarer(index, pairs, turns)
+    both = "stack(2, shingle, uses, partner, NULL) AS (shingle, uses)"
+    places = aggregate(
+        _asked_for(index, pairs.selectExpr(both, "last_asker"), turns),
+        [*_REGION, f"place DIV {reach} AS block", "shingle", "is_partner"],
+        has_turn=f"bool_or({_in_share(turns)})",
+        first=f"greatest(min(place) - {reach}, 0)",
+        last=f"max(place) + {reach}",
+        low="min(low)",
+        high="max(high)",
+    )
+    around = over(_REGION, "block RANGE BETWEEN 1 PRECEDING AND 1 FOLLOWING")
+    places = derive(places, nearby=f"collect_set(IF(is_partner, shingle, NULL)) {around}")
+    offered = derive(places.where("has_turn"), partner="explode(nearby)")
+    wanted = join_thinned(offered, pairs, ["shingle", "partner"]).where("doc_id < last_asker")
+    wanted = wanted.select(*_REGION, "shingle", "partner", "first", "last", "low", "high")
+    return _first_of_alike(store(wanted, "partnered-places"), index, shared)
 
 
-def _entries(shingle_words: int, length: int, reach: int, docs: pa.RecordBatch) -> pa.RecordBatch:
+def reach_of(length: int, least: float) -> int:
+    """How many places to either side of one its surroundings extend."""
+    return math.ceil(length / least)
+
+
+def _regions_with_the_rarer(index: DataFrame, pairs: DataFrame, turns: range) -> DataFrame:
+    """The index of the regions that could hold a pair, found without its more frequent shingle."""
+    rarer = derive(
+        pairs,
+        shingle="IF(partner_uses < uses, partner, shingle)",
+        uses="IF(partner_uses < uses, NULL, uses)",
+    )
+    regions = store(_asked_for(index, rarer, turns).select(*_REGION).distinct(), "asked-regions")
+    return store(join_thinned(index, regions, _REGION), "asked-entries")
+
+
+def _asked_for(index: DataFrame, shingles: DataFrame, turns: range) -> DataFrame:
+    """The share's places of some shingles, before the last document that asks for each.
+
+    A partner comes without ``uses``, and its places count whatever their turn.
+    """
+    asked = aggregate(
+        shingles,
+        ["shingle"],
+        uses="max(uses)",
+        is_partner="bool_or(uses IS NULL)",
+        last_asker="max(last_asker)",
+    )
+    places = join_thinned(index, store(asked, "asked-shingles"), ["shingle"])
+    return places.where(f"doc_id < last_asker AND (is_partner OR {_in_share(turns)})")
+
+
+def _first_of_alike(places: DataFrame, index: DataFrame, shared: DataFrame) -> DataFrame:
+    """Of the places whose surroundings are equally similar to every open window, the earliest.
+
+    A shingle that is not shared is in no such window, so all that matters is where it repeats.
+    """
+    regions = store(places.select(*_REGION).distinct(), "partnered-regions")
+    entries = join_thinned(index, regions, _REGION)
+    entries = entries.join(broadcast_if_small(shared.select("shingle", "uses")), "shingle", "left")
+    mark = "struct(place, IF(uses IS NULL, gap, shingle) AS mark)"
+    marked = aggregate(entries, _REGION, marks=f"sort_array(collect_set({mark})).mark")
+    pattern = "xxhash64(slice(marks, first + 1, last - first + 1)) AS pattern"
+    firsts = aggregate(
+        places.join(marked, _REGION),
+        ["shingle", "partner", pattern],
+        earliest="min(struct(doc_id, low, high))",
+    )
+    return store(firsts.select("shingle", "partner", "earliest.*"), "asked-places")
+
+
+def _lookup(enough: int) -> str:
+    """The keys and partners of the window from ``head``, whose known places are ``held``."""
+    ends = "head.key, element_at(held, -1).key"
+    rarest = f"array_distinct(slice(ranked, 1, size(held) - {enough - 1}))"
+    is_cheaper = f"{_uses('rarest')} < least({ends}).uses"
+    keys = let("rarest", rarest, f"IF({is_cheaper}, rarest, array(least({ends})))")
+
+    kinds = "filter(ranked, (key, at) -> key.shingle IS DISTINCT FROM get(ranked, at - 1).shingle)"
+    scarce = let("kinds", kinds, "slice(kinds, 1, greatest(size(kinds) - head.needed + 1, 0))")
+    other_end = f"IF(array_contains(keys, least({ends})), greatest({ends}), least({ends}))"
+    is_rarer = f"{_uses('scarce')} < {_uses('keys')}"
+    partners = let("scarce", scarce, f"IF({is_rarer}, scarce, array({other_end}))")
+    lookup = let("keys", keys, struct_of(head="head", keys="keys", partners=partners))
+    return let("ranked", "sort_array(held.key)", lookup)
+
+
+def _uses(keys: str) -> str:
+    return f"aggregate({keys}, 0L, (total, key) -> total + key.uses)"
+
+
+def _in_share(turns: range) -> str:
+    """Whether a place has one of the turns, which a hash deals among its shingle's ``uses``."""
+    turn = f"pmod(xxhash64(doc_id, region), {2**40}) / {2**40} * uses"
+    return f"{turn} >= {turns.start} AND {turn} < {turns.stop}"
+
+
+def _entries(shingle_words: int, length: int, least: float, docs: pa.RecordBatch) -> pa.RecordBatch:
     texts, regions = docs["text"].to_pylist(), docs["regions"].flatten()
     parents = np.repeat(np.arange(len(docs)), docs["regions"].value_lengths())
     spans = zip(parents, regions.to_pylist(), strict=True)
@@ -93,14 +211,18 @@ def _entries(shingle_words: int, length: int, reach: int, docs: pa.RecordBatch)
     origins, closing = regions.field("start").to_numpy()[owners], at + length - 1
     starts, ends = origins + shingles.starts, origins + shingles.ends[np.minimum(closing, last)]
     opens = (closing <= last) & ~_within(docs["settled"], parents[owners], starts, ends)
+    gaps, reach = _gaps(shingles), reach_of(length, least)
+    needed = np.ceil(least * _distinct_ahead(gaps, length) - ROUNDING)
     columns = {
         "shingle": shingles.tokens.values.view(np.int64),
         "doc_id": docs["doc_id"].take(parents[owners]),
         "text_hash": docs["text_hash"].take(parents[owners]),
         "region": origins,
         "place": at - first,
+        "gap": gaps,
         "start": starts,
         "end": pa.array(ends, mask=~opens),
+        "needed": pa.array(needed, mask=~opens),
         "low": origins + shingles.starts[np.maximum(at - reach, first)],
         "high": origins + shingles.ends[np.minimum(at + reach, last)],
         "is_open": covered(np.flatnonzero(opens), length, len(at)),
@@ -108,6 +230,23 @@ def _entries(shingle_words: int, length: int, reach: int, docs: pa.RecordBatch)
     return pa.record_batch(columns).cast(_ENTRY)
 
 
+def _gaps(shingles: Shingles) -> np.ndarray:
+    """The distance from each token back to the same one in its text, or 0 if there is none."""
+    order = np.argsort(shingles.tokens.values, kind="stable")
+    gaps = np.zeros(len(order), dtype=np.int64)
+    gaps[order[1:]] = np.diff(order)
+    gaps[order[run_starts(shingles.tokens.values[order], shingles.owners[order])]] = 0
+    return gaps
+
+
+def _distinct_ahead(gaps: np.ndarray, length: int) -> np.ndarray:
+    """How many of the ``length`` tokens from each place are distinct, where so many follow."""
+    repeats = np.flatnonzero((gaps > 0) & (gaps < length))
+    bounds = np.maximum(repeats - length + 1, 0), repeats - gaps[repeats] + 1
+    opened, closed = (np.bincount(at, minlength=len(gaps)) for at in bounds)
+    return length - np.cumsum(opened - closed)
+
+
 def _within(spans: pa.Array, texts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Whether each stretch lies in one of the spans of its text."""
     origins = np.repeat(np.arange(len(spans)), spans.value_lengths().fill_null(0)) << 32

@@ -15,7 +15,7 @@ import numpy as np
 
 from channelbook.llm.arrays import offsets_of
 
-_ROUNDING = 1e-9
+ROUNDING = 1e-9
 
 
 class Piece(NamedTuple):
@@ -29,7 +29,7 @@ class Piece(NamedTuple):
 
 def least_shared(length: int, similarity: float) -> int:
     """How many tokens two sets of ``length`` must share to reach a Jaccard similarity."""
-    return math.ceil(2 * length * similarity / (1 + similarity) - _ROUNDING)
+    return math.ceil(2 * length * similarity / (1 + similarity) - ROUNDING)
 
 
 class Source:
@@ -79,7 +79,7 @@ class Source:
         least = self._least
         score = (1 + least) * np.arange(len(chain)) - least * chain.sum(axis=1)
         best_ahead = np.maximum.accumulate(score[::-1])
-        ends = chain[len(chain) - 1 - np.searchsorted(best_ahead, score + least - 1 - _ROUNDING)]
+        ends = chain[len(chain) - 1 - np.searchsorted(best_ahead, score + least - 1 - ROUNDING)]
         is_long = (ends - chain + 1 >= self._length).all(axis=1)
         return map(Piece._make, np.stack([chain, ends], axis=2)[is_long].reshape(-1, 4).tolist())
 
