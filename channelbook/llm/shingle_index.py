@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from channelbook.llm.arrays import covered, run_starts
+from channelbook.llm.arrays import covered, run_starts, window_hashes
 from channelbook.llm.compact_windows import Shingles
 from channelbook.llm.corpus import store
 from channelbook.llm.expressions import let, struct_of
@@ -27,8 +27,10 @@ from channelbook.operators.frames import aggregate, derive, over
 from channelbook.operators.lookups import broadcast_if_small, join_thinned
 
 _REGION = ["doc_id", "text_hash", "region"]
+_BLOCK = [*_REGION, "block"]
+_STRETCH = [*_REGION, "origin"]
 _ENTRY = pa.schema(
-    dict.fromkeys(("shingle", "doc_id", "text_hash"), pa.int64())
+    dict.fromkeys(("shingle", "context", "doc_id", "text_hash"), pa.int64())
     | dict.fromkeys(("region", "place", "gap", "start", "end", "needed", "low", "high"), pa.int32())
     | {"is_open": pa.bool_()}
 )
@@ -42,7 +44,7 @@ def index_shingles(texts: DataFrame, shingle_words: int, length: int, least: flo
     disjoint and in order. A place ``is_open`` if it is part of a window that has an end. ``low``
     and ``high`` span the surroundings that a window could be like, and a source has at least
     ``needed`` of the window's distinct shingles. ``gap`` is the distance to the same shingle's
-    previous place in the region, or 0.
+    previous place in the region, or 0. ``context`` hashes the surroundings' shingles and gaps.
     """
     kernel = partial(_entries, shingle_words, length, least)
     return store(map_records(texts, kernel, _ENTRY), "shingles")
@@ -104,23 +106,24 @@ def partnered_places_of(
     pairs = lookups.selectExpr("*", "inline(partners) AS (partner_uses, partner)")
     pair = ["shingle", "uses", "partner", "partner_uses"]
     pairs = store(aggregate(pairs, pair, last_asker="max(doc_id)"), "asked-pairs")
-    index = _regions_with_the_rarer(index, pairs, turns)
+    index = derive(index, block=f"place DIV {reach}")
+    near = _near_the_rarer(index, pairs, turns)
     both = "stack(2, shingle, uses, partner, NULL) AS (shingle, uses)"
     places = aggregate(
-        _asked_for(index, pairs.selectExpr(both, "last_asker"), turns),
-        [*_REGION, f"place DIV {reach} AS block", "shingle", "is_partner"],
+        _asked_for(near, pairs.selectExpr(both, "last_asker"), turns),
+        [*_BLOCK, "shingle", "is_partner"],
         has_turn=f"bool_or({_in_share(turns)})",
         first=f"greatest(min(place) - {reach}, 0)",
         last=f"max(place) + {reach}",
         low="min(low)",
         high="max(high)",
+        context="xxhash64(min_by(context, place), max_by(context, place), max(place) - min(place))",
     )
     around = over(_REGION, "block RANGE BETWEEN 1 PRECEDING AND 1 FOLLOWING")
     places = derive(places, nearby=f"collect_set(IF(is_partner, shingle, NULL)) {around}")
     offered = derive(places.where("has_turn"), partner="explode(nearby)")
     wanted = join_thinned(offered, pairs, ["shingle", "partner"]).where("doc_id < last_asker")
-    wanted = wanted.select(*_REGION, "shingle", "partner", "first", "last", "low", "high")
-    return _first_of_alike(store(wanted, "partnered-places"), index, shared)
+    return _first_of_alike(_first_of_copies(wanted), index, shared, reach)
 
 
 def reach_of(length: int, least: float) -> int:
@@ -128,18 +131,25 @@ def reach_of(length: int, least: float) -> int:
     return math.ceil(length / least)
 
 
-def _regions_with_the_rarer(index: DataFrame, pairs: DataFrame, turns: range) -> DataFrame:
-    """The index of the regions that could hold a pair, found without its more frequent shingle."""
+def _near_the_rarer(index: DataFrame, pairs: DataFrame, turns: range) -> DataFrame:
+    """The rows of the index that could be in a pair, found without its more frequent shingle.
+
+    They lie in a block with the rarer one or next to it. Such a block has one of 64 ``bits`` set
+    for each shingle that is wanted there, which keeps most of its other rows out.
+    """
     rarer = derive(
         pairs,
         shingle="IF(partner_uses < uses, partner, shingle)",
         uses="IF(partner_uses < uses, NULL, uses)",
+        bits=f"{_bit('shingle')} | {_bit('partner')}",
     )
-    regions = store(_asked_for(index, rarer, turns).select(*_REGION).distinct(), "asked-regions")
-    return store(join_thinned(index, regions, _REGION), "asked-entries")
+    places = _asked_for(index, rarer, turns, bits="bit_or(bits)")
+    around = derive(places, block="explode(sequence(block - 1, block + 1))")
+    blocks = store(aggregate(around, _BLOCK, bits="bit_or(bits)"), "asked-blocks")
+    return join_thinned(index, blocks, _BLOCK).where(f"(bits & {_bit('shingle')}) != 0")
 
 
-def _asked_for(index: DataFrame, shingles: DataFrame, turns: range) -> DataFrame:
+def _asked_for(index: DataFrame, shingles: DataFrame, turns: range, **totals: str) -> DataFrame:
     """The share's places of some shingles, before the last document that asks for each.
 
     A partner comes without ``uses``, and its places count whatever their turn.
@@ -150,24 +160,49 @@ def _asked_for(index: DataFrame, shingles: DataFrame, turns: range) -> DataFrame
         uses="max(uses)",
         is_partner="bool_or(uses IS NULL)",
         last_asker="max(last_asker)",
+        **totals,
     )
     places = join_thinned(index, store(asked, "asked-shingles"), ["shingle"])
     return places.where(f"doc_id < last_asker AND (is_partner OR {_in_share(turns)})")
 
 
-def _first_of_alike(places: DataFrame, index: DataFrame, shared: DataFrame) -> DataFrame:
+def _first_of_copies(places: DataFrame) -> DataFrame:
+    """Of a pair's places with the very same surroundings, the earliest."""
+    earliest = "min(struct(doc_id, low, high, text_hash, region, first, last))"
+    firsts = aggregate(places, ["shingle", "partner", "context"], earliest=earliest)
+    return firsts.select("shingle", "partner", "earliest.*")
+
+
+def _in_stretches(places: DataFrame) -> DataFrame:
+    """Add the ``origin``: the first place of each stretch of overlapping surroundings."""
+    before = over(_REGION, "first, last ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    opened = derive(places, origin=f"IF(first <= max(last) {before}, NULL, first)")
+    return derive(opened, origin=f"max(origin) {over(_REGION, 'first, last')}")
+
+
+def _surroundings(places: DataFrame, index: DataFrame, reach: int) -> DataFrame:
+    """The rows of the index in the places' stretches, which may be a small part of a region."""
+    stretches = aggregate(places, _STRETCH, last="max(last)")
+    blocks = derive(stretches, block=f"explode(sequence(origin DIV {reach}, last DIV {reach}))")
+    entries = join_thinned(index, store(blocks, "partnered-blocks"), _BLOCK)
+    return entries.where("place BETWEEN origin AND last")
+
+
+def _first_of_alike(
+    places: DataFrame, index: DataFrame, shared: DataFrame, reach: int
+) -> DataFrame:
     """Of the places whose surroundings are equally similar to every open window, the earliest.
 
     A shingle that is not shared is in no such window, so all that matters is where it repeats.
     """
-    regions = store(places.select(*_REGION).distinct(), "partnered-regions")
-    entries = join_thinned(index, regions, _REGION)
+    places = store(_in_stretches(places), "partnered-places")
+    entries = _surroundings(places, index, reach)
     entries = entries.join(broadcast_if_small(shared.select("shingle", "uses")), "shingle", "left")
     mark = "struct(place, IF(uses IS NULL, gap, shingle) AS mark)"
-    marked = aggregate(entries, _REGION, marks=f"sort_array(collect_set({mark})).mark")
-    pattern = "xxhash64(slice(marks, first + 1, last - first + 1)) AS pattern"
+    marked = aggregate(entries, _STRETCH, marks=f"sort_array(collect_set({mark})).mark")
+    pattern = "xxhash64(slice(marks, first - origin + 1, last - first + 1)) AS pattern"
     firsts = aggregate(
-        places.join(marked, _REGION),
+        places.join(marked, _STRETCH),
         ["shingle", "partner", pattern],
         earliest="min(struct(doc_id, low, high))",
     )
@@ -194,6 +229,10 @@ def _uses(keys: str) -> str:
     return f"aggregate({keys}, 0L, (total, key) -> total + key.uses)"
 
 
+def _bit(shingle: str) -> str:
+    return f"shiftleft(1L, int({shingle} & 63))"
+
+
 def _in_share(turns: range) -> str:
     """Whether a place has one of the turns, which a hash deals among its shingle's ``uses``."""
     turn = f"pmod(xxhash64(doc_id, region), {2**40}) / {2**40} * uses"
@@ -215,6 +254,7 @@ def _entries(shingle_words: int, length: int, least: float, docs: pa.RecordBatch
     needed = np.ceil(least * _distinct_ahead(gaps, length) - ROUNDING)
     columns = {
         "shingle": shingles.tokens.values.view(np.int64),
+        "context": _contexts(shingles, gaps, reach).view(np.int64),
         "doc_id": docs["doc_id"].take(parents[owners]),
         "text_hash": docs["text_hash"].take(parents[owners]),
         "region": origins,
@@ -239,6 +279,14 @@ def _gaps(shingles: Shingles) -> np.ndarray:
     return gaps
 
 
+def _contexts(shingles: Shingles, gaps: np.ndarray, reach: int) -> np.ndarray:
+    """For each token, a hash of the tokens and gaps within ``reach`` of it in its text."""
+    starts = np.arange(len(gaps)) + reach * shingles.owners
+    padded = np.zeros(starts.max(initial=0) + 2 * reach + 1, dtype=np.uint64)
+    padded[starts + reach] = shingles.tokens.values + gaps.view(np.uint64)
+    return window_hashes(padded, 2 * reach + 1)[starts]
+
+
 def _distinct_ahead(gaps: np.ndarray, length: int) -> np.ndarray:
     """How many of the ``length`` tokens from each place are distinct, where so many follow."""
     repeats = np.flatnonzero((gaps > 0) & (gaps < length))
