voucher_spend_per_order: shuffle full-price orders only once

Symptom: Reducing tickets to orders shuffles more than the job reads.
Evidence: Counting distinct discounts sent every order through two shuffles, by order and discount and then by order: 22 and 26 MB for 0.03 GB of tickets, 1.16 M rows each time.
Fix: Only tickets with a discount other than 0 take the first shuffle. The others add no spend, so they go straight to the sum by order, where a flag counts 0 as an amount. Both steps still combine a hot order before they shuffle.
Effect: at 1 GB of input CPU 305 -> 321 s, shuffle 0.52 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.26 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 369 -> 201 MB; at 6 GB of input CPU 863 -> 843 s, shuffle 3.15 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 1.53 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 1141 -> 1007 MB; with hot keys, at 1 GB of input CPU 310 -> 397 s, shuffle 0.65 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.25 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 470 -> 268 MB.

@@ -8,7 +8,7 @@ from channelbook.functions.sql import literal, names_where
 from channelbook.functions.text import has_voucher, tag_contains
 from channelbook.operators.attribution import attribute, channel_label
 from channelbook.operators.code_sheet import tag_by_code_prefix
-from channelbook.operators.frames import aggregate, derive, named, over
+from channelbook.operators.frames import aggregate, derive, named, over, stack
 from channelbook.operators.graph import connected_components
 from channelbook.operators.lookups import as_lookup
 from channelbook.operators.measures import SUMS, measure, tally
@@ -23,14 +23,24 @@ MAX_PERSONAL_USERS = 5
 
 
 def voucher_spend_per_order(ticket_facts: DataFrame) -> DataFrame:
-    """Each order's tickets per label, with each of its discounts counted once."""
+    """Each order's tickets per label, with each of its discounts, 0 included, counted once.
+
+    Telling an order's discounts apart takes a shuffle of its own. Tickets at full price skip it,
+    because they add no spend however often they repeat.
+    """
+    order = ["vertical", "order_id", "label"]
+    tickets = ticket_facts.where("order_id IS NOT NULL").selectExpr(
+        *order, "discount", "1L AS ticket_rows", "units"
+    )
+    sums = {"ticket_rows": "sum(ticket_rows)", "units": sum_or_zero("units")}
+    discounts = aggregate(tickets.where("discount != 0"), [*order, "discount"], **sums)
+    full_price = tickets.where("discount IS NULL OR discount = 0")
     orders = aggregate(
-        ticket_facts.where("order_id IS NOT NULL"),
-        ["vertical", "order_id", "label"],
-        ticket_rows="count(*)",
-        units=sum_or_zero("units"),
-        amounts="count(DISTINCT discount)",
-        voucher_spend=f"double({sum_or_zero('DISTINCT discount')})",
+        stack([discounts, full_price]),
+        order,
+        **sums,
+        amounts="count_if(discount != 0) + int(bool_or(discount <=> 0))",
+        voucher_spend=f"double({sum_or_zero('discount')})",
     )
     return derive(orders, disagrees="amounts > 1")
 

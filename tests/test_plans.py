@@ -8,7 +8,7 @@ import pytest
 from channelbook.cli import JOBS
 from channelbook.operators import lookups
 from channelbook.operators.code_sheet import last_per_prefix, tag_by_code_prefix
-from channelbook.operators.vouchers import shared_code_users
+from channelbook.operators.vouchers import shared_code_users, voucher_spend_per_order
 from channelbook.plans import forecasts, vouchers
 from channelbook.plans.shop import Shop
 from channelbook.settings.periods import REPORT_PERIOD
@@ -126,6 +126,22 @@ def test_copies_of_a_hot_row_are_combined_before_any_shuffle(spark, crowded_dir,
     assert 0 < max(map(float, shuffled)) < COPIES / 2
 
 
+def test_only_orders_with_a_discount_are_shuffled_twice(spark, capsys):
+    tickets = spark.range(0, 600, 1, 2).selectExpr(
+        "'train' AS vertical",
+        "string(id DIV 3) AS order_id",
+        "'crm' AS label",
+        "1D AS units",
+        "CASE id DIV 3 % 4 WHEN 0 THEN 5.00 WHEN 1 THEN NULL ELSE 0 END AS discount",
+    )
+    orders = voucher_spend_per_order(tickets)
+    assert len(orders.collect()) == 200
+    orders.explain("formatted")
+    plan = capsys.readouterr().out
+    assert re.findall(r"ShuffleQueryStage.*rowCount=(\d+)", plan) == ["200", "50"]
+    assert not re.search("Sort|ObjectHashAggregate", plan)
+
+
 def test_rankings_are_cut_before_their_shuffle(spark, sample_dir):
     users = shared_code_users(Shop(spark, sample_dir).facts("train", details=["mobile"]))
     for ranked in (users, vouchers.top_voucher_codes(spark, sample_dir)):

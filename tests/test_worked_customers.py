@@ -17,6 +17,28 @@ def test_voucher_spend_per_order(spark, books):
     assert_same_rows(vouchers.voucher_spend_per_order(spark, books.write()), expected)
 
 
+def test_voucher_spend_of_orders_with_odd_discounts(spark, books):
+    discounts = {
+        "unknown": [None, None],
+        "zero": [0, 0, None],
+        "mixed": [0, 0, None, 5, 5, 7, 9],
+        "cancelling": [5, -5, -5],
+        None: [0, 3],
+    }
+    for order, amounts in discounts.items():
+        for discount in amounts:
+            books.order("int_flight", order, code="x", discount=discount)
+    books.order("int_flight", "mixed", code="x", tag="journey", discount=5)
+    expected = [
+        ("int_flight", "unknown", "other_voucher", 2, 2, 0, 0, False),
+        ("int_flight", "zero", "other_voucher", 3, 3, 1, 0, False),
+        ("int_flight", "mixed", "other_voucher", 7, 7, 4, 21, True),
+        ("int_flight", "mixed", "crm", 1, 1, 1, 5, False),
+        ("int_flight", "cancelling", "other_voucher", 3, 3, 2, 0, True),
+    ]
+    assert_same_rows(vouchers.voucher_spend_per_order(spark, books.write()), expected)
+
+
 def test_train_code_catalog(spark, books):
     books.sheet(("ABCDE1", "journey"), ("abcde2", "campaign"), ("blank", None))
     uses = (("1", "07-01", "ABCDE9"), ("1", "08-01", "abcde9"), ("2", "02-30", "blank1"))
